@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
@@ -13,6 +14,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just ``path``; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -23,24 +29,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def make_folder(spark: SparkSession, folder: str) -> str:
     system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot make the folder {folder}")
     return folder
 
 
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder that Spark would read; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """What matches ``pattern`` in ``folder``, relative to it; nothing if the folder is missing."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
@@ -66,15 +67,20 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     return json.loads(text) if text.endswith("\n") else None
 
 
-class StagingFolder:
-    """A newly made folder with a random name: the only thing this library ever deletes."""
+class OwnFolders:
+    """Invents names for new folders. The library deletes nothing but folders named this way."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self.path = make_folder(spark, f"{parent}/{prefix}{uuid4().hex}")
+        self._names: set[str] = set()
+
+    def new_name(self, prefix: str) -> str:
+        name = f"{prefix}{uuid4().hex[:12]}"
+        self._names.add(name)
+        return name
 
-    def discard(self) -> None:
-        # The marker goes first, so that a half-deleted folder never looks complete.
-        for path in (f"{self.path}/_SUCCESS", self.path):
-            system, location = _locate(self._spark, path)
+    def discard(self, folder: str) -> None:
+        """Delete ``folder`` if this very object named it, and otherwise leave it alone."""
+        if folder.rpartition("/")[2] in self._names:
+            system, location = _locate(self._spark, folder)
             system.delete(location, True)

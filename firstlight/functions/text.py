@@ -9,8 +9,8 @@ MAX_EPOCH_MILLIS = 10**13
 
 def tokens(text: Column | str) -> Column:
     """The distinct maximal runs of letters and numbers, lower-cased; null for null."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
+    spaced = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def digest(text: Column | str) -> Column:

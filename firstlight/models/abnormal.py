@@ -70,7 +70,8 @@ def learn_norms(signals: DataFrame) -> dict[str, dict[str, float]]:
     norms = {}
     for name, pair in zip(SIGNALS, quantiles.first()):
         median, high = pair or (0.0, 0.0)
-        norms[name] = {"median": median, "spread": max((high - median) / _P95_DEVIATIONS, _MIN_SPREAD)}
+        spread = max((high - median) / _P95_DEVIATIONS, _MIN_SPREAD)
+        norms[name] = {"median": median, "spread": spread}
     return norms
 
 
@@ -86,10 +87,11 @@ def score_devices(
         deviations = (F.log1p(name) - norms[name]["median"]) / norms[name]["spread"]
         return F.greatest(deviations, F.lit(0.0))
 
+    def verdict(kind: str) -> Column:
+        return F.struct(F.col(f"{kind}_score").alias("score"), F.lit(kind).alias("kind"))
+
     scores = {kind: sum(map(excess, names)) / len(names) for kind, names in SIGNS.items()}
-    worst = F.greatest(
-        *(F.struct(F.col(f"{kind}_score").alias("score"), F.lit(kind).alias("kind")) for kind in SIGNS)
-    )
+    worst = F.greatest(*map(verdict, SIGNS))
     return (
         signals.withColumns({f"{kind}_score": F.round(score, 4) for kind, score in scores.items()})
         .withColumn("score", worst["score"])

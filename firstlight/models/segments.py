@@ -19,8 +19,9 @@ _RESTARTS = 4
 def day_part_shares(days: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Per device with enough device-days, the share of them that began in each part of the day."""
     part = F.floor(F.col("hr").cast("int") / 6)
-    shares = ((F.count_if(part == n) / F.count("*")).alias(name) for n, name in enumerate(DAY_PARTS))
-    counted = days.groupBy("mid").agg(F.count("*").alias("days"), *shares)
+    total = F.count("*")
+    shares = ((F.count_if(part == n) / total).alias(name) for n, name in enumerate(DAY_PARTS))
+    counted = days.groupBy("mid").agg(total.alias("days"), *shares)
     return counted.where(F.col("days") >= min_days).drop("days")
 
 

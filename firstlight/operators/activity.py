@@ -17,7 +17,7 @@ _CUBE_BITS = {"ar": 4, "ch": 2, "vc": 1}
 
 
 def device_days(index: DataFrame) -> DataFrame:
-    """One row per day and device, from its earliest index, with ``copies`` and the ``day`` number."""
+    """One row per day and device, from its earliest index, with ``copies`` and ``day``."""
     by_device = index.repartition("mid")
     first = first_per_key(by_device, DEVICE_DAY, ["index_date"], copies=F.count("*"))
     return first.withColumn("day", day_number("dt"))
@@ -131,7 +131,7 @@ def version_shares(days: DataFrame) -> DataFrame:
 
 
 def channel_anomalies(days: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """Each channel's days against the median of the seven before: ``spike``, ``drop`` or ``normal``.
+    """Each channel's days against the median of the seven before, with a ``status``.
 
     Covers the day numbers from a week after ``first_day`` up to ``last_day``, excluded.
     """

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.defaults import BATCH_SECONDS
+from firstlight.defaults import BATCH_SECONDS, EVENT_TOPIC, STARTUP_TOPIC
 from firstlight.functions.clock import plus_seconds
 from firstlight.functions.text import digest
 from firstlight.operators.logs import is_routable, route_lines
 from firstlight.operators.offsets import ASSIGNMENT, CONSUMER, PARTITION, count_from
-from firstlight.operators.skew import with_salt
+from firstlight.operators.skew import join_lookup
 
 # A block of level n holds 32 ** n consecutive offsets.
 _LEVEL_BITS = 5
@@ -99,24 +99,22 @@ def delivery_audit(
 def undelivered_lines(logs: DataFrame, records: DataFrame) -> DataFrame:
     """Collected lines whose text is in no record of their topic, with ``topic`` and ``status``.
 
-    A line is ``lost`` if its topic has had a record since, else ``pending``. Texts are compared
-    by digest and the lines are salted, so that countless copies of one text don't meet in a task.
+    A line is ``lost`` if its topic has had a record since, else ``pending``. The records shrink to
+    one digest per distinct text, which the lines look up.
     """
-    lines = with_salt(logs.withColumn("digest", digest("body")), ["log_id"])
-    sent = records.select("topic", digest("record_value").alias("digest")).distinct()
-    delivered = lines.select("digest", "_salt").distinct().join(sent, "digest")
-    # At most two rows.
-    newest = (
-        records.groupBy(F.col("topic").alias("route"))
-        .agg(F.max("appended_at").alias("newest"))
-        .where(is_routable())
+    records = records.withColumnRenamed("topic", "route").where(is_routable())
+    sent = records.groupBy(digest("record_value").alias("digest")).agg(
+        F.bool_or(F.col("route") == STARTUP_TOPIC).alias("as_startup"),
+        F.bool_or(F.col("route") == EVENT_TOPIC).alias("as_event"),
     )
+    lines = logs.withColumn("digest", digest("body"))
+    lines = route_lines(join_lookup(lines, sent, ["digest"], salt_by=["log_id"], how="left"))
+    delivered = F.when(F.col("route") == STARTUP_TOPIC, F.col("as_startup"))
+    # One row for each of the two topics.
+    newest = records.groupBy("route").agg(F.max("appended_at").alias("newest"))
     status = F.when(F.col("received_at") <= F.col("newest"), "lost").otherwise("pending")
     return (
-        route_lines(lines)
-        .where(is_routable())
+        lines.where(is_routable() & ~delivered.otherwise(F.col("as_event")).eqNullSafe(True))
         .join(F.broadcast(newest), "route", "left")
-        .withColumnRenamed("route", "topic")
-        .join(delivered, ["topic", "digest", "_salt"], "left_anti")
-        .select("log_id", "topic", status.alias("status"), "body")
+        .select("log_id", F.col("route").alias("topic"), status.alias("status"), "body")
     )

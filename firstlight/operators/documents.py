@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstlight.functions import json_text
 from firstlight.functions.json_text import json_type
 from firstlight.operators.grouping import last_per_key
-from firstlight.operators.logs import with_computed_once
+from firstlight.operators.per_row import with_computed_once
 
 MOVIE_COLUMNS = ("doc_id", "movie_id", "movie_name", "score", "actor_list")
 
@@ -15,7 +15,7 @@ def check_writes(writes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a write fails: ``no_id``, ``bad_json`` or ``not_object``."""
     no_id = F.when(F.coalesce("doc_id", F.lit("")) == "", "no_id")
     reason = F.coalesce(no_id, json_text.object_problem(F.col("doc")))
-    return with_computed_once(writes, "reason", reason)
+    return with_computed_once(writes, reason=reason)
 
 
 def _member(value: Column, name: str) -> Column:
@@ -66,12 +66,12 @@ def read_movies(writes: DataFrame) -> DataFrame:
     doc = F.col("_doc")
     given = {name: _member(doc, name) for name in ("id", "name", "score", "actorList")}
     actors = _elements(given["actorList"])
-    typed = F.struct(
-        _integer(given["id"]).alias("movie_id"),
-        _string(given["name"]).alias("movie_name"),
-        _number(given["score"]).alias("score"),
-        F.transform(actors, _actor).alias("actor_list"),
-    )
+    typed = {
+        "movie_id": _integer(given["id"]),
+        "movie_name": _string(given["name"]),
+        "score": _number(given["score"]),
+        "actor_list": F.transform(actors, _actor),
+    }
     bad_actor = F.array_contains(F.zip_with(actors, "actor_list", _mistyped_actor), True)
     mistyped = (
         F.when(_mistyped(given["id"], F.col("movie_id")), "id")
@@ -80,12 +80,8 @@ def read_movies(writes: DataFrame) -> DataFrame:
         .when(_mistyped(given["actorList"], F.col("actor_list")) | bad_actor, "actorList")
     )
     variant = json_text.to_variant(writes.sparkSession, F.col("doc"))
-    return (
-        with_computed_once(check_writes(writes), "_doc", variant)
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("mistyped", mistyped)
-        .drop("_doc")
-    )
+    parsed = with_computed_once(check_writes(writes), _doc=variant)
+    return with_computed_once(parsed, **typed).withColumn("mistyped", mistyped).drop("_doc")
 
 
 def validate_movies(writes: DataFrame) -> DataFrame:

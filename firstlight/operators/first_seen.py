@@ -53,7 +53,7 @@ def classify_startups(startups: DataFrame, seen: DataFrame) -> DataFrame:
     A device's verdict is worked out on one row per salt and joined back by salt, so a device that
     floods the topic is spread over all tasks.
     """
-    records = with_salt(startups.select(*DEVICE_DAY, *ARRIVAL).distinct(), POSITION)
+    records = with_salt(materialize(startups.select(*DEVICE_DAY, *ARRIVAL)), POSITION)
     arrival = F.struct(*ARRIVAL)
     verdicts = (
         records.groupBy(*DEVICE_DAY, "_salt")
@@ -62,9 +62,9 @@ def classify_startups(startups: DataFrame, seen: DataFrame) -> DataFrame:
         .join(seen.select(*DEVICE_DAY, F.lit(True).alias("stored")), list(DEVICE_DAY), "left")
     )
     status = F.when(F.col("stored"), "seen").when(arrival == F.col("first"), "new")
-    return records.join(verdicts, [*DEVICE_DAY, "_salt"]).select(
-        *POSITION, *DEVICE_DAY, status.otherwise("repeat").alias("status")
-    )
+    # Repeated rows share their salt, so the join has already brought them together.
+    judged = records.join(verdicts, [*DEVICE_DAY, "_salt"]).distinct()
+    return judged.select(*POSITION, *DEVICE_DAY, status.otherwise("repeat").alias("status"))
 
 
 def grow_seen_sets(

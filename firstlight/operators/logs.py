@@ -3,6 +3,8 @@
 A line is *usable* if it is a JSON object with a non-empty ``common.mid`` and a numeric ``ts``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +12,13 @@ from firstlight.defaults import EVENT_TOPIC, STARTUP_TOPIC, ZONE
 from firstlight.functions import json_text
 from firstlight.functions.clock import local_day, local_hour
 from firstlight.functions.text import epoch_millis
+from firstlight.operators.per_row import with_computed_once
 from firstlight.schemas import COMMON_FIELDS
 
 _COMMON = ", ".join(f"{name}: string" for name in COMMON_FIELDS)
 _LINE_MEMBERS = f"common struct<{_COMMON}>, ts string, start string"
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value.
-
-    Spark copies a projected expression into every filter on it; it leaves a generator alone.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _has_start(reading: Column) -> Column:
     return F.coalesce(reading["start"] != "", F.lit(False))
 
@@ -40,8 +35,8 @@ def route_lines(lines: DataFrame, column: str = "body") -> DataFrame:
     text, reading = F.col(column), F.col("_reading")
     topic = F.when(_has_start(reading), STARTUP_TOPIC).otherwise(EVENT_TOPIC)
     route = F.coalesce(json_text.reading_problem(text, reading), topic)
-    read = with_computed_once(lines, "_reading", json_text.read_members(text, "start string"))
-    return read.select(*lines.columns, route.alias("route"))
+    read = lines.withColumn("_reading", json_text.read_members(text, "start string"))
+    return with_computed_once(read, route=route).drop("_reading")
 
 
 def is_routable() -> Column:
@@ -54,6 +49,14 @@ def parse_lines(lines: DataFrame, column: str, zone: str = ZONE) -> DataFrame:
     The reason is the first that applies of ``bad_json``, ``not_object``, ``no_common``,
     ``no_mid`` and ``no_ts``. Where there is one, the other added columns mean nothing.
     """
+    reading, members, derived = _parsing_steps(column, zone)
+    read = with_computed_once(lines.withColumn("_reading", reading), **members)
+    return read.drop("_reading").withColumns(derived)
+
+
+@cache
+def _parsing_steps(column: str, zone: str) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """Built once, as building them for every micro-batch would take a noticeable part of it."""
     text, reading = F.col(column), F.col("_reading")
     common = reading["common"]
     # If "common" is repeated and the last one is no object, the reader keeps an earlier one.
@@ -63,25 +66,20 @@ def parse_lines(lines: DataFrame, column: str, zone: str = ZONE) -> DataFrame:
         json_text.reading_problem(text, reading),
         F.when(~has_common, "no_common").when(F.coalesce(common["mid"], F.lit("")) == "", "no_mid"),
     )
-    fields = F.struct(
-        *(common[name].alias(name) for name in COMMON_FIELDS),
-        epoch_millis(reading["ts"]).alias("ts"),
-        _has_start(reading).alias("is_startup"),
-        flaw.alias("reason"),
-    )
+    members = {
+        **{name: common[name] for name in COMMON_FIELDS},
+        "ts": epoch_millis(reading["ts"]),
+        "is_startup": _has_start(reading),
+        "reason": flaw,
+    }
     clock = F.timestamp_millis("ts")
-    return (
-        with_computed_once(lines, "_reading", json_text.read_members(text, _LINE_MEMBERS))
-        .select(*lines.columns, F.inline(F.array(fields)))
-        .withColumns(
-            {
-                "reason": F.coalesce("reason", F.when(F.col("ts").isNull(), "no_ts")),
-                "dt": local_day(clock, zone),
-                "hr": local_hour(clock, zone),
-                "mi": F.lit("00"),
-            }
-        )
-    )
+    derived = {
+        "reason": F.coalesce("reason", F.when(F.col("ts").isNull(), "no_ts")),
+        "dt": local_day(clock, zone),
+        "hr": local_hour(clock, zone),
+        "mi": F.lit("00"),
+    }
+    return json_text.read_members(text, _LINE_MEMBERS), members, derived
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -99,7 +97,8 @@ def with_enriched_json(parsed: DataFrame, column: str, name: str = "doc") -> Dat
     has one of them is taken apart and written anew.
     """
     text = F.col(column)
-    clashes = F.arrays_overlap(F.json_object_keys(text), F.lit(["dt", "hr"]))
+    may_clash = text.contains('"dt"') | text.contains('"hr"') | text.contains("\\u00")
+    clashes = may_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(["dt", "hr"]))
     members = json_text.object_members(json_text.to_variant(parsed.sparkSession, text))
     without = F.to_json(F.map_filter(members, lambda member, _: ~member.isin("dt", "hr")))
     added = F.concat(F.lit('"dt":"'), "dt", F.lit('","hr":"'), "hr", F.lit('"'))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstlight.defaults import PAGE_SIZE
 from firstlight.functions.text import tokens
-from firstlight.operators.logs import with_computed_once
+from firstlight.operators.per_row import with_computed_once
 from firstlight.operators.skew import join_lookup, with_row_number
 
 # Up to this depth a page is taken from every task's best hits; deeper ones need a full sort.
@@ -85,49 +85,37 @@ def actor_facets(hits: DataFrame) -> DataFrame:
     )
 
 
-def _terms(field: str, values: Column) -> Column:
-    tagged = F.transform(values, lambda value: F.concat(F.lit(f"{field}:"), value.cast("string")))
-    return F.coalesce(tagged, F.array())
-
-
 def match_requests(movies: DataFrame, requests: DataFrame) -> DataFrame:
     """Each movie once for every saved search it satisfies, with that search's ``request_id``.
 
     A search is filed under its most selective condition and a movie under every term it has. An
-    equi-join on the term finds the candidates, and the other conditions are checked on those.
+    equi-join on the term finds the candidates, and all conditions are checked on those.
     """
-    everything = F.array(F.lit("*"))
     wanted_id, wanted_actor, wanted_words = map(F.col, ["match_id", "actor_name", "_words"])
-    by_words = wanted_id.isNull() & wanted_actor.isNull() & wanted_words.isNotNull()
-    anchors = (
-        F.when(by_words, _terms("word", wanted_words))
-        .when(wanted_id.isNotNull(), _terms("id", F.array(wanted_id)))
-        .when(wanted_actor.isNotNull(), _terms("actor", F.array(wanted_actor)))
-        .otherwise(everything)
-    )
+    any_movie = F.lit("*")
+    exact_term = F.coalesce(wanted_id.cast("string"), wanted_actor)
+    by_words = exact_term.isNull() & wanted_words.isNotNull()
+    sought = F.when(by_words, wanted_words).otherwise(F.array(F.coalesce(exact_term, any_movie)))
     searches = requests.select(
         "request_id", wanted_id, wanted_actor, tokens("match_text").alias("_words")
-    ).select("*", F.posexplode(anchors).alias("_words_before", "_term"))
+    ).withColumn("_term", F.explode(sought))
 
     title, actors = F.col("_title"), F.col("_actors")
-    offered = F.concat(
-        everything,
-        _terms("id", F.array("movie_id")),
-        _terms("actor", actors),
-        _terms("word", title),
-    )
-    postings = (
-        with_computed_once(movies, "_title", tokens("movie_name"))
-        .withColumn("_actors", F.array_distinct("actor_list.actor_name"))
-        .withColumn("_term", F.explode(offered))
-    )
+    offered = F.concat(F.array(any_movie, F.col("movie_id").cast("string")), actors, title)
+    postings = with_computed_once(
+        movies,
+        _title=F.coalesce(tokens("movie_name"), F.array()),
+        _actors=F.coalesce("actor_list.actor_name", F.array()),
+    ).withColumn("_term", F.explode(F.array_distinct(offered)))
+
     # A title with several of a search's words counts under the first of them only.
-    found_earlier = F.arrays_overlap(F.slice(wanted_words, 1, F.col("_words_before")), title)
+    first_shared = F.get(F.array_intersect(wanted_words, title), 0)
     return (
         postings.join(searches, "_term")
+        .where(wanted_id.isNull() | (wanted_id == F.col("movie_id")))
         .where(wanted_actor.isNull() | F.array_contains(actors, wanted_actor))
         .where(wanted_words.isNull() | F.arrays_overlap(wanted_words, title))
-        .where(~(by_words & found_earlier))
+        .where(~by_words | (F.col("_term") == first_shared))
         .select("request_id", *movies.columns)
     )
 

@@ -2,21 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
-from firstlight.workspace import materialize
+from firstlight.workspace import cached, materialize
 
-BROADCAST_ROWS = 500_000
+BROADCAST_SETTING = "spark.firstlight.maxBroadcastBytes"
+_BROADCAST_BYTES = 128 * 2**20
+# What a row and each of its fields take up in a broadcast, besides the bytes of texts.
+_ROW_BYTES = 48
+_FIELD_BYTES = 16
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with few splits out to all cores before costly per-row work.
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate that measures how large ``rows`` would be as a broadcast."""
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType | BooleanType | TimestampType)
+    )
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+    return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
 
-    A scan that already fills half the cluster is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
 def with_salt(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
@@ -34,15 +45,15 @@ def join_lookup(
     on: Sequence[str],
     salt_by: Sequence[str],
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` with few rows per key.
 
-    The lookup is counted, and broadcast if it is small. Otherwise the rows are salted and each
+    The lookup is measured, and broadcast if it is small. Otherwise the rows are salted and each
     lookup row is copied to just those salts that its key occurs with.
     """
-    lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows:
+    measured = Observation()
+    lookup = materialize(lookup.observe(measured, total_bytes(lookup).alias("bytes")))
+    if fits_broadcast(rows.sparkSession, measured.get["bytes"]):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = with_salt(rows, salt_by)
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
@@ -58,11 +69,10 @@ def with_row_number(
     window. The sort is stored, as its sampled boundaries would differ if it ran again.
     """
     keys = [*map(F.col, group), *order]
-    chunked = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    places = {"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    with cached(rows):
+        in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        chunked = materialize(in_order.withColumns(places))
     up_to_here = F.sum("_size").over(Window.partitionBy(*group).orderBy("_chunk"))
     shift = up_to_here - F.col("_last_place")
     shifts = (

@@ -7,7 +7,7 @@ from firstlight.defaults import ZONE
 from firstlight.functions import json_text
 from firstlight.functions.clock import local_day
 from firstlight.functions.text import digest
-from firstlight.operators.logs import with_computed_once
+from firstlight.operators.per_row import with_computed_once
 
 
 def repeated_bodies(logs: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def field_profile(logs: DataFrame, zone: str = ZONE) -> DataFrame:
     )
     members = F.explode(json_text.object_members(F.col("object"))).alias("field_name", "value")
     return (
-        with_computed_once(logs, "line", json_text.to_variant(logs.sparkSession, F.col("body")))
+        with_computed_once(logs, line=json_text.to_variant(logs.sparkSession, F.col("body")))
         .select("received_at", F.explode(scopes).alias("scope", "object"))
         .select("received_at", "scope", members)
         .groupBy("scope", "field_name", json_text.json_type(F.col("value")).alias("json_type"))

@@ -3,4 +3,9 @@
 A job that stores something does so under ``out_dir``, or else in a new folder under
 ``spark.checkpoint.dir``. Give a streaming job the same ``out_dir`` again and it goes on from where
 it stopped.
+
+A log line is *usable* if it is a JSON object with a device id ``common.mid`` and a device clock
+``ts`` in epoch milliseconds. Its day ``dt`` and hour ``hr`` are that clock's, in the job's
+``zone``. Records *arrive* in the order of ``appended_at``, then partition, then offset, and a
+record that is delivered twice counts once.
 """

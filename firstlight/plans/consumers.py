@@ -27,7 +27,11 @@ def subscribe_latest(
     hours_back: int = 24,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Join a topic at the end it had some hours before its newest record; store what follows."""
+    """Join a topic at the end it had some hours before its newest record; store what follows.
+
+    This is how a group without saved positions starts. One row per record received, unparsed. A
+    restart goes on from the saved progress and doesn't skip to the end again.
+    """
     source = retained_topic(data_dir, topic, pace.files_per_batch)
     newest = source.read(spark).agg(F.max("appended_at")).scalar()
     job = TopicCopy(spark, job_folder(spark, "subscription", out_dir), group=group)
@@ -44,7 +48,11 @@ def resume_from_offsets(
     group: str = "REPORT_GROUP",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Deliver what a group hasn't read since its saved positions, and record the ranges read."""
+    """Deliver what a group hasn't read since its saved positions, and record the ranges read.
+
+    A position is the end of the group's newest batch, even if that set it back. A partition whose
+    position is missing or no longer retained starts at its end. One row per record, unparsed.
+    """
     source = retained_topic(data_dir, topic, pace.files_per_batch)
     job = TopicCopy(spark, job_folder(spark, "resumed-group", out_dir), group=group)
     job.run(job.resume(source, read_table(spark, data_dir, "offset_ledger")), pace)
@@ -52,14 +60,22 @@ def resume_from_offsets(
 
 
 def saved_offsets(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store each group's current positions as one text map per topic, and load them back."""
+    """Store each group's current positions as one text map per topic, and load them back.
+
+    One row per topic, group and partition, with the map's ``offset_key`` and the newest save, which
+    need not be the greatest offset.
+    """
     store = OffsetStore(spark, f"{job_folder(spark, 'offset-store', out_dir)}/offsets")
     store.save(read_table(spark, data_dir, "offset_ledger"))
     return store.load()
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan every group's restart: where it would start, what waits and what it would skip."""
+    """Plan every group's restart: where it would start, what waits and what it would skip.
+
+    One row per group and partition of its topic. ``start_mode`` is ``saved``, ``latest`` without a
+    position, or ``reset`` if the position isn't retained; the last two skip the whole partition.
+    """
     return offsets.restart_plan(*_records_and_ledger(spark, data_dir))
 
 
@@ -71,7 +87,11 @@ def batch_metrics(
     batch_seconds: int = BATCH_SECONDS,
     zone: str = ZONE,
 ) -> DataFrame:
-    """Report per batch and partition the offsets read and the records in, rejected and kept."""
+    """Report per batch and partition the offsets read and the records in, rejected and kept.
+
+    Batches are spans of ``batch_seconds`` on the broker's clock, so this shows the load of the
+    daily-active job without running it. ``kept`` counts first arrivals of a day and device.
+    """
     path = f"{job_folder(spark, 'batch-metrics', out_dir)}/metrics"
     parsed = parsed_startup_topic(spark, data_dir, zone).select(*ARRIVAL, *DEVICE_DAY, "reason")
     with cached(parsed) as records:
@@ -79,22 +99,38 @@ def batch_metrics(
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show hour by hour how far each group was behind its topic."""
+    """Show hour by hour how far each group was behind its topic.
+
+    Judged at the end of every hour with records, in offsets: the sum over the partitions, the worst
+    one, and how many lag. Until a group saves a position, it counts as standing at the partition's
+    first offset.
+    """
     return offsets.hourly_lag(*_records_and_ledger(spark, data_dir))
 
 
 def offset_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches at which a consumer skipped offsets, or went back and read them again."""
+    """Find the batches at which a consumer skipped offsets, or went back and read them again.
+
+    One row per batch that doesn't begin at the ``expected_offset``, where the one before ended: a
+    ``gap`` or a ``replay`` of ``offset_count`` offsets.
+    """
     return offsets.ledger_breaks(read_table(spark, data_dir, "offset_ledger"))
 
 
 def record_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records each group read once, several times, never, or later than a batch takes."""
+    """Count the records each group read once, several times, never, or slower than a batch.
+
+    One row per group and partition. A record that was never read is ``skipped`` if the group got
+    past it, which breaks at-least-once delivery, and otherwise ``pending``.
+    """
     return delivery.delivery_audit(*_records_and_ledger(spark, data_dir))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each partition for load, holes in its offsets and repeated deliveries."""
+    """Profile each partition for load, holes in its offsets and repeated deliveries.
+
+    ``load_ratio`` compares a partition's distinct records with the mean of its topic.
+    """
     return offsets.partition_health(read_table(spark, data_dir, "topic_records"))
 
 

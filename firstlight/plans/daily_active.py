@@ -12,14 +12,15 @@ from firstlight.plans.inputs import parsed_logs, parsed_startup_topic
 from firstlight.schemas import DAU_COLUMNS, DAU_RECORD, DEVICE_DAY
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.services import KafkaSink, SearchIndexSink
-from firstlight.sinks.tables import in_even_files, publish, replace_partitions
+from firstlight.sinks.tables import in_even_files, publish
 from firstlight.sources.tables import read_table, stream_table
 from firstlight.sources.topics import KafkaTopic, retained_topic
 from firstlight.streaming.collector import Collector
 from firstlight.streaming.consumer import REJECT_COLUMNS
-from firstlight.streaming.daily_active import DailyActive, recovery_drill
+from firstlight.streaming.daily_active import DailyActive
 from firstlight.streaming.day_sets import ExpiringIndexer, ResumedIndexer
-from firstlight.streaming.job import CATCH_UP, Pace, run_side_by_side
+from firstlight.streaming.job import CATCH_UP, Pace, run_stages
+from firstlight.streaming.recovery import recovery_drill
 from firstlight.workspace import cached, job_folder
 
 
@@ -33,7 +34,12 @@ def dau_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Consume the startup topic and store each device's first-arrived startup of each day."""
+    """Consume the startup topic and store each device's first-arrived startup of each day.
+
+    One row per ``dt`` and ``mid``. A late record counts for the day of its own clock, however late.
+    Unusable records are quarantined, and positions are saved only after a batch is stored, so
+    neither a crash nor the cut of the batches changes the table.
+    """
     job = DailyActive(spark, job_folder(spark, "daily-active", out_dir), zone, group)
     job.run(retained_topic(data_dir, topic, pace.files_per_batch).stream(spark), pace)
     return job.documents()
@@ -49,8 +55,10 @@ def dau_stream_processing_day(
 ) -> DataFrame:
     """Store daily-active documents in indexes named by arrival day, behind sets that expire.
 
-    For readers that depend on this layout. A late startup replaces its device's document in the
-    day's index, so index sizes drift from the true counts; ``dau_stream`` doesn't have that flaw.
+    For readers that depend on this layout: one row per ``index_name`` and ``mid``. A startup passes
+    unless its device is in the set of its day, which is emptied after 24 hours without a record. A
+    late one replaces its device's document in the current index, so index sizes drift from the true
+    counts; ``dau_stream`` doesn't have that flaw.
     """
     job = ExpiringIndexer(spark, job_folder(spark, "arrival-day", out_dir), zone, DAU_GROUP)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
@@ -66,7 +74,12 @@ def dau_resume(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Go on from a stopped job's offsets and seen sets, merging the backlog into its indexes."""
+    """Go on from a stopped job's offsets and seen sets, merging the backlog into its indexes.
+
+    A partition whose position is missing or no longer retained starts at its end, and is listed in
+    ``subscription.json``. Startups that aren't in the sets are filed by arrival day in a copy of
+    the indexes. Returns that whole copy.
+    """
     job = ResumedIndexer(spark, job_folder(spark, "resume", out_dir), zone, group)
     job.take_over(
         read_table(spark, data_dir, "dau_index"), read_table(spark, data_dir, "seen_devices")
@@ -85,7 +98,12 @@ def dau_crash_recovery(
     fail_at: int = 1,
     zone: str = ZONE,
 ) -> DataFrame:
-    """Rehearse a crash between a batch's write and its commit, and account for every record."""
+    """Rehearse a crash between a batch's write and its commit, and account for every record.
+
+    One row per partition, counted from what the recovered job stored: its ``records`` split into
+    ``rejected``, ``suppressed`` and ``kept``, and the ``saved_offset``. They equal those of a run
+    without a crash.
+    """
     topic = retained_topic(data_dir, STARTUP_TOPIC)
     folder = job_folder(spark, "recovery-drill", out_dir)
     return recovery_drill(spark, topic, folder, batches, fail_at, zone).accounts()
@@ -94,7 +112,11 @@ def dau_crash_recovery(
 def logs_to_dau(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
 ) -> DataFrame:
-    """Run the collector, then the daily-active job on its startup topic, until both catch up."""
+    """Run the collector, then the daily-active job on its startup topic, until both catch up.
+
+    Each stage keeps its own progress and quarantine. One row per day and device, from the startup
+    that was received first, with its ``log_id``. Events never make a device active.
+    """
     folder = job_folder(spark, "logs-to-dau", out_dir)
     collector = Collector(spark, f"{folder}/collector", zone)
     collector.run(stream_table(spark, data_dir, "app_logs"))
@@ -113,12 +135,12 @@ def dau_live_services(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Run collector and daily-active job side by side on the wall clock, a batch every few seconds.
+    """Run collector and daily-active job at once on the wall clock, a batch every few seconds.
 
     With ``brokers`` they talk through Kafka; otherwise the daily-active job follows the retained
     topic and the collector's topic folder. With ``search_nodes`` documents also go to a search
-    index. They run without end if the pace is live, and else stop once both have caught up.
-    A batch that overruns its interval is logged as a warning.
+    index. They run without end if the pace is live, and else stop once both have caught up. A batch
+    that overruns its interval is logged as a warning.
     """
     folder = job_folder(spark, "services", out_dir)
     broker = KafkaSink(brokers) if brokers else None
@@ -131,14 +153,18 @@ def dau_live_services(
         retained = retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark)
         startups = retained.unionByName(collector.topic(STARTUP_TOPIC).stream(spark))
     lines = stream_table(spark, data_dir, "app_logs", pace.files_per_batch)
-    run_side_by_side([(collector, lines), (job, startups)], pace)
+    run_stages([(collector, lines), (job, startups)], pace)
     return job.documents()
 
 
 def dau_first_seen(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
 ) -> DataFrame:
-    """Compute daily-active records from raw logs in one batch, by each device's own clock."""
+    """Compute daily-active records from raw logs in one batch, by each device's own clock.
+
+    One row per day and device, from the startup with the smallest ``ts`` and then ``log_id``, with
+    the number of that day's ``startups``. A rerun replaces the days it has rows for.
+    """
     records = first_seen.earliest_startups(usable(parsed_logs(spark, data_dir, zone)))
     return publish(records, f"{job_folder(spark, 'first-seen', out_dir)}/dau", ["dt"])
 
@@ -146,14 +172,18 @@ def dau_first_seen(
 def dau_backfill(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
 ) -> DataFrame:
-    """Repair the stored history by merging the whole retained topic into it, by day and device."""
+    """Repair the stored history by merging the whole retained topic into it, by day and device.
+
+    The earliest device clock wins, and on a tie the stored row. Returns the repaired copy;
+    ``action`` says whether a row was ``kept``, ``replaced`` or ``inserted``.
+    """
     folder = job_folder(spark, "backfill", out_dir)
     history = KeyedTable(
         spark, f"{folder}/history", f"{DAU_RECORD}, action string", DEVICE_DAY, ["dt"]
     )
     with cached(parsed_startup_topic(spark, data_dir, zone)) as records:
         rejects = rejected(records).select(*REJECT_COLUMNS).distinct()
-        replace_partitions(rejects, f"{folder}/quarantine")
+        publish(rejects, f"{folder}/quarantine")
         return history.merge(
             read_table(spark, data_dir, "dau_index"),
             lambda stored: first_seen.backfill(stored, usable(records)),
@@ -161,24 +191,29 @@ def dau_backfill(
 
 
 def dau_bulk_export(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Export the stored records as JSON lines, one folder per index, ready for bulk loading."""
+    """Export the stored records as JSON lines, one folder per index, ready for bulk loading.
+
+    Null members are left out. The files are parsed again and counted before the job returns them,
+    as ``index_name``, ``doc_id`` and ``doc``.
+    """
     path = f"{job_folder(spark, 'bulk-export', out_dir)}/documents"
-    documents = read_table(spark, data_dir, "dau_index").select(dau_json().alias("doc"), _index_name())
-    written = replace_partitions(in_even_files(documents, ["index_name"]), path, ["index_name"], "text")
+    index = read_table(spark, data_dir, "dau_index")
+    documents = in_even_files(index, ["index_date"]).select(dau_json().alias("doc"), _index_name())
+    lines = publish(documents, path, ["index_name"], rebalance=False, file_format="text")
     record = F.from_json("doc", DAU_RECORD, {"mode": "FAILFAST"})
-    exported = (
-        spark.read.schema(documents.schema)
-        .text(path, lineSep="\n")
-        .select("index_name", record["mid"].alias("doc_id"), "doc")
-    )
-    _check_count("exported documents", exported.agg(F.count("doc_id")).first()[0], written)
+    exported = lines.select("index_name", record["mid"].alias("doc_id"), "doc")
+    _check_count("exported documents", exported.agg(F.count("doc_id")).first()[0], index.count())
     return exported
 
 
 def reindex_by_event_day(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Migrate the arrival-day indexes to one per event day, keeping a device's day once."""
+    """Migrate the arrival-day indexes to one per event day, keeping a device's day once.
+
+    The copy in the earliest index survives, with that ``source_index_date``. The job fails unless
+    the survivors' ``copies`` add up to the size of the source.
+    """
     index = read_table(spark, data_dir, "dau_index")
     source = F.col("index_date").alias("source_index_date")
     path = f"{job_folder(spark, 'reindex', out_dir)}/dau"

@@ -9,11 +9,11 @@ from firstlight.defaults import MOVIE_INDEX, PAGE_SIZE
 from firstlight.functions.rendering import movie_text
 from firstlight.operators import documents, search
 from firstlight.operators.logs import rejected, usable
+from firstlight.operators.per_row import spread
 from firstlight.operators.search import Search
-from firstlight.operators.skew import spread
 from firstlight.schemas import MOVIES
 from firstlight.sinks.keyed_table import KeyedTable
-from firstlight.sinks.tables import replace_partitions
+from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table, stream_table, table_path
 from firstlight.streaming.documents import DocumentWriter, SearchAlerts
 from firstlight.streaming.job import CATCH_UP, Pace
@@ -27,7 +27,11 @@ DEFAULT_ACTOR = "zeph oru tallo"
 def doc_bulk_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Apply a stream of bulk writes to named indexes, replacing whole documents by id."""
+    """Apply a stream of bulk writes to named indexes, replacing whole documents by id.
+
+    A write without an id or a JSON object is quarantined. One row per index and id, with the text
+    of its greatest good ``write_id``, in whatever order writes come; ``doc_version`` counts them.
+    """
     job = DocumentWriter(spark, job_folder(spark, "document-writer", out_dir))
     job.run(stream_table(spark, data_dir, "doc_writes", pace.files_per_batch), pace)
     return job.documents.read()
@@ -36,13 +40,18 @@ def doc_bulk_upsert(
 def movie_index_merge(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check documents against the movie schema and merge the good ones into a copy of the index."""
+    """Check documents against the movie schema and merge the good ones into a copy of the index.
+
+    A member may be missing or null, but one of the wrong JSON type sends its write to the
+    quarantine. An id's last good write replaces the whole movie. Returns the copy; ``action`` says
+    whether a movie was ``kept``, ``replaced`` or ``inserted``.
+    """
     folder = job_folder(spark, "movie-merge", out_dir)
     index = KeyedTable(spark, f"{folder}/movies", f"{MOVIES}, action string", ["doc_id"])
     writes = read_table(spark, data_dir, "doc_writes").where(F.col("index_name") == MOVIE_INDEX)
     with cached(documents.validate_movies(spread(writes))) as checked:
         refused = rejected(checked).select(*writes.columns, "reason").distinct()
-        replace_partitions(refused, f"{folder}/quarantine")
+        publish(refused, f"{folder}/quarantine")
         return index.merge(
             read_table(spark, data_dir, "movies"),
             lambda stored: documents.merge_movies(stored, usable(checked)),
@@ -60,19 +69,27 @@ def movie_search(
     page_size: int = PAGE_SIZE,
     quiet: bool = False,
 ) -> DataFrame:
-    """Search by title words and an exact actor name; print and return one page, best score first."""
+    """Search by title words and an exact actor name, and return one page, best score first.
+
+    Unscored movies come last, and ``doc_id`` breaks ties. Unless ``quiet``, each hit is also
+    printed to standard error as comma-joined ``key -> value`` pairs.
+    """
     movies = spark.read.schema(MOVIES).parquet(table_path(data_dir, index))
     page = search.page(Search(words, actor=actor).hits(movies), page_from, page_size)
     if quiet:
         return page
-    page = materialize(page).orderBy("hit_rank")
-    for (line,) in page.select(movie_text()).toLocalIterator():
+    page = materialize(page)
+    for _, line in sorted(page.select("hit_rank", movie_text()).collect()):
         print(line, file=sys.stderr)
     return page
 
 
 def search_match(spark: SparkSession, data_dir: str, *, words: str = "Red operation") -> DataFrame:
-    """Export every movie whose title has any of the words, with how many of them it has."""
+    """Export every movie whose title has any of the words, with how many of them it has.
+
+    Words are runs of letters and numbers, compared in lower case, without stemming or accent
+    folding.
+    """
     matched = F.size(search.shared_tokens(words)).alias("matched_tokens")
     return _hits(spark, data_dir, Search(words)).select("doc_id", "movie_name", matched)
 
@@ -85,14 +102,20 @@ def search_match_id(
     movie_id: int = 1,
     actor: str = DEFAULT_ACTOR,
 ) -> DataFrame:
-    """Find the movies that match a title word, a numeric id and an exact actor name at once."""
+    """Find the movies that match a title word, a numeric id and an exact actor name at once.
+
+    The id is the movie's own field, which may repeat, so there can be several.
+    """
     return _hits(spark, data_dir, Search(words, movie_id, actor)).drop("actor_list")
 
 
 def search_nested_term(
     spark: SparkSession, data_dir: str, *, actor: str = DEFAULT_ACTOR
 ) -> DataFrame:
-    """Export every movie whose cast has an exact actor name, with the actor's place in it."""
+    """Export every movie whose cast has an exact actor name, with the actor's place in it.
+
+    Case and spaces matter. ``cast_position`` is the first such place, counted from 1.
+    """
     position = search.cast_position(actor).alias("cast_position")
     return _hits(spark, data_dir, Search(actor=actor)).select("doc_id", "movie_name", position)
 
@@ -100,7 +123,10 @@ def search_nested_term(
 def search_pages(
     spark: SparkSession, data_dir: str, *, words: str = DEFAULT_WORDS, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Rank a whole search result and cut it into pages, with no hit missed or shown twice."""
+    """Rank a whole search result and cut it into pages, with no hit missed or shown twice.
+
+    One row per hit, with its ``hit_rank`` and the number of hits before its page as ``page_from``.
+    """
     hits = _hits(spark, data_dir, Search(words)).select("doc_id", "score")
     before = F.col("hit_rank") - 1
     return search.ranked(hits).withColumn("page_from", before - before % page_size)
@@ -109,31 +135,46 @@ def search_pages(
 def render_hits(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, actor: str = DEFAULT_ACTOR
 ) -> DataFrame:
-    """Write all of an actor's movies to text files, as comma-joined ``key -> value`` pairs."""
+    """Write all of an actor's movies to text files, as comma-joined ``key -> value`` pairs.
+
+    Keys are sorted, scores have one decimal, and nothing is quoted. Returns each ``doc_id`` with
+    its text.
+    """
     hits = _hits(spark, data_dir, Search(actor=actor))
     rendered = hits.select("doc_id", movie_text().alias("rendered"))
     path = f"{job_folder(spark, 'rendered-hits', out_dir)}/hits"
-    replace_partitions(rendered.select("rendered"), path, file_format="text")
+    publish(rendered.select("rendered"), path, file_format="text")
     return rendered
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer a whole table of saved searches, each with its own conditions and page."""
+    """Answer a whole table of saved searches, each with its own conditions and page.
+
+    All given conditions must hold, so a search without any matches every movie. One row per search
+    and hit on its page, with ``total_hits`` before paging. A negative page is empty.
+    """
     requests = read_table(spark, data_dir, "search_requests")
-    return search.answer_requests(read_table(spark, data_dir, "movies"), requests)
+    return search.answer_requests(spread(read_table(spark, data_dir, "movies")), requests)
 
 
 def search_actor_facets(
     spark: SparkSession, data_dir: str, *, words: str = DEFAULT_WORDS
 ) -> DataFrame:
-    """Show which actor filters would narrow a title search, with hits and scores for each."""
+    """Show which actor filters would narrow a title search, with hits and scores for each.
+
+    One row per actor name among the hits. A movie counts once even if it lists an actor twice.
+    """
     return search.actor_facets(_hits(spark, data_dir, Search(words)))
 
 
 def search_alerts_stream(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match incoming movie documents against all saved searches, alerting once for each pair."""
+    """Match incoming movie documents against all saved searches, alerting once for each pair.
+
+    One row per search and document, with the first write that matched; later writes withdraw
+    nothing. A member of the wrong type fails only the condition on that member.
+    """
     requests = read_table(spark, data_dir, "search_requests")
     job = SearchAlerts(spark, job_folder(spark, "search-alerts", out_dir), requests)
     job.run(stream_table(spark, data_dir, "doc_writes", pace.files_per_batch), pace)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from firstlight.defaults import DEFAULT_GROUP, EVENT_TOPIC, ZONE
 from firstlight.operators import delivery, logs, sketches, traffic
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.plans.inputs import parsed_logs, parsed_startup_topic
 from firstlight.schemas import COMMON_FIELDS, POSITION
-from firstlight.sinks.archive import LogArchive
+from firstlight.sinks.archive import archivable, log_archive
 from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table, stream_table
 from firstlight.sources.topics import retained_topic
@@ -16,7 +16,7 @@ from firstlight.streaming.collector import Collector
 from firstlight.streaming.consumer import REJECT_COLUMNS
 from firstlight.streaming.events import EventLanding
 from firstlight.streaming.job import CATCH_UP, Pace
-from firstlight.workspace import job_folder
+from firstlight.workspace import job_folder, run_folder
 
 
 def collect_logs(
@@ -31,7 +31,10 @@ def collect_logs(
 ) -> DataFrame:
     """Archive every raw line by day, then route it unchanged to the startup or the event topic.
 
-    Lines that are no JSON object are quarantined. Returns each line with where it went.
+    The archive comes first and takes unreadable lines too, so that nothing is lost to a parser or a
+    broker. A JSON object whose top-level ``start`` is neither missing, null nor empty is a
+    ``STARTUP``, any other an ``EVENT``. The rest are quarantined as ``bad_json`` or ``not_object``.
+    Returns every request with its ``ingest_dt`` and ``route``, read back from the outputs.
     """
     job = Collector(spark, job_folder(spark, "collector", out_dir), zone, archive_dir, topics_dir)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
@@ -43,12 +46,13 @@ def archive_replay(
 ) -> DataFrame:
     """Write the text archive and route its lines again, as after a broker outage.
 
-    Returns lines and bytes per day and route. A body with line feeds comes back in fragments,
-    which end up in the quarantine.
+    Returns ``line_count`` and ``byte_count`` per ingest day and route. A body with line feeds comes
+    back in fragments, which are judged one by one and mostly end up in the quarantine.
     """
     folder = job_folder(spark, "archive-replay", out_dir)
-    archive = LogArchive(spark, f"{folder}/archive")
-    archive.write(logs.with_ingest_day(read_table(spark, data_dir, "app_logs"), zone))
+    lines = logs.with_ingest_day(spread(read_table(spark, data_dir, "app_logs")), zone)
+    archive = log_archive(spark, f"{folder}/archive")
+    archive.replace_partitions(archivable(lines))
     outlet = F.when(logs.is_routable(), F.col("route")).otherwise("quarantine")
     routed = logs.route_lines(archive.read()).withColumn("outlet", outlet)
     replayed = publish(routed, f"{folder}/replayed", ["outlet"], rebalance=False)
@@ -58,19 +62,32 @@ def archive_replay(
 
 
 def parse_startups(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Turn the usable startup records into a typed table with calendar day and hour."""
+    """Turn the usable startup records into a typed table with calendar day and hour.
+
+    One row per record. Apps are loose with types, so a number or boolean in ``common`` becomes its
+    text, and ``ts`` may be quoted or have a fraction or an exponent. Texts are never trimmed or
+    normalized.
+    """
     startups = logs.usable(parsed_startup_topic(spark, data_dir, zone))
     return startups.select(*POSITION, *COMMON_FIELDS, "ts", "dt", "hr").distinct()
 
 
 def startup_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Quarantine every startup record that isn't usable, with its position and the reason."""
+    """Quarantine every startup record that isn't usable, with its position and the reason.
+
+    The ``reason`` is the first that applies of ``bad_json``, ``not_object``, ``no_common``,
+    ``no_mid`` and ``no_ts``. The value is kept as it came, so that it can be mended and sent again.
+    """
     rejects = logs.rejected(parsed_startup_topic(spark, data_dir, ZONE)).select(*REJECT_COLUMNS)
     return publish(rejects.distinct(), f"{job_folder(spark, 'rejects', out_dir)}/quarantine")
 
 
 def enrich_startup_json(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Add day and hour to each usable startup's JSON, keeping all its other members."""
+    """Add day and hour to each usable startup's JSON, keeping all its other members.
+
+    For readers that want the whole line rather than fixed columns. One row per record; its ``doc``
+    has the top-level members ``dt`` and ``hr`` in place of any that the app sent.
+    """
     startups = logs.usable(parsed_startup_topic(spark, data_dir, zone))
     enriched = logs.with_enriched_json(startups, "record_value")
     return enriched.select(*POSITION, "dt", "hr", "doc").distinct()
@@ -85,7 +102,11 @@ def event_landing_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Land the event topic in a table divided by day and hour, storing re-sent lines once."""
+    """Land the event topic in a table divided by day and hour, storing re-sent lines once.
+
+    One row per distinct usable line, with the position at which it first arrived. A late event
+    lands under the day and hour of its own clock.
+    """
     job = EventLanding(spark, job_folder(spark, "event-landing", out_dir), zone, group)
     job.run(retained_topic(data_dir, EVENT_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.events.read().select(*POSITION, *job.columns)
@@ -94,36 +115,59 @@ def event_landing_stream(
 def archive_topic_reconcile(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Find collected lines that never reached their topic, and store them for sending again."""
-    undelivered = delivery.undelivered_lines(
-        spread(read_table(spark, data_dir, "app_logs")), read_table(spark, data_dir, "topic_records")
-    )
-    path = f"{job_folder(spark, 'reconcile', out_dir)}/undelivered"
+    """Find collected lines that never reached their topic, and store them for sending again.
+
+    A line has arrived if a record of its topic has the very same text. One row per other line:
+    ``lost`` if the topic has had a record since it was received, else ``pending``.
+    """
+    lines = spread(read_table(spark, data_dir, "app_logs"))
+    undelivered = delivery.undelivered_lines(lines, read_table(spark, data_dir, "topic_records"))
+    path = f"{run_folder(job_folder(spark, 'reconcile', out_dir))}/undelivered"
     return publish(undelivered, path, ["topic"], rebalance=False).drop("body")
 
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines that came more than once and how far apart, to size de-duplication state."""
+    """Find lines that came more than once and how far apart, to size de-duplication state.
+
+    One row per repeated non-empty body, named by its ``first_log_id``, with its ``copies``, their
+    ``senders`` and the ``span_ms`` from the first to the last.
+    """
     return traffic.repeated_bodies(read_table(spark, data_dir, "app_logs"))
 
 
 def log_field_profile(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """List the members and JSON types that lines really carry, and when each was seen."""
+    """List the members and JSON types that lines really carry, and when each was seen.
+
+    Shows schema drift before it breaks a job. One row per ``scope`` (``top`` or ``common``), member
+    name and type, with its number of lines and their first and last ingest day.
+    """
     return traffic.field_profile(spread(read_table(spark, data_dir, "app_logs")), zone)
 
 
 def sender_quality(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Report traffic and bad lines per sender and day, to find broken or flooding clients."""
+    """Report traffic and bad lines per sender and day, to find broken or flooding clients.
+
+    ``unroutable`` counts bodies that are no JSON object, ``incomplete`` objects that aren't usable,
+    and ``devices`` the distinct devices of the usable lines.
+    """
     return traffic.sender_totals(parsed_logs(spark, data_dir, zone))
 
 
 def heavy_devices(
     spark: SparkSession, data_dir: str, *, share: float = 0.01, zone: str = ZONE
 ) -> DataFrame:
-    """Find, with bounded memory, the devices that send a large share of a day's lines."""
+    """Find, with bounded memory, the devices that send a large share of a day's lines.
+
+    They would skew any job keyed by device. Every device with ``share`` of an ingest day's usable
+    lines is listed with a ``line_estimate``, and none with less than half of that.
+    """
     return sketches.frequent_devices(logs.usable(parsed_logs(spark, data_dir, zone)), share)
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Estimate how long lines take to reach the collector, to choose a wait for late data."""
+    """Estimate how long lines take to reach the collector, to choose a wait for late data.
+
+    One row per ingest day, with the 50th, 95th and 99th percentile of arrival time minus device
+    clock. Wrong clocks count like any other.
+    """
     return sketches.delay_quantiles(logs.usable(parsed_logs(spark, data_dir, zone)))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlight.defaults import STARTUP_TOPIC
 from firstlight.operators.activity import active_days, device_days
 from firstlight.operators.logs import parse_lines, with_ingest_day
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL
 from firstlight.sources.tables import read_table
 from firstlight.sources.topics import retained_topic
@@ -23,7 +23,7 @@ def parsed_startup_topic(spark: SparkSession, data_dir: str, zone: str) -> DataF
 
 
 def stored_device_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The history's device-days with just ``columns`` besides their key, to keep the scan narrow."""
+    """The history's device-days with just ``columns`` besides their key, for a narrow scan."""
     index = read_table(spark, data_dir, "dau_index")
     return device_days(index.select("index_date", "dt", "mid", *columns))
 

@@ -21,7 +21,11 @@ def dau_counter_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep exact counters of active devices per hour, with each day's running total."""
+    """Keep exact counters of active devices per hour, with each day's running total.
+
+    A device counts once a day, in the hour of its first-arrived startup. One row per day and hour
+    with devices; late records raise the counters of their own day.
+    """
     job = HourlyCounters(spark, job_folder(spark, "hourly-counters", out_dir), zone)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.counters.read()
@@ -35,7 +39,10 @@ def approx_dau_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Estimate each day's active devices, with state that doesn't grow with their number."""
+    """Estimate each day's active devices, with state that doesn't grow with their number.
+
+    One row per day. ``dau_estimate`` has a standard error below 1%, and repeats don't move it.
+    """
     job = DailyEstimates(spark, job_folder(spark, "daily-estimates", out_dir), zone)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.estimates.read()
@@ -49,7 +56,10 @@ def new_device_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Announce devices that the stored history has never seen, with their install channel."""
+    """Announce devices that the stored history has never seen, with their install channel.
+
+    One row per such device, from its first-arrived startup.
+    """
     job = NewDevices(spark, job_folder(spark, "new-devices", out_dir), zone)
     job.take_over(read_table(spark, data_dir, "dau_index"))
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
@@ -64,7 +74,11 @@ def device_profile_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep one profile per device, begun from the history and merged with each batch."""
+    """Keep one profile per device, begun from the history and merged with each batch.
+
+    A profile has the device's first and last clock, its ``active_days``, and ``last_vc``, the
+    version of its latest sighting that names one. A late record never displaces newer values.
+    """
     job = DeviceProfiles(spark, job_folder(spark, "device-profiles", out_dir), zone)
     job.take_over(read_table(spark, data_dir, "dau_index"))
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
@@ -79,7 +93,11 @@ def sliding_actives_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Count the devices online in the last hour, every fifteen minutes, from all log lines."""
+    """Count the devices online in the last hour, every fifteen minutes, from all log lines.
+
+    Windows go by the collector's clock. One row per window with usable lines, the unfinished ones
+    too; lines count in whatever order they come.
+    """
     job = SlidingActives(spark, job_folder(spark, "sliding-actives", out_dir), zone)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.windows.read()
@@ -93,7 +111,11 @@ def app_sessions_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Group each device's lines into sessions that end after thirty idle minutes."""
+    """Group each device's lines into sessions that end after thirty idle minutes.
+
+    Sessions go by the device's clock and may span midnight; a re-sent line counts once. One row per
+    session, open or not. However late a line comes, it may extend a session or unite two.
+    """
     job = Sessions(spark, job_folder(spark, "sessions", out_dir), zone)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.sessions()
@@ -107,7 +129,11 @@ def startup_first_event_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Measure the time from each startup to the first event, and find launches without one."""
+    """Measure the time from each startup to the first event, and find launches without one.
+
+    One row per startup, with its device's next event within a minute and the ``wait_ms``, or with
+    nulls. An event that arrives late still answers its startup.
+    """
     job = FirstEvents(spark, job_folder(spark, "first-events", out_dir), zone)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.pairs()

@@ -1,4 +1,4 @@
-"""Jobs that learn a model, store it, and apply it."""
+"""Jobs that learn a model and apply it. Each run keeps its model and figures in a new folder."""
 
 import logging
 
@@ -13,7 +13,7 @@ from firstlight.operators.logs import usable
 from firstlight.plans.inputs import parsed_logs, stored_device_days
 from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table
-from firstlight.workspace import cached, job_folder
+from firstlight.workspace import cached, job_folder, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +21,16 @@ log = logging.getLogger(__name__)
 def return_prediction(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict which recently active devices come back within a week; test it on the last week."""
-    folder = job_folder(spark, "return-model", out_dir)
+    """Predict which recently active devices come back within a week; test it on the last week.
+
+    One row per device active in the 28 days before the last finished week, with its
+    ``probability``, learned from earlier rows only, and whether it ``returned``. The model's
+    quality is stored in ``quality.json``.
+    """
+    folder = run_folder(job_folder(spark, "return-model", out_dir))
     index = read_table(spark, data_dir, "dau_index")
     cutoff = last_cutoff(index)
-    returns.train(index, cutoff).write().overwrite().save(f"{folder}/model")
+    returns.train(index, cutoff).save(f"{folder}/model")
     model = LogisticRegressionModel.load(f"{folder}/model")
     scores = publish(returns.score(model, returns.device_habits(index, cutoff)), f"{folder}/scores")
     _report(spark, f"{folder}/quality.json", returns.quality(scores))
@@ -33,8 +38,12 @@ def return_prediction(
 
 
 def device_segments(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Cluster devices into four habits by the time of day at which they first open the app."""
-    folder = job_folder(spark, "segments", out_dir)
+    """Cluster devices into four habits by the time of day at which they first open the app.
+
+    One row per device with five active days or more: the shares of them that began at night, in the
+    morning, afternoon and evening, and its ``segment``. The centres are stored in ``centres.json``.
+    """
+    folder = run_folder(job_folder(spark, "segments", out_dir))
     days = stored_device_days(spark, data_dir, "hr")
     shares = publish(segments.day_part_shares(days), f"{folder}/shares")
     centres = segments.learn_centres(shares)
@@ -44,8 +53,12 @@ def device_segments(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def dau_forecast(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Forecast each channel's active devices a week ahead; test it on the last week."""
-    folder = job_folder(spark, "forecast", out_dir)
+    """Forecast each channel's active devices a week ahead; test it on the last week.
+
+    One row per channel and day of the last finished week, with a ``forecast`` from earlier rows
+    only and the ``actual`` count. ``errors.json`` compares it with repeating the week before.
+    """
+    folder = run_folder(job_folder(spark, "forecast", out_dir))
     index = read_table(spark, data_dir, "dau_index")
     week = publish(forecast.forecast_week(index, last_cutoff(index)), f"{folder}/forecast")
     _report(spark, f"{folder}/errors.json", forecast.errors(week))
@@ -60,8 +73,13 @@ def abnormal_device_scores(
     threshold: float = abnormal.THRESHOLD,
     zone: str = ZONE,
 ) -> DataFrame:
-    """Score devices for signs of clones, scripts and crash loops, to keep them out of the counts."""
-    folder = job_folder(spark, "abnormal-devices", out_dir)
+    """Score devices for signs of clones, scripts and crash loops, to keep them out of the counts.
+
+    One row per device with usable lines: its signals, a score for each kind, and above
+    ``threshold`` that kind as its ``suspicion``. What is normal is learned from all devices, and
+    stored in ``norms.json``.
+    """
+    folder = run_folder(job_folder(spark, "abnormal-devices", out_dir))
     needed = ["mid", "uid", "ar", "ch", "sender_id", "received_at", "ingest_dt", "is_startup"]
     with cached(usable(parsed_logs(spark, data_dir, zone)).select(*needed)) as lines:
         history = read_table(spark, data_dir, "dau_index")

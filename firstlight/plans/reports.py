@@ -13,83 +13,135 @@ from firstlight.workspace import job_folder
 
 
 def dau_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's active devices and accounts, with the change from the day before."""
+    """Count each day's active devices and accounts, with the change from the day before.
+
+    ``signed_out`` counts the devices without an account. A day without devices counts as 0.
+    """
     return activity.daily_totals(stored_device_days(spark, data_dir, "uid"))
 
 
 def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each day's hourly curve of active devices, next to yesterday's."""
+    """Draw each day's hourly curve of active devices, next to yesterday's.
+
+    24 rows per day: the ``devices`` first seen in the hour, the running total, and the previous
+    day's total at that hour if there was such a day.
+    """
     return activity.hourly_curve(stored_device_days(spark, data_dir, "hr"))
 
 
 def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's active devices per install channel, with share and rank."""
+    """Count each day's active devices per install channel, with share and rank.
+
+    Channels are taken as they were sent, null and empty included. Ties share a rank.
+    """
     return activity.channel_shares(stored_device_days(spark, data_dir, "ch"))
 
 
 def dau_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count weekly active devices for every mix of area, channel and version, with subtotals."""
+    """Count weekly active devices for every mix of area, channel and version, with subtotals.
+
+    Weeks begin on Monday. ``rolled_up`` adds 4 if the area, 2 if the channel and 1 if the version
+    is left out, which tells a subtotal from a stored null.
+    """
     return activity.weekly_cube(stored_device_days(spark, data_dir, "ar", "ch", "vc"))
 
 
 def rolling_actives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, weekly and monthly active devices exactly, and their stickiness."""
+    """Count daily, weekly and monthly active devices exactly, and their stickiness.
+
+    One row per active day, over the 1, 7 and 30 calendar days that end on it. ``stickiness`` is the
+    first count divided by the last.
+    """
     return engagement.rolling_counts(stored_active_days(spark, data_dir))
 
 
 def approx_rolling_actives(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate weekly and monthly active devices per channel from stored daily sketches."""
+    """Estimate weekly and monthly active devices per channel from stored daily sketches.
+
+    One row per day and channel, worked out from the sketches alone, with a standard error below 1%.
+    """
     daily = sketches.daily_channel_sketches(read_table(spark, data_dir, "dau_index"))
     path = f"{job_folder(spark, 'channel-sketches', out_dir)}/sketches"
     return sketches.rolling_estimates(publish(daily, path))
 
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each day's active devices by new, retained, returned and lapsed ones."""
+    """Explain each day's active devices by new, retained, returned and lapsed ones.
+
+    ``retained`` were also active the day before, and ``returned`` only earlier. ``lapsed`` were
+    active the day before but not on this one.
+    """
     return engagement.growth(stored_active_days(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, by first day and install channel, how many devices are active again days later."""
+    """Show, by first day and install channel, how many devices are active again days later.
+
+    One row per cohort and ``day_offset`` with an active member, under whichever channel.
+    """
     return engagement.retention(stored_device_days(spark, data_dir, "ch"))
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each device's loyalty by its active days and its runs of consecutive days."""
+    """Measure each device's loyalty by its active days and its runs of consecutive days.
+
+    One row per device. Of equally long runs, ``longest_from`` is the start of the earliest.
+    """
     return engagement.streaks(stored_active_days(spark, data_dir))
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each app version's daily share, and the share on that version or a newer one."""
+    """Track each app version's daily share, and the share on that version or a newer one.
+
+    Only versions that begin like ``v2.10.0`` count. They compare by their three numbers, whatever
+    follows.
+    """
     return activity.version_shares(stored_device_days(spark, data_dir, "vc"))
 
 
 def device_version_history(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each device's app versions as validity periods, to look up the version of any day."""
+    """Store each device's app versions as validity periods, to look up the version of any day.
+
+    A period lasts from ``valid_from`` up to ``valid_to``, where the next begins; the last is open.
+    Idle days and days without a version don't end one.
+    """
     periods = engagement.version_periods(stored_device_days(spark, data_dir, "vc"))
     return publish(periods, f"{job_folder(spark, 'version-history', out_dir)}/versions")
 
 
 def dau_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a channel's active devices jump or collapse against the week before."""
+    """Flag days on which a channel's active devices jump or collapse against the week before.
+
+    The ``baseline`` is the median of the seven days before; over twice that is a ``spike``, under
+    half a ``drop``. Covers every day from a week after the oldest index until the newest,
+    unfinished one.
+    """
     first_day, last_day = activity.index_day_range(read_table(spark, data_dir, "dau_index"))
     days = stored_device_days(spark, data_dir, "ch")
     return activity.channel_anomalies(days, first_day, last_day)
 
 
 def index_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each date-named index's size is from its day's true device count."""
+    """Measure how far each date-named index's size is from its day's true device count.
+
+    Indexes are named by arrival day, so late lines and wrong clocks land in another day's. One row
+    per index, with its documents split by their own day, and the ``drift`` from ``true_dau``.
+    """
     return audits.index_drift(read_table(spark, data_dir, "dau_index"))
 
 
 def device_account_groups(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Group devices that are connected through shared accounts, over chains of any length."""
+    """Group devices that are connected through shared accounts, over chains of any length.
+
+    One row per device, with its group's smallest device as ``group_mid`` and the group's numbers of
+    devices and accounts.
+    """
     groups = identity.device_groups(read_table(spark, data_dir, "dau_index"))
     return publish(groups, f"{job_folder(spark, 'account-groups', out_dir)}/groups")
 
@@ -97,5 +149,9 @@ def device_account_groups(
 def person_dau(
     spark: SparkSession, data_dir: str, *, max_devices: int = identity.PRIVATE_ACCOUNT_DEVICES
 ) -> DataFrame:
-    """Count daily active people, uniting devices through shared accounts but not public ones."""
+    """Count daily active people, uniting devices through shared accounts but not public ones.
+
+    An account on more than ``max_devices`` devices is public. One row per day, with its
+    ``devices``, the ``persons`` behind them, and the ``new_persons`` whose first day it is.
+    """
     return identity.daily_persons(read_table(spark, data_dir, "dau_index"), max_devices)

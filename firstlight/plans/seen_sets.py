@@ -19,7 +19,11 @@ from firstlight.workspace import job_folder
 
 
 def seen_set_check(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Split startups into new devices, devices in the stored seen sets, and repeats."""
+    """Split startups into new devices, devices in the stored seen sets, and repeats.
+
+    One row per usable record. Its ``status`` is ``seen`` if the set of its day has the device,
+    ``new`` for the first arrival of any other day and device, and ``repeat`` after that.
+    """
     startups = usable(parsed_startup_topic(spark, data_dir, zone))
     return first_seen.classify_startups(startups, read_table(spark, data_dir, "seen_devices"))
 
@@ -27,7 +31,11 @@ def seen_set_check(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> D
 def seen_set_merge(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
 ) -> DataFrame:
-    """Grow the stored seen sets by the topic's devices, and renew each set's expiry."""
+    """Grow the stored seen sets by the topic's devices, and renew each set's expiry.
+
+    One row per ``set_key`` and member, saying whether it was ``added``. A whole set ``expires_at``
+    24 hours after the last record of its day, new device or not. Nothing is removed.
+    """
     path = f"{job_folder(spark, 'seen-sets', out_dir)}/seen"
     schema = f"{SEEN_DEVICES}, added boolean, expires_at timestamp"
     startups = usable(parsed_startup_topic(spark, data_dir, zone))
@@ -47,7 +55,11 @@ def dedup_bounded_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """De-duplicate startups with bounded state, diverting those too late or too far ahead."""
+    """De-duplicate startups with bounded state, diverting those too late or too far ahead.
+
+    One row per day and device with a record dated within a day of its arrival. Spark's state store
+    forgets a day once no such record can follow. The others are counted and kept in ``diverted``.
+    """
     job = BoundedDedup(spark, job_folder(spark, "bounded-dedup", out_dir), zone)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.first_seen.read()
@@ -61,7 +73,11 @@ def dedup_ttl_stream(
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """De-duplicate startups with sets that expire after 24 idle hours, showing who passes twice."""
+    """De-duplicate startups with sets that expire after 24 idle hours, to see who passes twice.
+
+    One row per record that passed; ``emission`` numbers those of one day and device from 1. Any
+    record of a day renews that day's whole set, by the broker's clock.
+    """
     job = ExpiringDedup(spark, job_folder(spark, "expiring-dedup", out_dir), zone)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.emissions().select(*POSITION, *DEVICE_DAY, "ts", "emission")
@@ -70,7 +86,11 @@ def dedup_ttl_stream(
 def approx_seen_filter(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
 ) -> DataFrame:
-    """Test startups against a stored Bloom filter of the seen sets, which errs only towards seen."""
+    """Test startups against a stored Bloom filter of the seen sets, which holds no device ids.
+
+    One row per day and device in the topic. ``maybe_seen`` is true for every member of a set, and
+    for about 0.4% of the others.
+    """
     bloom = publish(
         sketches.seen_filter(read_table(spark, data_dir, "seen_devices")),
         f"{job_folder(spark, 'seen-filter', out_dir)}/filter",
@@ -80,11 +100,19 @@ def approx_seen_filter(
 
 
 def late_startups(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
-    """Show how late startups arrive, and how many devices each cut-off for late data would lose."""
+    """Show how late startups arrive, and how many devices a cut-off for late data would lose.
+
+    One row per arrival day and ``days_late``, which is negative for clocks that run ahead.
+    ``first_seen`` counts the ``records`` that made their device active on their day.
+    """
     return first_seen.lateness(usable(parsed_startup_topic(spark, data_dir, zone)), zone)
 
 
 def seen_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices marked as seen but never stored, and stored ones missing from the seen sets."""
+    """Find devices marked as seen but never stored, and stored ones missing from the seen sets.
+
+    The first (``no_document``) are lost to the counts. The second (``not_seen``) could be written
+    twice; they are reported for the newest two days only, since older sets have expired.
+    """
     seen = read_table(spark, data_dir, "seen_devices")
     return audits.seen_mismatches(seen, read_table(spark, data_dir, "dau_index"))

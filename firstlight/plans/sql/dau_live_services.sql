@@ -7,4 +7,5 @@ WITH arrivals AS (
     WHERE route = 'STARTUP' AND reason IS NULL
 )
 SELECT mid, uid, ar, ch, vc, dt, hr, mi, ts FROM arrivals
-QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY appended_at, partition_id, record_offset) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY dt, mid ORDER BY appended_at, partition_id, record_offset) = 1

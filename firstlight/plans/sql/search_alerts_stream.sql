@@ -3,7 +3,8 @@ WITH offered AS (
         CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
              THEN TRY_CAST(j ->> '$.id' AS BIGINT) END AS movie_id,
         CASE WHEN json_type(j, '$.name') = 'VARCHAR'
-             THEN [lower(w) FOR w IN regexp_extract_all(j ->> '$.name', '[\p{L}\p{N}]+')] END AS words,
+             THEN [lower(w) FOR w IN regexp_extract_all(j ->> '$.name', '[\p{L}\p{N}]+')]
+    END AS words,
         [(x ->> '$.name') FOR x IN actors IF json_type(x, '$.name') = 'VARCHAR'] AS names
     FROM movie_writes
 )

@@ -3,27 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight import files
-from firstlight.sinks.tables import no_rows, replace_partitions
+from firstlight.sinks.tables import Table
 
 
-class LogArchive:
-    """Keeps every body exactly as it came, followed by one line feed."""
+def log_archive(spark: SparkSession, path: str) -> Table:
+    """Keeps every body exactly as it came, followed by one line feed.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    It is read back as one ``body`` per line. Only line feeds end a line, also those a body had
+    inside.
+    """
+    return Table(spark, path, "body string, ingest_dt string", ["ingest_dt"], "text")
 
-    def write(self, lines: DataFrame, batch_id: int = 0) -> int:
-        """Archive each non-null ``body`` under its ``ingest_dt``; a replay replaces its batch."""
-        bodies = lines.where(F.col("body").isNotNull()).select(
-            "body", "ingest_dt", F.lit(batch_id).alias("batch_id")
-        )
-        return replace_partitions(bodies, self.path, ["ingest_dt", "batch_id"], "text")
 
-    def read(self) -> DataFrame:
-        """One ``body`` per line. Only line feeds end a line, also those a body had inside."""
-        if not files.visible_names(self.spark, self.path):
-            return no_rows(self.spark, "ingest_dt string, body string")
-        reader = self.spark.read.schema("body string, ingest_dt string, batch_id bigint")
-        return reader.text(self.path, lineSep="\n").select("ingest_dt", "body")
+def archivable(lines: DataFrame) -> DataFrame:
+    """The requests that had a body, readable or not."""
+    return lines.where(F.col("body").isNotNull())

@@ -1,32 +1,25 @@
 """Upserts on a plain Parquet table."""
 
+import math
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from firstlight import files
 from firstlight.operators.grouping import last_per_key
-from firstlight.sinks.tables import counting, in_even_files, no_rows, replace_partitions
+from firstlight.operators.skew import fits_broadcast, total_bytes
+from firstlight.sinks.tables import BATCH, SEED_BATCH, Table, crowded, in_even_files
 
-BATCH = "_batch_id"
-REMOVED = "_removed"
-_SEED_BATCH = -1
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REMOVED = "_removed"
 
 
 class KeyedTable:
-    """One row per ``key``, kept by a single writer that appends only the rows it changes.
+    """One row per ``key``. A batch appends only the rows it changes, and a key's newest counts.
 
-    Every row carries the number of the batch that wrote it, and a key's newest row counts. A
-    batch sees the table as it stood before that batch, so a replay computes the same changes and
-    appends just those that the failed attempt left out.
+    A batch sees the table as it stood before that batch, so a replay works out the same changes.
 
-    ``key`` columns are never null. ``partition_by`` names string columns of the key; a lookup
-    lists and reads only the partitions that its rows fall in. The folder ``<path>_notes`` belongs
-    to the table.
+    ``key`` columns are never null. ``partition_by`` names string columns of the key, and a lookup
+    reads only the partitions that its rows fall in.
     """
 
     def __init__(
@@ -37,22 +30,21 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.path = path
+        self.versions = Table(spark, path, f"{schema}, {_REMOVED} boolean", partition_by)
+        self.columns = self.versions.columns[:-1]
         self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, {BATCH} bigint, {REMOVED} boolean"
-        self._notes = f"{path}_notes"
-        self._last_attempt: int | None = None
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._versions())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """Every key's row, now or as it stood ``before`` a batch.
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The whole table as it stood before a batch."""
-        return self._current(self._versions().where(F.col(BATCH) < batch_id))
+        A partition that was written at once holds no key twice, and is read without a shuffle.
+        """
+        parts = self.versions.parts(before)
+        revised = crowded(parts)
+        rows = self.versions.load(sorted(set(parts) - set(revised)))
+        if revised:
+            rows = rows.unionByName(self._newest(self.versions.load(revised)))
+        return _present(rows)
 
     def matching(
         self, probe: DataFrame, batch_id: int, on: Sequence[str] | None = None
@@ -61,12 +53,11 @@ class KeyedTable:
 
         ``on`` is the key by default, and may only name columns that never change for a key.
         """
-        return self._current(self._versions_matching(probe, batch_id, list(on or self.key)))
+        return _present(self._newest(self._lookup(probe, batch_id, list(on or self.key))))
 
     def absent(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The ``rows`` whose key no earlier batch has written."""
-        stored = self._versions_matching(rows, batch_id, self.key)
-        return rows.join(stored, self.key, "left_anti")
+        return rows.join(self._lookup(rows, batch_id, self.key), self.key, "left_anti")
 
     def earlier_than_stored(
         self, rows: DataFrame, order: Sequence[str], batch_id: int
@@ -80,8 +71,8 @@ class KeyedTable:
         return rows.join(stored, self.key, "left").where(F.col("displaced").isNull() | precedes)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
-        """Insert or replace whole ``rows``, one per key; returns how many were appended."""
-        return self._append(rows.withColumn(REMOVED, F.lit(False)), batch_id)
+        """Insert or replace whole ``rows``, one per key, and return their number."""
+        return self._append(rows.withColumn(_REMOVED, F.lit(False)), batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> int:
         """Put ``new`` rows in place of the stored rows ``old``, writing only the difference."""
@@ -90,21 +81,17 @@ class KeyedTable:
         changes = (
             was.join(now, self.key, "full")
             .where(~F.col("was").eqNullSafe(F.col("now")))
-            .select(F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias(REMOVED))
+            .select(F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias(_REMOVED))
         )
-        return self._append(changes.select("row.*", REMOVED), batch_id)
+        return self._append(changes.select("row.*", _REMOVED), batch_id)
 
     def seed(self, rows: DataFrame) -> None:
         """Load the rows that the table starts from, unless an earlier run has done so."""
-        if self._has_note("seeded"):
-            return
-        self._last_attempt = _SEED_BATCH
-        count = self._rewrite(self._stamp(rows.withColumn(REMOVED, F.lit(False)), _SEED_BATCH))
-        files.write_json(self.spark, f"{self._notes}/seeded", {"rows": count})
+        self.upsert(rows, SEED_BATCH)
 
     def merge(self, original: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a batch job to the table, which begins as a copy of ``original``; read it back."""
-        if self._has_note("seeded"):
+        if self.versions.parts():
             current = self.read()
             self.replace(current, revise(current), self.next_batch_id())
         else:
@@ -112,83 +99,36 @@ class KeyedTable:
         return self.read()
 
     def next_batch_id(self) -> int:
-        """A number above all that were written, for writers that no stream numbers."""
-        newest = self._versions().agg(F.max(BATCH)).first()[0]
-        return 0 if newest is None else newest + 1
+        return self.versions.next_batch_id()
 
-    def compact(self, batch_id: int, since: int) -> None:
-        """Before a batch, rewrite the partitions changed from batch ``since`` on.
+    def compact(self, since: int, before: int) -> None:
+        """Write the revised partitions anew, without their outdated rows.
 
-        This drops outdated rows and small files. The surviving rows are staged first; if the
-        rewrite is cut short, the replay of the batch finds them and finishes it.
+        Removals from batch ``since`` on stay, so that a partition they emptied is replaced too.
         """
-        prefix = f"compaction-{batch_id}-"
-        reader = self.spark.read.schema(self._stored_schema)
-        for name in files.visible_names(self.spark, self._notes):
-            if name.startswith(prefix) and files.is_complete(self.spark, f"{self._notes}/{name}"):
-                self._rewrite(reader.parquet(f"{self._notes}/{name}"))
-                return
-        changed = self._versions().where(F.col(BATCH) >= since)
-        if changed.isEmpty():
-            return
-        earlier = self._versions(near=changed).where(F.col(BATCH) < batch_id)
-        survivors = last_per_key(earlier, self.key, [BATCH]).where(~F.col(REMOVED))
-        stage = files.StagingFolder(self.spark, self._notes, prefix)
-        survivors.write.mode("append").parquet(stage.path)
-        self._rewrite(reader.parquet(stage.path))
-        stage.discard()
-
-    def _has_note(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self._notes}/{name}")
-
-    def _versions(self, near: DataFrame | None = None) -> DataFrame:
-        """Every stored row, old ones too; with ``near``, only from the partitions of its rows."""
-        names = files.visible_names(self.spark, self.path)
-        paths = [self.path] if names else []
-        wanted = {}
-        if names and self.partition_by and near is not None:
-            sets = (F.collect_set(column).alias(column) for column in self.partition_by)
-            wanted = near.agg(*sets).first().asDict()
-            folders = {value or _EMPTY_PARTITION for value in wanted.pop(self.partition_by[0])}
-            paths = [f"{self.path}/{n}" for n in names if unquote(n.partition("=")[2]) in folders]
-        if not paths:
-            return no_rows(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        versions = reader.parquet(*paths)
-        if any(name.endswith(_EMPTY_PARTITION) for name in names):
-            versions = versions.fillna("", self.partition_by)
-        for column, values in wanted.items():
-            versions = versions.where(F.col(column).isin(values))
-        return versions
-
-    def _versions_matching(self, probe: DataFrame, batch_id: int, on: list[str]) -> DataFrame:
-        # The batch is the join's small side: when Spark finds it fits, the table isn't shuffled.
-        earlier = self._versions(near=probe).where(F.col(BATCH) < batch_id)
-        return earlier.join(probe.select(*on), on, "left_semi")
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        # A table that was written only once holds no key twice, and is read without a shuffle.
-        if self._has_note("revised"):
-            versions = last_per_key(versions, self.key, [BATCH])
-        return versions.where(~F.col(REMOVED)).select(*self.columns)
-
-    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(BATCH), REMOVED)
+        is_needed = ~F.col(_REMOVED) | (F.col(BATCH) >= since)
+        self.versions.compact(SEED_BATCH, before, lambda rows: self._newest(rows).where(is_needed))
+
+    def _lookup(self, probe: DataFrame, batch_id: int, on: list[str]) -> DataFrame:
+        """All versions of the matching rows. Keys measured as small spare the table a shuffle."""
+        parts = self.versions.parts(batch_id)
+        if not parts:
+            return self.versions.load([])
+        keys = probe.select(*on)
+        touched = F.collect_set(F.array(*self.versions.partition_by))
+        partitions, size = keys.agg(touched, total_bytes(keys)).collect()[0]
+        wanted = set(map(tuple, partitions))
+        stored = self.versions.load([part for part in parts if part.partition in wanted])
+        if fits_broadcast(self.versions.spark, size):
+            return stored.join(F.broadcast(keys), on, "left_semi")
+        return stored.join(keys.distinct(), on, "left_semi")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.key, [BATCH]).select(*versions.columns)
 
     def _append(self, rows: DataFrame, batch_id: int) -> int:
-        may_be_replay = self._last_attempt is None or self._last_attempt >= batch_id
-        self._last_attempt = batch_id
-        if files.visible_names(self.spark, self.path):
-            if not self._has_note("revised"):
-                files.write_json(self.spark, f"{self._notes}/revised", {"batch_id": batch_id})
-            if may_be_replay:
-                written = self._versions().where(F.col(BATCH) == batch_id)
-                rows = rows.join(written.select(*self.key), self.key, "left_anti")
-        return counting(
-            in_even_files(self._stamp(rows, batch_id), self.partition_by),
-            lambda new: new.write.mode("append").partitionBy(*self.partition_by).parquet(self.path),
-        )
+        return self.versions.append(in_even_files(rows, self.versions.partition_by), batch_id)
+
 
-    def _rewrite(self, versions: DataFrame) -> int:
-        even = in_even_files(versions, self.partition_by)
-        return replace_partitions(even, self.path, self.partition_by)
+def _present(newest: DataFrame) -> DataFrame:
+    return newest.where(f"NOT {_REMOVED}").drop(_REMOVED, BATCH)

@@ -1,18 +1,166 @@
-"""Plain Parquet and text outputs."""
+"""Partitioned Parquet and text tables that take a replay or a rerun without harm."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstlight import files
 
+BATCH = "_batch_id"
+# The number of the rows that a table starts from; streams count their batches from 0.
+SEED_BATCH = -1
+
+_WRITE = "write"
+_UNFINISHED = "_unfinished"
+_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Part(NamedTuple):
+    """The folder that one write left in one partition, and the batches that it stands for."""
+
+    partition: tuple[str, ...]
+    first_batch: int
+    last_batch: int
+    path: str
+
+
+class Table:
+    """Rows in folders such as ``<path>/dt=2024-03-11/write=7_7_<random>``, from a single writer.
+
+    No file is ever changed in place. Each write gets folders of its own, named for the first and
+    last batch they stand for, and outdates the partition's other folders for those batches. While
+    it runs it is listed in ``_unfinished``, where a write that fails stays and is never read.
+
+    ``partition_by`` names string columns that are never null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+        self.partition_by = list(partition_by)
+        self.file_format = file_format
+        self._own = files.OwnFolders(spark)
+        self._last_appended = math.inf
+
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a batch's ``rows`` unless an earlier attempt did, and return their number."""
+        may_be_replay, self._last_appended = batch_id <= self._last_appended, batch_id
+        if may_be_replay:
+            stored = [part for part in self.parts() if part.first_batch == batch_id]
+            if stored:
+                return self.load(stored).count()
+        return self._write(rows, batch_id, batch_id)
+
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Put ``rows`` in place of the partitions they fall in, and return their number."""
+        return self._write(rows, SEED_BATCH, self.next_batch_id())
+
+    def compact(
+        self, since: int, before: int, thin: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Merge each partition's folders for a range of batches into one, with fewer files.
+
+        What the previous call outdated is deleted only now, so readers have had time to finish.
+        """
+        for folder in self.outdated_folders():
+            self._own.discard(folder)
+        parts = crowded([part for part in self.parts(before) if part.first_batch >= since])
+        if parts:
+            rows = thin(self.load(parts)) if thin else self.load(parts)
+            self._write(rows.hint("rebalance", *self.partition_by), since, before - 1)
+
+    def read(self) -> DataFrame:
+        return self.load(self.parts()).drop(BATCH)
+
+    def load(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, each with its part's last batch in the column ``BATCH``."""
+        if not parts:
+            return no_rows(self.spark, f"{self.schema}, {BATCH} bigint")
+        reader = self.spark.read.schema(f"{self.schema}, {_WRITE} string").format(self.file_format)
+        folders = [files.literal(part.path) for part in parts]
+        rows = reader.load(folders, basePath=self.path, lineSep="\n")
+        if any("" in part.partition for part in parts):
+            rows = rows.fillna("", self.partition_by)
+        batch = f"CAST(split_part({_WRITE}, '_', 2) AS bigint) AS {BATCH}"
+        return rows.selectExpr(*self.columns, batch)
+
+    def parts(self, before: float = math.inf) -> list[Part]:
+        """The parts that make up the table, now or as it stood ``before`` a batch."""
+        current, covered_from = [], {}
+        for part in sorted(self._finished(), key=lambda p: (-p.last_batch, p.first_batch)):
+            if part.last_batch < covered_from.get(part.partition, before):
+                covered_from[part.partition] = part.first_batch
+                current.append(part)
+        return current
+
+    def outdated_folders(self) -> list[str]:
+        """Folders that are no longer read. Those of earlier runs are the owner's to delete."""
+        current = set(self.parts())
+        return [part.path for part in self._finished() if part not in current]
+
+    def next_batch_id(self) -> int:
+        return max((part.last_batch for part in self._finished()), default=SEED_BATCH) + 1
+
+    def _finished(self) -> list[Part]:
+        pattern = "/".join(f"{column}=*" for column in [*self.partition_by, _WRITE])
+        found = files.find(self.spark, self.path, pattern)
+        unfinished = files.find(self.spark, f"{self.path}/{_UNFINISHED}") if found else []
+        parts = []
+        for folder in found:
+            *levels, name = folder.split("/")
+            if name not in unfinished:
+                first, last, _ = _folder_value(name).split("_")
+                partition = tuple(map(_folder_value, levels))
+                parts.append(Part(partition, int(first), int(last), f"{self.path}/{folder}"))
+        return parts
+
+    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> int:
+        name = self._own.new_name(f"{_WRITE}={first_batch}_{last_batch}_")
+
+        def save(counted: DataFrame) -> None:
+            if self.partition_by:
+                named = counted.withColumn(_WRITE, F.lit(_folder_value(name)))
+                writer = named.write.mode("append").partitionBy(*self.partition_by, _WRITE)
+                writer.save(self.path, self.file_format)
+            else:
+                counted.write.save(f"{self.path}/{name}", self.file_format)
+
+        notice = files.make_folder(self.spark, f"{self.path}/{_UNFINISHED}/{name}")
+        count = counting(rows.selectExpr(*self.columns), save)
+        self._own.discard(notice)
+        return count
+
+
+def _folder_value(name: str) -> str:
+    value = name.partition("=")[2]
+    return "" if value == _EMPTY_TEXT else unquote(value)
+
+
+def crowded(parts: Sequence[Part]) -> list[Part]:
+    """Those of the ``parts`` that share their partition with another."""
+    neighbours = Counter(part.partition for part in parts)
+    return [part for part in parts if neighbours[part.partition] > 1]
+
 
 def counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``rows`` and return their number, without a second pass over them."""
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
+    write(rows.observe(observation, F.expr("count(*) AS rows")))
     return observation.get["rows"]
 
 
@@ -21,49 +169,22 @@ def in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> int:
-    """Write ``rows`` in place of the partitions they fall in, and return their number."""
-
-    def write(observed: DataFrame) -> None:
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).format(file_format).save(path)
-
-    return counting(rows, write)
-
-
 def publish(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Write a job's result as a table, and return that table as read back.
+    """Store a job's result in place of the partitions it has rows for, and read the table back.
 
     With only a few partitions, the shuffle that ``rebalance`` spends on file sizes isn't worth it.
     """
-    replace_partitions(in_even_files(rows, partition_by) if rebalance else rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = Table(rows.sparkSession, path, rows.schema.toDDL(), partition_by, file_format)
+    table.replace_partitions(in_even_files(rows, partition_by) if rebalance else rows)
+    return table.read()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with a folder per micro-batch, which a replay of the batch replaces."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: Sequence[str] = ()
-
-    def write(self, rows: DataFrame, batch_id: int) -> int:
-        stamped = rows.withColumn("batch_id", F.lit(batch_id))
-        return replace_partitions(stamped, self.path, [*self.partition_by, "batch_id"])
-
-    def read(self) -> DataFrame:
-        empty = no_rows(self.spark, self.schema)
-        if not files.visible_names(self.spark, self.path):
-            return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -1,7 +1,5 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlight import files
@@ -21,10 +19,10 @@ def stream_files(
     path: str,
     schema: str,
     files_per_batch: int | None = None,
-    options: Mapping[str, str] | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream."""
-    reader = spark.readStream.schema(schema).options(**(options or {}))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.

@@ -1,13 +1,12 @@
 """Topics, in Parquet files or on a Kafka broker, as rows of ``schemas.TOPIC_RECORDS``."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight import files
 from firstlight.defaults import DEFAULT_GROUP
 from firstlight.schemas import TOPIC_RECORDS
 from firstlight.sources.tables import stream_files, table_path
@@ -17,20 +16,20 @@ _KAFKA_EARLIEST = -2
 
 @dataclass(frozen=True)
 class FileTopic:
-    """The records of topic ``name`` among the Parquet files at ``path``."""
+    """The records of topic ``name`` among the Parquet files at ``path``, or ``nested`` in it."""
 
     path: str
     name: str
     files_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    nested: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(TOPIC_RECORDS).options(**self.options)
+        reader = spark.read.schema(TOPIC_RECORDS).option("recursiveFileLookup", self.nested)
         return reader.parquet(self.path).where(F.col("topic") == self.name)
 
     def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """Records from each partition's offset in ``starts`` on; other partitions in full."""
-        records = stream_files(spark, self.path, TOPIC_RECORDS, self.files_per_batch, self.options)
+        records = stream_files(spark, self.path, TOPIC_RECORDS, self.files_per_batch, self.nested)
         records = records.where(F.col("topic") == self.name)
         if not starts:
             return records
@@ -93,23 +92,3 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"),
     )
-
-
-def replay_in_slices(
-    spark: SparkSession, topic: Topic, folder: str, slices: int
-) -> Iterator[FileTopic]:
-    """Let a retained topic arrive again in ``folder``, one equal span of time per step.
-
-    Yields the growing copy after each span. Spans that an earlier replay finished are kept.
-    """
-    records = topic.read(spark)
-    arrival = F.unix_micros("appended_at")
-    first, last = (edge or 0 for edge in records.agg(F.min(arrival), F.max(arrival)).first())
-    width = (last - first) // slices + 1
-    edges = [F.timestamp_micros(F.lit(first + step * width)) for step in range(slices + 1)]
-    for step in range(slices):
-        path = f"{folder}/slice-{step}"
-        if not files.is_complete(spark, path):
-            due = (F.col("appended_at") >= edges[step]) & (F.col("appended_at") < edges[step + 1])
-            records.where(due).write.mode("append").parquet(path)
-        yield FileTopic(folder, topic.name, options={"recursiveFileLookup": "true"})

@@ -8,7 +8,7 @@ from firstlight.operators.logs import parse_lines, rejected, usable
 from firstlight.operators.sketches import SKETCH_BITS
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY, POSITION
 from firstlight.sinks.tables import in_even_files
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 
 
 class BoundedDedup(StreamJob):
@@ -25,8 +25,8 @@ class BoundedDedup(StreamJob):
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.first_seen = self.batch_log("first_seen", "dt string, mid string, ts bigint", ["dt"])
-        self.diverted = self.batch_log(
+        self.first_seen = self.log_table("first_seen", "dt string, mid string, ts bigint", ["dt"])
+        self.diverted = self.log_table(
             "diverted", f"{ARRIVAL_FIELDS}, reason string, record_value string"
         )
 
@@ -55,12 +55,12 @@ class BoundedDedup(StreamJob):
             .dropDuplicates(["day", "mid", "diverted_from"])
         )
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         kept = in_even_files(usable(rows).select(*DEVICE_DAY, "ts"), ["dt"])
         diverted = rejected(rows).select(*ARRIVAL, "reason", "record_value")
-        return self.write_all(
-            kept=lambda: self.first_seen.write(kept, batch_id),
-            diverted=lambda: self.diverted.write(diverted, batch_id),
+        return self.side_by_side(
+            kept=lambda: self.first_seen.append(kept, batch_id),
+            diverted=lambda: self.diverted.append(diverted, batch_id),
         )
 
 
@@ -82,5 +82,5 @@ class DailyEstimates(StreamJob):
         startups = usable(parse_lines(stream, "record_value", self.zone))
         return startups.groupBy("dt").agg(estimate.alias("dau_estimate"))
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         return {"written": self.estimates.upsert(rows, batch_id)}

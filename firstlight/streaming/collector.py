@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight import files
-from firstlight.defaults import ZONE
+from firstlight.defaults import EVENT_TOPIC, STARTUP_TOPIC, ZONE
 from firstlight.functions.clock import local_day
 from firstlight.operators.logs import is_routable, route_lines, with_ingest_day
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.schemas import TOPIC_RECORDS
-from firstlight.sinks.archive import LogArchive
+from firstlight.sinks.archive import archivable, log_archive
 from firstlight.sinks.services import KafkaSink
-from firstlight.sinks.tables import BatchLog
+from firstlight.sinks.tables import Table
 from firstlight.sources.topics import FileTopic
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 
 # A topic folder is one partition, numbered so that it can't be taken for one of a broker's.
 FOLDER_PARTITION = -1
@@ -23,6 +23,7 @@ class Collector(StreamJob):
     """Writes ``archive``, ``topics`` and ``quarantine``; with a ``broker``, topics go there.
 
     In a topic folder a line's ``log_id`` is its offset and its ``received_at`` its append time.
+    Other jobs follow the files of archive and topics, so these are never compacted.
     """
 
     def __init__(
@@ -36,9 +37,14 @@ class Collector(StreamJob):
     ):
         super().__init__(spark, folder, zone)
         self.broker = broker
-        self.archive = LogArchive(spark, archive_dir or f"{folder}/archive")
-        self.topics = BatchLog(spark, topics_dir or f"{folder}/topics", TOPIC_RECORDS, ["route"])
-        self.quarantine = self.batch_log(
+        self.archive = log_archive(spark, archive_dir or f"{folder}/archive")
+        topics_dir = topics_dir or f"{folder}/topics"
+        self.topics = {
+            name: Table(spark, f"{topics_dir}/{name}", TOPIC_RECORDS)
+            for name in (STARTUP_TOPIC, EVENT_TOPIC)
+        }
+        self.outputs += [self.archive, *self.topics.values()]
+        self.quarantine = self.log_table(
             "quarantine", "log_id bigint, ingest_dt string, reason string, body string"
         )
 
@@ -48,27 +54,25 @@ class Collector(StreamJob):
     def prepare(self, batch: DataFrame) -> DataFrame:
         return with_ingest_day(route_lines(spread(batch)), self.zone)
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         # No line is passed on before it is safe in the archive.
-        archived = self.archive.write(rows, batch_id)
-        broken = rows.where(~is_routable()).select(
-            "log_id", "ingest_dt", F.col("route").alias("reason"), "body"
-        )
-        return {"archived": archived} | self.write_all(
-            routed=lambda: self._pass_on(rows.where(is_routable()), batch_id),
-            quarantined=lambda: self.quarantine.write(broken, batch_id),
+        archived = self.archive.append(archivable(rows), batch_id)
+        broken = rows.where(~is_routable()).withColumnRenamed("route", "reason")
+        return {"archived": archived} | self.side_by_side(
+            startups=lambda: self._pass_on(rows, STARTUP_TOPIC, batch_id),
+            events=lambda: self._pass_on(rows, EVENT_TOPIC, batch_id),
+            quarantined=lambda: self.quarantine.append(broken, batch_id),
         )
 
     def topic(self, name: str) -> FileTopic:
-        """One of the topic folders, for another job to consume."""
-        folder = files.make_folder(self.spark, f"{self.topics.path}/route={name}")
-        # A replayed batch replaces its files, and their records come again under new file names.
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-        return FileTopic(folder, name, options=options)
+        """One of the topic folders for another job to consume; like a broker, at least once."""
+        folder = files.make_folder(self.spark, self.topics[name].path)
+        return FileTopic(folder, name, nested=True)
 
     def routed_lines(self) -> DataFrame:
         """Every line with its route, read back from the topic folders and the quarantine."""
-        passed_on = self.topics.read().select(
+        records = self.topics[STARTUP_TOPIC].read().union(self.topics[EVENT_TOPIC].read())
+        passed_on = records.select(
             F.col("record_offset").alias("log_id"),
             local_day("appended_at", self.zone).alias("ingest_dt"),
             F.col("topic").alias("route"),
@@ -76,14 +80,15 @@ class Collector(StreamJob):
         )
         return passed_on.unionByName(self.quarantine.read().withColumnRenamed("reason", "route"))
 
-    def _pass_on(self, lines: DataFrame, batch_id: int) -> int:
-        records = lines.select(
+    def _pass_on(self, lines: DataFrame, topic: str, batch_id: int) -> int:
+        records = lines.where(F.col("route") == topic).select(
             F.col("route").alias("topic"),
             F.lit(FOLDER_PARTITION).cast("bigint").alias("partition_id"),
             F.col("log_id").alias("record_offset"),
             F.col("received_at").alias("appended_at"),
             F.lit(None).cast("string").alias("record_key"),
             F.col("body").alias("record_value"),
-            "route",
         )
-        return self.broker.write(records) if self.broker else self.topics.write(records, batch_id)
+        if self.broker:
+            return self.broker.write(records)
+        return self.topics[topic].append(records, batch_id)

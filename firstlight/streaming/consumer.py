@@ -11,10 +11,10 @@ from firstlight import files
 from firstlight.defaults import DEFAULT_GROUP, ZONE
 from firstlight.operators.logs import parse_lines, rejected, usable
 from firstlight.operators.offsets import offset_ranges, start_positions
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, OFFSET_LEDGER, POSITION
 from firstlight.sources.topics import Topic
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 from firstlight.workspace import together
 
 log = logging.getLogger(__name__)
@@ -34,25 +34,25 @@ class Consumer(StreamJob):
     ):
         super().__init__(spark, folder, zone)
         self.group = group
-        self.ledger = self.batch_log("ledger", f"{OFFSET_LEDGER}, records bigint, rejected bigint")
+        self.ledger = self.log_table("ledger", f"{OFFSET_LEDGER}, records bigint, rejected bigint")
         self._first_ledger_batch = 0
 
     @abstractmethod
-    def consume(self, records: DataFrame, batch_id: int) -> Counts:
+    def consume(self, records: DataFrame, batch_id: int) -> Report:
         """Store a batch of prepared records."""
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
-        counts, ranges = together(
-            self.spark,
-            lambda: self.consume(rows, batch_id),
-            lambda: self.hold(offset_ranges(rows, self.group).coalesce(1)),
-        )
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
+        # One row per partition.
+        ranges = self.hold(offset_ranges(rows, self.group).coalesce(1))
+        report, read = together(self.spark, lambda: self.consume(rows, batch_id), ranges.collect)
         self.save_ranges(ranges, batch_id)
-        return counts
+        offsets = {row.partition_id: (row.from_offset, row.until_offset) for row in sorted(read)}
+        return report | {"offsets": offsets}
 
     def save_ranges(self, ranges: DataFrame, batch_id: int) -> None:
-        saved = ranges.withColumn("saved_at", F.current_timestamp())
-        self.ledger.write(saved, self._first_ledger_batch + batch_id)
+        number = F.lit(self._first_ledger_batch + batch_id).cast("bigint")
+        saved = ranges.withColumns({"batch_id": number, "saved_at": F.current_timestamp()})
+        self.ledger.append(saved, batch_id)
 
     def subscribe(self, topic: Topic, at: Column | None = None) -> DataFrame:
         """The stream of what is appended after the moment ``at``, by default from now on."""
@@ -66,7 +66,7 @@ class Consumer(StreamJob):
         return self._stream_from(topic, plan)
 
     def resume(self, topic: Topic, ledger: DataFrame) -> DataFrame:
-        """The stream from this group's positions in ``ledger``, or from latest where it has none."""
+        """The stream from this group's positions in ``ledger``; from latest where it has none."""
 
         def plan() -> dict:
             own = ledger.where((F.col("topic") == topic.name) & (F.col("group_id") == self.group))
@@ -106,15 +106,15 @@ class TopicCopy(Consumer):
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.records = self.batch_log(
+        self.records = self.log_table(
             "records", f"{ARRIVAL_FIELDS}, record_key string, record_value string"
         )
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return batch.distinct().withColumn("reason", F.lit(None).cast("string"))
 
-    def consume(self, records: DataFrame, batch_id: int) -> Counts:
-        return {"delivered": self.records.write(records.drop("topic", "reason"), batch_id)}
+    def consume(self, records: DataFrame, batch_id: int) -> Report:
+        return {"delivered": self.records.append(records, batch_id)}
 
     def delivered(self) -> DataFrame:
         """Each record once, even if the source repeated it in another batch."""
@@ -129,13 +129,13 @@ class LogConsumer(Consumer):
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.quarantine = self.batch_log(
+        self.quarantine = self.log_table(
             "quarantine",
             "partition_id bigint, record_offset bigint, reason string, record_value string",
         )
 
     @abstractmethod
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
         """Store the usable records of a batch; repeated rows may be among them."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -147,14 +147,14 @@ class LogConsumer(Consumer):
             "topic", *ARRIVAL, *self.columns, "reason", rejected_value.alias("rejected_value")
         )
 
-    def consume(self, records: DataFrame, batch_id: int) -> Counts:
+    def consume(self, records: DataFrame, batch_id: int) -> Report:
         rejects = rejected(records).select(*POSITION, "reason", "rejected_value").distinct()
-        counts, set_aside = together(
+        report, set_aside = together(
             self.spark,
             lambda: self.store(usable(records).select(*ARRIVAL, *self.columns), batch_id),
-            lambda: self.quarantine.write(rejects.toDF(*REJECT_COLUMNS), batch_id),
+            lambda: self.quarantine.append(rejects.toDF(*REJECT_COLUMNS), batch_id),
         )
-        return {"rejected": set_aside, **counts}
+        return {"rejected": set_aside, **report}
 
     def rejects(self) -> DataFrame:
         """Each quarantined record once, even if the source repeated it in another batch."""

@@ -7,10 +7,10 @@ from firstlight.functions.clock import floor_time, local_day, plus_seconds
 from firstlight.operators.activity import with_running_total
 from firstlight.operators.grouping import first_per_key
 from firstlight.operators.logs import parse_lines, usable
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY
 from firstlight.streaming.consumer import LogConsumer
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 
 
 class HourlyCounters(LogConsumer):
@@ -27,8 +27,8 @@ class HourlyCounters(LogConsumer):
             "counters", "dt string, hr string, devices bigint, devices_so_far bigint", ["dt", "hr"]
         )
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
-        firsts = first_per_key(lines, DEVICE_DAY, ARRIVAL)
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
+        firsts = self.hold(first_per_key(lines, DEVICE_DAY, ARRIVAL))
         winners = self.hold(self.counted.earlier_than_stored(firsts, ARRIVAL, batch_id))
         gained = winners.select("dt", "hr", F.lit(1).alias("devices"))
         lost = winners.where(F.col("displaced").isNotNull()).select("dt", "displaced.hr", F.lit(-1))
@@ -40,8 +40,10 @@ class HourlyCounters(LogConsumer):
             .agg(F.sum("devices").alias("devices"))
             .where(F.col("devices") > 0)
         )
-        moved = self.counters.replace(old, with_running_total(hours), batch_id)
-        return {"counters": moved, "kept": self.counted.upsert(winners, batch_id)}
+        return self.side_by_side(
+            counters=lambda: self.counters.replace(old, with_running_total(hours), batch_id),
+            kept=lambda: self.counted.upsert(winners, batch_id),
+        )
 
 
 class SlidingActives(StreamJob):
@@ -71,7 +73,7 @@ class SlidingActives(StreamJob):
         step = floor_time("received_at", self.step_seconds).alias("step")
         return self._with_day(lines.groupBy(step, "mid").agg(F.count("*").alias("line_count")))
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         reach = self.steps_per_window - 1
         around = self._with_day(rows.select("mid", self._steps(-reach, reach).alias("step")))
         gains = self.hold(
@@ -91,9 +93,10 @@ class SlidingActives(StreamJob):
             .groupBy("window_start")
             .agg(F.sum("devices").alias("devices"), F.sum("line_count").alias("line_count"))
         )
-        moved = self.windows.upsert(totals, batch_id)
-        self.present.upsert(self.present.absent(rows, batch_id), batch_id)
-        return {"windows": moved}
+        return self.side_by_side(
+            windows=lambda: self.windows.upsert(totals, batch_id),
+            present=lambda: self.present.upsert(self.present.absent(rows, batch_id), batch_id),
+        )
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("dt", local_day("step", self.zone))

@@ -1,8 +1,5 @@
 """The daily-active job: one document per device and day, from the startup that arrived first."""
 
-import logging
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +7,8 @@ from firstlight.defaults import DAU_GROUP, ZONE
 from firstlight.operators.first_seen import first_arrivals
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, DAU_RECORD, DEVICE_DAY
 from firstlight.sinks.services import SearchIndexSink
-from firstlight.sources.topics import Topic, replay_in_slices
 from firstlight.streaming.consumer import LogConsumer
-from firstlight.streaming.job import Counts
-
-log = logging.getLogger(__name__)
+from firstlight.streaming.job import Report
 
 
 class DailyActive(LogConsumer):
@@ -37,12 +31,17 @@ class DailyActive(LogConsumer):
         self.search_index = search_index
         self.table = self.keyed_table("dau", f"{DAU_RECORD}, {ARRIVAL_FIELDS}", DEVICE_DAY, ["dt"])
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
-        winners = self.hold(self.table.earlier_than_stored(first_arrivals(lines), ARRIVAL, batch_id))
-        counts = {"kept": winners.where(F.col("displaced").isNull()).count()}
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
+        firsts = self.hold(first_arrivals(lines))
+        winners = self.hold(self.table.earlier_than_stored(firsts, ARRIVAL, batch_id))
+        kept = winners.where(F.col("displaced").isNull()).groupBy("partition_id").count()
+        report = self.side_by_side(
+            kept_by_partition=lambda: dict(sorted(kept.collect())),
+            written=lambda: self.table.upsert(winners, batch_id),
+        )
         if self.search_index:
-            counts["indexed"] = self.search_index.write(winners.select(*DAU_COLUMNS))
-        return counts | {"written": self.table.upsert(winners, batch_id)}
+            report["indexed"] = self.search_index.write(winners.select(*DAU_COLUMNS))
+        return {"kept": sum(report["kept_by_partition"].values())} | report
 
     def documents(self) -> DataFrame:
         return self.table.read().select(*DAU_COLUMNS)
@@ -61,37 +60,3 @@ class DailyActive(LogConsumer):
             .withColumn("suppressed", F.col("records") - F.col("rejected") - F.col("kept"))
             .select("partition_id", "records", "rejected", "suppressed", "kept", "saved_offset")
         )
-
-
-class _Doomed(DailyActive):
-    """Fails at the worst moment: its batch is written, but no position is saved."""
-
-    failed_as_planned = False
-
-    def save_ranges(self, ranges: DataFrame, batch_id: int) -> None:
-        self.failed_as_planned = True
-        raise RuntimeError(f"recovery drill: planned failure in batch {batch_id}")
-
-
-def recovery_drill(
-    spark: SparkSession, topic: Topic, folder: str, batches: int, fail_at: int, zone: str = ZONE
-) -> DailyActive:
-    """Rehearse a crash: replay ``topic`` in ``batches``, and lose the job in number ``fail_at``.
-
-    Returns the job that took over, with nothing but the folder to go on, and finished.
-    """
-    if not 0 <= fail_at < batches:
-        raise ValueError(f"fail_at must be one of the {batches} batches, counted from 0")
-    job = DailyActive(spark, folder, zone)
-    for step, feed in enumerate(replay_in_slices(spark, topic, f"{folder}/feed", batches)):
-        if step == fail_at:
-            doomed = _Doomed(spark, folder, zone)
-            try:
-                doomed.run(feed.stream(spark))
-            except StreamingQueryException:
-                if not doomed.failed_as_planned:
-                    raise
-                log.info("the job failed as planned; restarting it from its saved progress")
-            job = DailyActive(spark, folder, zone)
-        job.run(feed.stream(spark))
-    return job

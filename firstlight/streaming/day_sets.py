@@ -21,7 +21,7 @@ from firstlight.schemas import (
     SEEN_DEVICES,
 )
 from firstlight.streaming.consumer import LogConsumer
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 from firstlight.workspace import together
 
 
@@ -51,8 +51,8 @@ class ResumedIndexer(LogConsumer):
         """Copy the earlier job's tables; does nothing after the first start."""
         together(self.spark, lambda: self.indexes.table.seed(index), lambda: self.seen.seed(seen))
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
-        passed = self.hold(self.seen.absent(first_arrivals(lines), batch_id))
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
+        passed = self.hold(self.seen.absent(self.hold(first_arrivals(lines)), batch_id))
         written = self.indexes.write(passed, batch_id)
         return {"written": written, "kept": self.seen.upsert(passed, batch_id)}
 
@@ -79,18 +79,23 @@ class ExpiringDedup(LogConsumer):
             partition_by=["dt"],
         )
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
         # No set can expire within a slot, so whole slots are assigned to sets.
         lines = lines.withColumn("slot", floor_time("appended_at", self.lifetime_seconds))
-        was_open = self.open_sets.before(batch_id)
+        was_open = self.open_sets.read(before=batch_id)
         spans = self.hold(self._assign_to_sets(lines, was_open))
-        in_sets = lines.join(spans.select("dt", "slot", "opened_us"), ["dt", "slot"]).drop("slot")
-        firsts = first_per_key(in_sets, self.emitted.key, ARRIVAL)
-        counts = self.emit(self.emitted.absent(firsts, batch_id), batch_id)
-        self.open_sets.replace(was_open, self._still_open(spans), batch_id)
-        return counts
+        # One row per calendar day and day of arrival, however many records there are.
+        openings = F.broadcast(spans.select("dt", "slot", "opened_us"))
+        in_sets = lines.join(openings, ["dt", "slot"]).drop("slot")
+        firsts = self.hold(first_per_key(in_sets, self.emitted.key, ARRIVAL))
+        report, changed = together(
+            self.spark,
+            lambda: self.emit(self.emitted.absent(firsts, batch_id), batch_id),
+            lambda: self.open_sets.replace(was_open, self._still_open(spans), batch_id),
+        )
+        return report | {"sets_changed": changed}
 
-    def emit(self, passed: DataFrame, batch_id: int) -> Counts:
+    def emit(self, passed: DataFrame, batch_id: int) -> Report:
         return {"kept": self.emitted.upsert(passed, batch_id)}
 
     def emissions(self) -> DataFrame:
@@ -128,6 +133,9 @@ class ExpiringIndexer(ExpiringDedup):
         super().__init__(*args, **options)
         self.indexes = ArrivalDayIndexes(self)
 
-    def emit(self, passed: DataFrame, batch_id: int) -> Counts:
+    def emit(self, passed: DataFrame, batch_id: int) -> Report:
         passed = self.hold(passed)
-        return {"written": self.indexes.write(passed, batch_id)} | super().emit(passed, batch_id)
+        return self.side_by_side(
+            kept=lambda: self.emitted.upsert(passed, batch_id),
+            written=lambda: self.indexes.write(passed, batch_id),
+        )

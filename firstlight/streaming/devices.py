@@ -7,7 +7,7 @@ from firstlight.functions.clock import day_number
 from firstlight.operators.grouping import first_per_key
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS
 from firstlight.streaming.consumer import LogConsumer
-from firstlight.streaming.job import Counts
+from firstlight.streaming.job import Report
 
 
 class NewDevices(LogConsumer):
@@ -28,8 +28,9 @@ class NewDevices(LogConsumer):
         """Boil the history down to its devices once, so that no batch has to scan it."""
         self.known.seed(history.select("mid").distinct())
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
-        unknown = self.hold(self.known.absent(first_per_key(lines, ["mid"], ARRIVAL), batch_id))
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
+        firsts = self.hold(first_per_key(lines, ["mid"], ARRIVAL))
+        unknown = self.hold(self.known.absent(firsts, batch_id))
         new = self.announced.earlier_than_stored(unknown, ARRIVAL, batch_id)
         return {"written": self.announced.upsert(new, batch_id)}
 
@@ -59,19 +60,16 @@ class DeviceProfiles(LogConsumer):
         """Build the first profiles; does nothing after the first start."""
         self.table.seed(_summarize(history))
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
-        stored = self.table.matching(lines.select("mid").distinct(), batch_id)
-        merged = (
-            _summarize(lines)
-            .join(stored.select("mid", F.struct("*").alias("old")), "mid", "left")
-            .withColumns(
-                {
-                    "first_ts": F.least("first_ts", "old.first_ts"),
-                    "last_ts": F.greatest("last_ts", "old.last_ts"),
-                    "days": F.coalesce(F.array_union("old.days", "days"), "days"),
-                    "version": F.greatest("version", "old.version"),
-                }
-            )
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
+        news = self.hold(_summarize(lines))
+        stored = self.table.matching(news, batch_id).select("mid", F.struct("*").alias("old"))
+        merged = news.join(stored, "mid", "left").withColumns(
+            {
+                "first_ts": F.least("first_ts", "old.first_ts"),
+                "last_ts": F.greatest("last_ts", "old.last_ts"),
+                "days": F.coalesce(F.array_union("old.days", "days"), "days"),
+                "version": F.greatest("version", "old.version"),
+            }
         )
         changed = merged.where(~F.struct(*self.table.columns).eqNullSafe(F.col("old")))
         return {"written": self.table.upsert(changed, batch_id)}

@@ -9,11 +9,11 @@ from firstlight.functions.clock import local_day
 from firstlight.operators.documents import MOVIE_COLUMNS, check_writes, read_movies
 from firstlight.operators.grouping import last_per_key
 from firstlight.operators.logs import rejected, usable
+from firstlight.operators.per_row import spread
 from firstlight.operators.search import match_requests
-from firstlight.operators.skew import spread
 from firstlight.schemas import DOC_WRITES
 from firstlight.sources.tables import stream_files
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 
 
 class DocumentWriter(StreamJob):
@@ -31,7 +31,7 @@ class DocumentWriter(StreamJob):
         self.handled = self.keyed_table(
             "handled_writes", "dt string, write_id bigint", ["dt", "write_id"], ["dt"]
         )
-        self.quarantine = self.batch_log("quarantine", f"{DOC_WRITES}, reason string")
+        self.quarantine = self.log_table("quarantine", f"{DOC_WRITES}, reason string")
 
     def submit(self, write_id: int, index_name: str, doc_id: str, doc: str) -> None:
         """Hand in a single document. The job takes it up with its next batch, as a bulk of one."""
@@ -52,20 +52,19 @@ class DocumentWriter(StreamJob):
     def prepare(self, batch: DataFrame) -> DataFrame:
         return batch.distinct().withColumn("dt", local_day("sent_at", self.zone))
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         fresh = self.hold(check_writes(self.handled.absent(rows, batch_id)))
         key = self.documents.key
         good = usable(fresh).select(*key, "write_id", "doc", F.lit(1).alias("writes"))
-        stored = self.documents.matching(good.select(*key).distinct(), batch_id)
+        stored = self.documents.matching(good, batch_id)
         versions = good.unionByName(stored.withColumnRenamed("doc_version", "writes"))
         newest = last_per_key(versions, key, ["write_id"], doc_version=F.sum("writes"))
-        counts = self.write_all(
+        return self.side_by_side(
             documents=lambda: self.documents.upsert(newest, batch_id),
-            failed=lambda: self.quarantine.write(rejected(fresh).drop("dt"), batch_id),
+            failed=lambda: self.quarantine.append(rejected(fresh), batch_id),
             saved=good.count,
+            new_writes=lambda: self.handled.upsert(fresh, batch_id),
         )
-        self.handled.upsert(fresh, batch_id)
-        return counts
 
 
 class SearchAlerts(StreamJob):
@@ -89,6 +88,6 @@ class SearchAlerts(StreamJob):
         matches = match_requests(movies, self.requests)
         return matches.groupBy(*self.alerts.key).agg(F.min("write_id").alias("write_id"))
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         new = self.alerts.earlier_than_stored(rows, ["write_id"], batch_id)
         return {"alerts": self.alerts.upsert(new, batch_id)}

@@ -7,7 +7,7 @@ from firstlight.functions.clock import day_number, day_text, local_day
 from firstlight.functions.text import digest
 from firstlight.operators.grouping import first_per_key
 from firstlight.operators.logs import parse_lines, usable
-from firstlight.operators.skew import spread
+from firstlight.operators.per_row import spread
 from firstlight.operators.visits import (
     FIRST_EVENT_MS,
     merge_sessions,
@@ -17,7 +17,7 @@ from firstlight.operators.visits import (
 )
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS
 from firstlight.streaming.consumer import LogConsumer
-from firstlight.streaming.job import Counts, StreamJob
+from firstlight.streaming.job import Report, StreamJob
 
 _LONG_SESSION_MS = 12 * 3600 * 1000
 _LONG_SHELF = "long"
@@ -38,9 +38,9 @@ class EventLanding(LogConsumer):
             partition_by=["dt", "hr"],
         )
 
-    def store(self, lines: DataFrame, batch_id: int) -> Counts:
+    def store(self, lines: DataFrame, batch_id: int) -> Report:
         lines = lines.withColumn("digest", digest("record_value"))
-        firsts = first_per_key(lines, self.events.key, ARRIVAL)
+        firsts = self.hold(first_per_key(lines, self.events.key, ARRIVAL))
         new = self.events.earlier_than_stored(firsts, ARRIVAL, batch_id)
         return {"written": self.events.upsert(new, batch_id)}
 
@@ -70,9 +70,10 @@ class Sessions(StreamJob):
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         lines = usable(parse_lines(spread(batch), "body", self.zone))
-        return lines.select("dt", digest("body").alias("digest"), "mid", "ts", "is_startup").distinct()
+        lines = lines.withColumn("digest", digest("body"))
+        return lines.select("dt", "digest", "mid", "ts", "is_startup").distinct()
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         fresh = self.hold(self.counted.absent(rows, batch_id))
         days = (day_text(day_number("dt") + shift) for shift in (-1, 0, 1))
         shelves = F.explode(F.array(*days, F.lit(_LONG_SHELF))).alias("shelf")
@@ -82,8 +83,10 @@ class Sessions(StreamJob):
         is_long = F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS
         first_day = local_day(F.timestamp_millis("start_ts"), self.zone)
         new = merged.withColumn("shelf", F.when(is_long, _LONG_SHELF).otherwise(first_day))
-        changed = self.table.replace(old, new, batch_id)
-        return {"sessions": changed, "new_lines": self.counted.upsert(fresh, batch_id)}
+        return self.side_by_side(
+            sessions=lambda: self.table.replace(old, new, batch_id),
+            new_lines=lambda: self.counted.upsert(fresh, batch_id),
+        )
 
     def sessions(self) -> DataFrame:
         return self.table.read().drop("shelf")
@@ -114,14 +117,14 @@ class FirstEvents(StreamJob):
         slotted = lines.withColumn("slot", time_slot(FIRST_EVENT_MS))
         return slotted.select(*self.events.columns, "is_startup")
 
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
         new_startups = rows.where("is_startup").drop("is_startup")
         new_events = rows.where(~F.col("is_startup")).drop("is_startup")
         waiting = self.table.matching(self._slots(new_events, -1), batch_id, on=self._NEAR)
         startups = new_startups.unionByName(waiting.select(*self.events.columns))
         stored_events = self.events.matching(self._slots(startups, 1), batch_id, on=self._NEAR)
         paired = with_first_event(startups, new_events.unionByName(stored_events))
-        return self.write_all(
+        return self.side_by_side(
             pairs=lambda: self.table.replace(waiting, paired, batch_id),
             events=lambda: self.events.upsert(new_events, batch_id),
         )

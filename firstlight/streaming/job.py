@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,17 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight import files
 from firstlight.defaults import BATCH_SECONDS, ZONE
 from firstlight.sinks.keyed_table import KeyedTable
-from firstlight.sinks.tables import BatchLog
+from firstlight.sinks.tables import Table
 from firstlight.workspace import cached, together
 
 log = logging.getLogger(__name__)
 
-Counts = dict[str, int]
+Report = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Pace:
-    """A job catches up with its input and stops or, if ``live``, goes on every ``batch_seconds``."""
+    """A job catches up with its input and stops, or if ``live`` goes on every ``batch_seconds``."""
 
     live: bool = False
     batch_seconds: float = BATCH_SECONDS
@@ -42,17 +44,18 @@ class StreamJob(ABC):
     """Applies each micro-batch to the tables in ``folder``.
 
     Spark saves a batch's progress only after ``process`` has returned, and replays the batch if it
-    didn't. Every table here takes a replay without harm, so each row has its effect exactly once.
+    didn't. A table takes each batch whole and once, so every row has its effect exactly once.
     """
 
     output_mode = "append"
-    compact_every = 120
+    compact_every = 60
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE):
         self.spark = spark
         self.folder = folder
         self.zone = zone
-        self._keyed_tables: list[KeyedTable] = []
+        self.outputs: list[Table] = []
+        self._compacted: list[Table | KeyedTable] = []
         self._held = ExitStack()
         self._pace = CATCH_UP
 
@@ -65,17 +68,21 @@ class StreamJob(ABC):
         return batch
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch_id: int) -> Counts:
-        """Write a non-empty batch and return the counts for its report."""
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
+        """Write a non-empty batch and return the figures for its report."""
 
     def start(self, stream: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start, or go on from saved progress."""
+        checkpoint = f"{self.folder}/progress"
+        if not files.exists(self.spark, checkpoint):
+            self._refuse_used_outputs()
         self._pace = pace
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**pace.trigger()).foreachBatch(self.apply).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger())
+        return writer.foreachBatch(self.apply).start()
 
     def run(self, stream: DataFrame, pace: Pace = CATCH_UP) -> None:
-        """Start, or go on from saved progress, and wait until the job stops."""
+        """Like ``start``, and wait until the job stops."""
         query = self.start(stream, pace)
         try:
             query.awaitTermination()
@@ -85,48 +92,60 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
         if batch_id and batch_id % self.compact_every == 0:
-            for table in self._keyed_tables:
-                table.compact(batch_id, since=batch_id - self.compact_every)
+            batches = batch_id - self.compact_every, batch_id
+            together(self.spark, *(partial(table.compact, *batches) for table in self._compacted))
         with self._held:
-            rows = self._held.enter_context(cached(self.prepare(batch)))
+            rows = self.hold(self.prepare(batch))
             received = rows.count()
             if received:
-                counts = {"rows": received, **self.process(rows, batch_id)}
-                self._report(batch_id, counts, time.monotonic() - began)
+                figures = {"rows": received, **self.process(rows, batch_id)}
+                self._report(batch_id, figures, time.monotonic() - began)
 
-    def reports(self) -> list[dict]:
+    def reports(self) -> list[Report]:
         """The stored report of every batch that had rows, oldest first."""
-        folder = f"{self.folder}/reports"
-        names = files.visible_names(self.spark, folder)
-        return [files.read_json(self.spark, f"{folder}/{name}") for name in names]
+        names = files.find(self.spark, self.folder, "reports/*.json")
+        return [files.read_json(self.spark, f"{self.folder}/{name}") for name in names]
 
     def keyed_table(
         self, name: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> KeyedTable:
+        """A table of this job in which batches insert, replace and remove rows."""
         table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
-        self._keyed_tables.append(table)
+        self.outputs.append(table.versions)
+        self._compacted.append(table)
         return table
 
-    def batch_log(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def log_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table of this job that batches only add to."""
+        table = Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self.outputs.append(table)
+        self._compacted.append(table)
+        return table
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and keep them until the batch ends; Spark then knows their size."""
-        self._held.enter_context(cached(rows)).count()
-        return rows
-
-    def write_all(self, **writes: Callable[[], int]) -> Counts:
-        """Run writes that don't depend on each other side by side, and name their row counts."""
-        return dict(zip(writes, together(self.spark, *writes.values())))
-
-    def _report(self, batch_id: int, counts: Counts, seconds: float) -> None:
-        report = {"batch_id": batch_id, **counts, "seconds": round(seconds, 3)}
-        files.write_json(self.spark, f"{self.folder}/reports/{batch_id:012d}.json", report)
+        """Keep ``rows`` from their first use until the batch ends."""
+        return self._held.enter_context(cached(rows))
+
+    def side_by_side(self, **actions: Callable[[], Any]) -> Report:
+        """Run writes and counts that don't depend on each other, and name their results."""
+        return dict(zip(actions, together(self.spark, *actions.values())))
+
+    def _refuse_used_outputs(self) -> None:
+        """A new stream counts from 0 again, so its batches would be taken for replays."""
+        for table in self.outputs:
+            if table.next_batch_id() > 0:
+                raise FileExistsError(f"{table.path} holds the batches of another stream")
+
+    def _report(self, batch_id: int, figures: Report, seconds: float) -> None:
+        report = {"batch_id": batch_id, **figures, "seconds": round(seconds, 3)}
+        path = f"{self.folder}/reports/{batch_id:012d}.json"
+        if files.read_json(self.spark, path) is None:
+            files.write_json(self.spark, path, report)
         too_slow = self._pace.live and seconds > self._pace.batch_seconds
         log.log(logging.WARNING if too_slow else logging.INFO, "%s %s", type(self).__name__, report)
 
 
-def run_side_by_side(stages: Sequence[tuple[StreamJob, DataFrame]], pace: Pace) -> None:
+def run_stages(stages: Sequence[tuple[StreamJob, DataFrame]], pace: Pace) -> None:
     """Run jobs at once on the wall clock, each fed by those before it; one's end stops them all.
 
     Unless the pace is live, they are stopped as soon as the last has caught up.

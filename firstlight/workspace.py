@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
@@ -32,6 +33,11 @@ def job_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str
     return f"{shared_folder(spark)}/firstlight/{name}-{uuid4().hex}"
 
 
+def run_folder(folder: str) -> str:
+    """A new folder within a job's, named for the time, so that no run overwrites another."""
+    return f"{folder}/run-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, cutting their lineage."""
     spark = rows.sparkSession
@@ -52,6 +58,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all and raise if any failed."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -112,7 +112,8 @@ def _index(rng: random.Random) -> list:
 
 
 def _movie(rng: random.Random) -> dict:
-    words = ["Red", "RED:", "red_line", "Redolent", "Réd", "operation", "红海", "2", "night", "-"]
+    words = ["Red", "RED:", "red_line", "Redolent", "Réd", "operation", "night"]
+    words += ["红海", "2", "-"]
     names = [ACTOR, ACTOR, ACTOR.title(), f"{ACTOR} ", "ana", "", None]
     cast = [
         rng.choice([None] + [{"id": rng.choice([1, None]), "name": rng.choice(names)}] * 5)
