@@ -17,11 +17,22 @@ from firstlight.plans import (
     predictions,
     reports,
     seen_sets,
+    usage,
 )
 from firstlight.session import build_session
 from firstlight.streaming.job import Pace
 
-_AREAS = (ingest, daily_active, seen_sets, consumers, documents, live_metrics, reports, predictions)
+_AREAS = (
+    ingest,
+    daily_active,
+    seen_sets,
+    consumers,
+    documents,
+    live_metrics,
+    reports,
+    usage,
+    predictions,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

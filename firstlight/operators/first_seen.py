@@ -20,6 +20,11 @@ def first_arrivals(startups: DataFrame) -> DataFrame:
     return first_per_key(startups.select(*DAU_COLUMNS, *ARRIVAL), DEVICE_DAY, ARRIVAL)
 
 
+def first_positions(startups: DataFrame) -> DataFrame:
+    """Like ``first_arrivals`` with only where and when the startup arrived, a narrower shuffle."""
+    return first_per_key(startups.select(*DEVICE_DAY, *ARRIVAL), DEVICE_DAY, ARRIVAL)
+
+
 def earliest_startups(lines: DataFrame) -> DataFrame:
     """Per day and device, the collected startup with the earliest clock, and how many there are."""
     startups = lines.where("is_startup").select(*DAU_COLUMNS, "log_id")
@@ -107,8 +112,7 @@ def batch_counts(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Data
             F.count_if("is_rejected").alias("rejected"),
         )
     )
-    firsts = first_per_key(usable(records).select(*DEVICE_DAY, *ARRIVAL), DEVICE_DAY, ARRIVAL)
-    kept = firsts.groupBy(*batch).agg(F.count("*").alias("kept"))
+    kept = first_positions(usable(records)).groupBy(*batch).agg(F.count("*").alias("kept"))
     return read.join(kept, ["batch_start", "partition_id"], "left").fillna(0, ["kept"])
 
 

@@ -3,6 +3,7 @@
 A line is *usable* if it is a JSON object with a non-empty ``common.mid`` and a numeric ``ts``.
 """
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,9 @@ from firstlight.functions.text import epoch_millis
 from firstlight.operators.per_row import with_computed_once
 from firstlight.schemas import COMMON_FIELDS
 
-_COMMON = ", ".join(f"{name}: string" for name in COMMON_FIELDS)
-_LINE_MEMBERS = f"common struct<{_COMMON}>, ts string, start string"
+
+def _as_strings(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
 
 
 def _has_start(reading: Column) -> Column:
@@ -43,19 +45,22 @@ def is_routable() -> Column:
     return F.col("route").isin(STARTUP_TOPIC, EVENT_TOPIC)
 
 
-def parse_lines(lines: DataFrame, column: str, zone: str = ZONE) -> DataFrame:
+def parse_lines(lines: DataFrame, column: str, zone: str = ZONE, *also: str) -> DataFrame:
     """Add the daily-active columns, ``is_startup``, and the ``reason`` why a line isn't usable.
 
     The reason is the first that applies of ``bad_json``, ``not_object``, ``no_common``,
-    ``no_mid`` and ``no_ts``. Where there is one, the other added columns mean nothing.
+    ``no_mid`` and ``no_ts``. Where there is one, the other added columns mean nothing. Top-level
+    members named in ``also`` are added as text.
     """
-    reading, members, derived = _parsing_steps(column, zone)
+    reading, members, derived = _parsing_steps(column, zone, also)
     read = with_computed_once(lines.withColumn("_reading", reading), **members)
     return read.drop("_reading").withColumns(derived)
 
 
 @cache
-def _parsing_steps(column: str, zone: str) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+def _parsing_steps(
+    column: str, zone: str, also: tuple[str, ...]
+) -> tuple[Column, dict[str, Column], dict[str, Column]]:
     """Built once, as building them for every micro-batch would take a noticeable part of it."""
     text, reading = F.col(column), F.col("_reading")
     common = reading["common"]
@@ -68,6 +73,7 @@ def _parsing_steps(column: str, zone: str) -> tuple[Column, dict[str, Column], d
     )
     members = {
         **{name: common[name] for name in COMMON_FIELDS},
+        **{name: reading[name] for name in also},
         "ts": epoch_millis(reading["ts"]),
         "is_startup": _has_start(reading),
         "reason": flaw,
@@ -79,7 +85,9 @@ def _parsing_steps(column: str, zone: str) -> tuple[Column, dict[str, Column], d
         "hr": local_hour(clock, zone),
         "mi": F.lit("00"),
     }
-    return json_text.read_members(text, _LINE_MEMBERS), members, derived
+    top_level = _as_strings(sorted({"start", "ts", *also}))
+    schema = f"common struct<{_as_strings(COMMON_FIELDS)}>, {top_level}"
+    return json_text.read_members(text, schema), members, derived
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def offset_ranges(records: DataFrame, group: str) -> DataFrame:
     )
 
 
+def replay_ranges(first_arrivals: DataFrame) -> DataFrame:
+    """Per day and partition, the offsets between which that day's devices first arrived."""
+    return first_arrivals.groupBy("dt", "partition_id").agg(
+        *_bounds("from_offset", "until_offset"), F.count("*").alias("devices")
+    )
+
+
 def latest_saves(ledger: DataFrame) -> DataFrame:
     """Each group's newest save per partition, which need not be its greatest offset."""
     saves = ledger.select(*ASSIGNMENT, "batch_id", "until_offset", "saved_at")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firstlight.defaults import BATCH_SECONDS, DEFAULT_GROUP, STARTUP_TOPIC, ZONE
 from firstlight.functions.clock import HOUR_SECONDS, plus_seconds
 from firstlight.operators import delivery, first_seen, offsets
+from firstlight.operators.logs import usable
 from firstlight.plans.inputs import parsed_startup_topic
 from firstlight.schemas import ARRIVAL, DEVICE_DAY, POSITION
 from firstlight.sinks.offset_store import OffsetStore
@@ -79,6 +80,16 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.restart_plan(*_records_and_ledger(spark, data_dir))
 
 
+def day_replay_ranges(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
+    """Find the offsets to read again to rebuild one day's index, rather than the whole topic.
+
+    One row per day and partition in which any of the day's ``devices`` first arrived. Late records
+    stretch a range past the day's end; ``until_offset`` is excluded.
+    """
+    startups = usable(parsed_startup_topic(spark, data_dir, zone))
+    return offsets.replay_ranges(first_seen.first_positions(startups))
+
+
 def batch_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import DEFAULT_GROUP, EVENT_TOPIC, ZONE
-from firstlight.operators import delivery, logs, sketches, traffic
+from firstlight.operators import delivery, logs, repairs, sketches, traffic
 from firstlight.operators.per_row import spread
 from firstlight.plans.inputs import parsed_logs, parsed_startup_topic
 from firstlight.schemas import COMMON_FIELDS, POSITION
@@ -82,6 +82,16 @@ def startup_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return publish(rejects.distinct(), f"{job_folder(spark, 'rejects', out_dir)}/quarantine")
 
 
+def salvage_startups(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
+    """Mend the startups that were rejected only for their clock, and show which devices that adds.
+
+    One row per such record. The ``repair`` drops the commas of ``grouped_digits``, scales down
+    ``microseconds``, or falls back on the ``arrival_time``. ``adds_device`` is true if no usable
+    record has the device on that day.
+    """
+    return repairs.mend_clocks(parsed_startup_topic(spark, data_dir, zone), zone)
+
+
 def enrich_startup_json(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
     """Add day and hour to each usable startup's JSON, keeping all its other members.
 

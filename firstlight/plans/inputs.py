@@ -11,9 +11,9 @@ from firstlight.sources.tables import read_table
 from firstlight.sources.topics import retained_topic
 
 
-def parsed_logs(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
+def parsed_logs(spark: SparkSession, data_dir: str, zone: str, *also: str) -> DataFrame:
     logs = spread(read_table(spark, data_dir, "app_logs"))
-    return with_ingest_day(parse_lines(logs, "body", zone), zone)
+    return with_ingest_day(parse_lines(logs, "body", zone, *also), zone)
 
 
 def parsed_startup_topic(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:

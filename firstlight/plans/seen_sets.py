@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import SEEN_SET_PREFIX, STARTUP_TOPIC, ZONE
-from firstlight.operators import audits, first_seen, sketches
+from firstlight.operators import audits, first_seen, repairs, sketches
 from firstlight.operators.logs import usable
 from firstlight.plans.inputs import parsed_startup_topic
 from firstlight.schemas import DEVICE_DAY, POSITION, SEEN_DEVICES
@@ -116,3 +116,16 @@ def seen_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     seen = read_table(spark, data_dir, "seen_devices")
     return audits.seen_mismatches(seen, read_table(spark, data_dir, "dau_index"))
+
+
+def restore_lost_documents(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
+    """Rebuild from the topic the documents of devices that were marked as seen but never stored.
+
+    A resumed job would suppress these devices for good. One row per such day and device that the
+    topic still has: the document of its first-arrived startup, with that record's position.
+    """
+    return repairs.rebuild_lost_documents(
+        read_table(spark, data_dir, "seen_devices"),
+        read_table(spark, data_dir, "dau_index"),
+        usable(parsed_startup_topic(spark, data_dir, zone)),
+    )

@@ -22,9 +22,8 @@ _VIEWS = (
 )
 
 
-def statement(job: str) -> str:
-    """One job's SQL, needing only the input tables as views under their own names."""
-    body = files(__name__).joinpath(f"{job}.sql").read_text()
+def with_views(body: str) -> str:
+    """A query with the shared views that it uses, so that it needs only the input tables."""
     views: list[str] = []
     for name in reversed(_VIEWS):
         if re.search(rf"\b(FROM|JOIN) {name}\b", "\n".join([body, *views])):
@@ -33,6 +32,10 @@ def statement(job: str) -> str:
     return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{body})" if views else body
 
 
+def statement(job: str) -> str:
+    return with_views(files(__name__).joinpath(f"{job}.sql").read_text())
+
+
 def statements() -> dict[str, str]:
     """The SQL of every job that has some, by job name."""
     names = sorted(entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from firstlight.operators.skew import BROADCAST_SETTING
 from firstlight.session import build_session
 from tests import odd_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

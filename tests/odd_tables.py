@@ -13,7 +13,10 @@ MIDS = ["hot"] * 6 + ["m1", "M1", "m1 ", "café", "café", "null", "设备", "
 MIDS += [f"d{n}" for n in range(12)]
 CHANNELS = ["web", "web", "Web", "", None, "商店", 'a"b\\c\n']
 VERSIONS = ["v2.9.4", "v2.10.0", "v2.10.0-beta", "v02.10.0", "v2.10", "2.1.0", "", None]
-STARTS = [{"entry": "icon"}] * 6 + [{}, [], False, 0, " ", "null", "", None]
+STARTS = [{"loading_ms": 2999}, {"loading_ms": 3000}, {"loading_ms": "slow"}] * 2
+STARTS += [{}, [], False, 0, " ", "null", "", None]
+PAGES = [{"name": name} for name in ("home", "home", "detail", "cart", "checkout", "paid", "Home")]
+PAGES += ["home", None]
 BROKEN_LINES = [
     None,
     "",
@@ -35,6 +38,8 @@ BROKEN_LINES = [
     '{"common":{"mid":"x","ts":1,"start":1}}',
     '{"common":{"mid":"x"},"start":1,"ts":"1,234"}',
     '{"common":{"mid":"x"},"start":1,"ts":-1}',
+    '{"common":{"mid":"hot"},"start":1,"ts":"1,710,000,000,000"}',
+    '{"common":{"mid":"hot"},"start":1,"ts":1710000000000999}',
     '{"common":{"mid":"x"},"start":1,"ts":10000000000000}',
     '{"common":{"mid":"x"},"start":1,"ts":true}',
 ]
@@ -56,8 +61,11 @@ def _line(rng: random.Random, hours: float) -> str | None:
     members = {"common": common, "ts": rng.choice([ts, ts, str(ts), ts + 0.5, f"{ts}e0"])}
     if rng.random() < 0.6:
         members["start"] = rng.choice(STARTS)
-    if rng.random() < 0.2:
-        members[rng.choice(["dt", "hr", "a.b", "é", ""])] = rng.choice([None, 1.5, [{"ts": 1}]])
+    if rng.random() < 0.8:
+        members["page"] = rng.choice(PAGES)
+    if rng.random() < 0.25:
+        name = rng.choice(["dt", "hr", "err", "a.b", "é", ""])
+        members[name] = rng.choice([None, 1.5, [{"ts": 1}]])
     text = json.dumps(members, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None] * 9 + [1]))
     return rng.choice([text] * 8 + [f" {text}\r\n", f"{text}\t"])
 

@@ -1,16 +1,21 @@
 """Building small inputs, and comparing results whatever their row order."""
 
+import io
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from firstlight.plans.sql import statement
+from firstlight.files import OwnFolders
+from firstlight.plans.sql import statement, with_views
 
 # Midnight at the start of 2024-03-10 in UTC+8.
 DAY_ONE = datetime(2024, 3, 9, 16, tzinfo=UTC)
@@ -77,6 +82,13 @@ def frame(spark, name: str, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def small(spark, schema: str, rows):
+    """Like ``createDataFrame``, through Arrow, which needs no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
 def add_file(data_dir, name: str, rows) -> str:
     """Add one more file to a table; a stream takes the files in the order they were added."""
     folder = Path(data_dir) / f"{name}.parquet"
@@ -103,6 +115,11 @@ def database(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(query: str, data_dir) -> list[tuple]:
+    """DuckDB's answer to a query on the tables and on the views that the jobs' SQL shares."""
+    return database(data_dir).sql(with_views(query)).fetchall()
+
+
 def _plain(value):
     if isinstance(value, float):
         return round(value, 9)
@@ -134,3 +151,37 @@ def assert_matches_sql(result, job: str, data_dir) -> None:
 def data_files(folder) -> dict[str, int]:
     """The data files under a folder, with the time each was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def fail_once_in_batch(monkeypatch, batch_id: int) -> None:
+    """Lose one write of a batch at the last moment, when all its files are already in place."""
+    discard, failures = OwnFolders.discard, iter([OSError("made-up failure")])
+
+    def discard_or_fail(self, folder):
+        if f"_unfinished/write={batch_id}_{batch_id}_" in folder:
+            for failure in failures:
+                raise failure
+        discard(self, folder)
+
+    monkeypatch.setattr(OwnFolders, "discard", discard_or_fail)
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
