@@ -26,21 +26,26 @@ def day_part_shares(days: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
 
 
 def learn_centres(shares: DataFrame, segments: int = SEGMENTS) -> list[list[float]]:
-    """The best of several k-means fits, each on the distinct points weighted by their devices.
+    """The segments' centres, ordered from the earliest habit to the latest.
 
-    Centres are ordered from the earliest habit to the latest.
+    They are fitted to the distinct points, weighted by their devices. If there are no more points
+    than segments, each is a centre.
     """
     points = materialize(shares.groupBy(*DAY_PARTS).agg(F.count("*").alias("devices")))
-    if points.isEmpty():
-        return []
+    centres = [list(point) for point in points.select(*DAY_PARTS).take(segments + 1)]
+    if len(centres) > segments:
+        centres = _best_k_means(points, segments)
+    return sorted(centres, key=lambda centre: sum(n * share for n, share in enumerate(centre)))
+
+
+def _best_k_means(points: DataFrame, segments: int) -> list[list[float]]:
     features = points.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"), "devices")
     learners = (
         KMeans(k=segments, weightCol="devices", seed=seed, maxIter=100) for seed in range(_RESTARTS)
     )
-    fits = together(shares.sparkSession, *(partial(learner.fit, features) for learner in learners))
+    fits = together(points.sparkSession, *(partial(learner.fit, features) for learner in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [centre.tolist() for centre in best.clusterCenters()]
-    return sorted(centres, key=lambda centre: sum(n * share for n, share in enumerate(centre)))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def with_segment(shares: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -21,12 +21,14 @@ class KafkaSink:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
+
     def write(self, records: DataFrame) -> int:
         messages = records.select(
             "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value")
         )
-        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
-        return _send(messages, self.connector, options)
+        return _send(messages, self.connector, self.writer_options())
 
 
 @dataclass(frozen=True)
@@ -39,15 +41,17 @@ class SearchIndexSink:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "es"
 
-    def write(self, documents: DataFrame) -> int:
-        options = {
+    def writer_options(self) -> dict[str, str]:
+        return {
             "es.nodes": self.nodes,
             "es.resource": self.index,
             "es.mapping.id": self.id_column,
             "es.write.operation": "index",
             **self.options,
         }
-        return _send(documents, self.connector, options)
+
+    def write(self, documents: DataFrame) -> int:
+        return _send(documents, self.connector, self.writer_options())
 
 
 def _send(rows: DataFrame, connector: str, options: Mapping[str, str]) -> int:

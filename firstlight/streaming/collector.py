@@ -1,5 +1,8 @@
 """The collector: archive every raw line, then pass it on unchanged to its topic."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +62,8 @@ class Collector(StreamJob):
         archived = self.archive.append(archivable(rows), batch_id)
         broken = rows.where(~is_routable()).withColumnRenamed("route", "reason")
         return {"archived": archived} | self.side_by_side(
-            startups=lambda: self._pass_on(rows, STARTUP_TOPIC, batch_id),
-            events=lambda: self._pass_on(rows, EVENT_TOPIC, batch_id),
             quarantined=lambda: self.quarantine.append(broken, batch_id),
+            **self._deliveries(_as_records(rows.where(is_routable())), batch_id),
         )
 
     def topic(self, name: str) -> FileTopic:
@@ -80,15 +82,22 @@ class Collector(StreamJob):
         )
         return passed_on.unionByName(self.quarantine.read().withColumnRenamed("reason", "route"))
 
-    def _pass_on(self, lines: DataFrame, topic: str, batch_id: int) -> int:
-        records = lines.where(F.col("route") == topic).select(
-            F.col("route").alias("topic"),
-            F.lit(FOLDER_PARTITION).cast("bigint").alias("partition_id"),
-            F.col("log_id").alias("record_offset"),
-            F.col("received_at").alias("appended_at"),
-            F.lit(None).cast("string").alias("record_key"),
-            F.col("body").alias("record_value"),
-        )
+    def _deliveries(self, records: DataFrame, batch_id: int) -> dict[str, Callable[[], int]]:
+        """One write to the broker, or else one to each topic's folder."""
         if self.broker:
-            return self.broker.write(records)
-        return self.topics[topic].append(records, batch_id)
+            return {"sent": partial(self.broker.write, records)}
+        return {
+            name: partial(table.append, records.where(F.col("topic") == name), batch_id)
+            for name, table in self.topics.items()
+        }
+
+
+def _as_records(routed: DataFrame) -> DataFrame:
+    return routed.select(
+        F.col("route").alias("topic"),
+        F.lit(FOLDER_PARTITION).cast("bigint").alias("partition_id"),
+        F.col("log_id").alias("record_offset"),
+        F.col("received_at").alias("appended_at"),
+        F.lit(None).cast("string").alias("record_key"),
+        F.col("body").alias("record_value"),
+    )

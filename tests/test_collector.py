@@ -33,7 +33,7 @@ def test_lines_are_archived_verbatim_and_routed_to_their_own_folders(spark, tmp_
     assert_rows(spark.read.parquet(f"{topics}/STARTUP").select("record_value"), [(STARTUP,)])
     assert_rows(spark.read.parquet(f"{topics}/EVENT").select("record_value"), [(EVENT,)])
     (report,) = Collector(spark, out_dir).reports()
-    assert report.items() >= {"archived": 3, "startups": 1, "events": 1, "quarantined": 2}.items()
+    assert report.items() >= {"archived": 3, "STARTUP": 1, "EVENT": 1, "quarantined": 2}.items()
 
 
 def test_no_line_is_passed_on_if_the_archive_cannot_be_written(spark, tmp_path, out_dir):

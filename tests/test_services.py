@@ -1,11 +1,9 @@
-"""What is handed to the Kafka and search connectors. A stand-in takes their place."""
+"""What is handed to the Kafka and search connectors. Spark's JSON writer takes their place."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from firstlight.schemas import TOPIC_RECORDS
 from firstlight.sinks.services import KafkaSink, SearchIndexSink
@@ -13,59 +11,36 @@ from firstlight.sources.tables import stream_table
 from firstlight.sources.topics import KafkaTopic, from_kafka_rows, retained_topic
 from firstlight.streaming.collector import Collector
 from firstlight.streaming.daily_active import DailyActive
-from tests.support import add_file, assert_rows, at, line, millis, record, small
+from tests.support import add_file, assert_rows, at, day, line, millis, record, small
 
 # Made-up addresses; nothing connects to them.
 BROKERS, NODES = "broker.invalid:9092", "search.invalid"
 
 
-@pytest.fixture(scope="module")
-def recorder(spark):
-    """A connector that appends every row, with its options, to the file in option ``record_to``."""
-
-    class Writer(DataSourceWriter):
-        def __init__(self, options):
-            self.options = dict(options)
-
-        def write(self, rows):
-            for row in rows:
-                with open(self.options["record_to"], "a") as log:
-                    log.write(json.dumps(self.options | row.asDict()) + "\n")
-            return WriterCommitMessage()
-
-    class Recorder(DataSource):
-        def writer(self, schema, overwrite):
-            return Writer(self.options)
-
-    spark.dataSource.register(Recorder)
-    return Recorder.name()
-
-
-def sent(path: Path, *fields: str) -> list[tuple]:
-    rows = map(json.loads, path.read_text().splitlines())
-    return [tuple(row[field] for field in fields) for row in rows]
-
-
-def test_the_collector_sends_each_line_to_its_topic(spark, recorder, tmp_path, out_dir):
-    log, bodies = tmp_path / "sent", [line("a", 1), line("a", 2, start=False), "junk"]
+def test_the_collector_sends_each_line_to_its_topic(spark, tmp_path, out_dir):
+    sent, bodies = str(tmp_path / "sent"), [line("a", 1), line("a", 2, start=False), "junk"]
     data_dir = add_file(tmp_path, "app_logs", [(n, at(), 0, body) for n, body in enumerate(bodies)])
-    broker = KafkaSink(BROKERS, {"record_to": str(log)}, recorder)
+    broker = KafkaSink(BROKERS, {"path": sent}, connector="json")
+    assert broker.writer_options()["kafka.bootstrap.servers"] == BROKERS
     Collector(spark, out_dir, broker=broker).run(stream_table(spark, data_dir, "app_logs"))
-    expected = [(BROKERS, "STARTUP", bodies[0]), (BROKERS, "EVENT", bodies[1])]
-    assert_rows(sent(log, "kafka.bootstrap.servers", "topic", "value"), expected)
+    assert_rows(spark.read.json(sent), [("STARTUP", bodies[0]), ("EVENT", bodies[1])])
 
 
-def test_documents_that_the_index_refused_are_sent_again(spark, recorder, tmp_path, out_dir):
-    log = tmp_path / "index" / "sent"
+def test_documents_that_the_index_refused_are_sent_again(spark, tmp_path, out_dir):
     data_dir = add_file(tmp_path, "topic_records", [record(0, 1, line("a", millis(1)))])
-    index = SearchIndexSink(NODES, options={"record_to": str(log)}, connector=recorder)
-    job = DailyActive(spark, out_dir, search_index=index)
+    stream = retained_topic(data_dir, "STARTUP").stream(spark)
+    (tmp_path / "a file").write_text("")
+    down, up = (
+        SearchIndexSink(NODES, options={"path": str(tmp_path / name)}, connector="json")
+        for name in ("a file/sent", "sent")
+    )
     with pytest.raises(StreamingQueryException):
-        job.run(retained_topic(data_dir, "STARTUP").stream(spark))
-    assert job.ledger.read().isEmpty()
-    log.parent.mkdir()
-    job.run(retained_topic(data_dir, "STARTUP").stream(spark))
-    assert sent(log, "es.resource", "es.mapping.id", "mid") == [("dau_info_{dt}", "mid", "a")]
+        DailyActive(spark, out_dir, search_index=down).run(stream)
+    assert DailyActive(spark, out_dir).ledger.read().isEmpty()
+    DailyActive(spark, out_dir, search_index=up).run(stream)
+    assert_rows(spark.read.json(up.options["path"]).select("dt", "mid"), [(day(0), "a")])
+    target = {"es.resource": "dau_info_{dt}", "es.mapping.id": "mid"}
+    assert up.writer_options().items() >= target.items()
 
 
 def test_a_subscription_starts_at_latest_unless_it_has_positions():
