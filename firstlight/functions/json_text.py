@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
+# Any object's members by name.
+MEMBERS = "map<string, variant>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*"
+# JSON's names for Spark's kinds of variant; all other kinds are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def _seal(text: Column) -> Column:
@@ -73,8 +83,8 @@ def member_text(text: Column, name: str) -> Column:
     return F.from_json(text, f"`{name}` string", _STRICT)[name]
 
 
-def to_variant(spark: SparkSession, text: Column) -> Column:
-    """The value with its JSON types kept; null unless ``text`` is exactly one JSON value.
+def read_as(spark: SparkSession, text: Column, data_type: str) -> Column:
+    """``text`` as a type whose variants keep their JSON types; null unless it is one JSON value.
 
     Of a repeated name the last counts. Spark has only a session-wide switch for that, which this
     turns on.
@@ -83,25 +93,17 @@ def to_variant(spark: SparkSession, text: Column) -> Column:
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(intact, F.try_variant_get(pair, "$[0]", data_type))
 
     return F.transform(F.array(F.try_parse_json(_sealed_array(text))), unseal)[0]
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object`` or ``array``; ``null`` also when absent."""
-    kinds = {
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "VOID": "null",
-    }
-    lookup = F.create_map(*(F.lit(word) for pair in kinds.items() for word in pair))
-    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
+def variant_kind(value: Column) -> Column:
+    """Spark's name for a variant's outermost type, such as ``BIGINT`` or ``OBJECT``."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
 
 
-def object_members(value: Column) -> Column:
-    """A variant's members by name; null if it is no object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def json_type(kind: Column) -> Column:
+    """The JSON type that goes with a ``variant_kind``."""
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_number, day_text, hour_text
-from firstlight.operators.grouping import first_per_key
+from firstlight.operators.grouping import first_per_key, with_day_before
 from firstlight.schemas import DEVICE_DAY
 
 _VERSION = r"\Av0*([0-9]+)\.0*([0-9]+)\.0*([0-9]+)"
@@ -35,24 +35,18 @@ def index_day_range(index: DataFrame) -> tuple[int, int]:
     return first or 0, last or 0
 
 
-def _the_day_before(value: str, *key: str) -> Column:
-    """``value`` on the previous calendar day, for figures with one row per day and ``key``."""
-    return F.max(value).over(Window.partitionBy(*key).orderBy("day").rangeBetween(-1, -1))
-
-
 def daily_totals(days: DataFrame) -> DataFrame:
     """Per day: devices, accounts, devices without an account, and the change in devices."""
     account = F.nullif("uid", F.lit(""))
-    change = F.col("dau") - F.coalesce(_the_day_before("dau"), F.lit(0))
+    totals = days.groupBy("dt", "day").agg(
+        F.count("*").alias("dau"),
+        F.count_distinct(account).alias("accounts"),
+        F.count_if(account.isNull()).alias("signed_out"),
+    )
     return (
-        days.groupBy("dt", "day")
-        .agg(
-            F.count("*").alias("dau"),
-            F.count_distinct(account).alias("accounts"),
-            F.count_if(account.isNull()).alias("signed_out"),
-        )
-        .withColumn("dau_change", change)
-        .drop("day")
+        with_day_before(totals, "dau", "before")
+        .withColumn("dau_change", F.col("dau") - F.coalesce("before", F.lit(0)))
+        .drop("day", "before")
     )
 
 
@@ -74,8 +68,8 @@ def hourly_curve(days: DataFrame) -> DataFrame:
         .withColumn("hr", F.explode(all_hours))
         .withColumn("devices", F.coalesce(F.try_element_at("counts", "hr"), F.lit(0)))
     )
-    yesterday = _the_day_before("devices_so_far", "hr").alias("yesterday_so_far")
-    return with_running_total(hours).select("dt", "hr", "devices", "devices_so_far", yesterday)
+    curve = with_day_before(with_running_total(hours), "devices_so_far", "yesterday_so_far", "hr")
+    return curve.drop("day", "counts")
 
 
 def channel_shares(days: DataFrame) -> DataFrame:

@@ -4,57 +4,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import json_text
-from firstlight.functions.json_text import json_type
 from firstlight.operators.grouping import last_per_key
 from firstlight.operators.per_row import with_computed_once
 
 MOVIE_COLUMNS = ("doc_id", "movie_id", "movie_name", "score", "actor_list")
 
+# Members are first read as variants, because a cast would turn "7" into a number and 7 into a text.
+_MOVIE_MEMBERS = "struct<id: variant, name: variant, score: variant, actorList: variant>"
+_ACTOR_MEMBERS = "struct<id: variant, name: variant>"
+
+
+def _missing_id() -> Column:
+    return F.when(F.coalesce("doc_id", F.lit("")) == "", "no_id")
+
 
 def check_writes(writes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a write fails: ``no_id``, ``bad_json`` or ``not_object``."""
-    no_id = F.when(F.coalesce("doc_id", F.lit("")) == "", "no_id")
-    reason = F.coalesce(no_id, json_text.object_problem(F.col("doc")))
+    reason = F.coalesce(_missing_id(), json_text.object_problem(F.col("doc")))
     return with_computed_once(writes, reason=reason)
 
 
-def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def _integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def _string(value: Column) -> Column:
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def _number(value: Column) -> Column:
-    return F.when(json_type(value) == "number", value.try_cast("double"))
-
+    is_number = json_text.json_type(json_text.variant_kind(value)) == "number"
+    return F.when(is_number, value.try_cast("double"))
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
 
-
-def _actor(value: Column) -> Column:
-    fields = F.struct(
-        _integer(_member(value, "id")).alias("actor_id"),
-        _string(_member(value, "name")).alias("actor_name"),
-    )
-    return F.when(json_type(value) == "object", fields)
+def _actor(given: Column) -> Column:
+    actor_id, actor_name = _integer(given["id"]), _string(given["name"])
+    fields = F.struct(actor_id.alias("actor_id"), actor_name.alias("actor_name"))
+    return F.when(given.isNotNull(), fields)
 
 
 def _mistyped(value: Column, typed: Column) -> Column:
-    return typed.isNull() & (json_type(value) != "null")
+    return typed.isNull() & value.isNotNull() & ~F.is_variant_null(value)
 
 
 def _mistyped_actor(value: Column, actor: Column) -> Column:
+    given = value.try_cast(_ACTOR_MEMBERS)
     return (
         _mistyped(value, actor)
-        | _mistyped(_member(value, "id"), actor.actor_id)
-        | _mistyped(_member(value, "name"), actor.actor_name)
+        | _mistyped(given["id"], actor.actor_id)
+        | _mistyped(given["name"], actor.actor_name)
     )
 
 
@@ -63,25 +61,27 @@ def read_movies(writes: DataFrame) -> DataFrame:
 
     A member of the wrong JSON type is read as null, and ``mistyped`` names the first such.
     """
-    doc = F.col("_doc")
-    given = {name: _member(doc, name) for name in ("id", "name", "score", "actorList")}
-    actors = _elements(given["actorList"])
+    doc, given = F.col("doc"), F.col("_given")
+    actors = given["actorList"]
+    problem = F.coalesce(json_text.object_problem(doc), F.lit(json_text.BAD_JSON))
     typed = {
+        "reason": F.coalesce(_missing_id(), F.when(given.isNull(), problem)),
         "movie_id": _integer(given["id"]),
         "movie_name": _string(given["name"]),
         "score": _number(given["score"]),
-        "actor_list": F.transform(actors, _actor),
+        "actor_list": F.transform(actors.try_cast(f"array<{_ACTOR_MEMBERS}>"), _actor),
     }
-    bad_actor = F.array_contains(F.zip_with(actors, "actor_list", _mistyped_actor), True)
+    bad_actors = F.zip_with(actors.try_cast("array<variant>"), "actor_list", _mistyped_actor)
+    bad_cast = _mistyped(actors, F.col("actor_list")) | F.array_contains(bad_actors, True)
     mistyped = (
         F.when(_mistyped(given["id"], F.col("movie_id")), "id")
         .when(_mistyped(given["name"], F.col("movie_name")), "name")
         .when(_mistyped(given["score"], F.col("score")), "score")
-        .when(_mistyped(given["actorList"], F.col("actor_list")) | bad_actor, "actorList")
+        .when(bad_cast, "actorList")
     )
-    variant = json_text.to_variant(writes.sparkSession, F.col("doc"))
-    parsed = with_computed_once(check_writes(writes), _doc=variant)
-    return with_computed_once(parsed, **typed).withColumn("mistyped", mistyped).drop("_doc")
+    members = json_text.read_as(writes.sparkSession, doc, _MOVIE_MEMBERS)
+    parsed = with_computed_once(writes, _given=members)
+    return with_computed_once(parsed, **typed).withColumn("mistyped", mistyped).drop("_given")
 
 
 def validate_movies(writes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_text
-from firstlight.operators.grouping import first_per_key
+from firstlight.operators.grouping import first_per_key, with_day_before
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -44,9 +44,7 @@ def rolling_counts(days: DataFrame) -> DataFrame:
 def growth(days: DataFrame) -> DataFrame:
     """Each day's devices split into new, retained and returned, and those that lapsed."""
     pause = F.col("pause")
-    # Over one row per calendar day.
-    dau_before = F.max("dau").over(Window.orderBy("day").rangeBetween(-1, -1))
-    return (
+    totals = (
         days.withColumn("pause", F.col("day") - F.lag("day").over(_timeline()))
         .groupBy("dt", "day")
         .agg(
@@ -55,8 +53,11 @@ def growth(days: DataFrame) -> DataFrame:
             F.count_if(pause == 1).alias("retained"),
             F.count_if(pause > 1).alias("returned"),
         )
-        .withColumn("lapsed", F.coalesce(dau_before, F.lit(0)) - F.col("retained"))
-        .drop("day")
+    )
+    return (
+        with_day_before(totals, "dau", "before")
+        .withColumn("lapsed", F.coalesce("before", F.lit(0)) - F.col("retained"))
+        .drop("day", "before")
     )
 
 

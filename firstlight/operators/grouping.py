@@ -56,3 +56,18 @@ def with_run_start(
         .withColumn("run_start", F.max("_opening").over(in_order))
         .drop("_opening")
     )
+
+
+def with_day_before(figures: DataFrame, value: str, name: str, *key: str) -> DataFrame:
+    """Add ``value`` as of the previous calendar day, or null, to one row per ``day`` and ``key``.
+
+    Each row is also filed under the following day, so only two rows ever meet.
+    """
+    day, filed_under = F.col("day"), F.col("_filed_under")
+    earlier = F.max(F.when(day < filed_under, F.col(value)))
+    return (
+        figures.withColumn("_filed_under", F.explode(F.array(day, day + 1)))
+        .withColumn(name, earlier.over(Window.partitionBy(*key, filed_under)))
+        .where(day == filed_under)
+        .drop("_filed_under")
+    )

@@ -107,7 +107,7 @@ def with_enriched_json(parsed: DataFrame, column: str, name: str = "doc") -> Dat
     text = F.col(column)
     may_clash = text.contains('"dt"') | text.contains('"hr"') | text.contains("\\u00")
     clashes = may_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(["dt", "hr"]))
-    members = json_text.object_members(json_text.to_variant(parsed.sparkSession, text))
+    members = json_text.read_as(parsed.sparkSession, text, json_text.MEMBERS)
     without = F.to_json(F.map_filter(members, lambda member, _: ~member.isin("dt", "hr")))
     added = F.concat(F.lit('"dt":"'), "dt", F.lit('","hr":"'), "hr", F.lit('"'))
     return (

@@ -46,26 +46,26 @@ def latest_saves(ledger: DataFrame) -> DataFrame:
     return last_per_key(saves, ASSIGNMENT, ["batch_id"])
 
 
-def start_positions(records: DataFrame, ledger: DataFrame, consumers: DataFrame) -> DataFrame:
-    """Where each of the ``consumers`` (topic and group) would start in each partition.
+def partition_bounds(records: DataFrame) -> DataFrame:
+    """Each partition's ``first_offset``, and the ``end_offset`` behind its last record."""
+    return records.groupBy(*PARTITION).agg(*_bounds("first_offset", "end_offset"))
+
+
+def start_positions(assignments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where a group would start; ``assignments`` are ``partition_bounds`` with a ``group_id``.
 
     ``start_mode`` is ``saved`` if the broker still has the saved position. If it doesn't
     (``reset``), or nothing was saved (``latest``), the group starts at the partition's end.
     """
-    bounds = records.groupBy(*PARTITION).agg(*_bounds("first_offset", "end_offset"))
     saves = latest_saves(ledger).select(*ASSIGNMENT, F.col("until_offset").alias("saved_offset"))
     saved = F.col("saved_offset")
     retained = saved.between(F.col("first_offset"), F.col("end_offset"))
     mode = F.when(saved.isNull(), "latest").when(retained, "saved").otherwise("reset")
-    return (
-        consumers.join(bounds, "topic")
-        .join(saves, list(ASSIGNMENT), "left")
-        .select(
-            *ASSIGNMENT,
-            saved,
-            mode.alias("start_mode"),
-            F.when(retained, saved).otherwise(F.col("end_offset")).alias("start_offset"),
-        )
+    return assignments.join(saves, list(ASSIGNMENT), "left").select(
+        *ASSIGNMENT,
+        saved,
+        mode.alias("start_mode"),
+        F.when(retained, saved).otherwise(F.col("end_offset")).alias("start_offset"),
     )
 
 
@@ -85,7 +85,8 @@ def count_from(records: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
 
 def restart_plan(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every group's start positions, with the records that wait and that it would skip."""
-    starts = start_positions(records, ledger, ledger.select(*CONSUMER).distinct())
+    consumers = ledger.select(*CONSUMER).distinct()
+    starts = start_positions(partition_bounds(records).join(consumers, "topic"), ledger)
     skipped = F.when(F.col("start_mode") == "saved", 0).otherwise(F.col("records"))
     counted = count_from(records, starts, "start_offset")
     return counted.select(*starts.columns, "pending", skipped.alias("skipped"))

@@ -41,16 +41,16 @@ def sender_totals(parsed: DataFrame) -> DataFrame:
 
 def field_profile(logs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Every member name and JSON type found at the top of the lines or in their ``common``."""
-    line = F.col("line")
-    scopes = F.create_map(
-        F.lit("top"), line, F.lit("common"), F.try_variant_get(line, "$.common", "variant")
-    )
-    members = F.explode(json_text.object_members(F.col("object"))).alias("field_name", "value")
+    top = F.col("top")
+    common = F.try_element_at(top, F.lit("common")).try_cast(json_text.MEMBERS)
+    scopes = F.create_map(F.lit("top"), top, F.lit("common"), common)
+    members = json_text.read_as(logs.sparkSession, F.col("body"), json_text.MEMBERS)
+    json_type = json_text.json_type(json_text.variant_kind(F.col("value")))
     return (
-        with_computed_once(logs, line=json_text.to_variant(logs.sparkSession, F.col("body")))
-        .select("received_at", F.explode(scopes).alias("scope", "object"))
-        .select("received_at", "scope", members)
-        .groupBy("scope", "field_name", json_text.json_type(F.col("value")).alias("json_type"))
+        with_computed_once(logs, top=members)
+        .select("received_at", F.explode(scopes).alias("scope", "members"))
+        .select("received_at", "scope", F.explode("members").alias("field_name", "value"))
+        .groupBy("scope", "field_name", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             local_day(F.min("received_at"), zone).alias("first_dt"),

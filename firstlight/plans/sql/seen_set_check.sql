@@ -1,3 +1,5 @@
-SELECT partition_id, record_offset, s.dt, s.mid,
-    CASE WHEN d.mid IS NOT NULL THEN 'seen' WHEN is_first THEN 'new' ELSE 'repeat' END AS status
-FROM startups s LEFT JOIN seen_devices d ON s.dt = d.dt AND s.mid = d.mid
+SELECT partition_id, record_offset, dt, mid,
+    CASE WHEN EXISTS (SELECT 1 FROM seen_devices d WHERE d.dt = s.dt AND d.mid = s.mid) THEN 'seen'
+         WHEN is_first THEN 'new'
+         ELSE 'repeat' END AS status
+FROM startups s

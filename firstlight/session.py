@@ -4,8 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Keeps a small shuffle on all cores, where one task would write its many day folders in turn.
+SMALL_BATCHES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # Results do not depend on any of these.
 TUNING = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -17,7 +17,6 @@ BATCH = "_batch_id"
 SEED_BATCH = -1
 
 _WRITE = "write"
-_UNFINISHED = "_unfinished"
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -54,6 +53,7 @@ class Table:
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._notices = f"{path}/_unfinished"
         self._own = files.OwnFolders(spark)
         self._last_appended = math.inf
 
@@ -118,8 +118,10 @@ class Table:
 
     def _finished(self) -> list[Part]:
         pattern = "/".join(f"{column}=*" for column in [*self.partition_by, _WRITE])
+        # Asked on both sides of the listing, which may catch half of a write that ends meanwhile.
+        unfinished = files.find(self.spark, self._notices)
         found = files.find(self.spark, self.path, pattern)
-        unfinished = files.find(self.spark, f"{self.path}/{_UNFINISHED}") if found else []
+        unfinished += files.find(self.spark, self._notices)
         parts = []
         for folder in found:
             *levels, name = folder.split("/")
@@ -140,7 +142,7 @@ class Table:
             else:
                 counted.write.save(f"{self.path}/{name}", self.file_format)
 
-        notice = files.make_folder(self.spark, f"{self.path}/{_UNFINISHED}/{name}")
+        notice = files.make_folder(self.spark, f"{self._notices}/{name}")
         count = counting(rows.selectExpr(*self.columns), save)
         self._own.discard(notice)
         return count

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstlight import files
 from firstlight.defaults import DEFAULT_GROUP, ZONE
 from firstlight.operators.logs import parse_lines, rejected, usable
-from firstlight.operators.offsets import offset_ranges, start_positions
+from firstlight.operators.offsets import offset_ranges, partition_bounds, start_positions
 from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, OFFSET_LEDGER, POSITION
 from firstlight.sources.topics import Topic
@@ -70,12 +70,10 @@ class Consumer(StreamJob):
 
         def plan() -> dict:
             own = ledger.where((F.col("topic") == topic.name) & (F.col("group_id") == self.group))
-            consumer = self.spark.range(1).select(
-                F.lit(topic.name).alias("topic"), F.lit(self.group).alias("group_id")
-            )
+            bounds = partition_bounds(topic.read(self.spark))
             positions, newest = together(
                 self.spark,
-                start_positions(topic.read(self.spark), own, consumer).collect,
+                start_positions(bounds.withColumn("group_id", F.lit(self.group)), own).collect,
                 lambda: own.agg(F.max("batch_id")).first()[0],
             )
             return {

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight import files
 from firstlight.defaults import BATCH_SECONDS, ZONE
+from firstlight.session import SMALL_BATCHES
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table
 from firstlight.workspace import cached, together
@@ -91,6 +92,9 @@ class StreamJob(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
+        # A stream has a copy of the session, so this leaves the caller's settings alone.
+        for setting, value in SMALL_BATCHES.items():
+            batch.sparkSession.conf.set(setting, self.spark.conf.get(setting, value))
         if batch_id and batch_id % self.compact_every == 0:
             batches = batch_id - self.compact_every, batch_id
             together(self.spark, *(partial(table.compact, *batches) for table in self._compacted))

@@ -169,11 +169,12 @@ def build(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     logs, records = _logs_and_records(rng)
     ledger, writes = _ledger(rng), [_write(rng, n) for n in range(300)]
+    seen = sorted({(day(rng.randrange(-3, 3)), str(mid)) for mid in MIDS * 2})
     tables = {
         "app_logs": logs,
         "topic_records": records + rng.sample(records, 80),
         "offset_ledger": ledger + rng.sample(ledger, 20),
-        "seen_devices": sorted({(day(rng.randrange(-3, 3)), str(mid)) for mid in MIDS * 2}),
+        "seen_devices": seen + rng.sample(seen, 20),
         "dau_index": _index(rng),
         "movies": [_stored_movie(str(n), _movie(rng)) for n in range(150)],
         "doc_writes": writes + rng.sample(writes, 40),
