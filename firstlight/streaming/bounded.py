@@ -10,6 +10,14 @@ from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY, POSITION
 from firstlight.sinks.tables import in_even_files
 from firstlight.streaming.job import Report, StreamJob
 
+# Several days of devices are too many for the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class BoundedDedup(StreamJob):
     """Writes each day and device once to ``first_seen``, and forgets days that are over.
@@ -22,6 +30,7 @@ class BoundedDedup(StreamJob):
     tolerance_days = 1
     # How many days one partition may be read behind another.
     grace_days = 1
+    settings = {**StreamJob.settings, **_STATE_ON_DISK}
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)

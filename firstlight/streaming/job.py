@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight import files
 from firstlight.defaults import BATCH_SECONDS, ZONE
-from firstlight.session import SMALL_BATCHES
+from firstlight.session import SMALL_BATCHES, unless_set
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table
 from firstlight.workspace import cached, together
@@ -50,6 +50,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     compact_every = 60
+    settings: Mapping[str, str] = SMALL_BATCHES
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE):
         self.spark = spark
@@ -80,7 +81,9 @@ class StreamJob(ABC):
         self._pace = pace
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger())
-        return writer.foreachBatch(self.apply).start()
+        # A stream copies the session's settings as it starts.
+        with unless_set(self.spark, self.settings):
+            return writer.foreachBatch(self.apply).start()
 
     def run(self, stream: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Like ``start``, and wait until the job stops."""
@@ -92,9 +95,6 @@ class StreamJob(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
-        # A stream has a copy of the session, so this leaves the caller's settings alone.
-        for setting, value in SMALL_BATCHES.items():
-            batch.sparkSession.conf.set(setting, self.spark.conf.get(setting, value))
         if batch_id and batch_id % self.compact_every == 0:
             batches = batch_id - self.compact_every, batch_id
             together(self.spark, *(partial(table.compact, *batches) for table in self._compacted))

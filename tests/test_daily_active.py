@@ -144,11 +144,13 @@ def test_bounded_dedup_survives_restarts_and_wrong_clocks_and_forgets(spark, tmp
         stream = retained_topic(add_batches(tmp_path, batch), "STARTUP").stream(spark)
         query = BoundedDedup(spark, out_dir).start(stream)
         query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        return query.lastProgress.stateOperators[0]
 
     run([startup(0, 1, "a", 1), startup(1, 1, "a year ahead", 8760)])
     run([startup(2, 47, "a", 2), startup(3, 47, "b", 2), startup(4, 48, "too late", 2)])
-    assert run([startup(5, 240, "c", 240)]) == 1
+    state = run([startup(5, 240, "c", 240)])
+    assert state.numRowsTotal == 1 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     job = BoundedDedup(spark, out_dir)
     assert_rows(job.first_seen.read().select("mid"), [("a",), ("b",), ("c",)])
     assert_rows(job.diverted.read().select("record_offset", "reason"), [(1, "ahead"), (4, "late")])
