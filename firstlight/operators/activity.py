@@ -86,8 +86,9 @@ def channel_shares(days: DataFrame) -> DataFrame:
 def weekly_cube(days: DataFrame) -> DataFrame:
     """Device-days and distinct devices per week, for every subset of area, channel and version.
 
-    The subsets are formed per device, where its rows already lie. Unlike ``cube`` with a distinct
-    count, this doesn't shuffle eight copies of the history.
+    A device's week is at most seven entries, and devices with the same week are counted together
+    before the subsets are formed. ``cube`` with a distinct count would shuffle eight copies of the
+    history instead.
     """
     cell = ["monday", "rolled_up", *_CUBE_BITS]
     masked = {
@@ -96,14 +97,17 @@ def weekly_cube(days: DataFrame) -> DataFrame:
     }
     monday = F.col("day") - F.weekday(F.date_from_unix_date("day"))
     return (
-        days.groupBy("mid", monday.alias("monday"), *_CUBE_BITS)
-        .count()
+        days.groupBy("mid", monday.alias("monday"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_CUBE_BITS))).alias("week"))
+        .groupBy("monday", "week")
+        .agg(F.count("*").alias("devices"))
+        .select("*", F.inline("week"))
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_BITS))))))
         .withColumns(masked)
-        .groupBy("mid", *cell)
-        .agg(F.sum("count").alias("count"))
+        .groupBy("week", "devices", *cell)
+        .agg(F.sum("devices").alias("device_days"))
         .groupBy(*cell)
-        .agg(F.sum("count").alias("device_days"), F.count("*").alias("devices"))
+        .agg(F.sum("device_days").alias("device_days"), F.sum("devices").alias("devices"))
         .select(day_text("monday").alias("week_start"), *cell[1:], "device_days", "devices")
     )
 

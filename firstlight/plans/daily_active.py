@@ -1,5 +1,7 @@
 """Producing, resuming and repairing the daily-active records."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def dau_stream(
     out_dir: str | None = None,
     topic: str = STARTUP_TOPIC,
     group: str = DAU_GROUP,
+    brokers: str | None = None,
+    search_nodes: str | None = None,
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -39,9 +43,17 @@ def dau_stream(
     One row per ``dt`` and ``mid``. A late record counts for the day of its own clock, however late.
     Unusable records are quarantined, and positions are saved only after a batch is stored, so
     neither a crash nor the cut of the batches changes the table.
+
+    With ``brokers`` the topic is Kafka's, first joined at its end. With ``search_nodes`` documents
+    also go to a search index.
     """
-    job = DailyActive(spark, job_folder(spark, "daily-active", out_dir), zone, group)
-    job.run(retained_topic(data_dir, topic, pace.files_per_batch).stream(spark), pace)
+    if brokers:
+        source = KafkaTopic(brokers, topic, group)
+    else:
+        source = retained_topic(data_dir, topic, pace.files_per_batch)
+    search_index = SearchIndexSink(search_nodes) if search_nodes else None
+    job = DailyActive(spark, job_folder(spark, "daily-active", out_dir), zone, group, search_index)
+    job.run(source.stream(spark), pace)
     return job.documents()
 
 
@@ -148,7 +160,8 @@ def dau_live_services(
     collector = Collector(spark, f"{folder}/collector", zone, broker=broker)
     job = DailyActive(spark, f"{folder}/daily_active", zone, search_index=search_index)
     if brokers:
-        startups = job.subscribe(KafkaTopic(brokers, STARTUP_TOPIC, job.group))
+        topic = KafkaTopic(brokers, STARTUP_TOPIC, job.group)
+        startups = topic.since(datetime.now(UTC)).stream(spark)
     else:
         retained = retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark)
         startups = retained.unionByName(collector.topic(STARTUP_TOPIC).stream(spark))

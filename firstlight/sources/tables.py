@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlight import files
 from firstlight.schemas import TABLES
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -14,17 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    files_per_batch: int | None = None,
-    nested: bool = False,
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, **options: int | bool) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**options)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
     parent, _, name = path.rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}" if files.is_file(spark, path) else path)
@@ -33,4 +27,10 @@ def stream_files(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
+    """A table as a stream. By default a backlog is cut into batches that fit the cluster."""
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        limit = {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], **limit)

@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ _KAFKA_EARLIEST = -2
 
 @dataclass(frozen=True)
 class FileTopic:
-    """The records of topic ``name`` among the Parquet files at ``path``, or ``nested`` in it."""
+    """The records of topic ``name`` among the Parquet files at ``path``, or ``nested`` in it.
+
+    Files need not be in arrival order, so by default a batch takes all that are waiting.
+    """
 
     path: str
     name: str
@@ -29,7 +33,10 @@ class FileTopic:
 
     def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """Records from each partition's offset in ``starts`` on; other partitions in full."""
-        records = stream_files(spark, self.path, TOPIC_RECORDS, self.files_per_batch, self.nested)
+        options = {"recursiveFileLookup": self.nested}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        records = stream_files(spark, self.path, TOPIC_RECORDS, **options)
         records = records.where(F.col("topic") == self.name)
         if not starts:
             return records
@@ -56,6 +63,14 @@ class KafkaTopic:
     partitions: int = 0
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def since(self, moment: datetime) -> "KafkaTopic":
+        """This topic with its first start fixed at ``moment``, however late the stream begins."""
+        start = {
+            "startingTimestamp": str(int(moment.timestamp() * 1000)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return replace(self, options={**self.options, **start})
+
     def reader_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,

@@ -36,6 +36,13 @@ def test_lines_are_archived_verbatim_and_routed_to_their_own_folders(spark, tmp_
     assert report.items() >= {"archived": 3, "STARTUP": 1, "EVENT": 1, "quarantined": 2}.items()
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("firstlight.sources.tables._BATCH_BYTES_PER_TASK", 1)
+    add_file(tmp_path, "app_logs", LOGS[:1])
+    collect_logs(spark, add_file(tmp_path, "app_logs", LOGS[1:]), out_dir=out_dir)
+    assert [report["rows"] for report in Collector(spark, out_dir).reports()] == [1, 3]
+
+
 def test_no_line_is_passed_on_if_the_archive_cannot_be_written(spark, tmp_path, out_dir):
     blocked = tmp_path / "a file"
     blocked.write_text("")
@@ -61,7 +68,8 @@ def test_a_replay_accounts_for_every_byte_of_the_archive(spark, odd_dir, out_dir
 
 def test_chained_stages_each_go_on_from_their_own_progress(spark, tmp_path, out_dir):
     logs_to_dau(spark, add_file(tmp_path, "app_logs", LOGS), out_dir=out_dir)
-    later = [(5, at(2), 0, STARTUP), (6, at(2), 0, line("b", millis(2))), (7, at(2), 0, line("", 1))]
+    later = [(5, at(2), 0, STARTUP), (6, at(2), 0, line("b", millis(2)))]
+    later += [(7, at(2), 0, line("", 1))]
     table = logs_to_dau(spark, add_file(tmp_path, "app_logs", later), out_dir=out_dir)
     assert_rows(table.select("mid", "log_id"), [("设备", 1), ("b", 6)])
     second_stage = DailyActive(spark, f"{out_dir}/daily_active")

@@ -18,7 +18,6 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
-    data_files,
     day,
     line,
     millis,

@@ -82,8 +82,8 @@ def test_deep_and_shallow_pages_have_one_order(spark, shallow):
 
 
 def test_a_search_prints_the_hits_of_its_page(spark, tmp_path, capsys):
-    movies = [movie("a", "Blue", 9, "ana"), movie("b", "blue, too", 8.25, "ana"), movie("c", "blue")]
-    data_dir = add_file(tmp_path, "movies", movies)
+    movies = [movie("a", "Blue", 9, "ana"), movie("b", "blue, too", 8.25, "ana")]
+    data_dir = add_file(tmp_path, "movies", [*movies, movie("c", "blue")])
     movie_search(spark, data_dir, words="BLUE", actor="ana", page_from=1)
     expected = "actorList -> [null, {id=null, name=ana}],id -> null,name -> blue, too,score -> 8.3"
     assert capsys.readouterr().err == f"{expected}\n"

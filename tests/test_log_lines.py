@@ -1,4 +1,4 @@
-"""Routing and parsing single lines. All lines, the corrupted ones too, are made up for the tests."""
+"""Routing and parsing lines. All of them, the corrupted ones too, are made up for the tests."""
 
 import json
 import random
@@ -114,7 +114,8 @@ def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
 
 
 def test_enriching_replaces_day_and_hour_and_keeps_the_rest(spark):
-    rest = '"common":{"mid":"m","dt":1},"ts":"1710000000000","n":[null,{"x":1e30}],"big":' + "9" * 25
+    rest = '"common":{"mid":"m","dt":1},"ts":"1710000000000","n":[null,{"x":1e30}]'
+    rest += f',"big":{10**25 - 1}'
     bodies = [f" {{{first}{rest}}}\n" for first in ["", '"dt":null,', '"\\u0068r":1,"hr":{},']]
     for row in with_enriched_json(parse_lines(texts(spark, bodies), "body"), "body").collect():
         assert json.loads(row.doc) == json.loads(row.body) | {"dt": "2024-03-10", "hr": "00"}

@@ -48,6 +48,7 @@ def test_a_subscription_starts_at_latest_unless_it_has_positions():
     assert topic.reader_options().items() >= {"subscribe": "STARTUP", "groupIdPrefix": "G"}.items()
     assert topic.starting_offsets(None) == "latest"
     assert json.loads(topic.starting_offsets({1: 2**40})) == {"STARTUP": {"0": -2, "1": 2**40}}
+    assert topic.since(at(1)).reader_options()["startingTimestamp"] == str(millis(1))
 
 
 def test_rows_of_the_connector_become_topic_records(spark):
