@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Keeps a small shuffle on all cores, where one task would write its many day folders in turn.
-SMALL_BATCHES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+SMALL_BATCHES = {
+    # A small shuffle stays on all cores; one task would write its many day folders in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A small cached result doesn't keep a task, and later a file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 # Results do not depend on any of these.
 TUNING = {
