@@ -80,7 +80,8 @@ def score_devices(
 ) -> DataFrame:
     """Add a score per kind, the greatest as ``score``, and above ``threshold`` a ``suspicion``.
 
-    A kind's score is the mean number of spreads by which its signals exceed their medians.
+    A kind's score is the root mean square of the spreads by which its signals exceed their
+    medians. A plain mean would hide a clone that shows in just one of them.
     """
 
     def excess(name: str) -> Column:
@@ -90,7 +91,10 @@ def score_devices(
     def verdict(kind: str) -> Column:
         return F.struct(F.col(f"{kind}_score").alias("score"), F.lit(kind).alias("kind"))
 
-    scores = {kind: sum(map(excess, names)) / len(names) for kind, names in SIGNS.items()}
+    scores = {
+        kind: F.sqrt(sum(excess(name) ** 2 for name in names) / len(names))
+        for kind, names in SIGNS.items()
+    }
     worst = F.greatest(*map(verdict, SIGNS))
     return (
         signals.withColumns({f"{kind}_score": F.round(score, 4) for kind, score in scores.items()})

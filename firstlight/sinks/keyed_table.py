@@ -47,13 +47,27 @@ class KeyedTable:
         return _present(rows)
 
     def matching(
-        self, probe: DataFrame, batch_id: int, on: Sequence[str] | None = None
+        self,
+        probe: DataFrame,
+        batch_id: int,
+        on: Sequence[str] | None = None,
+        only: Sequence[str] | None = None,
     ) -> DataFrame:
         """The rows, as of before a batch, that agree with a row of ``probe`` in ``on``.
 
-        ``on`` is the key by default, and may only name columns that never change for a key.
+        ``on`` is the key by default, and may only name columns that never change for a key. If
+        ``only`` is given, no other columns are read besides the key.
         """
-        return _present(self._newest(self._lookup(probe, batch_id, list(on or self.key))))
+        versions = self._lookup(probe, batch_id, list(on or self.key))
+        if only is not None:
+            versions = versions.select(*self.key, *only, _REMOVED, BATCH)
+        return _present(self._newest(versions))
+
+    def with_stored(self, rows: DataFrame, columns: Sequence[str], batch_id: int) -> DataFrame:
+        """Add to ``rows``, one per key, the struct ``stored`` of what those ``columns`` held."""
+        stored = self.matching(rows, batch_id, only=columns)
+        packed = stored.select(*self.key, F.struct(*columns).alias("stored"))
+        return rows.join(packed, self.key, "left")
 
     def absent(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The ``rows`` whose key no earlier batch has written."""
@@ -62,13 +76,9 @@ class KeyedTable:
     def earlier_than_stored(
         self, rows: DataFrame, order: Sequence[str], batch_id: int
     ) -> DataFrame:
-        """The ``rows``, one per key, that are new or precede the stored row in ``order``.
-
-        The added column ``displaced`` holds that stored row.
-        """
-        stored = self.matching(rows, batch_id).select(*self.key, F.struct("*").alias("displaced"))
-        precedes = F.struct(*order) < F.struct(*(f"displaced.{name}" for name in order))
-        return rows.join(stored, self.key, "left").where(F.col("displaced").isNull() | precedes)
+        """The ``rows``, one per key, that are new or precede the ``stored`` row in ``order``."""
+        compared = self.with_stored(rows, order, batch_id)
+        return compared.where(F.col("stored").isNull() | (F.struct(*order) < F.col("stored")))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         """Insert or replace whole ``rows``, one per key, and return their number."""
@@ -102,7 +112,11 @@ class KeyedTable:
         return self.versions.next_batch_id()
 
     def compact(self, since: int, before: int) -> None:
-        """Write the revised partitions anew, without their outdated rows.
+        """Merge what a range of batches changed, leaving the rows of earlier ones unread."""
+        self.versions.compact(since, before, self._newest)
+
+    def rewrite(self, since: int, before: int) -> None:
+        """Write the revised partitions anew as a whole, without their outdated rows.
 
         Removals from batch ``since`` on stay, so that a partition they emptied is replaced too.
         """

@@ -29,9 +29,9 @@ class HourlyCounters(LogConsumer):
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
         firsts = self.hold(first_per_key(lines, DEVICE_DAY, ARRIVAL))
-        winners = self.hold(self.counted.earlier_than_stored(firsts, ARRIVAL, batch_id))
+        winners = self.hold(self.counted.earlier_than_stored(firsts, [*ARRIVAL, "hr"], batch_id))
         gained = winners.select("dt", "hr", F.lit(1).alias("devices"))
-        lost = winners.where(F.col("displaced").isNotNull()).select("dt", "displaced.hr", F.lit(-1))
+        lost = winners.where(F.col("stored").isNotNull()).select("dt", "stored.hr", F.lit(-1))
         old = self.counters.matching(winners.select("dt").distinct(), batch_id, on=["dt"])
         hours = (
             gained.union(lost)

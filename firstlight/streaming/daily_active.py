@@ -34,7 +34,7 @@ class DailyActive(LogConsumer):
     def store(self, lines: DataFrame, batch_id: int) -> Report:
         firsts = self.hold(first_arrivals(lines))
         winners = self.hold(self.table.earlier_than_stored(firsts, ARRIVAL, batch_id))
-        kept = winners.where(F.col("displaced").isNull()).groupBy("partition_id").count()
+        kept = winners.where(F.col("stored").isNull()).groupBy("partition_id").count()
         report = self.side_by_side(
             kept_by_partition=lambda: dict(sorted(kept.collect())),
             written=lambda: self.table.upsert(winners, batch_id),

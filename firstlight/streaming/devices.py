@@ -61,17 +61,14 @@ class DeviceProfiles(LogConsumer):
         self.table.seed(_summarize(history))
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        news = self.hold(_summarize(lines))
-        stored = self.table.matching(news, batch_id).select("mid", F.struct("*").alias("old"))
-        merged = news.join(stored, "mid", "left").withColumns(
-            {
-                "first_ts": F.least("first_ts", "old.first_ts"),
-                "last_ts": F.greatest("last_ts", "old.last_ts"),
-                "days": F.coalesce(F.array_union("old.days", "days"), "days"),
-                "version": F.greatest("version", "old.version"),
-            }
-        )
-        changed = merged.where(~F.struct(*self.table.columns).eqNullSafe(F.col("old")))
+        merged = {
+            "first_ts": F.least("first_ts", "stored.first_ts"),
+            "last_ts": F.greatest("last_ts", "stored.last_ts"),
+            "days": F.coalesce(F.array_union("stored.days", "days"), "days"),
+            "version": F.greatest("version", "stored.version"),
+        }
+        news = self.table.with_stored(self.hold(_summarize(lines)), list(merged), batch_id)
+        changed = news.withColumns(merged).where(~F.struct(*merged).eqNullSafe(F.col("stored")))
         return {"written": self.table.upsert(changed, batch_id)}
 
     def profiles(self) -> DataFrame:

@@ -54,18 +54,26 @@ class DocumentWriter(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
         fresh = self.hold(check_writes(self.handled.absent(rows, batch_id)))
-        key = self.documents.key
-        good = usable(fresh).select(*key, "write_id", "doc", F.lit(1).alias("writes"))
-        stored = self.documents.matching(good, batch_id)
-        versions = good.unionByName(stored.withColumnRenamed("doc_version", "writes"))
-        newest = last_per_key(versions, key, ["write_id"], doc_version=F.sum("writes"))
         return self.side_by_side(
-            documents=lambda: self.documents.upsert(newest, batch_id),
+            documents=lambda: self.documents.upsert(self._revise(fresh, batch_id), batch_id),
             failed=lambda: self.quarantine.append(rejected(fresh), batch_id),
-            saved=good.count,
+            saved=usable(fresh).count,
             new_writes=lambda: self.handled.upsert(fresh, batch_id),
         )
 
+    def _revise(self, writes: DataFrame, batch_id: int) -> DataFrame:
+        """The written documents' new rows. A stored text is read only where it stays the newest."""
+        key = self.documents.key
+        good = usable(writes).select(*key, "write_id", "doc")
+        newest = self.hold(last_per_key(good, key, ["write_id"], writes=F.count("*")))
+        version = F.col("writes") + F.coalesce("stored.doc_version", F.lit(0))
+        compared = self.documents.with_stored(newest, ["write_id", "doc_version"], batch_id)
+        counted = self.hold(compared.withColumn("doc_version", version))
+        came_late = (F.col("write_id") < F.col("stored.write_id")).eqNullSafe(True)
+        late = counted.where(came_late).select(*key, "doc_version")
+        recounted = self.documents.matching(late, batch_id).drop("doc_version").join(late, key)
+        return counted.where(~came_late).select(*recounted.columns).union(recounted)
+
 
 class SearchAlerts(StreamJob):
     """Keeps ``alerts``: per saved search and movie, the first write that matched the search."""

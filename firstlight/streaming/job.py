@@ -49,7 +49,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    compact_every = 60
+    compact_every = 20
     settings: Mapping[str, str] = SMALL_BATCHES
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE):
@@ -57,7 +57,8 @@ class StreamJob(ABC):
         self.folder = folder
         self.zone = zone
         self.outputs: list[Table] = []
-        self._compacted: list[Table | KeyedTable] = []
+        self._keyed_tables: list[KeyedTable] = []
+        self._log_tables: list[Table] = []
         self._held = ExitStack()
         self._pace = CATCH_UP
 
@@ -96,8 +97,7 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
         if batch_id and batch_id % self.compact_every == 0:
-            batches = batch_id - self.compact_every, batch_id
-            together(self.spark, *(partial(table.compact, *batches) for table in self._compacted))
+            self._compact(batch_id)
         with self._held:
             rows = self.hold(self.prepare(batch))
             received = rows.count()
@@ -116,14 +116,14 @@ class StreamJob(ABC):
         """A table of this job in which batches insert, replace and remove rows."""
         table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
         self.outputs.append(table.versions)
-        self._compacted.append(table)
+        self._keyed_tables.append(table)
         return table
 
     def log_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
         """A table of this job that batches only add to."""
         table = Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
         self.outputs.append(table)
-        self._compacted.append(table)
+        self._log_tables.append(table)
         return table
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -134,6 +134,15 @@ class StreamJob(ABC):
         """Run writes and counts that don't depend on each other, and name their results."""
         return dict(zip(actions, together(self.spark, *actions.values())))
 
+    def _compact(self, batch_id: int) -> None:
+        """Merge the latest batches' files, and after ``compact_every`` such merges, those too."""
+        long_span = self.compact_every**2
+        is_major = batch_id % long_span == 0
+        since = batch_id - (long_span if is_major else self.compact_every)
+        steps = [table.compact for table in self._log_tables]
+        steps += [table.rewrite if is_major else table.compact for table in self._keyed_tables]
+        together(self.spark, *(partial(step, since, batch_id) for step in steps))
+
     def _refuse_used_outputs(self) -> None:
         """A new stream counts from 0 again, so its batches would be taken for replays."""
         for table in self.outputs:

@@ -59,6 +59,18 @@ def test_the_first_arrival_stays_and_every_batch_is_reported(spark, tmp_path, ou
     assert_rows(ranges, [("G", 0, 0, 7), ("G", 2, 0, 8), ("G", 2, 1, 1)])
 
 
+def test_a_long_run_keeps_few_folders_and_all_rows(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(DailyActive, "compact_every", 2)
+    batches = [[startup(2 * n, n, "again", n), startup(2 * n + 1, n, f"m{n}", n)] for n in range(7)]
+    data_dir = add_batches(tmp_path, *batches)
+    table = daily_active.dau_stream(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE)
+    assert_matches_sql(table, "dau_stream", data_dir)
+    job = DailyActive(spark, out_dir)
+    spans = [(part.first_batch, part.last_batch) for part in job.table.versions.parts()]
+    assert sorted(spans) == [(-1, 3), (4, 5), (6, 6)]
+    assert_rows(job.ledger.read().select("batch_id"), [(n,) for n in range(7)])
+
+
 def test_no_position_is_saved_if_the_documents_cannot_be_written(spark, tmp_path, out_dir):
     Path(out_dir).mkdir()
     Path(out_dir, "dau").write_text("")

@@ -100,17 +100,19 @@ def test_models_cope_with_a_single_device_that_always_returns(spark, tmp_path):
 
 
 def test_planted_abnormal_devices_are_found_and_told_apart(spark, tmp_path):
-    # Made-up traffic as hour, sender and line: ordinary visits, and three devices that aren't.
+    # Made-up traffic as hour, sender and line: ordinary visits, and four devices that aren't.
     traffic = [
         (n % 20 + view / 60, n, line(f"d{n}", millis(1), start=view == 0, uid=n, ar="1", ch="web"))
         for n in range(200)
         for view in range(2 + n % 5)
     ]
     traffic += [(1, n, line("clone", millis(1), False, uid=n, ar=n, ch="web")) for n in range(30)]
+    traffic += [(1, 0, line("one sender", millis(1), False, ar=n, ch="web")) for n in range(12)]
     traffic += [(n / 20, 0, line("script", millis(1), start=False)) for n in range(480)]
     traffic += [(1 + n / 100, 0, line("crash_loop", millis(1))) for n in range(40)]
     add_file(tmp_path, "app_logs", [(n, at(h), *rest) for n, (h, *rest) in enumerate(traffic)])
     scores = predictions.abnormal_device_scores(spark, add_file(tmp_path, "dau_index", []))
-    assert scores.count() == 203
+    assert scores.count() == 204
     suspects = scores.select("mid", "suspicion").dropna()
-    assert_rows(suspects, [(kind, kind) for kind in ("clone", "script", "crash_loop")])
+    planted = [(kind, kind) for kind in ("clone", "script", "crash_loop")]
+    assert_rows(suspects, [*planted, ("one sender", "clone")])

@@ -6,7 +6,7 @@ import pytest
 
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table, publish
-from tests.support import assert_rows, data_files, fail_once_in_batch, small
+from tests.support import assert_rows, data_files, fail_once_in_batch, plan_of, small
 
 SCHEMA = "dt string, mid string, n bigint"
 
@@ -80,21 +80,38 @@ def test_a_lookup_reads_only_the_partitions_of_its_rows(keyed, rows):
     assert read and all("dt=b" in path for path in read)
 
 
+def test_a_lookup_reads_only_the_columns_it_needs(spark, rows, out_dir):
+    table = KeyedTable(spark, out_dir, SCHEMA, ["mid"])
+    table.seed(rows(("a", "x", 1)))
+    plan = plan_of(table.earlier_than_stored(rows(("a", "x", 0)), ["n"], 0))
+    assert "ReadSchema: struct<mid:string,n:bigint,_removed:boolean>" in plan
+
+
 def test_a_lookup_too_large_to_broadcast_finds_the_same(keyed, rows, no_broadcasts):
     keyed.seed(rows(("a", "x", 5), ("a", "y", 5)))
     batch = rows(("a", "x", 4), ("a", "y", 5), ("a", "z", 6))
     earlier = keyed.earlier_than_stored(batch, ["n"], 0)
-    assert_rows(earlier.select("mid", "displaced.n"), [("x", 5), ("z", None)])
+    assert_rows(earlier.select("mid", "stored.n"), [("x", 5), ("z", None)])
+
+
+def test_compaction_leaves_older_rows_where_they_are(keyed, rows):
+    keyed.seed(rows(("a", "x", 1), ("a", "y", 1)))
+    (seeded,) = keyed.versions.parts()
+    keyed.replace(rows(("a", "x", 1)), rows(("a", "z", 1)), 0)
+    keyed.upsert(rows(("a", "z", 2)), 1)
+    keyed.compact(since=0, before=2)
+    assert seeded in keyed.versions.parts() and len(keyed.versions.parts()) == 2
+    assert_rows(keyed.read(), [("a", "y", 1), ("a", "z", 2)])
 
 
-def test_compaction_keeps_the_rows_and_the_removals(keyed, rows):
+def test_a_rewrite_keeps_the_rows_and_the_removals(keyed, rows):
     keyed.seed(rows(("a", "x", 1), ("a", "y", 1), ("b", "x", 1)))
     assert keyed.replace(keyed.read(), rows(("a", "x", 2), ("a", "y", 1)), 0) == 2
-    keyed.compact(since=0, before=1)
+    keyed.rewrite(since=0, before=1)
     assert len(keyed.versions.parts()) == 2
     assert_rows(keyed.read(), [("a", "x", 2), ("a", "y", 1)])
     keyed.upsert(rows(("b", "y", 3)), 1)
-    keyed.compact(since=1, before=2)
+    keyed.rewrite(since=1, before=2)
     assert_rows(keyed.read(), [("a", "x", 2), ("a", "y", 1), ("b", "y", 3)])
     assert keyed.versions.read().count() == 3
 
