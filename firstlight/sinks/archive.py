@@ -10,7 +10,7 @@ def log_archive(spark: SparkSession, path: str) -> Table:
     """Keeps every body exactly as it came, followed by one line feed.
 
     It is read back as one ``body`` per line. Only line feeds end a line, also those a body had
-    inside.
+    inside. Spark's reader drops a byte-order mark from the very first line of a file.
     """
     return Table(spark, path, "body string, ingest_dt string", ["ingest_dt"], "text")
 

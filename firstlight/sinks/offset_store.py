@@ -21,6 +21,8 @@ class OffsetStore:
 
     def save(self, ranges: DataFrame) -> int:
         """Move positions to the end of newer ledger rows; returns the number of maps written."""
+        if ranges.isEmpty():
+            return 0
         batch_id = self.table.next_batch_id()
         incoming = latest_saves(ranges)
         stored = _positions(self.table.matching(incoming, batch_id)).select(*incoming.columns)

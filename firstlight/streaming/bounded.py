@@ -1,8 +1,10 @@
 """Jobs whose state is small enough for Spark's state store, whatever the history's length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.defaults import BATCH_SECONDS, ZONE
 from firstlight.functions.clock import DAY_SECONDS, day_number, local_day_number
 from firstlight.operators.logs import parse_lines, rejected, usable
 from firstlight.operators.sketches import SKETCH_BITS
@@ -24,16 +26,16 @@ class BoundedDedup(StreamJob):
 
     A record is on time if its day is within ``tolerance_days`` of its arrival day. Any other goes
     to ``diverted``, as ``late``, ``ahead`` or with the reason why it isn't usable. Diverted records
-    move the watermark by their arrival day only, so a wrong clock can't end a day early.
+    move the watermark by their arrival day only, so a wrong clock can't end a day early. One
+    partition may be read ``grace_days`` behind another.
     """
 
     tolerance_days = 1
-    # How many days one partition may be read behind another.
-    grace_days = 1
     settings = {**StreamJob.settings, **_STATE_ON_DISK}
 
-    def __init__(self, *args, **options):
-        super().__init__(*args, **options)
+    def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE, grace_days: int = 1):
+        super().__init__(spark, folder, zone)
+        self.grace_days = grace_days
         self.first_seen = self.log_table("first_seen", "dt string, mid string, ts bigint", ["dt"])
         self.diverted = self.log_table(
             "diverted", f"{ARRIVAL_FIELDS}, reason string, record_value string"
@@ -72,6 +74,19 @@ class BoundedDedup(StreamJob):
             diverted=lambda: self.diverted.append(diverted, batch_id),
         )
 
+    def watch(self, query: StreamingQuery) -> None:
+        """Also raise if records came behind the watermark, where Spark drops them in silence."""
+        stopped = False
+        while not stopped:
+            stopped = query.awaitTermination(BATCH_SECONDS)
+            states = (state for batch in query.recentProgress for state in batch.stateOperators)
+            dropped = sum(state.numRowsDroppedByWatermark for state in states)
+            if dropped:
+                raise RuntimeError(
+                    f"{dropped} records were read after their day had been forgotten; "
+                    "read the topic again into a new folder, with more grace_days"
+                )
+
 
 class DailyEstimates(StreamJob):
     """Keeps ``estimates`` of each day's devices, with one sketch per day for state.

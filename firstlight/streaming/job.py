@@ -90,10 +90,14 @@ class StreamJob(ABC):
         """Like ``start``, and wait until the job stops."""
         query = self.start(stream, pace)
         try:
-            query.awaitTermination()
+            self.watch(query)
         finally:
             query.stop()
 
+    def watch(self, query: StreamingQuery) -> None:
+        """Wait until the stream stops, and raise if it failed."""
+        query.awaitTermination()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
         if batch_id and batch_id % self.compact_every == 0:

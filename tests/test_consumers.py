@@ -11,7 +11,7 @@ from firstlight.sinks.offset_store import OffsetStore
 from firstlight.sources.tables import read_table
 from firstlight.sources.topics import retained_topic
 from firstlight.streaming.consumer import TopicCopy
-from tests.support import add_file, assert_matches_sql, assert_rows, at, frame, record
+from tests.support import add_file, assert_matches_sql, assert_rows, at, data_files, frame, record
 
 
 def save(partition, batch_id, from_offset, until_offset):
@@ -42,7 +42,9 @@ def test_the_offset_store_moves_only_the_partitions_with_a_newer_save(spark, out
     store = OffsetStore(spark, out_dir)
     store.save(frame(spark, "offset_ledger", [save(0, 5, 0, 2**62 + 1), save(1, 5, 0, 9)]))
     store.save(frame(spark, "offset_ledger", [save(0, 4, 0, 1), save(1, 6, 3, 3)]))
+    written = data_files(out_dir)
     assert store.save(frame(spark, "offset_ledger", [])) == 0
+    assert data_files(out_dir) == written
     (entry,) = store.table.read().collect()
     assert entry.offset_key == "offset:STARTUP:G"
     assert entry.offsets == {"0": str(2**62 + 1), "1": "3"}

@@ -167,6 +167,19 @@ def test_bounded_dedup_survives_restarts_and_wrong_clocks_and_forgets(spark, tmp
     assert_rows(job.diverted.read().select("record_offset", "reason"), [(1, "ahead"), (4, "late")])
 
 
+def test_bounded_dedup_fails_if_a_partition_lags_beyond_its_grace(spark, tmp_path):
+    data_dir = add_batches(
+        tmp_path,
+        [startup(0, 240, "a", 240)],
+        [startup(1, 241, "b", 241)],
+        [startup(0, 1, "ten days behind", 1, partition=1)],
+    )
+    with pytest.raises(RuntimeError, match="1 records"):
+        seen_sets.dedup_bounded_stream(spark, data_dir, pace=FILE_BY_FILE)
+    patient = seen_sets.dedup_bounded_stream(spark, data_dir, grace_days=10, pace=FILE_BY_FILE)
+    assert patient.count() == 3
+
+
 def test_a_second_batch_run_doubles_nothing(spark, odd_dir, tmp_path):
     for name in ["dau_first_seen", "reindex_by_event_day"]:
         job, out_dir = getattr(daily_active, name), str(tmp_path / name)

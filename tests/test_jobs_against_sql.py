@@ -1,5 +1,7 @@
 """Every job with an exact result gives the rows of its SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firstlight.cli import jobs
@@ -7,20 +9,32 @@ from firstlight.plans.sql import statements
 from tests.support import assert_matches_sql
 
 JOBS = jobs()
-
-
-@pytest.mark.parametrize("name", statements())
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize("name", statements())
-def test_odd_tables(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert not result.isEmpty()
-    assert_matches_sql(result, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+CASES = [(tables, name) for tables in ("sample_dir", "odd_dir") for name in statements()]
+CASES += [("empty_dir", name) for name in JOBS]
+
+
+def check(spark, data_dir: str, tables: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    if tables == "empty_dir":
+        assert result.collect() == []
+    else:
+        assert not result.isEmpty()
+        assert_matches_sql(result, name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """On small tables a job leaves most cores idle, so the selected cases run a few at a time."""
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(check, spark, request.getfixturevalue(tables), tables, name)
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(checks, tables, name):
+    checks[tables, name].result()
