@@ -59,9 +59,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(flag, type=kind, default=keyword.default, help="(%(default)s)")
+            hint = None if keyword.default is None else "default: %(default)s"
+            parser.add_argument(flag, type=kind, default=keyword.default, help=hint)
             if or_none and keyword.default is not None:
-                parser.add_argument(f"--any{flag[1:]}", dest=keyword.name, action="store_const")
+                lifted, hint = f"--any{flag[1:]}", f"do without {flag}"
+                parser.add_argument(lifted, dest=keyword.name, action="store_const", help=hint)
 
 
 def _chosen_options(arguments: argparse.Namespace, function: Callable) -> dict:
@@ -78,7 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result-dir", help="a new folder to write the whole result to")
         command.add_argument("--show", type=int, default=20, help="rows to print (%(default)s)")

@@ -12,9 +12,10 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A session zone with daylight saving, far from the jobs' own, shows any dependence on it.
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
         "firstlight tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

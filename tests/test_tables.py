@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table, publish
@@ -43,6 +44,18 @@ def test_a_write_that_never_finished_is_never_read(open_table, rows, out_dir, mo
     assert_rows(open_table().read(), [("a", "x", 1), ("b", "x", 2)])
 
 
+def test_a_task_lost_in_mid_write_is_neither_stored_nor_counted_twice(spark, out_dir):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    numbers = spark.range(60_000, numPartitions=2)
+    table = Table(spark, out_dir, "id bigint")
+    assert table.append(numbers.mapInArrow(lose_first_attempt, "id bigint"), 0) == 60_000
+    assert_rows(table.read(), numbers)
+
+
 def test_a_rerun_replaces_only_its_partitions_and_deletes_nothing(open_table, rows, out_dir):
     publish(rows(("a", "x", 1), ("b", "x", 1)), out_dir, ["dt"])
     first_run = data_files(out_dir)
