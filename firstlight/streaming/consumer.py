@@ -116,7 +116,8 @@ class TopicCopy(Consumer):
 
     def delivered(self) -> DataFrame:
         """Each record once, even if the source repeated it in another batch."""
-        return self.records.read().distinct()
+        records = self.records.read()
+        return records.distinct() if len(self.records.parts()) > 1 else records
 
 
 class LogConsumer(Consumer):
