@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):
@@ -54,16 +60,19 @@ def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> No
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """What ``write_json`` stored, or None if it never finished writing there."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """All of one small file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        text = bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What ``write_json`` stored, or None if it never finished writing there."""
+    text = read_text(spark, path) if exists(spark, path) else ""
     return json.loads(text) if text.endswith("\n") else None
 
 

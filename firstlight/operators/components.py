@@ -5,39 +5,46 @@ merges every node into the neighbour with the smallest hash, which shrinks any g
 factor, long chains too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.operators.skew import join_lookup
-from firstlight.workspace import materialize
+from firstlight.operators.skew import Lookup
+from firstlight.workspace import materialize, scratch_space
 
-EDGES_PER_TASK = 200_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the edges (``a``, ``b``) a ``component``, one of its members.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give every ``node`` of the string edges (``a``, ``b``) a ``component``, one of its members.
-
-    Passes go on until the count of what is left is at most ``edges_per_task``.
+    Passes go on until no edge is left, and their tables are deleted once the result is stored.
+    """
+    with scratch_space(edges.sparkSession) as keep:
+        edges = materialize(edges.select("a", "b"))
+        passes: list[Lookup] = []
+        while not passes or not edges.isEmpty():
+            passes.append(Lookup(_choose_leaders(edges, len(passes))))
+            merged = _relabel(_relabel(edges, "a", passes[-1], "b"), "b", passes[-1], "a")
+            between = merged.where(F.col("a") != F.col("b")).select(
+                F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            )
+            edges = materialize(between.distinct())
+        labels = passes.pop()
+        while len(passes) > 1:
+            labels = Lookup(_relabel(passes.pop().rows, "component", labels, "node"))
+        return keep(_relabel(passes[0].rows, "component", labels, "node") if passes else labels.rows)
+
+
+def _draw(node: str, number: int) -> Column:
+    """The lot that ranks a node in a pass.
+
+    A star falls together in two passes if the lots stay the same, so they are drawn every second
+    pass. At first all are equal and the smallest node leads, which is all that most graphs need.
     """
-    edges = materialize(edges.select("a", "b").distinct())
-    passes: list[DataFrame] = []
-    while edges.count() > edges_per_task:
-        passes.append(materialize(_choose_leaders(edges, seed=len(passes))))
-        merged = _relabel(_relabel(edges, "a", passes[-1], "b"), "b", passes[-1], "a")
-        between = merged.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
-        edges = materialize(between.distinct())
-    labels = _label_remainder(edges)
-    for leaders in reversed(passes):
-        labels = _relabel(leaders, "component", labels, "node")
-    return labels
+    return F.xxhash64(F.lit(number // 2), node) if number > 1 else F.lit(0)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
     tickets = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
-        for end in ("a", "b")
+        F.struct(_draw(end, number).alias("draw"), F.col(end).alias("leader")) for end in ("a", "b")
     ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("ticket"))
@@ -46,33 +53,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, salt_by: str) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: Lookup, other: str) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where ``labels`` gives them one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = join_lookup(rows, lookup, [column], [salt_by], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that contraction has left."""
-
-    # Nested, so that it is shipped by value and executors needn't have this package.
-    def label(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                smaller, greater = sorted((root(a), root(b)))
-                parent[greater] = smaller
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [*map(root, list(parent))]})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    pairs = rows.select(F.col(column).alias("node"), F.col(other).alias("other"))
+    joined = labels.join(pairs, ["node"], "left", salt_by=["other"])
+    relabelled = {column: F.coalesce("component", "node"), other: F.col("other")}
+    return joined.select(*(relabelled[name].alias(name) for name in rows.columns))

@@ -1,6 +1,8 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +11,13 @@ from pyspark.sql.types import BooleanType, NumericType, TimestampType
 from firstlight.workspace import cached, materialize
 
 BROADCAST_SETTING = "spark.firstlight.maxBroadcastBytes"
-_BROADCAST_BYTES = 128 * 2**20
+_BROADCAST_BYTES = 32 * 2**20
 # What a row and each of its fields take up in a broadcast, besides the bytes of texts.
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
+# No more keys than tasks can be hot. Beyond this many, the mildest are left to adaptive execution.
+_HOT_KEYS = 1000
+_PARTS_PER_TASK = 8
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -30,34 +35,81 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spare_name(rows: DataFrame, hint: str) -> str:
+    """A name for a helper column that clashes with no column of ``rows``."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{hint}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_salt(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     """Add ``_salt``, which cuts any group into as many parts as a shuffle has tasks.
 
     It is a hash, not a random number, so a recomputed task salts its rows the same way.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_tasks(rows.sparkSession)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(parts)))
 
 
+class Lookup:
+    """A narrow table with few rows per key, stored and measured once, to join larger ones to."""
+
+    def __init__(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize):
+        measured = Observation()
+        figures = total_bytes(rows).alias("bytes"), F.count("*").alias("rows")
+        self.rows = store(rows.observe(measured, *figures))
+        self.count: int = measured.get["rows"]
+        self.is_small = fits_broadcast(rows.sparkSession, measured.get["bytes"])
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join ``rows`` to the lookup, by broadcast if it is small and else by one shuffle.
+
+        If keys of ``rows`` may be hot, name in ``salt_by`` columns that tell a key's rows apart.
+        Just the keys with more than a task's share are then cut into parts, and their rows of the
+        lookup copied to each part.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+        hot = _parts_of_hot_keys(rows.select(key.alias("key"))) if salt_by else {}
+        if not hot:
+            return rows.join(self.rows, list(on), how)
+        parts = F.coalesce(F.create_map(*map(F.lit, chain(*hot.items())))[key], F.lit(1))
+        salt = spare_name(rows, "salt")
+        salted = rows.withColumn(salt, F.pmod(F.hash(*salt_by), parts))
+        copies = self.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(copies, [*on, salt], how).drop(salt)
+
+
+def _parts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """Into how many parts to cut each hot ``key``; a sketch finds them without a shuffle."""
+    tasks = shuffle_tasks(keys.sparkSession)
+    most = min(tasks, _HOT_KEYS)
+    commonest = F.call_function("approx_top_k", F.col("key"), F.lit(most), F.lit(16 * most))
+    total, counts = keys.agg(F.count("*"), commonest).first()
+    return {
+        key: _PARTS_PER_TASK * math.ceil(count * tasks / total)
+        for key, count in counts
+        if count * tasks > total
+    }
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    salt_by: Sequence[str],
+    salt_by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` with few rows per key.
-
-    The lookup is measured, and broadcast if it is small. Otherwise the rows are salted and each
-    lookup row is copied to just those salts that its key occurs with.
-    """
-    measured = Observation()
-    lookup = materialize(lookup.observe(measured, total_bytes(lookup).alias("bytes")))
-    if fits_broadcast(rows.sparkSession, measured.get["bytes"]):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = with_salt(rows, salt_by)
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    """``Lookup.join`` for a ``lookup`` that is needed only once."""
+    return Lookup(lookup).join(rows, on, how, salt_by)
 
 
 def with_row_number(

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
@@ -11,8 +12,12 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlight.files import OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for shared state. Only local mode may do without one."""
@@ -40,12 +45,32 @@ def run_folder(folder: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, cutting their lineage."""
+    return _store(rows, _scratch_folder.get())
+
+
+def _store(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    path = job_folder(spark, "scratch")
-    rows.write.parquet(path)
+    path = f"{folder}/{uuid4().hex}" if folder else job_folder(spark, "scratch")
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete, when a block ends, the tables that ``materialize`` made within it.
+
+    The block is given a function like ``materialize`` for the results that must outlast it.
+    """
+    own, outer = OwnFolders(spark), _scratch_folder.get()
+    folder = f"{shared_folder(spark)}/firstlight/{own.new_name('scratch-')}"
+    entered = _scratch_folder.set(folder)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _scratch_folder.reset(entered)
+        own.discard(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for a block; lost parts are recomputed."""

@@ -66,14 +66,13 @@ def test_distributed_row_numbers_equal_those_of_a_window(spark, skewed, group):
         assert_rows(with_row_number(skewed, "n", group, order), skewed.withColumn("n", window))
 
 
-@pytest.mark.parametrize("edges_per_task", [30, 10_000])
-def test_components_of_a_long_chain_a_star_and_small_rings(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_small_rings(spark):
     names = [f"n{n}" for n in random.Random(5).sample(range(10**6), 1000)]
     chain, star = names[:600], names[600:940]
     rings = [names[n : n + 3] for n in range(940, 1000, 3)]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     edges += [(ring[n - 1], ring[n]) for ring in rings for n in range(3)]
-    labels = connected_components(small(spark, "a string, b string", edges), edges_per_task)
+    labels = connected_components(small(spark, "a string, b string", edges))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert_rows(found.select("nodes"), [(sorted(nodes),) for nodes in [chain, star, *rings]])
 
