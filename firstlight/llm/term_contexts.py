@@ -19,7 +19,7 @@ _OPENING_MARKS, _CLOSING_MARKS = '"“„«»', '"”“»«'
 CONTEXT_WORDS = 5
 _QUOTATION_WORDS = 12
 # How each context scales a term's force.
-_QUOTED, _REPORTED, _ADDRESSED = 0.25, 0.4, 2.0
+_QUOTED, _REPORTED, _ADDRESSED = 0.1, 0.25, 2.0
 
 
 class Hits(NamedTuple):

@@ -27,6 +27,8 @@ _TERM_LETTERS, _STEM_LETTERS = (3, 40), (3, 10)
 _CANDIDATES_PER_TERM = 5
 # A log-likelihood ratio that hardly any word of a vocabulary reaches by chance.
 _SURE_EVIDENCE = 18.0
+# A term must explain at least this share of one toxic text.
+_LEAST_GAIN = 0.2
 # The trust in a misspelling, per edit, until the labels say otherwise.
 _TRUST_PER_EDIT = 0.9
 _RIDGE = 0.05
@@ -157,7 +159,12 @@ def _propose(examples: DataFrame, count: int) -> dict[str, float]:
         .orderBy(F.desc("evidence"), F.desc(F.length(word)), word)
         .limit(count)
     )
-    return dict(best.collect())
+    # A word counts for the first term that fits it, and no stem should take a sure word's place.
+    return dict(sorted(best.collect(), key=lambda candidate: not _is_sure(*candidate)))
+
+
+def _is_sure(term: str, evidence: float) -> bool:
+    return evidence >= _SURE_EVIDENCE and not term.endswith("*")
 
 
 def _log_likelihood_ratio(hits: Column, trials: Column, share: float) -> Column:
@@ -204,10 +211,9 @@ def _choose(candidates: dict[str, float], tally: _Tally) -> list[str]:
     with many near copies. Words that are beyond doubt go first, as stems also catch innocent words.
     """
     names, evidence = list(candidates), np.array(list(candidates.values()))
-    is_sure = (evidence >= _SURE_EVIDENCE) & np.array([name[-1] != "*" for name in names], bool)
+    is_sure = np.array([*map(_is_sure, names, evidence)], bool)
     doubt = np.where(tally.toxic, 1.0, 0.0)
-    harm = np.bincount(tally.term, ~tally.toxic[tally.example], len(names))
-    precision = 1 - (harm + 0.5) / (np.bincount(tally.term, minlength=len(names)) + 1)
+    precision = _precision(tally, len(names))[:, 0]
     explained = 1 - 0.6**tally.force
     chosen = []
     for allowed in (is_sure, ~is_sure):
@@ -215,7 +221,7 @@ def _choose(candidates: dict[str, float], tally: _Tally) -> list[str]:
             gain = np.bincount(tally.term, doubt[tally.example] * explained, len(names))
             gain = gain * allowed * precision**2 * np.minimum(evidence / _SURE_EVIDENCE, 1) ** 2
             best = gain.argmax()
-            if gain[best] < 0.5:
+            if gain[best] < _LEAST_GAIN:
                 break
             chosen.append(names[best])
             allowed[best] = False
@@ -223,19 +229,27 @@ def _choose(candidates: dict[str, float], tally: _Tally) -> list[str]:
     return chosen
 
 
+def _precision(tally: _Tally, count: int) -> np.ndarray:
+    """Per term and edits, the share of its uses that are in toxic texts; 1 if there are none."""
+    uses, toxic = np.zeros((2, count, _MAX_EDITS + 1))
+    damped = np.sqrt(tally.force)
+    np.add.at(uses, (tally.term, tally.edits), damped)
+    np.add.at(toxic, (tally.term, tally.edits), damped * tally.toxic[tally.example])
+    return (toxic + 2) / (uses + 2)
+
+
 def _term_weights(tally: _Tally, count: int) -> np.ndarray:
-    """From 0 for a spelling that is as common in clean texts as in toxic ones, to 1."""
-    texts, toxic = np.zeros((2, count, _MAX_EDITS + 1))
-    np.add.at(texts, (tally.term, tally.edits), 1)
-    np.add.at(toxic, (tally.term, tally.edits), tally.toxic[tally.example])
-    precision = (toxic + 2) / (texts + 2)
-    return np.maximum(2 * precision - 1, 0) * _TRUST_PER_EDIT ** np.arange(_MAX_EDITS + 1)
+    """A term weighs its precision. Misspellings weigh nothing if they are mostly innocent words."""
+    weights = _precision(tally, count)
+    trust = np.maximum(2 * weights[:, 1:] - 1, 0) * _TRUST_PER_EDIT
+    weights[:, 1:] = weights[:, :1] * np.cumprod(trust, axis=1)
+    return weights
 
 
 def _features(text: np.ndarray, force: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the force of its terms in all and per thousand words, both damped."""
+    """Per text: 1, and the force of its terms in all and per hundred words, both damped."""
     total = np.bincount(text, force, len(n_words))
-    density = 1000 * total / np.maximum(n_words, 100)
+    density = 100 * total / np.maximum(n_words, 100)
     return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(density)])
 
 
