@@ -91,7 +91,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], round_trip: bool = False) -
     No token is special. Null and empty texts get an empty list, and repeated rows equal lists.
     ``round_trip`` also adds ``decoded`` as ``decode`` would, without a second trip to Python.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_tables(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(codec_tables(ranks))
     fields = {"ids": "array<int>", "decoded": "binary"} if round_trip else {"ids": "array<int>"}
 
     @F.arrow_udf(", ".join(map(" ".join, fields.items())))
@@ -116,7 +116,7 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     It is empty for an empty list, and null if the list is null or has a null or unknown id.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_tables(ranks))
+    shared = rows.sparkSession.sparkContext.broadcast(codec_tables(ranks))
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -128,7 +128,7 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
 
 
-def _tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
+def codec_tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
     """The vocabulary, and the merge table: any two tokens merge to the one that they spell."""
     merges = {
         (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
@@ -230,7 +230,7 @@ class Codec:
         rows = pa.table({"doc": owners_of(lengths).astype(np.int32), "pos": places, "id": flat})
         found = self._query(CONCATENATE_TOKENS, "ids", rows)
         found = found.take(pc.index_in(pa.array(range(len(ids)), pa.int32()), found["doc"]))
-        whole = pc.equal(found["known"].fill_null(0), pa.array(lengths, pa.int64()))
+        whole = pc.equal(found["known"].fill_null(0), ids.value_lengths())
         decoded = pc.if_else(whole, found["bytes"].cast(pa.binary()).fill_null(b""), None)
         return decoded.combine_chunks()
 

@@ -61,11 +61,15 @@ _ALPHABETS = {
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
-# Kinds that are known by their format. A phone's country code is left out of the mention.
+# Kinds that are known by their format. A phone's country code is left out of the mention. Cards
+# needn't pass the Luhn test, as a mistyped number gives its owner away too.
 _FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.\d)",
-    "card": r"(?<!\+|\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "card": (
+        r"(?<!\+|\d\.)(?:\d{16}|\d{4}(?:-\d{4}){3}|(?!19|20)\d{4}(?: \d{4}){3}"
+        r"|[3-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5})"
+    ),
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
         r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
