@@ -5,16 +5,19 @@ functions here put a *seal*, the text's own hash, behind the text and check that
 it. A text cannot hold its own hash, so it cannot fake the seal.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
 # Any object's members by name.
 MEMBERS = "map<string, variant>"
+# With these settings ``read_as`` takes the last of a repeated name, instead of refusing the text.
+REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*"
+_DECIMAL = r"(?<![\w.+-])(?:-?\d++[.eE][\d.eE+-]*+|-0(?!\d))"
 # JSON's names for Spark's kinds of variant; all other kinds are numbers.
 _JSON_TYPES = {
     "STRING": "string",
@@ -83,13 +86,19 @@ def member_text(text: Column, name: str) -> Column:
     return F.from_json(text, f"`{name}` string", _STRICT)[name]
 
 
-def read_as(spark: SparkSession, text: Column, data_type: str) -> Column:
-    """``text`` as a type whose variants keep their JSON types; null unless it is one JSON value.
+def may_be_respelled(member: Column) -> Column:
+    """Whether a member that was read as text looks like a number that went through a double."""
+    return member.rlike(r"\A(?:-?\d+\.\d+(?:E-?\d+)?|\"-?Infinity\"|0)\z")
 
-    Of a repeated name the last counts. Spark has only a session-wide switch for that, which this
-    turns on.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def with_quoted_decimals(text: Column) -> Column:
+    """JSON with each number but the plain integers in quotes, so that it is read as spelled."""
+    passed_over = rf'"(?:[^"\\]++|\\.)*+"|(?!{_DECIMAL})[^"]'
+    return F.regexp_replace(text, rf"\G((?:{passed_over})*+)({_DECIMAL})", '$1"$2"')
+
+
+def read_as(text: Column, data_type: str) -> Column:
+    """``text`` as a type whose variants keep their JSON types; null unless it is one JSON value."""
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)

@@ -79,7 +79,7 @@ def read_movies(writes: DataFrame) -> DataFrame:
         .when(_mistyped(given["score"], F.col("score")), "score")
         .when(bad_cast, "actorList")
     )
-    members = json_text.read_as(writes.sparkSession, doc, _MOVIE_MEMBERS)
+    members = json_text.read_as(doc, _MOVIE_MEMBERS)
     parsed = with_computed_once(writes, _given=members)
     return with_computed_once(parsed, **typed).withColumn("mistyped", mistyped).drop("_given")
 

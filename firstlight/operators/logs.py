@@ -52,15 +52,15 @@ def parse_lines(lines: DataFrame, column: str, zone: str = ZONE, *also: str) ->
     ``no_mid`` and ``no_ts``. Where there is one, the other added columns mean nothing. Top-level
     members named in ``also`` are added as text.
     """
-    reading, members, derived = _parsing_steps(column, zone, also)
-    read = with_computed_once(lines.withColumn("_reading", reading), **members)
-    return read.drop("_reading").withColumns(derived)
+    reading, rereading, members, derived = _parsing_steps(column, zone, also)
+    read = lines.withColumn("_reading", reading).withColumn("_rereading", rereading)
+    return with_computed_once(read, **members).drop("_reading", "_rereading").withColumns(derived)
 
 
 @cache
 def _parsing_steps(
     column: str, zone: str, also: tuple[str, ...]
-) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+) -> tuple[Column, Column, dict[str, Column], dict[str, Column]]:
     """Built once, as building them for every micro-batch would take a noticeable part of it."""
     text, reading = F.col(column), F.col("_reading")
     common = reading["common"]
@@ -71,10 +71,23 @@ def _parsing_steps(
         json_text.reading_problem(text, reading),
         F.when(~has_common, "no_common").when(F.coalesce(common["mid"], F.lit("")) == "", "no_mid"),
     )
+    # Spark's reader respells and rounds decimals, so the few lines with one are read again.
+    exact = F.col("_rereading")
+    scalars = F.array(reading["ts"], *(common[name] for name in COMMON_FIELDS))
+    common_schema = f"common struct<{_as_strings(COMMON_FIELDS)}>"
+    rereading = F.when(
+        F.exists(scalars, json_text.may_be_respelled),
+        F.from_json(json_text.with_quoted_decimals(text), f"ts string, {common_schema}"),
+    )
+
+    def verbatim(name: str) -> Column:
+        is_number = exact.isNotNull() & json_text.may_be_respelled(common[name])
+        return F.when(is_number, exact["common"][name]).otherwise(common[name])
+
     members = {
-        **{name: common[name] for name in COMMON_FIELDS},
+        **{name: verbatim(name) for name in COMMON_FIELDS},
         **{name: reading[name] for name in also},
-        "ts": epoch_millis(reading["ts"]),
+        "ts": epoch_millis(F.coalesce(exact["ts"], reading["ts"])),
         "is_startup": _has_start(reading),
         "reason": flaw,
     }
@@ -86,8 +99,7 @@ def _parsing_steps(
         "mi": F.lit("00"),
     }
     top_level = _as_strings(sorted({"start", "ts", *also}))
-    schema = f"common struct<{_as_strings(COMMON_FIELDS)}>, {top_level}"
-    return json_text.read_members(text, schema), members, derived
+    return json_text.read_members(text, f"{common_schema}, {top_level}"), rereading, members, derived
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -107,7 +119,7 @@ def with_enriched_json(parsed: DataFrame, column: str, name: str = "doc") -> Dat
     text = F.col(column)
     may_clash = text.contains('"dt"') | text.contains('"hr"') | text.contains("\\u00")
     clashes = may_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(["dt", "hr"]))
-    members = json_text.read_as(parsed.sparkSession, text, json_text.MEMBERS)
+    members = json_text.read_as(text, json_text.MEMBERS)
     without = F.to_json(F.map_filter(members, lambda member, _: ~member.isin("dt", "hr")))
     added = F.concat(F.lit('"dt":"'), "dt", F.lit('","hr":"'), "hr", F.lit('"'))
     return (

@@ -19,12 +19,12 @@ def _bounds(first: str, end: str) -> list[Column]:
     return [F.min("record_offset").alias(first), (F.max("record_offset") + 1).alias(end)]
 
 
-def offset_ranges(records: DataFrame, group: str) -> DataFrame:
-    """The ledger rows of one batch, counting its distinct records and those with a ``reason``."""
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """Per partition a batch's offsets, its distinct ``records`` and those with a ``reason``."""
     return (
         records.select(*PARTITION, "record_offset", "reason")
         .distinct()
-        .groupBy("topic", F.lit(group).alias("group_id"), "partition_id")
+        .groupBy(*PARTITION)
         .agg(
             *_bounds("from_offset", "until_offset"),
             F.count("*").alias("records"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firstlight.defaults import PAGE_SIZE
 from firstlight.functions.text import tokens
 from firstlight.operators.per_row import with_computed_once
-from firstlight.operators.skew import join_lookup, with_row_number
+from firstlight.operators.skew import Lookup, join_lookup, with_row_number
+from firstlight.workspace import materialize
 
 # Up to this depth a page is taken from every task's best hits; deeper ones need a full sort.
 SHALLOW_HITS = 10_000
@@ -28,6 +29,8 @@ def shared_tokens(words: str) -> Column:
 def cast_position(actor: str) -> Column:
     """The actor's first place in a movie's cast, from 1; 0 or null if it isn't there."""
     return F.array_position("actor_list.actor_name", actor).cast("int")
+# The term of a search without conditions, which every movie has.
+_ANY_MOVIE = "*"
 
 
 @dataclass(frozen=True)
@@ -85,21 +88,25 @@ def actor_facets(hits: DataFrame) -> DataFrame:
     )
 
 
-def match_requests(movies: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each movie once for every saved search it satisfies, with that search's ``request_id``.
+def file_requests(requests: DataFrame) -> Lookup:
+    """The saved searches, each under the terms of its most selective condition."""
+    exact_term = F.coalesce(F.col("match_id").cast("string"), "actor_name")
+    return Lookup(
+        requests.select("request_id", "match_id", "actor_name", tokens("match_text").alias("_words"))
+        .withColumn("_by_words", exact_term.isNull() & F.col("_words").isNotNull())
+        .withColumn("_term", F.array(F.coalesce(exact_term, F.lit(_ANY_MOVIE))))
+        .withColumn("_term", F.explode(F.expr("IF(_by_words, _words, _term)")))
+    )
+
 
-    A search is filed under its most selective condition and a movie under every term it has. An
-    equi-join on the term finds the candidates, and all conditions are checked on those.
+def match_requests(movies: DataFrame, searches: Lookup) -> DataFrame:
+    """Each movie once for every filed search it satisfies, with that search's ``request_id``.
+
+    A movie is posted under every term it has. An equi-join on the term finds the candidates, and
+    all conditions are checked on those.
     """
     wanted_id, wanted_actor, wanted_words = map(F.col, ["match_id", "actor_name", "_words"])
-    any_movie = F.lit("*")
-    exact_term = F.coalesce(wanted_id.cast("string"), wanted_actor)
-    by_words = exact_term.isNull() & wanted_words.isNotNull()
-    sought = F.when(by_words, wanted_words).otherwise(F.array(F.coalesce(exact_term, any_movie)))
-    searches = requests.select(
-        "request_id", wanted_id, wanted_actor, tokens("match_text").alias("_words")
-    ).withColumn("_term", F.explode(sought))
-
+    any_movie, by_words = F.lit(_ANY_MOVIE), F.col("_by_words")
     title, actors = F.col("_title"), F.col("_actors")
     offered = F.concat(F.array(any_movie, F.col("movie_id").cast("string")), actors, title)
     postings = with_computed_once(
@@ -111,7 +118,7 @@ def match_requests(movies: DataFrame, requests: DataFrame) -> DataFrame:
     # A title with several of a search's words counts under the first of them only.
     first_shared = F.get(F.array_intersect(wanted_words, title), 0)
     return (
-        postings.join(searches, "_term")
+        searches.join(postings, ["_term"], salt_by=["doc_id"])
         .where(wanted_id.isNull() | (wanted_id == F.col("movie_id")))
         .where(wanted_actor.isNull() | F.array_contains(actors, wanted_actor))
         .where(wanted_words.isNull() | F.arrays_overlap(wanted_words, title))
@@ -133,7 +140,8 @@ def answer_requests(movies: DataFrame, requests: DataFrame) -> DataFrame:
 
     clipped = F.least(F.greatest("score", F.lit(0.0)), F.lit(10.0))
     band = F.floor(clipped * (_SCORE_BANDS / 10)).alias("band")
-    hits = match_requests(movies, requests).select("request_id", "doc_id", "score", band)
+    matches = match_requests(movies, file_requests(requests))
+    hits = materialize(matches.select("request_id", "doc_id", "score", band))
 
     request = Window.partitionBy("request_id")
     through_band = F.sum("count").over(request.orderBy(F.col("band").desc()))

@@ -44,7 +44,7 @@ def field_profile(logs: DataFrame, zone: str = ZONE) -> DataFrame:
     top = F.col("top")
     common = F.try_element_at(top, F.lit("common")).try_cast(json_text.MEMBERS)
     scopes = F.create_map(F.lit("top"), top, F.lit("common"), common)
-    members = json_text.read_as(logs.sparkSession, F.col("body"), json_text.MEMBERS)
+    members = json_text.read_as(F.col("body"), json_text.MEMBERS)
     json_type = json_text.json_type(json_text.variant_kind(F.col("value")))
     return (
         with_computed_once(logs, top=members)

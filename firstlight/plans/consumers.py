@@ -1,9 +1,11 @@
 """Subscribing to topics, keeping positions, and watching topics and their consumer groups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.defaults import BATCH_SECONDS, DEFAULT_GROUP, STARTUP_TOPIC, ZONE
+from firstlight.defaults import BATCH_SECONDS, DAU_GROUP, DEFAULT_GROUP, STARTUP_TOPIC, ZONE
 from firstlight.functions.clock import HOUR_SECONDS, plus_seconds
 from firstlight.operators import delivery, first_seen, offsets
 from firstlight.operators.logs import usable
@@ -11,11 +13,16 @@ from firstlight.plans.inputs import parsed_startup_topic
 from firstlight.schemas import ARRIVAL, DEVICE_DAY, POSITION
 from firstlight.sinks.offset_store import OffsetStore
 from firstlight.sinks.tables import publish
-from firstlight.sources.tables import read_table
-from firstlight.sources.topics import retained_topic
+from firstlight.sources.tables import few_rows, read_table
+from firstlight.sources.topics import FileTopic, open_topic
 from firstlight.streaming.consumer import TopicCopy
 from firstlight.streaming.job import CATCH_UP, Pace
-from firstlight.workspace import cached, job_folder
+from firstlight.workspace import cached, job_folder, run_folder
+
+_HANDOVER = (
+    "run_number int, partition_id bigint, start_mode string, from_offset bigint, "
+    "records bigint, saved_offset bigint"
+)
 
 
 def subscribe_latest(
@@ -26,17 +33,19 @@ def subscribe_latest(
     topic: str = STARTUP_TOPIC,
     group: str = DEFAULT_GROUP,
     hours_back: int = 24,
+    brokers: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Join a topic at the end it had some hours before its newest record; store what follows.
 
     This is how a group without saved positions starts. One row per record received, unparsed. A
-    restart goes on from the saved progress and doesn't skip to the end again.
+    restart goes on from the saved progress and doesn't skip to the end again. With
+    ``brokers`` the topic is Kafka's, and is joined at its present end.
     """
-    source = retained_topic(data_dir, topic, pace.files_per_batch)
-    newest = source.read(spark).agg(F.max("appended_at")).scalar()
+    source = open_topic(data_dir, topic, group, brokers, pace.files_per_batch)
+    moment = None if brokers else _before_newest(source.read(spark), hours_back)
     job = TopicCopy(spark, job_folder(spark, "subscription", out_dir), group=group)
-    job.run(job.subscribe(source, at=plus_seconds(newest, -hours_back * HOUR_SECONDS)), pace)
+    job.run(job.subscribe(source, at=moment), pace)
     return job.delivered().select(*POSITION, "appended_at", "record_key", "record_value")
 
 
@@ -47,14 +56,16 @@ def resume_from_offsets(
     out_dir: str | None = None,
     topic: str = STARTUP_TOPIC,
     group: str = "REPORT_GROUP",
+    brokers: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Deliver what a group hasn't read since its saved positions, and record the ranges read.
 
     A position is the end of the group's newest batch, even if that set it back. A partition whose
     position is missing or no longer retained starts at its end. One row per record, unparsed.
+    With ``brokers`` the topic is Kafka's.
     """
-    source = retained_topic(data_dir, topic, pace.files_per_batch)
+    source = open_topic(data_dir, topic, group, brokers, pace.files_per_batch)
     job = TopicCopy(spark, job_folder(spark, "resumed-group", out_dir), group=group)
     job.run(job.resume(source, read_table(spark, data_dir, "offset_ledger")), pace)
     return job.delivered().select(*POSITION, "record_value")
@@ -71,6 +82,40 @@ def saved_offsets(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     return store.load()
 
 
+def offset_store_handover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    store_dir: str | None = None,
+    topic: str = STARTUP_TOPIC,
+    group: str = DAU_GROUP,
+    runs: int = 2,
+    brokers: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Consume a topic in runs that share only the offset store, missing and repeating nothing.
+
+    Each run loads the group's positions from the store in ``store_dir``, stores the records it is
+    given, and saves every partition's position after each batch. An empty store begins from the
+    ledger. Each run but the last sees the retained topic as it was a day before the next one does;
+    with ``brokers`` each sees Kafka's as it is. One row per run and partition, idle ones too.
+    """
+    folder = job_folder(spark, "handover", out_dir)
+    store = OffsetStore(spark, store_dir or f"{folder}/offsets")
+    if store.load().isEmpty():
+        store.save(read_table(spark, data_dir, "offset_ledger"))
+    rows = []
+    for run in range(1, runs + 1):
+        source = open_topic(data_dir, topic, group, brokers, pace.files_per_batch)
+        if run < runs and not brokers:
+            source = _as_it_was(spark, source, hours_back=24 * (runs - run))
+        job = TopicCopy(spark, run_folder(folder), group=group, offset_store=store)
+        job.run(job.resume(source, store.as_ledger()), replace(pace, live=pace.live and run == runs))
+        rows += [(run, *account) for account in _account_for(job, topic)]
+    return few_rows(spark, _HANDOVER, rows)
+
+
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan every group's restart: where it would start, what waits and what it would skip.
 
@@ -148,3 +193,26 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records = read_table(spark, data_dir, "topic_records")
     return records, read_table(spark, data_dir, "offset_ledger")
+
+
+def _before_newest(records: DataFrame, hours: int) -> Column:
+    return plus_seconds(records.agg(F.max("appended_at")).scalar(), -hours * HOUR_SECONDS)
+
+
+def _as_it_was(spark: SparkSession, topic: FileTopic, hours_back: int) -> FileTopic:
+    records = topic.read(spark)
+    so_far = records.where(F.col("appended_at") <= _before_newest(records, hours_back))
+    ends = offsets.partition_bounds(so_far).select("partition_id", "end_offset").collect()
+    return replace(topic, ends=dict(ends))
+
+
+def _account_for(job: TopicCopy, topic: str) -> list[tuple]:
+    """Per partition: how and where a run began, what it delivered and what the store now says."""
+    own = job.offset_store.load().where((F.col("topic") == topic) & (F.col("group_id") == job.group))
+    saved = dict(own.select("partition_id", "saved_offset").collect())
+    delivered = dict(job.delivered().groupBy("partition_id").count().collect())
+    starts, modes = (dict(job.subscription()[name]) for name in ("starts", "modes"))
+    return [
+        (partition, modes[partition], start, delivered.get(partition, 0), saved[partition])
+        for partition, start in starts.items()
+    ]

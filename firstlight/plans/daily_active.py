@@ -16,7 +16,7 @@ from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.services import KafkaSink, SearchIndexSink
 from firstlight.sinks.tables import in_even_files, publish
 from firstlight.sources.tables import read_table, stream_table
-from firstlight.sources.topics import KafkaTopic, retained_topic
+from firstlight.sources.topics import KafkaTopic, open_topic, retained_topic
 from firstlight.streaming.collector import Collector
 from firstlight.streaming.consumer import REJECT_COLUMNS
 from firstlight.streaming.daily_active import DailyActive
@@ -47,10 +47,7 @@ def dau_stream(
     With ``brokers`` the topic is Kafka's, first joined at its end. With ``search_nodes`` documents
     also go to a search index.
     """
-    if brokers:
-        source = KafkaTopic(brokers, topic, group)
-    else:
-        source = retained_topic(data_dir, topic, pace.files_per_batch)
+    source = open_topic(data_dir, topic, group, brokers, pace.files_per_batch)
     search_index = SearchIndexSink(search_nodes) if search_nodes else None
     job = DailyActive(spark, job_folder(spark, "daily-active", out_dir), zone, group, search_index)
     job.run(source.stream(spark), pace)
@@ -62,6 +59,8 @@ def dau_stream_processing_day(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    brokers: str | None = None,
+    search_nodes: str | None = None,
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -70,10 +69,12 @@ def dau_stream_processing_day(
     For readers that depend on this layout: one row per ``index_name`` and ``mid``. A startup passes
     unless its device is in the set of its day, which is emptied after 24 hours without a record. A
     late one replaces its device's document in the current index, so index sizes drift from the true
-    counts; ``dau_stream`` doesn't have that flaw.
+    counts; ``dau_stream`` doesn't have that flaw. ``brokers`` and ``search_nodes`` work as there.
     """
-    job = ExpiringIndexer(spark, job_folder(spark, "arrival-day", out_dir), zone, DAU_GROUP)
-    job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
+    folder, search_index = job_folder(spark, "arrival-day", out_dir), _by_arrival_day(search_nodes)
+    job = ExpiringIndexer(spark, folder, zone, DAU_GROUP, search_index=search_index)
+    topic = open_topic(data_dir, STARTUP_TOPIC, DAU_GROUP, brokers, pace.files_per_batch)
+    job.run(topic.stream(spark), pace)
     return job.indexes.table.read().select(_index_name(), *DAU_COLUMNS)
 
 
@@ -83,6 +84,8 @@ def dau_resume(
     *,
     out_dir: str | None = None,
     group: str = DAU_GROUP,
+    brokers: str | None = None,
+    search_nodes: str | None = None,
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -90,13 +93,14 @@ def dau_resume(
 
     A partition whose position is missing or no longer retained starts at its end, and is listed in
     ``subscription.json``. Startups that aren't in the sets are filed by arrival day in a copy of
-    the indexes. Returns that whole copy.
+    the indexes. Returns that whole copy. ``brokers`` and ``search_nodes`` are as in ``dau_stream``.
     """
-    job = ResumedIndexer(spark, job_folder(spark, "resume", out_dir), zone, group)
+    folder, search_index = job_folder(spark, "resume", out_dir), _by_arrival_day(search_nodes)
+    job = ResumedIndexer(spark, folder, zone, group, search_index=search_index)
     job.take_over(
         read_table(spark, data_dir, "dau_index"), read_table(spark, data_dir, "seen_devices")
     )
-    topic = retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch)
+    topic = open_topic(data_dir, STARTUP_TOPIC, group, brokers, pace.files_per_batch)
     job.run(job.resume(topic, read_table(spark, data_dir, "offset_ledger")), pace)
     return job.indexes.table.read()
 
@@ -235,6 +239,11 @@ def reindex_by_event_day(
     return migrated
 
 
+def _by_arrival_day(search_nodes: str | None) -> SearchIndexSink | None:
+    index = f"{DAU_INDEX_PREFIX}{{index_date}}"
+    return SearchIndexSink(search_nodes, index) if search_nodes else None
+
+
 def _index_name() -> Column:
     return F.concat(F.lit(DAU_INDEX_PREFIX), "index_date").alias("index_name")
 

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import MOVIE_INDEX, PAGE_SIZE
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.functions.rendering import movie_text
 from firstlight.operators import documents, search
 from firstlight.operators.logs import rejected, usable
 from firstlight.operators.per_row import spread
 from firstlight.operators.search import Search
 from firstlight.schemas import MOVIES
+from firstlight.session import side_session
 from firstlight.sinks.keyed_table import KeyedTable
+from firstlight.sinks.services import SearchIndexSink
 from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table, stream_table, table_path
 from firstlight.streaming.documents import DocumentWriter, SearchAlerts
 from firstlight.streaming.job import CATCH_UP, Pace
-from firstlight.workspace import cached, job_folder, materialize
+from firstlight.workspace import job_folder, materialize, scratch_space
 
 # What the search jobs look for unless told otherwise.
 DEFAULT_WORDS = "red"
@@ -25,14 +28,22 @@ DEFAULT_ACTOR = "zeph oru tallo"
 
 
 def doc_bulk_upsert(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    search_nodes: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Apply a stream of bulk writes to named indexes, replacing whole documents by id.
 
     A write without an id or a JSON object is quarantined. One row per index and id, with the text
     of its greatest good ``write_id``, in whatever order writes come; ``doc_version`` counts them.
+    With ``search_nodes`` the documents also go to the search indexes of those names.
     """
-    job = DocumentWriter(spark, job_folder(spark, "document-writer", out_dir))
+    search_index = SearchIndexSink(search_nodes) if search_nodes else None
+    folder = job_folder(spark, "document-writer", out_dir)
+    job = DocumentWriter(spark, folder, search_index=search_index)
     job.run(stream_table(spark, data_dir, "doc_writes", pace.files_per_batch), pace)
     return job.documents.read()
 
@@ -48,8 +59,10 @@ def movie_index_merge(
     """
     folder = job_folder(spark, "movie-merge", out_dir)
     index = KeyedTable(spark, f"{folder}/movies", f"{MOVIES}, action string", ["doc_id"])
-    writes = read_table(spark, data_dir, "doc_writes").where(F.col("index_name") == MOVIE_INDEX)
-    with cached(documents.validate_movies(spread(writes))) as checked:
+    writes = read_table(side_session(spark, REPEATED_NAMES), data_dir, "doc_writes")
+    writes = writes.where(F.col("index_name") == MOVIE_INDEX)
+    with scratch_space(spark):
+        checked = materialize(documents.validate_movies(spread(writes)), reader=spark)
         refused = rejected(checked).select(*writes.columns, "reason").distinct()
         publish(refused, f"{folder}/quarantine")
         return index.merge(
@@ -154,7 +167,8 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     and hit on its page, with ``total_hits`` before paging. A negative page is empty.
     """
     requests = read_table(spark, data_dir, "search_requests")
-    return search.answer_requests(spread(read_table(spark, data_dir, "movies")), requests)
+    with scratch_space(spark) as keep:
+        return keep(search.answer_requests(spread(read_table(spark, data_dir, "movies")), requests))
 
 
 def search_actor_facets(

@@ -1,14 +1,27 @@
 """Collecting, archiving, parsing and checking log lines."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import DEFAULT_GROUP, EVENT_TOPIC, ZONE
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.operators import delivery, logs, repairs, sketches, traffic
+from firstlight.operators.facts import FACT_COLUMNS, log_facts
 from firstlight.operators.per_row import spread
 from firstlight.plans.inputs import parsed_logs, parsed_startup_topic
 from firstlight.schemas import COMMON_FIELDS, POSITION
-from firstlight.sinks.archive import archivable, log_archive
+from firstlight.session import side_session
+from firstlight.sinks.archive import (
+    FILE_BYTES,
+    archivable,
+    archived_lines,
+    compact_archive,
+    in_hourly_files,
+    log_archive,
+)
+from firstlight.sinks.services import KafkaSink
 from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table, stream_table
 from firstlight.sources.topics import retained_topic
@@ -16,7 +29,7 @@ from firstlight.streaming.collector import Collector
 from firstlight.streaming.consumer import REJECT_COLUMNS
 from firstlight.streaming.events import EventLanding
 from firstlight.streaming.job import CATCH_UP, Pace
-from firstlight.workspace import job_folder, run_folder
+from firstlight.workspace import cached, job_folder, materialize, run_folder, scratch_space, together
 
 
 def collect_logs(
@@ -26,6 +39,7 @@ def collect_logs(
     out_dir: str | None = None,
     archive_dir: str | None = None,
     topics_dir: str | None = None,
+    brokers: str | None = None,
     zone: str = ZONE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -35,8 +49,11 @@ def collect_logs(
     broker. A JSON object whose top-level ``start`` is neither missing, null nor empty is a
     ``STARTUP``, any other an ``EVENT``. The rest are quarantined as ``bad_json`` or ``not_object``.
     Returns every request with its ``ingest_dt`` and ``route``, read back from the outputs.
+
+    With ``brokers`` the topics are Kafka's, and only the quarantined requests are returned.
     """
-    job = Collector(spark, job_folder(spark, "collector", out_dir), zone, archive_dir, topics_dir)
+    folder, broker = job_folder(spark, "collector", out_dir), KafkaSink(brokers) if brokers else None
+    job = Collector(spark, folder, zone, archive_dir, topics_dir, broker)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.routed_lines()
 
@@ -54,13 +71,57 @@ def archive_replay(
     archive = log_archive(spark, f"{folder}/archive")
     archive.replace_partitions(archivable(lines))
     outlet = F.when(logs.is_routable(), F.col("route")).otherwise("quarantine")
-    routed = logs.route_lines(archive.read()).withColumn("outlet", outlet)
-    replayed = publish(routed, f"{folder}/replayed", ["outlet"], rebalance=False)
+    routed = logs.route_lines(archived_lines(archive)).withColumn("outlet", outlet)
+    replayed = publish(routed, f"{run_folder(folder)}/replayed", ["outlet"], rebalance=False)
     return replayed.groupBy("ingest_dt", "route").agg(
         F.count("*").alias("line_count"), F.sum(F.octet_length("body")).alias("byte_count")
     )
 
 
+def archive_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_dir: str | None = None,
+    file_bytes: int = FILE_BYTES,
+    zone: str = ZONE,
+) -> DataFrame:
+    """Merge each closed day's many small archive files into few, without changing a line.
+
+    It compacts the collector's archive in ``archive_dir``; without one, ``app_logs`` is first
+    archived hour by hour. One row per day, with its lines, bytes and checksum as measured from the
+    files afterwards, and its number of files before and after. The newest day stays untouched.
+    """
+    archive = log_archive(spark, job_folder(spark, "archive", archive_dir))
+    if not archive_dir:
+        lines = logs.with_ingest_day(read_table(spark, data_dir, "app_logs"), zone)
+        archive.replace_partitions(in_hourly_files(archivable(lines), zone))
+    with scratch_space(spark) as keep:
+        return keep(compact_archive(archive, file_bytes))
+
+
+def split_log_facts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = ZONE
+) -> DataFrame:
+    """Unnest raw lines into typed tables of page views, actions and errors, each divided by day.
+
+    A line that was sent again counts once, and one that isn't usable is quarantined. Returns the
+    rows of all three tables; a rerun replaces the days it has rows for.
+    """
+    folder = job_folder(spark, "log-facts", out_dir)
+    parsed = parsed_logs(spark, data_dir, zone).select("log_id", "body", "mid", "ts", "reason")
+    with cached(parsed) as lines, cached(log_facts(logs.usable(lines), zone)) as facts:
+
+        def write(fact: str) -> DataFrame:
+            rows = facts.where(F.col("fact") == fact).select(*FACT_COLUMNS[fact])
+            return publish(rows, f"{folder}/{fact}s", ["dt"])
+
+        rejects = logs.rejected(lines).select("log_id", "reason", "body")
+        quarantine = partial(publish, rejects, f"{folder}/quarantine")
+        _, *tables = together(spark, quarantine, *(partial(write, fact) for fact in FACT_COLUMNS))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def parse_startups(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:
     """Turn the usable startup records into a typed table with calendar day and hour.
 
@@ -98,9 +159,9 @@ def enrich_startup_json(spark: SparkSession, data_dir: str, *, zone: str = ZONE)
     For readers that want the whole line rather than fixed columns. One row per record; its ``doc``
     has the top-level members ``dt`` and ``hr`` in place of any that the app sent.
     """
-    startups = logs.usable(parsed_startup_topic(spark, data_dir, zone))
-    enriched = logs.with_enriched_json(startups, "record_value")
-    return enriched.select(*POSITION, "dt", "hr", "doc").distinct()
+    startups = parsed_startup_topic(side_session(spark, REPEATED_NAMES), data_dir, zone)
+    enriched = logs.with_enriched_json(logs.usable(startups), "record_value")
+    return materialize(enriched.select(*POSITION, "dt", "hr", "doc").distinct(), reader=spark)
 
 
 def event_landing_stream(
@@ -151,7 +212,8 @@ def log_field_profile(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -
     Shows schema drift before it breaks a job. One row per ``scope`` (``top`` or ``common``), member
     name and type, with its number of lines and their first and last ingest day.
     """
-    return traffic.field_profile(spread(read_table(spark, data_dir, "app_logs")), zone)
+    lines = read_table(side_session(spark, REPEATED_NAMES), data_dir, "app_logs")
+    return materialize(traffic.field_profile(spread(lines), zone), reader=spark)
 
 
 def sender_quality(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.defaults import STARTUP_TOPIC, ZONE
-from firstlight.sources.tables import read_table, stream_table
+from firstlight.schemas import DAU_INDEX
+from firstlight.sources.tables import stream_files, stream_table, table_path
 from firstlight.sources.topics import retained_topic
 from firstlight.streaming.bounded import DailyEstimates
 from firstlight.streaming.counters import HourlyCounters, SlidingActives
@@ -60,8 +61,8 @@ def new_device_stream(
 
     One row per such device, from its first-arrived startup.
     """
-    job = NewDevices(spark, job_folder(spark, "new-devices", out_dir), zone)
-    job.take_over(read_table(spark, data_dir, "dau_index"))
+    folder = job_folder(spark, "new-devices", out_dir)
+    job = NewDevices(spark, folder, zone, history=_history(spark, data_dir))
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.devices()
 
@@ -79,8 +80,8 @@ def device_profile_stream(
     A profile has the device's first and last clock, its ``active_days``, and ``last_vc``, the
     version of its latest sighting that names one. A late record never displaces newer values.
     """
-    job = DeviceProfiles(spark, job_folder(spark, "device-profiles", out_dir), zone)
-    job.take_over(read_table(spark, data_dir, "dau_index"))
+    folder = job_folder(spark, "device-profiles", out_dir)
+    job = DeviceProfiles(spark, folder, zone, history=_history(spark, data_dir))
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)
     return job.profiles()
 
@@ -137,3 +138,8 @@ def startup_first_event_stream(
     job = FirstEvents(spark, job_folder(spark, "first-events", out_dir), zone)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.pairs()
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents as a stream that is not cut, so that no record is judged before them."""
+    return stream_files(spark, table_path(data_dir, "dau_index"), DAU_INDEX)

@@ -60,7 +60,7 @@ def dedup_bounded_stream(
 
     One row per day and device with a record dated within a day of its arrival. Spark's state store
     forgets a day once no such record can follow. The others are counted and kept in ``diverted``.
-    A partition may lag by ``grace_days``; the job fails if a record comes for a forgotten day.
+    Records of a partition that lags by more than ``grace_days`` are checked against the table.
     """
     job = BoundedDedup(spark, job_folder(spark, "bounded-dedup", out_dir), zone, grace_days)
     job.run(retained_topic(data_dir, STARTUP_TOPIC, pace.files_per_batch).stream(spark), pace)

@@ -1,20 +1,142 @@
 """The raw log archive: text files, one folder per ingest day."""
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstlight.sinks.tables import Table
+from firstlight import files
+from firstlight.defaults import ZONE
+from firstlight.functions.clock import local_hour
+from firstlight.operators.skew import join_lookup, shuffle_tasks
+from firstlight.sinks.tables import Part, Table, no_rows
+from firstlight.workspace import materialize
 
+FILE_BYTES = 64 * 2**20
 
-def log_archive(spark: SparkSession, path: str) -> Table:
-    """Keeps every body exactly as it came, followed by one line feed.
+_DAY_IN_PATH = r"/ingest_dt=([^/]*)/[^/]*/[^/]*$"
 
-    It is read back as one ``body`` per line. Only line feeds end a line, also those a body had
-    inside. Spark's reader drops a byte-order mark from the very first line of a file.
-    """
+
+def log_archive(spark: SparkSession, path: str) -> Table:
+    """Keeps every body exactly as it came, followed by one line feed."""
     return Table(spark, path, "body string, ingest_dt string", ["ingest_dt"], "text")
 
 
 def archivable(lines: DataFrame) -> DataFrame:
     """The requests that had a body, readable or not."""
     return lines.where(F.col("body").isNotNull())
+
+
+def in_hourly_files(lines: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Deal requests out so that each task, and so each file of a day, has just one clock hour."""
+    per_hour = max(1, shuffle_tasks(lines.sparkSession) // 24)
+    task = local_hour("received_at", zone).cast("int") * per_hour + F.pmod(F.hash("log_id"), per_hour)
+    return lines.repartitionById(24 * per_hour, task)
+
+
+def archived_lines(archive: Table) -> DataFrame:
+    """One ``body`` per line. Only line feeds end a line, also those that a body had inside.
+
+    Spark's reader drops a byte-order mark from the beginning of a file. Such a file is larger than
+    its lines by just that much, and its first line gets the mark back.
+    """
+    lines = _read(archive, archive.parts(), "text", "value").select(
+        "*", F.monotonically_increasing_id().alias("line")
+    )
+    marked = (
+        lines.groupBy("file", "file_bytes")
+        .agg(
+            F.min_by("line", F.struct("split", "line")).alias("line"),
+            F.sum(F.octet_length("value") + 1).alias("line_bytes"),
+        )
+        .where(F.col("file_bytes") == F.col("line_bytes") + len(codecs.BOM_UTF8))
+        .select("line", F.lit(codecs.BOM_UTF8.decode()).alias("mark"))
+    )
+    restored = join_lookup(lines, marked, ["line"], how="left")
+    return restored.select(F.concat_ws("", "mark", "value").alias("body"), "ingest_dt")
+
+
+def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the files of each closed day into at most one per started ``file_bytes``.
+
+    Every day but the newest is ``closed``. Whole files are laid end to end, so that no body is torn
+    apart; each must fit a task's memory. The new files count only once they have been found to hold
+    the same lines, so the job may be stopped at any point. Days with few enough files are left
+    alone. Returns ``measure_days`` of the archive afterwards, with ``files_before``.
+    """
+    parts = archive.parts()
+    closed = F.col("ingest_dt") < max((part.partition[0] for part in parts), default="")
+    before = materialize(measure_days(archive, parts))
+    crowded = before.where(closed & (F.col("files") > F.ceil(F.col("byte_count") / file_bytes)))
+    # One row per calendar day.
+    expected = set(crowded.drop("files").collect())
+    days = {(row.ingest_dt,) for row in expected}
+    old = [part for part in parts if part.partition in days]
+
+    def check(new: Sequence[Part]) -> None:
+        if set(measure_days(archive, new).drop("files").collect()) != expected:
+            raise RuntimeError(f"the merged files in {archive.path} differ; the old ones stay")
+
+    if old:
+        archive.supersede(old, _in_merged_files(archive, old, file_bytes), check)
+    after = measure_days(archive, archive.parts()) if old else before
+    counted = before.select("ingest_dt", F.col("files").alias("files_before"))
+    return after.join(counted, "ingest_dt").select(
+        "ingest_dt",
+        closed.alias("closed"),
+        "line_count",
+        "byte_count",
+        "checksum",
+        "files_before",
+        F.col("files").alias("files_after"),
+    )
+
+
+def measure_days(archive: Table, parts: Sequence[Part]) -> DataFrame:
+    """Per day its ``files``, ``line_count``, ``byte_count`` and the sum of the lines' CRC-32."""
+    lines = F.posexplode(F.split("body", "\n")).alias("place", "line")
+    return (
+        _whole_files(archive, parts)
+        .select("ingest_dt", lines)
+        .groupBy("ingest_dt")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("files"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line") + 1).alias("byte_count"),
+            F.sum(F.crc32("line")).alias("checksum"),
+        )
+    )
+
+
+def _read(archive: Table, parts: Sequence[Part], file_format: str, content: str) -> DataFrame:
+    """What a format reads from some parts as ``value``, and where it comes from."""
+    if not parts:
+        schema = "value string, file string, file_bytes bigint, split bigint, ingest_dt string"
+        return no_rows(archive.spark, schema)
+    reader = archive.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    file = F.col("_metadata.file_path")
+    return reader.load([files.literal(part.path) for part in parts], file_format).select(
+        F.col(content).cast("string").alias("value"),
+        file.alias("file"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_extract(file, _DAY_IN_PATH, 1).alias("ingest_dt"),
+    )
+
+
+def _whole_files(archive: Table, parts: Sequence[Part]) -> DataFrame:
+    """Each file as one ``body``, without its last line feed."""
+    body = F.substring(F.col("value").cast("binary"), 1, F.octet_length("value") - 1)
+    return _read(archive, parts, "binaryFile", "content").withColumn("body", body.cast("string"))
+
+
+def _in_merged_files(archive: Table, parts: Sequence[Part], file_bytes: int) -> DataFrame:
+    """The files' contents, dealt out by the stretch of their day in which they would begin."""
+    contents = _whole_files(archive, parts)
+    end = F.sum("file_bytes").over(Window.partitionBy("ingest_dt").orderBy("file"))
+    stretch = F.floor((end - F.col("file_bytes")) / file_bytes)
+    plan = materialize(contents.select("file", F.xxhash64("ingest_dt", stretch).alias("target")))
+    # With tasks to spare, few of them get two stretches.
+    tasks = 4 * plan.select("target").distinct().count()
+    return join_lookup(contents, plan, ["file"]).repartition(tasks, "target")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight import files
 from firstlight.operators.grouping import last_per_key
 from firstlight.operators.skew import fits_broadcast, total_bytes
 from firstlight.sinks.tables import BATCH, SEED_BATCH, Table, crowded, in_even_files
@@ -95,9 +96,13 @@ class KeyedTable:
         )
         return self._append(changes.select("row.*", _REMOVED), batch_id)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Load the rows that the table starts from, unless an earlier run has done so."""
-        self.upsert(rows, SEED_BATCH)
+    def seed(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Load the rows that the table starts from, unless an earlier run has done so.
+
+        A copy of a table whose partitions lie together already can do without the ``rebalance``.
+        """
+        append = self._append if rebalance else self.versions.append
+        append(rows.withColumn(_REMOVED, F.lit(False)), SEED_BATCH)
 
     def merge(self, original: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a batch job to the table, which begins as a copy of ``original``; read it back."""
@@ -125,14 +130,12 @@ class KeyedTable:
 
     def _lookup(self, probe: DataFrame, batch_id: int, on: list[str]) -> DataFrame:
         """All versions of the matching rows. Keys measured as small spare the table a shuffle."""
-        parts = self.versions.parts(batch_id)
-        if not parts:
+        if not files.exists(self.versions.spark, self.versions.path):
             return self.versions.load([])
         keys = probe.select(*on)
         touched = F.collect_set(F.array(*self.versions.partition_by))
         partitions, size = keys.agg(touched, total_bytes(keys)).collect()[0]
-        wanted = set(map(tuple, partitions))
-        stored = self.versions.load([part for part in parts if part.partition in wanted])
+        stored = self.versions.load(self.versions.parts(batch_id, [*map(tuple, partitions)]))
         if fits_broadcast(self.versions.spark, size):
             return stored.join(F.broadcast(keys), on, "left_semi")
         return stored.join(keys.distinct(), on, "left_semi")

@@ -42,7 +42,11 @@ class OffsetStore:
 
     def load(self) -> DataFrame:
         """One row per topic, group and partition, with ``saved_offset`` a number again."""
-        return _positions(self.table.read()).withColumnRenamed("until_offset", "saved_offset")
+        return self.as_ledger().withColumnRenamed("until_offset", "saved_offset")
+
+    def as_ledger(self) -> DataFrame:
+        """The positions as the newest rows of a ledger, for a consumer to resume from."""
+        return _positions(self.table.read())
 
 
 def _positions(maps: DataFrame) -> DataFrame:

@@ -53,6 +53,21 @@ class SearchIndexSink:
     def write(self, documents: DataFrame) -> int:
         return _send(documents, self.connector, self.writer_options())
 
+    def write_texts(self, documents: DataFrame) -> int:
+        """Store each JSON object ``doc`` under its ``doc_id``, in the index ``index_name``.
+
+        The connector takes both from the text itself, so they are put in as its first members.
+        """
+        address = F.to_json(F.struct("index_name", "doc_id"))
+        rest = F.regexp_replace("doc", r"\A\s*\{\s*", "")
+        comma = F.when(rest.startswith("}"), "").otherwise(",")
+        texts = documents.select(F.concat(F.left(address, F.length(address) - 1), comma, rest).alias("doc"))
+        as_json = {"es.resource": "{index_name}", "es.mapping.id": "doc_id", "es.input.json": "true"}
+        return _send(texts, self.connector, self.writer_options() | as_json)
+
+    def delete(self, documents: DataFrame) -> int:
+        return _send(documents, self.connector, self.writer_options() | {"es.write.operation": "delete"})
+
 
 def _send(rows: DataFrame, connector: str, options: Mapping[str, str]) -> int:
     return counting(

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -70,6 +70,18 @@ class Table:
         """Put ``rows`` in place of the partitions they fall in, and return their number."""
         return self._write(rows, SEED_BATCH, self.next_batch_id())
 
+    def supersede(
+        self, parts: Sequence[Part], rows: DataFrame, check: Callable[[list[Part]], None]
+    ) -> None:
+        """Put ``rows`` in place of all ``parts`` of some partitions, unless ``check`` raises.
+
+        It is given the new parts before any reader sees them. Later batches are not affected.
+        """
+        first, last = min(part.first_batch for part in parts), max(part.last_batch for part in parts)
+        self._write(rows, first - 1, last, check)
+        for part in parts:
+            self._own.discard(part.path)
+
     def compact(
         self, since: int, before: int, thin: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
@@ -99,10 +111,15 @@ class Table:
         batch = f"CAST(split_part({_WRITE}, '_', 2) AS bigint) AS {BATCH}"
         return rows.selectExpr(*self.columns, batch)
 
-    def parts(self, before: float = math.inf) -> list[Part]:
-        """The parts that make up the table, now or as it stood ``before`` a batch."""
+    def parts(
+        self, before: float = math.inf, partitions: Collection[tuple[str, ...]] | None = None
+    ) -> list[Part]:
+        """The parts that make up the table, now or as it stood ``before`` a batch.
+
+        If ``partitions`` are given, no others are even listed.
+        """
         current, covered_from = [], {}
-        for part in sorted(self._finished(), key=lambda p: (-p.last_batch, p.first_batch)):
+        for part in sorted(self._finished(partitions), key=lambda p: (-p.last_batch, p.first_batch)):
             if part.last_batch < covered_from.get(part.partition, before):
                 covered_from[part.partition] = part.first_batch
                 current.append(part)
@@ -116,22 +133,37 @@ class Table:
     def next_batch_id(self) -> int:
         return max((part.last_batch for part in self._finished()), default=SEED_BATCH) + 1
 
-    def _finished(self) -> list[Part]:
-        pattern = "/".join(f"{column}=*" for column in [*self.partition_by, _WRITE])
+    def _finished(self, partitions: Collection[tuple[str, ...]] | None = None) -> list[Part]:
         # Asked on both sides of the listing, which may catch half of a write that ends meanwhile.
         unfinished = files.find(self.spark, self._notices)
-        found = files.find(self.spark, self.path, pattern)
+        found = self._list(f"{_WRITE}=*", partitions)
         unfinished += files.find(self.spark, self._notices)
+        return [part for part in found if part.path.rpartition("/")[2] not in unfinished]
+
+    def _list(self, names: str, partitions: Collection[tuple[str, ...]] | None = None) -> list[Part]:
+        if partitions is None:
+            places = [[f"{column}=*" for column in self.partition_by]]
+        else:
+            places = [map(self._folder_pattern, self.partition_by, values) for values in partitions]
         parts = []
-        for folder in found:
-            *levels, name = folder.split("/")
-            if name not in unfinished:
-                first, last, _ = _folder_value(name).split("_")
-                partition = tuple(map(_folder_value, levels))
-                parts.append(Part(partition, int(first), int(last), f"{self.path}/{folder}"))
+        for levels in places:
+            for folder in files.find(self.spark, self.path, "/".join([*levels, names])):
+                *partition, name = map(_folder_value, folder.split("/"))
+                first, last, _ = name.split("_")
+                parts.append(Part(tuple(partition), int(first), int(last), f"{self.path}/{folder}"))
         return parts
 
-    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> int:
+    def _folder_pattern(self, column: str, value: str) -> str:
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return files.literal(naming.getPartitionPathString(column, value))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        first_batch: int,
+        last_batch: int,
+        check: Callable[[list[Part]], None] | None = None,
+    ) -> int:
         name = self._own.new_name(f"{_WRITE}={first_batch}_{last_batch}_")
 
         def save(counted: DataFrame) -> None:
@@ -144,6 +176,8 @@ class Table:
 
         notice = files.make_folder(self.spark, f"{self._notices}/{name}")
         count = counting(rows.selectExpr(*self.columns), save)
+        if check:
+            check(self._list(name))
         self._own.discard(notice)
         return count
 

@@ -1,8 +1,14 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from firstlight import files
+from firstlight.operators.skew import shuffle_tasks
 from firstlight.schemas import TABLES
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
@@ -24,13 +30,22 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: int | b
     return reader.parquet(f"{parent}/{{{name}}}" if files.is_file(spark, path) else path)
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """The option that cuts a backlog into batches, by default such as fit the cluster."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": shuffle_tasks(spark) * _BATCH_BYTES_PER_TASK}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream. By default a backlog is cut into batches that fit the cluster."""
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        limit = {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
+    limit = batch_limit(spark, files_per_batch)
     return stream_files(spark, table_path(data_dir, name), TABLES[name], **limit)
+
+
+def few_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A handful of rows as one partition, through Arrow, which needs no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns)).coalesce(1)

@@ -1,48 +1,75 @@
 """Topics, in Parquet files or on a Kafka broker, as rows of ``schemas.TOPIC_RECORDS``."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import DEFAULT_GROUP
-from firstlight.schemas import TOPIC_RECORDS
-from firstlight.sources.tables import stream_files, table_path
+from firstlight.operators.offsets import partition_bounds
+from firstlight.operators.skew import shuffle_tasks
+from firstlight.schemas import POSITION, TOPIC_RECORDS
+from firstlight.sources.tables import batch_limit, few_rows, stream_files, table_path
 
 _KAFKA_EARLIEST = -2
+_BATCH_RECORDS_PER_TASK = 500_000
+_BOUNDS = "topic string, partition_id bigint, first_offset bigint, end_offset bigint"
 
 
 @dataclass(frozen=True)
 class FileTopic:
     """The records of topic ``name`` among the Parquet files at ``path``, or ``nested`` in it.
 
-    Files need not be in arrival order, so by default a batch takes all that are waiting.
+    Files need not be in arrival order. ``ends`` cuts the topic off as it once was: it then has only
+    those partitions, up to those offsets.
     """
 
     path: str
     name: str
     files_per_batch: int | None = None
     nested: bool = False
+    ends: Mapping[int, int] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(TOPIC_RECORDS).option("recursiveFileLookup", self.nested)
-        return reader.parquet(self.path).where(F.col("topic") == self.name)
+        return reader.parquet(self.path).where(self._has_record())
+
+    def bounds(self, spark: SparkSession) -> DataFrame:
+        """Its ``partition_bounds``, from a scan of the positions alone."""
+        return partition_bounds(self.read(spark))
 
     def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """Records from each partition's offset in ``starts`` on; other partitions in full."""
-        options = {"recursiveFileLookup": self.nested}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        records = stream_files(spark, self.path, TOPIC_RECORDS, **options)
-        records = records.where(F.col("topic") == self.name)
-        if not starts:
-            return records
-        lookup = F.create_map(*(F.lit(n).cast("bigint") for pair in starts.items() for n in pair))
-        start = F.try_element_at(lookup, "partition_id")
-        return records.where(F.coalesce(F.col("record_offset") >= start, F.lit(True)))
+        options = {"recursiveFileLookup": self.nested, **batch_limit(spark, self.files_per_batch)}
+        records = stream_files(spark, self.path, TOPIC_RECORDS, **options).where(self._has_record())
+        return records.where(from_offsets(starts)) if starts else records
+
+    def _has_record(self) -> Column:
+        own, partition, offset = F.col("topic") == self.name, *map(F.col, POSITION)
+        if self.ends is None:
+            return own
+        return own & _any([(partition == number) & (offset < end) for number, end in self.ends.items()])
+
+
+def from_offsets(starts: Mapping[int, int]) -> Column:
+    """Plain comparisons, with which Parquet skips the row groups that lie before the starts."""
+    partition, offset = map(F.col, POSITION)
+    reached = [(partition == number) & (offset >= start) for number, start in starts.items()]
+    numbers = sorted(starts)
+    others = [(partition > low) & (partition < high) for low, high in pairwise(numbers) if low + 1 < high]
+    return _any([*reached, *others, partition < numbers[0], partition > numbers[-1]])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """Joined as a balanced tree, since a chain over thousands of partitions overflows the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])
 
 
 def retained_topic(data_dir: str, name: str, files_per_batch: int | None = None) -> FileTopic:
@@ -88,15 +115,47 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_rows(spark.read.format("kafka").options(**self.reader_options()).load())
 
+    def bounds(self, spark: SparkSession) -> DataFrame:
+        """Its ``partition_bounds``, which the broker tells without sending a record."""
+        kafka = spark._jvm.org.apache.kafka
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self.reader_options().items()
+            if name.startswith("kafka.")
+        }
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as client:
+            numbers = [partition.partition() for partition in client.partitionsFor(self.name)]
+            places = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            firsts, ends = client.beginningOffsets(places), client.endOffsets(places)
+        rows = [(self.name, place.partition(), firsts[place], ends[place]) for place in places]
+        return few_rows(spark, _BOUNDS, rows)
+
+    def stream_options(self, spark: SparkSession, starts: Mapping[int, int] | None) -> dict[str, str]:
+        return {
+            "startingOffsets": self.starting_offsets(starts),
+            "maxOffsetsPerTrigger": str(shuffle_tasks(spark) * _BATCH_RECORDS_PER_TASK),
+            **self.reader_options(),
+        }
+
     def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """Records from ``starts`` on, or from the topic's end. A checkpoint overrides both."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options())
-        return from_kafka_rows(reader.load(startingOffsets=self.starting_offsets(starts)))
+        reader = spark.readStream.format("kafka").options(**self.stream_options(spark, starts))
+        return from_kafka_rows(reader.load())
 
 
 Topic = FileTopic | KafkaTopic
 
 
+def open_topic(
+    data_dir: str, name: str, group: str, brokers: str | None, files_per_batch: int | None
+) -> Topic:
+    """The topic on the ``brokers``, or without any the one retained in ``data_dir``."""
+    if brokers:
+        return KafkaTopic(brokers, name, group)
+    return retained_topic(data_dir, name, files_per_batch)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as topic records."""
     return rows.select(

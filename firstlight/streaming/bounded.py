@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.defaults import BATCH_SECONDS, ZONE
+from firstlight.defaults import ZONE
 from firstlight.functions.clock import DAY_SECONDS, day_number, local_day_number
+from firstlight.operators.grouping import first_per_key
 from firstlight.operators.logs import parse_lines, rejected, usable
 from firstlight.operators.sketches import SKETCH_BITS
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY, POSITION
 from firstlight.sinks.tables import in_even_files
 from firstlight.streaming.job import Report, StreamJob
-
-# Several days of devices are too many for the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from firstlight.streaming.state import (
+    STATE_ON_DISK,
+    beside_folded,
+    first_in_stream,
+    folded_rows,
+    own_rows,
+)
 
 
 class BoundedDedup(StreamJob):
@@ -26,12 +25,15 @@ class BoundedDedup(StreamJob):
 
     A record is on time if its day is within ``tolerance_days`` of its arrival day. Any other goes
     to ``diverted``, as ``late``, ``ahead`` or with the reason why it isn't usable. Diverted records
-    move the watermark by their arrival day only, so a wrong clock can't end a day early. One
-    partition may be read ``grace_days`` behind another.
+    move the watermark by their arrival day only, so a wrong clock can't end a day early.
+
+    One partition may be read ``grace_days`` behind another. Records of one that lags even more
+    find their day forgotten, and are checked against the stored tables instead.
     """
 
     tolerance_days = 1
-    settings = {**StreamJob.settings, **_STATE_ON_DISK}
+    output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE, grace_days: int = 1):
         super().__init__(spark, folder, zone)
@@ -50,7 +52,7 @@ class BoundedDedup(StreamJob):
         day = F.when(on_time, own_day).otherwise(arrival_day).cast("bigint")
         # Once a record of day D + 2 * tolerance + 1 is on time, none of day D can be.
         delay = 2 * self.tolerance_days + 1 + self.grace_days
-        return (
+        records = (
             parse_lines(stream, "record_value", self.zone)
             .withColumn("reason", F.coalesce("reason", untimely))
             .select(
@@ -59,33 +61,34 @@ class BoundedDedup(StreamJob):
                 "ts",
                 "reason",
                 F.when(~on_time, F.col("record_value")).alias("record_value"),
-                F.when(~on_time, F.struct(*POSITION)).alias("diverted_from"),
+                F.struct(*DEVICE_DAY, F.when(~on_time, F.struct(*POSITION))).alias("key"),
                 F.timestamp_seconds(day * DAY_SECONDS).alias("day"),
             )
-            .withWatermark("day", f"{delay} days")
-            .dropDuplicates(["day", "mid", "diverted_from"])
         )
+        firsts = first_in_stream(records.withWatermark("day", f"{delay} days"), ["day", "key"], ARRIVAL)
+        return beside_folded(records.drop("day"), firsts.drop("day"))
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
-        kept = in_even_files(usable(rows).select(*DEVICE_DAY, "ts"), ["dt"])
-        diverted = rejected(rows).select(*ARRIVAL, "reason", "record_value")
+        records, folded = own_rows(rows), folded_rows(rows)
+        fresh = folded.where("is_new").select(records.columns)
+        forgotten = self.hold(first_per_key(records, ["key"], ARRIVAL).join(folded, "key", "left_anti"))
+        if not forgotten.isEmpty():
+            fresh = fresh.unionByName(self._not_stored(forgotten, batch_id))
+        kept = in_even_files(usable(fresh).select(*DEVICE_DAY, "ts"), ["dt"])
         return self.side_by_side(
             kept=lambda: self.first_seen.append(kept, batch_id),
-            diverted=lambda: self.diverted.append(diverted, batch_id),
+            diverted=lambda: self.diverted.append(rejected(fresh), batch_id),
         )
 
-    def watch(self, query: StreamingQuery) -> None:
-        """Also raise if records came behind the watermark, where Spark drops them in silence."""
-        stopped = False
-        while not stopped:
-            stopped = query.awaitTermination(BATCH_SECONDS)
-            states = (state for batch in query.recentProgress for state in batch.stateOperators)
-            dropped = sum(state.numRowsDroppedByWatermark for state in states)
-            if dropped:
-                raise RuntimeError(
-                    f"{dropped} records were read after their day had been forgotten; "
-                    "read the topic again into a new folder, with more grace_days"
-                )
+    def _not_stored(self, records: DataFrame, batch_id: int) -> DataFrame:
+        days = usable(records).select("dt").distinct().collect()
+        seen = self.first_seen.load(self.first_seen.parts(batch_id, days))
+        diverted = self.diverted.load(self.diverted.parts(batch_id))
+        return (
+            usable(records)
+            .join(seen, [*DEVICE_DAY], "left_anti")
+            .unionByName(rejected(records).join(diverted, [*POSITION], "left_anti"))
+        )
 
 
 class DailyEstimates(StreamJob):

@@ -2,7 +2,8 @@
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from firstlight import files
 from firstlight.defaults import DEFAULT_GROUP, ZONE
 from firstlight.operators.logs import parse_lines, rejected, usable
-from firstlight.operators.offsets import offset_ranges, partition_bounds, start_positions
+from firstlight.operators.offsets import PARTITION, offset_ranges, partition_bounds, start_positions
 from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, OFFSET_LEDGER, POSITION
+from firstlight.sinks.offset_store import OffsetStore
+from firstlight.sinks.tables import SEED_BATCH
+from firstlight.sources.tables import few_rows
 from firstlight.sources.topics import Topic
 from firstlight.streaming.job import Report, StreamJob
+from firstlight.streaming.state import STATE_ON_DISK, beside_folded, folded_rows, own_rows
 from firstlight.workspace import together
 
 log = logging.getLogger(__name__)
@@ -23,19 +28,27 @@ REJECT_COLUMNS = (*POSITION, "reason", "record_value")
 
 
 class Consumer(StreamJob):
-    """Appends each batch's offset ranges to a ``ledger``, once the batch is stored.
+    """Appends every partition's position to a ``ledger``, once a batch is stored.
 
     A restart goes on from Spark's checkpoint. The ledger is for audits, and lets a job in a new
-    folder ``resume`` where this one stopped.
+    folder ``resume`` where this one stopped. So it also has the positions that the job started
+    from and those of idle partitions, and none ever moves back. An ``offset_store`` gets them too.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, zone: str = ZONE, group: str = DEFAULT_GROUP
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: str = ZONE,
+        group: str = DEFAULT_GROUP,
+        offset_store: OffsetStore | None = None,
     ):
         super().__init__(spark, folder, zone)
         self.group = group
+        self.offset_store = offset_store
         self.ledger = self.log_table("ledger", f"{OFFSET_LEDGER}, records bigint, rejected bigint")
         self._first_ledger_batch = 0
+        self._positions: dict[tuple[str, int], int] | None = None
 
     @abstractmethod
     def consume(self, records: DataFrame, batch_id: int) -> Report:
@@ -43,25 +56,43 @@ class Consumer(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
         # One row per partition.
-        ranges = self.hold(offset_ranges(rows, self.group).coalesce(1))
+        ranges = offset_ranges(rows)
         report, read = together(self.spark, lambda: self.consume(rows, batch_id), ranges.collect)
-        self.save_ranges(ranges, batch_id)
+        self.save_ranges(read, batch_id)
         offsets = {row.partition_id: (row.from_offset, row.until_offset) for row in sorted(read)}
         return report | {"offsets": offsets}
 
-    def save_ranges(self, ranges: DataFrame, batch_id: int) -> None:
-        number = F.lit(self._first_ledger_batch + batch_id).cast("bigint")
-        saved = ranges.withColumns({"batch_id": number, "saved_at": F.current_timestamp()})
+    def save_ranges(self, read: Sequence[tuple], batch_id: int) -> None:
+        """Save how far the ``offset_ranges`` of a batch move each position on."""
+        if self._positions is None:
+            ends = self.ledger.read().groupBy(*PARTITION).agg(F.max("until_offset")).collect()
+            self._positions = {(topic, partition): end for topic, partition, end in ends}
+        moves = {place: (end, end, 0, 0) for place, end in self._positions.items()}
+        for topic, partition, first, end, *counts in read:
+            position = self._positions.get((topic, partition), first)
+            moves[topic, partition] = max(first, position), max(end, position), *counts
+
+        number, now = self._first_ledger_batch + batch_id, datetime.now(UTC)
+        rows = [
+            (topic, self.group, partition, number, first, end, now, *counts)
+            for (topic, partition), (first, end, *counts) in moves.items()
+        ]
+        saved = few_rows(self.spark, self.ledger.schema, rows)
+        if self.offset_store:
+            self.offset_store.save(saved)
         self.ledger.append(saved, batch_id)
+        self._positions = {place: end for place, (_, end, *_) in moves.items()}
 
     def subscribe(self, topic: Topic, at: Column | None = None) -> DataFrame:
         """The stream of what is appended after the moment ``at``, by default from now on."""
 
         def plan() -> dict:
-            records = topic.read(self.spark)
-            so_far = records if at is None else records.where(F.col("appended_at") <= at)
-            ends = so_far.groupBy("partition_id").agg(F.max("record_offset") + 1).collect()
-            return {"starts": ends, "at_latest": sorted(dict(ends)), "first_ledger_batch": 0}
+            if at is None:
+                bounds = topic.bounds(self.spark)
+            else:
+                bounds = partition_bounds(topic.read(self.spark).where(F.col("appended_at") <= at))
+            starts = bounds.select("partition_id", "end_offset", F.lit("latest"))
+            return _subscription(starts.collect(), newest_batch=None)
 
         return self._stream_from(topic, plan)
 
@@ -70,22 +101,16 @@ class Consumer(StreamJob):
 
         def plan() -> dict:
             own = ledger.where((F.col("topic") == topic.name) & (F.col("group_id") == self.group))
-            bounds = partition_bounds(topic.read(self.spark))
-            positions, newest = together(
-                self.spark,
-                start_positions(bounds.withColumn("group_id", F.lit(self.group)), own).collect,
-                lambda: own.agg(F.max("batch_id")).first()[0],
+            bounds = topic.bounds(self.spark).withColumn("group_id", F.lit(self.group))
+            starts = start_positions(bounds, own).select("partition_id", "start_offset", "start_mode")
+            return _subscription(
+                *together(self.spark, starts.collect, lambda: own.agg(F.max("batch_id")).first()[0])
             )
-            return {
-                "starts": [(row.partition_id, row.start_offset) for row in positions],
-                "at_latest": sorted(r.partition_id for r in positions if r.start_mode != "saved"),
-                "first_ledger_batch": 0 if newest is None else newest + 1,
-            }
 
         return self._stream_from(topic, plan)
 
     def subscription(self) -> dict | None:
-        """Each partition's first offset, and which partitions started ``at_latest``."""
+        """Each partition's first offset and how it was chosen, and which started ``at_latest``."""
         return files.read_json(self.spark, f"{self.folder}/subscription.json")
 
     def _stream_from(self, topic: Topic, plan: Callable[[], dict]) -> DataFrame:
@@ -96,7 +121,21 @@ class Consumer(StreamJob):
             files.write_json(self.spark, f"{self.folder}/subscription.json", subscription)
             log.info("group %s joins topic %s: %s", self.group, topic.name, subscription)
         self._first_ledger_batch = subscription["first_ledger_batch"]
-        return topic.stream(self.spark, dict(subscription["starts"]))
+        starts = dict(subscription["starts"])
+        if not self.ledger.parts():
+            nothing_read = [(topic.name, number, at, at, 0, 0) for number, at in starts.items()]
+            self.save_ranges(nothing_read, SEED_BATCH)
+        return topic.stream(self.spark, starts)
+
+
+def _subscription(starts: Sequence[tuple[int, int, str]], newest_batch: int | None) -> dict:
+    """The ledger's numbers go on from the ``newest_batch``, with one for the start positions."""
+    return {
+        "starts": [(partition, offset) for partition, offset, _ in starts],
+        "modes": [(partition, mode) for partition, _, mode in starts],
+        "at_latest": sorted(partition for partition, _, mode in starts if mode != "saved"),
+        "first_ledger_batch": 1 if newest_batch is None else newest_batch + 2,
+    }
 
 
 class TopicCopy(Consumer):
@@ -141,8 +180,11 @@ class LogConsumer(Consumer):
         return stream.select("topic", *ARRIVAL, "record_value")
 
     def prepare(self, batch: DataFrame) -> DataFrame:
+        return self.parse(spread(batch))
+
+    def parse(self, records: DataFrame) -> DataFrame:
         rejected_value = F.when(F.col("reason").isNotNull(), F.col("record_value"))
-        return parse_lines(spread(batch), "record_value", self.zone).select(
+        return parse_lines(records, "record_value", self.zone).select(
             "topic", *ARRIVAL, *self.columns, "reason", rejected_value.alias("rejected_value")
         )
 
@@ -158,3 +200,31 @@ class LogConsumer(Consumer):
     def rejects(self) -> DataFrame:
         """Each quarantined record once, even if the source repeated it in another batch."""
         return self.quarantine.read().distinct()
+
+
+class FoldingConsumer(LogConsumer):
+    """Folds its lines into one row per key in the state store, instead of looking keys up.
+
+    While a batch is stored, ``folded`` has the rows of the keys that it touched.
+    """
+
+    output_mode = "update"
+    # State that is due can wait for the next batch with records to be dropped.
+    settings = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    folded: DataFrame
+
+    @abstractmethod
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        """The streaming aggregate of the usable ``lines``, which were parsed from ``records``."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        parsed = self.parse(stream)
+        lines = usable(parsed).select(*ARRIVAL, *self.columns)
+        return beside_folded(parsed, self.fold(lines, stream))
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def process(self, rows: DataFrame, batch_id: int) -> Report:
+        self.folded = folded_rows(rows)
+        return super().process(own_rows(rows), batch_id)

@@ -1,24 +1,31 @@
 """The daily-active job: one document per device and day, from the startup that arrived first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import DAU_GROUP, ZONE
+from firstlight.functions.clock import DAY_SECONDS, day_number
 from firstlight.operators.first_seen import first_arrivals
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, DAU_RECORD, DEVICE_DAY
 from firstlight.sinks.services import SearchIndexSink
-from firstlight.streaming.consumer import LogConsumer
+from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report
+from firstlight.streaming.state import first_in_stream
+from firstlight.workspace import together
 
 
-class DailyActive(LogConsumer):
+class DailyActive(FoldingConsumer):
     """Keeps the table ``dau``, divided by event day, and optionally a search index beside it.
 
-    The table is its own seen set: a device counts as seen exactly when its document is stored, so
-    no failure can mark a device and lose its document. A batch reads only the days it touches,
-    which lets a record be as late as it likes without any state growing in memory.
+    The state store knows the devices of the last ``state_days``, by the broker's clock, and is
+    committed with the batch, so no failure can mark a device and lose its document. A record may
+    still be as late as it likes: for an older day, that day of the table is looked up instead.
     """
 
+    state_days = 31
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,11 +37,31 @@ class DailyActive(LogConsumer):
         super().__init__(spark, folder, zone, group)
         self.search_index = search_index
         self.table = self.keyed_table("dau", f"{DAU_RECORD}, {ARRIVAL_FIELDS}", DEVICE_DAY, ["dt"])
+        # A bit for each offset read, by which a record counts once in however many batches it is.
+        self.marks = self.log_table("marks", "partition_id bigint, bucket bigint, offsets binary")
+
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        # Only this branch, which yields no rows, moves the watermark; a device's clock can't.
+        clock = records.select(F.col("appended_at").alias("day"))
+        clock = clock.withWatermark("day", f"{self.state_days} days").where(F.col("day").isNull())
+        day = F.timestamp_seconds(day_number("dt").cast("bigint") * DAY_SECONDS)
+        timed = clock.unionByName(lines.withColumn("day", day), allowMissingColumns=True)
+        return first_in_stream(timed, ["day", "mid"], ARRIVAL).drop("day")
+
+    def consume(self, records: DataFrame, batch_id: int) -> Report:
+        offset = F.col("record_offset")
+        marks = records.groupBy("partition_id", F.bitmap_bucket_number(offset).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("offsets")
+        )
+        steps = partial(super().consume, records, batch_id), partial(self.marks.append, marks, batch_id)
+        return together(self.spark, *steps)[0]
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        firsts = self.hold(first_arrivals(lines))
-        winners = self.hold(self.table.earlier_than_stored(firsts, ARRIVAL, batch_id))
-        kept = winners.where(F.col("stored").isNull()).groupBy("partition_id").count()
+        forgotten = self.hold(first_arrivals(lines).join(self.folded, [*DEVICE_DAY], "left_anti"))
+        late = self.table.earlier_than_stored(forgotten, ARRIVAL, batch_id)
+        late = late.select(*self.table.columns, F.col("stored").isNull().alias("is_new"))
+        winners = self.hold(self.folded.where("is_changed").select(late.columns).union(late))
+        kept = winners.where("is_new").groupBy("partition_id").count()
         report = self.side_by_side(
             kept_by_partition=lambda: dict(sorted(kept.collect())),
             written=lambda: self.table.upsert(winners, batch_id),
@@ -48,8 +75,14 @@ class DailyActive(LogConsumer):
 
     def accounts(self) -> DataFrame:
         """What became of each partition's records, counted from the job's own tables."""
-        read = self.ledger.read().groupBy("partition_id").agg(
-            F.sum("records").alias("records"), F.max("until_offset").alias("saved_offset")
+        ends = self.ledger.read().groupBy("partition_id").agg(F.max("until_offset").alias("saved_offset"))
+        read = (
+            self.marks.read()
+            .groupBy("partition_id", "bucket")
+            .agg(F.bitmap_count(F.bitmap_or_agg("offsets")).alias("records"))
+            .groupBy("partition_id")
+            .agg(F.sum("records").alias("records"))
+            .join(ends, "partition_id")
         )
         kept = self.table.read().groupBy("partition_id").agg(F.count("*").alias("kept"))
         rejected = self.rejects().groupBy("partition_id").agg(F.count("*").alias("rejected"))

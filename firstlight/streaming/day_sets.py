@@ -1,7 +1,7 @@
 """Jobs that let a startup pass if its device isn't yet in the set of its day.
 
-Their clock is ``appended_at``. Rows may be in any order within a batch, but batches must follow
-that clock, as a broker's do: what has passed, and what has expired, is not taken back.
+Their clock is ``appended_at``. A broker keeps that order only within a partition, so a later batch
+may show that a startup should not have passed. It is then taken back, with all that it caused.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,108 +18,165 @@ from firstlight.schemas import (
     DAU_INDEX,
     DAU_RECORD,
     DEVICE_DAY,
+    POSITION,
     SEEN_DEVICES,
 )
+from firstlight.sinks.services import SearchIndexSink
 from firstlight.streaming.consumer import LogConsumer
 from firstlight.streaming.job import Report, StreamJob
 from firstlight.workspace import together
 
+_DOCUMENT = ["index_date", "mid"]
+
 
 class ArrivalDayIndexes:
-    """The table ``indexes``: one index per arrival day, in which a device has one document."""
+    """The table ``indexes``: one index per arrival day, in which a device has one document.
 
-    def __init__(self, job: StreamJob):
-        self.zone = job.zone
-        self.table = job.keyed_table("indexes", DAU_INDEX, ["index_date", "mid"], ["index_date"])
+    That is its last startup that passed, whatever its day. ``writes`` keeps the earlier ones too,
+    so that a document can come back if the one that replaced it is withdrawn.
+    """
 
-    def write(self, passed: DataFrame, batch_id: int) -> int:
-        """Replace each device's document by its last startup that passed, whatever its day."""
-        index_date = local_day("appended_at", self.zone).alias("index_date")
-        documents = passed.select(index_date, *DAU_COLUMNS, *ARRIVAL)
-        return self.table.upsert(last_per_key(documents, self.table.key, ARRIVAL), batch_id)
+    def __init__(self, job: StreamJob, search_index: SearchIndexSink | None = None):
+        self.job = job
+        self.search_index = search_index
+        self.table = job.keyed_table("indexes", DAU_INDEX, _DOCUMENT, ["index_date"])
+        self.writes = job.keyed_table(
+            "writes", f"{DAU_INDEX}, {ARRIVAL_FIELDS}", [*_DOCUMENT, *POSITION], ["index_date"]
+        )
+
+    def revise(self, passed: DataFrame, withdrawn: DataFrame, batch_id: int) -> int:
+        """File the startups that ``passed``, and unfile those, by device and arrival, that didn't."""
+        hold, index_date = self.job.hold, local_day("appended_at", self.job.zone).alias("index_date")
+        passed = passed.select(index_date, *DAU_COLUMNS, *ARRIVAL)
+        withdrawn = withdrawn.select(index_date, "mid", *POSITION)
+        touched = passed.select(_DOCUMENT).union(withdrawn.select(_DOCUMENT))
+        documents, stored = together(
+            self.job.spark,
+            lambda: self.table.matching(touched, batch_id),
+            lambda: self.writes.matching(touched, batch_id, on=_DOCUMENT),
+        )
+        # A document that the job took over has no arrival, so it precedes all writes.
+        inherited = documents.join(stored, _DOCUMENT, "left_anti").withColumns(
+            dict.fromkeys(POSITION, F.lit(-1))
+        )
+        writes = hold(
+            stored.join(withdrawn, self.writes.key, "left_anti")
+            .unionByName(passed)
+            .unionByName(inherited, allowMissingColumns=True)
+        )
+        newest = last_per_key(writes, _DOCUMENT, ARRIVAL).select(self.table.columns)
+        written, _ = together(
+            self.job.spark,
+            lambda: self.table.replace(documents, newest, batch_id),
+            lambda: self.writes.replace(stored, writes, batch_id),
+        )
+        if self.search_index:
+            self.search_index.write(newest)
+            self.search_index.delete(documents.join(newest, _DOCUMENT, "left_anti"))
+        return written
 
 
 class ResumedIndexer(LogConsumer):
     """Carries on the arrival-day indexes and seen sets of an earlier job. Its sets never expire."""
 
-    def __init__(self, *args, **options):
+    def __init__(self, *args, search_index: SearchIndexSink | None = None, **options):
         super().__init__(*args, **options)
-        self.indexes = ArrivalDayIndexes(self)
-        self.seen = self.keyed_table("seen", SEEN_DEVICES, DEVICE_DAY, ["dt"])
+        self.indexes = ArrivalDayIndexes(self, search_index)
+        self.seen = self.keyed_table("seen", f"{SEEN_DEVICES}, {ARRIVAL_FIELDS}", DEVICE_DAY, ["dt"])
 
     def take_over(self, index: DataFrame, seen: DataFrame) -> None:
-        """Copy the earlier job's tables; does nothing after the first start."""
-        together(self.spark, lambda: self.indexes.table.seed(index), lambda: self.seen.seed(seen))
+        """Copy the earlier job's tables; does nothing after the first start.
+
+        Its members have no arrival, which ranks before that of any record.
+        """
+        members = seen.unionByName(self.seen.versions.load([]), allowMissingColumns=True)
+        together(
+            self.spark,
+            lambda: self.indexes.table.seed(index, rebalance=False),
+            lambda: self.seen.seed(members, rebalance=False),
+        )
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        passed = self.hold(self.seen.absent(self.hold(first_arrivals(lines)), batch_id))
-        written = self.indexes.write(passed, batch_id)
-        return {"written": written, "kept": self.seen.upsert(passed, batch_id)}
+        firsts = self.hold(first_arrivals(lines))
+        passed = self.hold(self.seen.earlier_than_stored(firsts, ARRIVAL, batch_id))
+        displaced = passed.where(F.col("stored").isNotNull()).select("mid", "stored.*")
+        return self.side_by_side(
+            written=lambda: self.indexes.revise(passed, displaced, batch_id),
+            kept=lambda: self.seen.upsert(passed, batch_id),
+        )
 
 
 class ExpiringDedup(LogConsumer):
     """Writes the startups that pass to ``emitted``. A set expires after a day without records.
 
-    The state is ``open_sets``: one row per living set, with when it was opened and last renewed.
-    Its members are the rows of ``emitted`` that carry its opening time, so a day's devices never
-    gather under one state key, and dropping that one row empties the set.
+    The state is ``sets``: one row per set, with when it was opened and last renewed. Its members are
+    the rows of ``emitted`` that arrived in that time, so a day's devices never gather under one
+    state key, and an expired set holds none. A record that is read late may join two sets into
+    one. That only ever takes emissions back, so suppressed records needn't be kept.
     """
 
     lifetime_seconds = SEEN_SET_SECONDS
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.open_sets = self.keyed_table(
-            "open_sets", "dt string, opened_us bigint, renewed_us bigint", ["dt"]
+        self.sets = self.keyed_table(
+            "sets", "dt string, opened_us bigint, renewed_us bigint", ["dt", "opened_us"]
         )
         self.emitted = self.keyed_table(
-            "emitted",
-            f"{DAU_RECORD}, {ARRIVAL_FIELDS}, opened_us bigint",
-            key=[*DEVICE_DAY, "opened_us"],
-            partition_by=["dt"],
+            "emitted", f"{DAU_RECORD}, {ARRIVAL_FIELDS}", [*DEVICE_DAY, *POSITION], ["dt"]
         )
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        # No set can expire within a slot, so whole slots are assigned to sets.
-        lines = lines.withColumn("slot", floor_time("appended_at", self.lifetime_seconds))
-        was_open = self.open_sets.read(before=batch_id)
-        spans = self.hold(self._assign_to_sets(lines, was_open))
-        # One row per calendar day and day of arrival, however many records there are.
-        openings = F.broadcast(spans.select("dt", "slot", "opened_us"))
-        in_sets = lines.join(openings, ["dt", "slot"]).drop("slot")
-        firsts = self.hold(first_per_key(in_sets, self.emitted.key, ARRIVAL))
+        known = self.sets.read(before=batch_id)
+        sets = self.hold(self._sets_after(lines, known))
+        firsts = self.hold(self._first_in_each_set(lines, sets))
+        before = self.emitted.matching(firsts, batch_id, on=DEVICE_DAY)
+        joined = sets.where(F.col("formerly") > 1).select("dt")
+        if not joined.isEmpty():
+            before = before.unionByName(self.emitted.matching(joined, batch_id, on=["dt"])).distinct()
+        after = self.hold(self._first_in_each_set(firsts.unionByName(before), sets))
         report, changed = together(
             self.spark,
-            lambda: self.emit(self.emitted.absent(firsts, batch_id), batch_id),
-            lambda: self.open_sets.replace(was_open, self._still_open(spans), batch_id),
+            lambda: self.emit(before, after, batch_id),
+            lambda: self.sets.replace(known, sets, batch_id),
         )
         return report | {"sets_changed": changed}
 
-    def emit(self, passed: DataFrame, batch_id: int) -> Report:
-        return {"kept": self.emitted.upsert(passed, batch_id)}
+    def emit(self, before: DataFrame, after: DataFrame, batch_id: int) -> Report:
+        """Replace what some devices had emitted ``before`` a batch by what they have ``after``."""
+        return {"kept": self.emitted.replace(before, after, batch_id)}
 
     def emissions(self) -> DataFrame:
         """The emitted records, those of one day and device numbered by ``emission``."""
-        emission = F.row_number().over(Window.partitionBy(*DEVICE_DAY).orderBy("opened_us"))
+        emission = F.row_number().over(Window.partitionBy(*DEVICE_DAY).orderBy(*ARRIVAL))
         return self.emitted.read().withColumn("emission", emission)
 
-    def _assign_to_sets(self, lines: DataFrame, was_open: DataFrame) -> DataFrame:
-        """The spans of the batch's slots and of the open sets, each with its set's opening time."""
+    def open_sets(self) -> DataFrame:
+        """The sets that have not expired by the time of the newest record."""
+        sets = self.sets.read()
+        now = sets.agg(F.max("renewed_us")).scalar()
+        return sets.where(now - F.col("renewed_us") <= self._lifetime_us)
+
+    def _sets_after(self, lines: DataFrame, known: DataFrame) -> DataFrame:
+        """All sets with the batch's records, and how many each was ``formerly``."""
         arrival = F.unix_micros("appended_at")
-        slots = lines.groupBy("dt", "slot").agg(
-            F.min(arrival).alias("first_us"), F.max(arrival).alias("renewed_us")
+        # No set can expire within a slot, so whole slots are assigned to sets.
+        slots = lines.groupBy("dt", floor_time("appended_at", self.lifetime_seconds)).agg(
+            F.min(arrival).alias("opened_us"), F.max(arrival).alias("renewed_us")
         )
-        spans = slots.unionByName(
-            was_open.withColumn("first_us", F.col("opened_us")), allowMissingColumns=True
+        spans = slots.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        return (
+            with_run_start(spans, ["dt"], "opened_us", "renewed_us", self._lifetime_us)
+            .groupBy("dt", F.col("run_start").alias("opened_us"))
+            .agg(F.max("renewed_us").alias("renewed_us"), F.count("known").alias("formerly"))
         )
-        runs = with_run_start(spans, ["dt"], "first_us", "renewed_us", self._lifetime_us)
-        continued = F.max("opened_us").over(Window.partitionBy("dt", "run_start"))
-        return runs.withColumn("opened_us", F.coalesce(continued, "run_start"))
 
-    def _still_open(self, spans: DataFrame) -> DataFrame:
-        sets = last_per_key(spans.select(*self.open_sets.columns), ["dt"], ["renewed_us"])
-        now = spans.agg(F.max("renewed_us")).scalar()
-        return sets.where(now - F.col("renewed_us") <= self._lifetime_us)
+    def _first_in_each_set(self, startups: DataFrame, sets: DataFrame) -> DataFrame:
+        arrived_within = F.unix_micros("appended_at").between(F.col("opened_us"), F.col("renewed_us"))
+        # At most one row per calendar day and day of arrival, however many records there are.
+        members = startups.join(F.broadcast(sets), "dt").where(arrived_within)
+        members = members.select(*self.emitted.columns, "opened_us")
+        return first_per_key(members, [*DEVICE_DAY, "opened_us"], ARRIVAL).drop("opened_us")
 
     @property
     def _lifetime_us(self) -> int:
@@ -129,13 +186,14 @@ class ExpiringDedup(LogConsumer):
 class ExpiringIndexer(ExpiringDedup):
     """Files the startups that pass the expiring sets in arrival-day indexes."""
 
-    def __init__(self, *args, **options):
+    def __init__(self, *args, search_index: SearchIndexSink | None = None, **options):
         super().__init__(*args, **options)
-        self.indexes = ArrivalDayIndexes(self)
+        self.indexes = ArrivalDayIndexes(self, search_index)
 
-    def emit(self, passed: DataFrame, batch_id: int) -> Report:
-        passed = self.hold(passed)
+    def emit(self, before: DataFrame, after: DataFrame, batch_id: int) -> Report:
+        passed = after.join(before, self.emitted.key, "left_anti")
+        withdrawn = before.join(after, self.emitted.key, "left_anti")
         return self.side_by_side(
-            kept=lambda: self.emitted.upsert(passed, batch_id),
-            written=lambda: self.indexes.write(passed, batch_id),
+            kept=lambda: self.emitted.replace(before, after, batch_id),
+            written=lambda: self.indexes.revise(passed, withdrawn, batch_id),
         )

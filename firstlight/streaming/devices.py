@@ -4,41 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions.clock import day_number
-from firstlight.operators.grouping import first_per_key
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS
-from firstlight.streaming.consumer import LogConsumer
+from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report
+from firstlight.streaming.state import first_in_stream
 
 
-class NewDevices(LogConsumer):
+class _DeviceJob(FoldingConsumer):
+    """``history`` is a stream of stored documents, which enter the state with the first batch."""
+
+    def __init__(self, *args, history: DataFrame | None = None, **options):
+        super().__init__(*args, **options)
+        self.history = history
+
+    def after_history(self, lines: DataFrame, *columns: str) -> DataFrame:
+        if self.history is None:
+            return lines
+        return lines.unionByName(self.history.select(*columns), allowMissingColumns=True)
+
+
+class NewDevices(_DeviceJob):
     """Writes the first startup of every device that the history doesn't know to ``new_devices``."""
 
     columns = ("mid", "ch", "vc", "dt", "ts")
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.known = self.keyed_table("known_devices", "mid string", ["mid"])
         self.announced = self.keyed_table(
             "new_devices",
             f"mid string, ch string, vc string, dt string, ts bigint, {ARRIVAL_FIELDS}",
             ["mid"],
         )
 
-    def take_over(self, history: DataFrame) -> None:
-        """Boil the history down to its devices once, so that no batch has to scan it."""
-        self.known.seed(history.select("mid").distinct())
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        # The history's rows have no arrival, which ranks before that of any record.
+        firsts = first_in_stream(self.after_history(lines, "mid"), ["mid"], ARRIVAL)
+        return firsts.where(F.col("is_changed") & F.col("appended_at").isNotNull())
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        firsts = self.hold(first_per_key(lines, ["mid"], ARRIVAL))
-        unknown = self.hold(self.known.absent(firsts, batch_id))
-        new = self.announced.earlier_than_stored(unknown, ARRIVAL, batch_id)
-        return {"written": self.announced.upsert(new, batch_id)}
+        return {"written": self.announced.upsert(self.folded, batch_id)}
 
     def devices(self) -> DataFrame:
         return self.announced.read().select(*self.columns)
 
 
-class DeviceProfiles(LogConsumer):
+class DeviceProfiles(_DeviceJob):
     """Keeps ``profiles``: each device's first and last sighting, active days and latest version.
 
     Every part is a minimum, a maximum or a set of calendar days, so sightings can be merged in any
@@ -56,20 +66,11 @@ class DeviceProfiles(LogConsumer):
             ["mid"],
         )
 
-    def take_over(self, history: DataFrame) -> None:
-        """Build the first profiles; does nothing after the first start."""
-        self.table.seed(_summarize(history))
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        return _summarize(self.after_history(lines, *self.columns))
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        merged = {
-            "first_ts": F.least("first_ts", "stored.first_ts"),
-            "last_ts": F.greatest("last_ts", "stored.last_ts"),
-            "days": F.coalesce(F.array_union("stored.days", "days"), "days"),
-            "version": F.greatest("version", "stored.version"),
-        }
-        news = self.table.with_stored(self.hold(_summarize(lines)), list(merged), batch_id)
-        changed = news.withColumns(merged).where(~F.struct(*merged).eqNullSafe(F.col("stored")))
-        return {"written": self.table.upsert(changed, batch_id)}
+        return {"written": self.table.upsert(self.folded, batch_id)}
 
     def profiles(self) -> DataFrame:
         return self.table.read().select(

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from firstlight import files
 from firstlight.defaults import MOVIE_INDEX
 from firstlight.functions.clock import local_day
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.operators.documents import MOVIE_COLUMNS, check_writes, read_movies
 from firstlight.operators.grouping import last_per_key
 from firstlight.operators.logs import rejected, usable
 from firstlight.operators.per_row import spread
-from firstlight.operators.search import match_requests
+from firstlight.operators.search import file_requests, match_requests
 from firstlight.schemas import DOC_WRITES
+from firstlight.sinks.services import SearchIndexSink
 from firstlight.sources.tables import stream_files
 from firstlight.streaming.job import Report, StreamJob
 
@@ -19,8 +21,9 @@ from firstlight.streaming.job import Report, StreamJob
 class DocumentWriter(StreamJob):
     """Keeps ``documents``, divided by index: per id the whole text of its greatest good write."""
 
-    def __init__(self, *args, **options):
+    def __init__(self, *args, search_index: SearchIndexSink | None = None, **options):
         super().__init__(*args, **options)
+        self.search_index = search_index
         self.inbox = f"{self.folder}/inbox"
         self.documents = self.keyed_table(
             "documents",
@@ -55,12 +58,18 @@ class DocumentWriter(StreamJob):
     def process(self, rows: DataFrame, batch_id: int) -> Report:
         fresh = self.hold(check_writes(self.handled.absent(rows, batch_id)))
         return self.side_by_side(
-            documents=lambda: self.documents.upsert(self._revise(fresh, batch_id), batch_id),
+            documents=lambda: self._save(self._revise(fresh, batch_id), batch_id),
             failed=lambda: self.quarantine.append(rejected(fresh), batch_id),
             saved=usable(fresh).count,
             new_writes=lambda: self.handled.upsert(fresh, batch_id),
         )
 
+    def _save(self, documents: DataFrame, batch_id: int) -> int:
+        if self.search_index:
+            documents = self.hold(documents)
+            self.search_index.write_texts(documents)
+        return self.documents.upsert(documents, batch_id)
+
     def _revise(self, writes: DataFrame, batch_id: int) -> DataFrame:
         """The written documents' new rows. A stored text is read only where it stays the newest."""
         key = self.documents.key
@@ -78,11 +87,13 @@ class DocumentWriter(StreamJob):
 class SearchAlerts(StreamJob):
     """Keeps ``alerts``: per saved search and movie, the first write that matched the search."""
 
+    settings = {**StreamJob.settings, **REPEATED_NAMES}
+
     def __init__(
         self, spark: SparkSession, folder: str, requests: DataFrame, index: str = MOVIE_INDEX
     ):
         super().__init__(spark, folder)
-        self.requests = requests
+        self.searches = file_requests(requests)
         self.index = index
         self.alerts = self.keyed_table(
             "alerts", "request_id bigint, doc_id string, write_id bigint", ["request_id", "doc_id"]
@@ -93,7 +104,7 @@ class SearchAlerts(StreamJob):
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         movies = usable(read_movies(spread(batch))).select("write_id", *MOVIE_COLUMNS)
-        matches = match_requests(movies, self.requests)
+        matches = match_requests(movies, self.searches)
         return matches.groupBy(*self.alerts.key).agg(F.min("write_id").alias("write_id"))
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:

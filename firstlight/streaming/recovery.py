@@ -1,11 +1,11 @@
 """A drill that crashes the daily-active job at the worst moment, to show that it recovers."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import ZONE
@@ -22,7 +22,7 @@ class _Doomed(DailyActive):
 
     failed_as_planned = False
 
-    def save_ranges(self, ranges: DataFrame, batch_id: int) -> None:
+    def save_ranges(self, read: Sequence[tuple], batch_id: int) -> None:
         self.failed_as_planned = True
         raise RuntimeError(f"recovery drill: planned failure in batch {batch_id}")
 

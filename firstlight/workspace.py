@@ -43,13 +43,15 @@ def run_folder(folder: str) -> str:
     return f"{folder}/run-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, cutting their lineage."""
-    return _store(rows, _scratch_folder.get())
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, cutting their lineage.
+
+    The table is read back in the rows' own session, or else in ``reader``.
+    """
+    return _store(rows, _scratch_folder.get(), reader or rows.sparkSession)
 
 
-def _store(rows: DataFrame, folder: str | None) -> DataFrame:
-    spark = rows.sparkSession
+def _store(rows: DataFrame, folder: str | None, spark: SparkSession) -> DataFrame:
     path = f"{folder}/{uuid4().hex}" if folder else job_folder(spark, "scratch")
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -65,7 +67,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     folder = f"{shared_folder(spark)}/firstlight/{own.new_name('scratch-')}"
     entered = _scratch_folder.set(folder)
     try:
-        yield lambda rows: _store(rows, outer)
+        yield lambda rows: _store(rows, outer, spark)
     finally:
         _scratch_folder.reset(entered)
         own.discard(folder)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from firstlight.files import OwnFolders
 from firstlight.plans.sql import statement, with_views
+from firstlight.streaming.bounded import BoundedDedup
 
 # Midnight at the start of 2024-03-10 in UTC+8.
 DAY_ONE = datetime(2024, 3, 9, 16, tzinfo=UTC)
@@ -148,6 +149,19 @@ def assert_matches_sql(result, job: str, data_dir) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def assert_one_timely_record_per_pair(result, data_dir, out_dir) -> None:
+    """The bounded de-duplication may keep any on-time record of a pair, and diverts the others."""
+    on_time = "reason IS NULL AND abs(dt::DATE - arrival_dt::DATE) <= 1"
+    timely = set(rows_of(f"SELECT dt, mid, ts FROM startups WHERE {on_time}", data_dir))
+    kept = result.collect()
+    assert set(kept) <= timely
+    assert_rows([row[:2] for row in kept], {row[:2] for row in timely})
+    diverted = BoundedDedup(result.sparkSession, out_dir).diverted.read()
+    others = f"FROM records WHERE topic = 'STARTUP' AND NOT ({on_time})"
+    expected = rows_of(f"SELECT partition_id, record_offset {others}", data_dir)
+    assert_rows(diverted.select("partition_id", "record_offset"), expected)
+
+
 def data_files(folder) -> dict[str, int]:
     """The data files under a folder, with the time each was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -1,14 +1,23 @@
 """Neither the cut of the batches, nor a crash, nor compaction changes a streaming job's result."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firstlight.cli import jobs
 from firstlight.streaming.job import Pace, StreamJob
 from tests import odd_tables
-from tests.support import COLUMNS, add_file, assert_matches_sql, data_files, fail_once_in_batch
+from tests.support import (
+    COLUMNS,
+    add_file,
+    assert_matches_sql,
+    assert_one_timely_record_per_pair,
+    data_files,
+    fail_once_in_batch,
+)
 
-ANY_ORDER = [
+STREAMS = [
     "collect_logs",
     "event_landing_stream",
     "dau_stream",
@@ -23,15 +32,16 @@ ANY_ORDER = [
     "app_sessions_stream",
     "startup_first_event_stream",
 ]
-# What these let pass can't be taken back, so their batches must follow the broker's clock.
-ARRIVAL_ORDER = ["dau_stream_processing_day", "dau_resume", "dedup_ttl_stream"]
+# What these let pass in one batch, a later one may have to take back.
+WITH_SEEN_SETS = ["dau_stream_processing_day", "dau_resume", "dedup_ttl_stream"]
+BOUNDED = "dedup_bounded_stream"
 STREAMED = ("app_logs", "topic_records", "doc_writes")
 
 
-def write_in_three_files(data_dir, in_arrival_order: bool) -> str:
+def write_in_three_files(data_dir, order: str) -> str:
     tables = odd_tables.build(seed=2)
-    if in_arrival_order:
-        tables["topic_records"].sort(key=lambda row: (row[3], row[1], row[2]))
+    if order == "by partition":
+        tables["topic_records"].sort(key=lambda row: row[1:3])
     for name in COLUMNS:
         rows, files = tables[name], 3 if name in STREAMED else 1
         for n in range(files):
@@ -39,9 +49,12 @@ def write_in_three_files(data_dir, in_arrival_order: bool) -> str:
     return str(data_dir)
 
 
-@pytest.mark.parametrize("name", ANY_ORDER + ARRIVAL_ORDER)
-def test_three_batches_with_a_crash(spark, tmp_path, out_dir, monkeypatch, name):
-    data_dir = write_in_three_files(tmp_path, name in ARRIVAL_ORDER)
+@pytest.mark.parametrize(
+    "name, order",
+    [*product(STREAMS, ["shuffled"]), *product([*WITH_SEEN_SETS, BOUNDED], ["shuffled", "by partition"])],
+)
+def test_three_batches_with_a_crash(spark, tmp_path, out_dir, monkeypatch, name, order):
+    data_dir = write_in_three_files(tmp_path, order)
     monkeypatch.setattr(StreamJob, "compact_every", 2)
     fail_once_in_batch(monkeypatch, 1)
 
@@ -50,7 +63,10 @@ def test_three_batches_with_a_crash(spark, tmp_path, out_dir, monkeypatch, name)
 
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         run()
-    assert_matches_sql(run(), name, data_dir)
+    if name == BOUNDED:
+        assert_one_timely_record_per_pair(run(), data_dir, out_dir)
+    else:
+        assert_matches_sql(run(), name, data_dir)
     written = data_files(out_dir)
     run()
     assert data_files(out_dir) == written

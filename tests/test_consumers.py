@@ -6,12 +6,21 @@ import pytest
 
 from firstlight.operators.delivery import record_reads
 from firstlight.operators.offsets import ledger_breaks
-from firstlight.plans.consumers import resume_from_offsets, subscribe_latest
+from firstlight.plans.consumers import offset_store_handover, resume_from_offsets, subscribe_latest
 from firstlight.sinks.offset_store import OffsetStore
 from firstlight.sources.tables import read_table
-from firstlight.sources.topics import retained_topic
+from firstlight.sources.topics import from_offsets, retained_topic
 from firstlight.streaming.consumer import TopicCopy
-from tests.support import add_file, assert_matches_sql, assert_rows, at, data_files, frame, record
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    plan_of,
+    record,
+)
 
 
 def save(partition, batch_id, from_offset, until_offset):
@@ -38,6 +47,52 @@ def test_a_job_in_a_new_folder_resumes_from_the_ledger_of_another(spark, tmp_pat
     assert_rows(successor.delivered().select("record_offset"), [(3,)])
 
 
+def test_a_successor_delivers_from_a_partition_that_was_idle(spark, tmp_path, out_dir):
+    add_file(tmp_path, "offset_ledger", [save(0, 1, 0, 0), save(1, 1, 0, 1)])
+    data_dir = add_file(tmp_path, "topic_records", [record(0, 0, "new"), record(0, 0, "read", 1)])
+    resume_from_offsets(spark, data_dir, out_dir=out_dir, group="G")
+    add_file(tmp_path, "topic_records", [record(1, 3, "later", 1)])
+    successor = TopicCopy(spark, str(tmp_path / "successor"), group="G")
+    ledger = TopicCopy(spark, out_dir).ledger.read()
+    successor.run(successor.resume(retained_topic(data_dir, "STARTUP"), ledger))
+    assert_rows(successor.delivered().select("record_value"), [("later",)])
+
+
+def test_runs_that_share_only_the_offset_store_deliver_each_record_once(spark, tmp_path, out_dir):
+    other = "STARTUP", "OTHER", 0, 9, 0, 77, at()
+    add_file(tmp_path, "offset_ledger", [save(0, 1, 0, 1), save(1, 1, 0, 99), other])
+    records = [record(0, 0, "read"), record(1, 30, "a"), record(1, 30, "a"), record(2, 1, "b")]
+    records += [record(3, 30, "c"), record(5, 0, "idle", 1), record(0, 30, "added late", 2)]
+    data_dir, options = add_file(tmp_path, "topic_records", records), {"group": "G", "store_dir": out_dir}
+    assert_rows(
+        offset_store_handover(spark, data_dir, **options),
+        [(1, 0, "saved", 1, 2, 3), (1, 1, "reset", 6, 0, 6)]
+        + [(2, 0, "saved", 3, 1, 4), (2, 1, "saved", 6, 0, 6), (2, 2, "latest", 1, 0, 1)],
+    )
+    third = offset_store_handover(spark, data_dir, runs=1, **options)
+    assert_rows(third.select("start_mode", "records"), [("saved", 0)] * 3)
+    untouched = OffsetStore(spark, out_dir).load().where("group_id = 'OTHER'")
+    assert_rows(untouched.select("batch_id", "saved_offset"), [(9, 77)])
+
+
+def test_start_offsets_reach_the_scan_and_spare_unknown_partitions(spark, tmp_path):
+    records = [record(offset, 0, "x", partition) for partition in range(5) for offset in (6, 7)]
+    topic = retained_topic(add_file(tmp_path, "topic_records", records), "STARTUP")
+    resumed = topic.read(spark).where(from_offsets({1: 7, 3: 8}))
+    assert_rows(resumed.groupBy("partition_id").count(), [(0, 2), (1, 1), (2, 2), (4, 2)])
+    [pushed] = (line for line in plan_of(resumed).splitlines() if line.startswith("PushedFilters"))
+    assert "And(EqualTo(partition_id,1),GreaterThanOrEqual(record_offset,7))" in pushed
+
+
+def test_a_backlog_is_cut_into_batches_by_default(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("firstlight.sources.tables._BATCH_BYTES_PER_TASK", 1)
+    for offset in range(2):
+        data_dir = add_file(tmp_path, "topic_records", [record(offset, 0, "x")])
+    job = TopicCopy(spark, out_dir)
+    job.run(retained_topic(data_dir, "STARTUP").stream(spark))
+    assert [report["delivered"] for report in job.reports()] == [1, 1]
+
+
 def test_the_offset_store_moves_only_the_partitions_with_a_newer_save(spark, out_dir):
     store = OffsetStore(spark, out_dir)
     store.save(frame(spark, "offset_ledger", [save(0, 5, 0, 2**62 + 1), save(1, 5, 0, 9)]))

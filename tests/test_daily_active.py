@@ -2,12 +2,14 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firstlight.plans import daily_active, seen_sets
+from firstlight.sinks.tables import Table
 from firstlight.sources.topics import retained_topic
 from firstlight.streaming.bounded import BoundedDedup
 from firstlight.streaming.daily_active import DailyActive
@@ -16,6 +18,7 @@ from firstlight.streaming.job import Pace
 from tests.support import (
     add_file,
     assert_matches_sql,
+    assert_one_timely_record_per_pair,
     assert_rows,
     at,
     day,
@@ -119,8 +122,10 @@ def test_resuming_reports_lost_positions_and_leaves_other_days_alone(spark, tmp_
     assert_rows(index.select("mid", "hr"), [("old", "09"), ("seen", "09"), ("new", "03")])
     job = ResumedIndexer(spark, out_dir)
     assert job.subscription()["at_latest"] == [1, 2]
-    assert_rows(job.seen.read(), [(day(0), "seen"), (day(0), "new")])
-    assert_rows(job.ledger.read().select("batch_id", "from_offset", "until_offset"), [(41, 11, 13)])
+    assert_rows(job.seen.read().select("dt", "mid"), [(day(0), "seen"), (day(0), "new")])
+    ranges = job.ledger.read().select("batch_id", "from_offset", "until_offset")
+    idle = [(batch_id, end, end) for batch_id in (41, 42) for end in (51, 1)]
+    assert_rows(ranges, [(41, 11, 11), (42, 11, 13), *idle])
     assert len(list(Path(out_dir, "indexes", f"index_date={day(-5)}").iterdir())) == 1
 
 
@@ -136,18 +141,12 @@ def test_any_device_renews_a_set_which_expires_only_after_more_than_a_day(
     )
     emitted = seen_sets.dedup_ttl_stream(spark, data_dir, out_dir=out_dir, pace=pace)
     assert_rows(emitted.select("record_offset", "emission"), [(0, 1), (1, 1), (3, 2), (4, 1)])
-    assert_rows(ExpiringDedup(spark, out_dir).open_sets.read().select("dt"), [(day(4),)])
+    assert_rows(ExpiringDedup(spark, out_dir).open_sets().select("dt"), [(day(4),)])
 
 
 def test_bounded_dedup_keeps_one_timely_record_of_every_pair(spark, data_dir, out_dir):
-    on_time = "reason IS NULL AND abs(dt::DATE - arrival_dt::DATE) <= 1"
-    timely = set(rows_of(f"SELECT dt, mid, ts FROM startups WHERE {on_time}", data_dir))
-    kept = seen_sets.dedup_bounded_stream(spark, data_dir, out_dir=out_dir).collect()
-    assert set(kept) <= timely
-    assert_rows([row[:2] for row in kept], {row[:2] for row in timely})
-    diverted = BoundedDedup(spark, out_dir).diverted.read().select("partition_id", "record_offset")
-    others = f"FROM records WHERE topic = 'STARTUP' AND NOT ({on_time})"
-    assert_rows(diverted, rows_of(f"SELECT partition_id, record_offset {others}", data_dir))
+    kept = seen_sets.dedup_bounded_stream(spark, data_dir, out_dir=out_dir)
+    assert_one_timely_record_per_pair(kept, data_dir, out_dir)
 
 
 def test_bounded_dedup_survives_restarts_and_wrong_clocks_and_forgets(spark, tmp_path, out_dir):
@@ -167,17 +166,83 @@ def test_bounded_dedup_survives_restarts_and_wrong_clocks_and_forgets(spark, tmp
     assert_rows(job.diverted.read().select("record_offset", "reason"), [(1, "ahead"), (4, "late")])
 
 
-def test_bounded_dedup_fails_if_a_partition_lags_beyond_its_grace(spark, tmp_path):
+def test_bounded_dedup_loses_nothing_of_a_partition_that_lags_beyond_its_grace(
+    spark, tmp_path, out_dir
+):
+    known, junk = startup(0, 1, "known", 1), record(1, 1, "junk")
+    data_dir = add_batches(
+        tmp_path,
+        [known, junk, startup(2, 240, "a", 240)],
+        [startup(3, 241, "b", 241)],
+        [known, junk, startup(0, 1, "ten days behind", 1, partition=1), record(1, 1, "junk", 1)],
+    )
+    kept = seen_sets.dedup_bounded_stream(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE)
+    assert_rows(kept.select("mid"), [("known",), ("a",), ("b",), ("ten days behind",)])
+    assert_one_timely_record_per_pair(kept, data_dir, out_dir)
+
+
+def test_only_days_that_have_left_the_state_are_looked_up(spark, tmp_path, out_dir, monkeypatch):
+    year = 8760
     data_dir = add_batches(
         tmp_path,
-        [startup(0, 240, "a", 240)],
-        [startup(1, 241, "b", 241)],
-        [startup(0, 1, "ten days behind", 1, partition=1)],
+        [startup(0, 5, "a", 5), startup(1, 5, "b", 5), startup(2, 5, "ahead", year + 1)],
+        [startup(3, year, "c", year), startup(4, year, "far ahead", 9 * year)],
+        [startup(5, year + 2, "ahead", year + 2)],
+        [startup(0, 3, "a", 3, partition=1), startup(6, year + 3, "b", 7), startup(7, year + 3, "c", year + 3)],
     )
-    with pytest.raises(RuntimeError, match="1 records"):
-        seen_sets.dedup_bounded_stream(spark, data_dir, pace=FILE_BY_FILE)
-    patient = seen_sets.dedup_bounded_stream(spark, data_dir, grace_days=10, pace=FILE_BY_FILE)
-    assert patient.count() == 3
+    read, load = set(), Table.load
+
+    def noting_load(table, parts):
+        read.update(part.partition for part in parts if part.partition)
+        return load(table, parts)
+
+    monkeypatch.setattr(Table, "load", noting_load)
+    job = DailyActive(spark, out_dir)
+    job.run(retained_topic(data_dir, "STARTUP", files_per_batch=1).stream(spark))
+    assert read == {(day(0),)}
+    assert_matches_sql(job.documents(), "dau_stream", data_dir)
+    assert [report["kept"] for report in job.reports()] == [3, 2, 0, 0]
+
+
+def test_a_repeated_row_moves_no_position_and_counts_once(spark, tmp_path, out_dir):
+    records = [startup(offset, 1, f"m{offset}", 1) for offset in range(5)]
+    data_dir = add_batches(tmp_path, records, records[:1])
+    daily_active.dau_stream(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE)
+    job = DailyActive(spark, out_dir)
+    assert_rows(job.ledger.read().select("from_offset", "until_offset"), [(0, 5), (5, 5)])
+    assert_rows(job.accounts(), [(0, 5, 0, 0, 5, 5)])
+
+
+def test_a_document_comes_back_when_the_write_that_replaced_it_is_withdrawn(spark, tmp_path):
+    add_file(tmp_path, "dau_index", [stored("a", 1)])
+    add_file(tmp_path, "seen_devices", [])
+    add_file(tmp_path, "offset_ledger", [("STARTUP", "DAU_GROUP", n, 0, 0, 0, at()) for n in (0, 1)])
+    data_dir = add_batches(tmp_path, [startup(0, 30, "a", 5)], [startup(0, 2, "a", 2, partition=1)])
+    index = daily_active.dau_resume(spark, data_dir, pace=FILE_BY_FILE)
+    assert_rows(index.select("index_date", "dt", "hr"), [(day(0), day(0), "02"), (day(1), day(1), "09")])
+
+
+def test_a_record_read_late_joins_two_sets_for_all_their_devices(spark, tmp_path):
+    data_dir = add_batches(
+        tmp_path, [startup(0, 1, "a", 1), startup(1, 41, "a", 1)], [startup(0, 20, "b", 1, partition=1)]
+    )
+    index = daily_active.dau_stream_processing_day(spark, data_dir, pace=FILE_BY_FILE)
+    assert_rows(index.select("index_name", "mid"), [(f"dau_info_{day(0)}", mid) for mid in "ab"])
+
+
+def test_live_services_run_until_one_of_them_is_stopped(spark, tmp_path, out_dir):
+    add_file(tmp_path, "app_logs", [(0, at(1), 0, line("collected", millis(1)))])
+    data_dir, job = add_batches(tmp_path, []), DailyActive(spark, f"{out_dir}/daily_active")
+    options = {"out_dir": out_dir, "pace": Pace(live=True, batch_seconds=0.2)}
+    with ThreadPoolExecutor() as pool:
+        services = pool.submit(daily_active.dau_live_services, spark, data_dir, **options)
+        deadline = time.monotonic() + 120
+        while not job.reports() and not services.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert not services.done()
+        spark.streams.active[0].stop()
+        assert_rows(services.result(120).select("mid"), [("collected",)])
+    assert not spark.streams.active
 
 
 def test_a_second_batch_run_doubles_nothing(spark, odd_dir, tmp_path):

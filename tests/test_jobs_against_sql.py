@@ -20,6 +20,7 @@ def check(spark, data_dir: str, tables: str, name: str) -> None:
     else:
         assert not result.isEmpty()
         assert_matches_sql(result, name, data_dir)
+    assert result.sparkSession is spark
 
 
 @pytest.fixture(scope="module")

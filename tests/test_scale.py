@@ -1,17 +1,23 @@
 """The ways that only large inputs take, forced on small ones, and the shape of the plans."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from firstlight import workspace
+from firstlight import files, workspace
 from firstlight.cli import jobs
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.operators.components import connected_components
+from firstlight.operators.delivery import undelivered_lines
+from firstlight.operators.search import file_requests, match_requests
 from firstlight.operators.skew import join_lookup, with_row_number
-from tests.support import assert_matches_sql, assert_rows, plan_of, settings, small
+from firstlight.sinks.keyed_table import KeyedTable
+from firstlight.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, settings, small
 
 JOBS = jobs()
 WITH_LOOKUPS = [
@@ -49,6 +55,53 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, skewed, no_broadcasts):
     assert_rows(joined, skewed.join(lookup, "key", "left"))
 
 
+def test_lines_are_scanned_and_shuffled_once_to_meet_their_records(spark, odd_dir, no_broadcasts):
+    lines, records = (read_table(spark, odd_dir, name) for name in ("app_logs", "topic_records"))
+    plan = plan_of(undelivered_lines(lines, records))
+    assert plan.count("app_logs.parquet") == 1
+    assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plan)) == 1
+
+
+def test_a_search_without_conditions_sends_no_task_all_movies(spark, no_broadcasts):
+    movies = frame(spark, "movies", [(str(number), number, "x", 1.0, []) for number in range(3000)])
+    searches = file_requests(frame(spark, "search_requests", [(1, None, None, None, 0, 5)]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = match_requests(movies, searches).groupBy(F.spark_partition_id()).count().toPandas()
+    assert per_task["count"].sum() == 3000 and per_task["count"].max() < 3000 / 3
+
+
+def test_a_lookup_lists_only_the_partitions_that_it_touches(spark, out_dir, monkeypatch):
+    schema, names = "name string, id int", ["a/*=", "", "untouched"]
+    table = KeyedTable(spark, out_dir, schema, ["name", "id"], ["name"])
+    table.upsert(small(spark, schema, [(name, 1) for name in names]), 0)
+    listed, find = [], files.find
+
+    def noting_find(*arguments):
+        listed.extend(find(*arguments))
+        return find(*arguments)
+
+    monkeypatch.setattr(files, "find", noting_find)
+    probe = small(spark, schema, [(name, 1) for name in names[:2]])
+    assert_rows(table.matching(probe, 1), probe)
+    assert len(listed) == 2 and not any("untouched" in folder for folder in listed)
+
+
+def test_scratch_tables_go_with_their_block_but_results_stay(spark):
+    with workspace.scratch_space(spark) as keep:
+        scratch = workspace.materialize(spark.range(3))
+        paths, result = scratch.inputFiles(), keep(scratch)
+    assert result.count() == 3 and not any(files.exists(spark, path) for path in paths)
+
+
+@pytest.mark.parametrize(
+    "name", ["enrich_startup_json", "log_field_profile", "movie_index_merge", "search_alerts_stream"]
+)
+def test_jobs_leave_the_session_s_settings_as_they_were(spark, empty_dir, name):
+    before = spark.conf.getAll
+    JOBS[name](spark, empty_dir).collect()
+    assert spark.conf.getAll == before and not before.keys() & REPEATED_NAMES.keys()
+
+
 def test_a_few_long_texts_are_too_much_for_a_broadcast(spark, skewed, no_broadcasts):
     def is_broadcast(length: int) -> bool:
         lookup = small(spark, "key bigint, text string", [(0, "x" * length)])

@@ -5,14 +5,17 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from firstlight.cli import jobs
 from firstlight.schemas import TOPIC_RECORDS
 from firstlight.sinks.services import KafkaSink, SearchIndexSink
 from firstlight.sources.tables import stream_table
 from firstlight.sources.topics import KafkaTopic, from_kafka_rows, retained_topic
 from firstlight.streaming.collector import Collector
 from firstlight.streaming.daily_active import DailyActive
+from firstlight.streaming.job import Pace
 from tests.support import add_file, assert_rows, at, day, line, millis, record, small
 
+JOBS = jobs()
 # Made-up addresses; nothing connects to them.
 BROKERS, NODES = "broker.invalid:9092", "search.invalid"
 
@@ -57,3 +60,66 @@ def test_rows_of_the_connector_become_topic_records(spark):
     expected = small(spark, TOPIC_RECORDS, [record(7, 0, "é", 3, "T")])
     assert from_kafka_rows(rows).dtypes == expected.dtypes
     assert_rows(from_kafka_rows(rows), expected)
+
+
+@pytest.fixture
+def handed_over(monkeypatch):
+    """The options and rows of each write to a connector."""
+    writes = []
+
+    def send(rows, connector, options):
+        writes.append((options, rows.collect()))
+        return len(writes[-1][1])
+
+    monkeypatch.setattr("firstlight.sinks.services._send", send)
+    return writes
+
+
+def test_the_collector_job_takes_a_broker(spark, tmp_path, handed_over):
+    data_dir = add_file(tmp_path, "app_logs", [(0, at(), 0, line("a", 1))])
+    JOBS["collect_logs"](spark, data_dir, brokers=BROKERS)
+    [(options, rows)] = handed_over
+    assert options["kafka.bootstrap.servers"] == BROKERS
+    assert_rows(rows, [("STARTUP", None, line("a", 1))])
+
+
+def test_a_withdrawn_document_leaves_its_arrival_day_index(spark, tmp_path, handed_over):
+    add_file(tmp_path, "topic_records", [record(0, 25, line("a", millis(5)))])
+    data_dir = add_file(tmp_path, "topic_records", [record(0, 4, line("a", millis(4)), 1)])
+    JOBS["dau_stream_processing_day"](spark, data_dir, search_nodes=NODES, pace=Pace(files_per_batch=1))
+    assert {options["es.resource"] for options, _ in handed_over} == {"dau_info_{index_date}"}
+    steps = [(options["es.write.operation"], row.index_date) for options, rows in handed_over for row in rows]
+    assert steps == [("index", day(1)), ("index", day(0)), ("delete", day(1))]
+
+
+def test_bulk_writes_reach_the_indexes_that_they_name(spark, tmp_path, handed_over):
+    writes = [(1, 1, at(), "movies", "7", ' { "name": "x"}'), (2, 1, at(), "tests", 'a"b', "{ }")]
+    JOBS["doc_bulk_upsert"](spark, add_file(tmp_path, "doc_writes", writes), search_nodes=NODES)
+    [(options, rows)] = handed_over
+    assert options.items() >= {"es.resource": "{index_name}", "es.mapping.id": "doc_id"}.items()
+    assert [json.loads(row.doc) for row in sorted(rows)] == [
+        {"index_name": "movies", "doc_id": "7", "name": "x"},
+        {"index_name": "tests", "doc_id": 'a"b'},
+    ]
+
+
+@pytest.mark.parametrize(
+    "name, first_start",
+    [("dau_resume", 4), ("resume_from_offsets", 4), ("offset_store_handover", 4), ("subscribe_latest", 9)],
+)
+def test_a_broker_is_joined_at_the_saved_positions(spark, tmp_path, monkeypatch, name, first_start):
+    for table in ("dau_index", "seen_devices", "topic_records"):
+        add_file(tmp_path, table, [])
+    data_dir = add_file(tmp_path, "offset_ledger", [("STARTUP", "G", 0, 1, 0, 4, at())])
+    columns = "topic string, partition_id bigint, first_offset bigint, end_offset bigint"
+    bounds, asked = small(spark, columns, [("STARTUP", 0, 2, 9), ("STARTUP", 1, 0, 5)]), []
+
+    def stream(topic, spark, starts=None):
+        asked.append(topic.stream_options(spark, starts))
+        return retained_topic(data_dir, topic.name).stream(spark)
+
+    monkeypatch.setattr(KafkaTopic, "bounds", lambda topic, spark: bounds)
+    monkeypatch.setattr(KafkaTopic, "stream", stream)
+    JOBS[name](spark, data_dir, group="G", brokers=BROKERS)
+    assert json.loads(asked[0]["startingOffsets"]) == {"STARTUP": {"0": first_start, "1": 5}}
+    assert asked[0]["kafka.bootstrap.servers"] == BROKERS and "maxOffsetsPerTrigger" in asked[0]
