@@ -86,7 +86,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], round_trip: bool = False) -> DataFrame:
-    """Add ``ids``, the tokens of each whole ``text``. Its words are the ``SPLIT_PATTERN``'s matches.
+    """Add ``ids``, the tokens of each whole ``text``, whose words the ``SPLIT_PATTERN`` finds.
 
     No token is special. Null and empty texts get an empty list, and repeated rows equal lists.
     ``round_trip`` also adds ``decoded`` as ``decode`` would, without a second trip to Python.

@@ -27,6 +27,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def short_digest(text: Column | str) -> Column:
+    """Sixteen bytes of SHA-256, enough to stand for a text among any number of others."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def doc_key() -> Column:
     """What identifies a document even if its id is null or is shared with another text."""
     return F.struct(

@@ -8,7 +8,6 @@ output is bulky, the job reports counts and SHA-256 digests, by which two runs c
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ from firstlight.llm.pii import pseudonymize
 from firstlight.llm.quality import judge_documents
 from firstlight.llm.repeats import remove_repeats
 from firstlight.llm.secret_scan import STRONG, scan_secrets
-from firstlight.llm.url_filter import ALLOW, BLOCK, filter_urls
-from firstlight.sources.tables import table_path
+from firstlight.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, filter_urls
+from firstlight.sources.tables import few_rows, table_path
 from firstlight.workspace import materialize
 
 PII_KEY_SETTING = "spark.firstlight.pii.secret"
@@ -92,8 +91,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the longest of the ``URL_RULES`` that fits; without one, allow."""
-    rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["verdict", "host", "path"]))
+    """Allow or block each page by the longest of the ``URL_RULES`` that fits, or else allow it."""
+    rules = few_rows(spark, RULE_COLUMNS, URL_RULES)
     judged = filter_urls(read_corpus(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
@@ -131,7 +130,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kept_sha256`` is the digest of a document's other words, joined by single spaces.
     """
     kept = F.sha2(F.array_join(words(doc_text()), " "), 256).alias("kept_sha256")
-    return remove_repeats(read_corpus(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+    rest = remove_repeats(read_corpus(spark, data_dir))
+    return rest.select("doc_id", "n_words", "n_removed", kept)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +145,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index all embeddings, and find for every twentieth id the 20 others of largest inner product."""
+    """Index all embeddings; find for every twentieth id the 20 others of largest inner product."""
     vectors = read_corpus(spark, data_dir, "embeddings")
     index = materialize(neighbours.build_index(vectors))
     return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), count=20)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that aren't too short or repetitive, nor from a source that is mostly junk."""
+    """Keep the documents that aren't too short or repetitive, nor from a source of much junk."""
     return judge_documents(read_corpus(spark, data_dir), host="source").select(
         "doc_id",
         "n_words",

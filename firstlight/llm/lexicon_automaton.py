@@ -14,7 +14,7 @@ import numpy as np
 from firstlight.llm.batches import offsets_of
 
 # Characters that are written in place of letters. The signs count as such only inside a word.
-DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+DISGUISES = dict(zip("013457@$!", "oieastasi"))
 _SIGNS = "@$!*"
 
 _UNSEEN, _SEPARATOR, _OTHER_LETTER = -1, 0, 1
@@ -23,7 +23,7 @@ _MAX_STATES = 100_000
 
 
 class Term(NamedTuple):
-    """A lower-case word, found within ``max_edits``, or a stem such as ``idiot*`` that begins one."""
+    """A lower-case word, found within ``max_edits``, or the stem of words, as in ``idiot*``."""
 
     text: str
     max_edits: int = 0
@@ -110,7 +110,8 @@ class LexiconAutomaton:
                 reached[past] = min(edits, reached.get(past, edits))
             if node < 0:
                 continue
-            moves = [(child, edits + (letter != symbol)) for letter, child in self._children[node].items()]
+            children = self._children[node].items()
+            moves = [(child, edits + (letter != symbol)) for letter, child in children]
             for target, cost in [*moves, (node, edits + 1)]:
                 if cost < reached.get(target, self._budget[target] + 1):
                     reached[target] = cost
@@ -131,7 +132,8 @@ class LexiconAutomaton:
             character = chr(code)
             letter = DISGUISES.get(character, character.lower()[0])
             in_word = character.isalnum() or character in _SIGNS
-            self._symbols[code] = self._alphabet.get(letter, _OTHER_LETTER) if in_word else _SEPARATOR
+            symbol = self._alphabet.get(letter, _OTHER_LETTER)
+            self._symbols[code] = symbol if in_word else _SEPARATOR
         symbols[unseen] = self._symbols[code_points[unseen]]
 
         signs = np.flatnonzero(np.isin(code_points, [*map(ord, _SIGNS)], kind="sort"))

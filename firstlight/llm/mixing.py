@@ -31,7 +31,7 @@ def plan_mix(
     seed: int = 0,
     blocks: int = 1024,
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
+    """Add each document's ``size`` in words, its ``source_size``, ``target`` and ``copies``.
 
     The sources share ``volume`` times all words by weight. No target exceeds ``max_epochs`` times
     its source's size; the excess is shared among the others, as far as they can take it.

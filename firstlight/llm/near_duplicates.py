@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstlight.llm.batches import text_slices
-from firstlight.llm.columns import doc_text
+from firstlight.llm.columns import WORD, doc_text, short_digest
 from firstlight.llm.parity_sketch import ShingleSets, block_keys, spanning_groups
 from firstlight.llm.repeated_keys import Entries, repeated_keys
 from firstlight.operators.components import connected_components
@@ -30,7 +30,6 @@ TILE_BYTES = 2 * 2**20
 _TEXT_BYTES_PER_BLOCK = 7
 # However short, a text counts as this long, which bounds the pairs in a tile.
 _MIN_TEXT_BYTES = 2048
-_HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def group_near_duplicates(
@@ -87,16 +86,16 @@ def drop_near_duplicates(
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(doc_text(), 256), 1, 32))
+    return short_digest(doc_text())
 
 
 def _census(docs: DataFrame) -> DataFrame:
-    """Per ``doc_id``: its ``rows``, and the ``digest`` and ``bytes`` of its text, if it has words."""
+    """Per ``doc_id``: its ``rows``, its text's ``bytes`` and, if that has words, its ``digest``."""
     return materialize(
         docs.where(F.col("doc_id").isNotNull())
         .select(
             F.col("doc_id").cast("long").alias("doc_id"),
-            F.when(doc_text().rlike(_HAS_WORD), _digest()).alias("digest"),
+            F.when(doc_text().rlike(WORD), _digest()).alias("digest"),
             F.octet_length(doc_text()).alias("bytes"),
         )
         .groupBy("doc_id")
@@ -257,7 +256,7 @@ def _strays_against_all(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare each tile's ``active`` texts with all of its texts, and link the groups that merge."""
+    """Compare each tile's ``active`` texts with all its texts, and link the groups that merge."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("active", "descending"), ("is_pivot", "descending")])

@@ -28,8 +28,8 @@ def build_index(
     """Index every ``embedding`` under its ``vec_id``, in shards of about ``shard_bytes``.
 
     A row is a ``node`` of a ``shard``'s graph, with its ``level`` and one flat array of its
-    ``neighbours`` in all layers: ``links`` in each, and twice as many in the lowest. They are chosen
-    from the ``beam`` nearest found. A shard's equal vectors are one node, with all their ``vec_ids``.
+    ``neighbours`` in all layers: ``links`` in each, and twice that in the lowest. They are chosen
+    from the ``beam`` nearest found. A shard's equal vectors are one node with all its ``vec_ids``.
 
     Rows take no part if the id is null, or the vector is null, empty or zero or has a null or
     non-finite component. Vectors of different ``dimensions`` get separate shards.
@@ -37,7 +37,8 @@ def build_index(
     usable = _usable(vectors)
     by_size = F.ceil(F.col("count") * _bytes_per_row() / shard_bytes)
     for_cores = F.least(F.floor(F.col("count") / _MIN_SHARD_ROWS), F.lit(_PARALLEL_SHARDS))
-    layout = usable.groupBy("dimensions").count().withColumn("shards", F.greatest(by_size, for_cores))
+    shards = F.greatest(by_size, for_cores)
+    layout = usable.groupBy("dimensions").count().withColumn("shards", shards)
     dealt = join_lookup(usable, layout, ["dimensions"], salt_by=["vec_id"]).select(
         *usable.columns, F.pmod(F.xxhash64("vec_id"), "shards").cast("int").alias("shard")
     )
@@ -142,7 +143,9 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _nearest(shard: pa.Table, block: pa.Table, count: int, beam: int, exclude_self: bool) -> pa.Table:
+def _nearest(
+    shard: pa.Table, block: pa.Table, count: int, beam: int, exclude_self: bool
+) -> pa.Table:
     """Search one graph, and rank what it finds by the exact scores."""
     vectors, queries = _matrix(shard["embedding"]), _matrix(block["embedding"])
     neighbours, members = (shard[name].combine_chunks() for name in ("neighbours", "vec_ids"))
@@ -152,7 +155,8 @@ def _nearest(shard: pa.Table, block: pa.Table, count: int, beam: int, exclude_se
     hits = []
     for rows, found in graph.search(queries, beam):
         # Each sum is formed by itself, so that equal vectors tie exactly in whichever shard.
-        scores = np.stack([(vectors[near] * query).sum(axis=1) for query, near in zip(queries[rows], found)])
+        pairs = zip(queries[rows], found)
+        scores = np.stack([(vectors[near] * query).sum(axis=1) for query, near in pairs])
         row, column = np.nonzero(found != NO_NODE)
         taken = np.minimum(sizes[found[row, column]], count + 1)
         vec_id = ids[ranges(first_ids[found[row, column]], taken)]

@@ -88,7 +88,7 @@ def pseudonymize(
     given_names: GivenNames = GIVEN_NAMES,
     max_draws: int = 8,
 ) -> DataFrame:
-    """Replace the personal data in ``text``, and list in ``entities`` each ``kind`` and ``surrogate``.
+    """Replace the personal data in ``text``; ``entities`` lists each ``kind`` and ``surrogate``.
 
     Found are e-mail and IPv4 addresses, card, social-security and phone numbers, the
     ``given_names``, and family names after one of those or a title. A family name is then also
@@ -265,7 +265,7 @@ def _redraw_characters(value: Column, seed: Column) -> Column:
         choices = (F.when(character.rlike(kind), letters) for kind, letters in _ALPHABETS.items())
         return let(
             F.coalesce(*choices, character),
-            lambda letters: F.substring(letters, _random_below(F.length(letters), seed, place) + 1, 1),
+            lambda pool: F.substring(pool, _random_below(F.length(pool), seed, place) + 1, 1),
         )
 
     return F.array_join(F.transform(_characters(value), redraw), "")

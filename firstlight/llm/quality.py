@@ -44,7 +44,8 @@ def judge_documents(
     themselves alone. A repeated row is returned, and counts for its host, each time.
     """
     signals = materialize(quality_signals(docs, host))
-    blocked = host_verdicts(signals, tolerance).where("blocked").select("host", "blocked").distinct()
+    verdicts = host_verdicts(signals, tolerance)
+    blocked = verdicts.where("blocked").select("host", "blocked").distinct()
     failures = _failures()
     return (
         join_lookup(signals, blocked, ["host"], salt_by=["doc_id"], how="left")
@@ -79,14 +80,15 @@ def quality_signals(docs: DataFrame, host: str | Column = "source") -> DataFrame
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(_windows(tokens), _words_in_repeated_windows),
     }
-    return split.select("doc_id", "host", *(n.cast("long").alias(name) for name, n in counts.items()))
+    columns = (count.cast("long").alias(name) for name, count in counts.items())
+    return split.select("doc_id", "host", *columns)
 
 
 def _windows(tokens: Column) -> Column:
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (WINDOW_WORDS - 1), F.lit(0)))
     return F.transform(
         firsts,
-        lambda first, at: F.concat_ws(" ", first, *(tokens[at + n] for n in range(1, WINDOW_WORDS))),
+        lambda word, at: F.concat_ws(" ", word, *(tokens[at + n] for n in range(1, WINDOW_WORDS))),
     )
 
 

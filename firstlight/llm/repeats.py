@@ -33,7 +33,7 @@ from firstlight.llm.batches import (
     text_slices,
     word_hashes,
 )
-from firstlight.llm.columns import WORD, annotate, doc_key, doc_text, words
+from firstlight.llm.columns import WORD, annotate, doc_key, doc_text, short_digest, words
 from firstlight.llm.repeated_keys import Entries, repeated_keys
 from firstlight.llm.suffix_tree import deepest_nodes
 from firstlight.operators.skew import Lookup, join_lookup
@@ -71,7 +71,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from ``text`` all that ``find_repeats`` finds, first occurrences too.
 
-    Adds the text's ``n_words`` before, the ``removed`` spans of words and their total ``n_removed``.
+    Adds the text's ``n_words`` before, the ``removed`` spans of words and their sum ``n_removed``.
     A span goes with the white space after it, and all else stays as it is. Null texts stay null.
     """
     with scratch_space(docs.sparkSession) as keep:
@@ -122,10 +122,6 @@ def _in_documents(placements: DataFrame, spans: DataFrame) -> DataFrame:
     return placed.withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
 def _repeats_in_passages(
     docs: DataFrame, min_words: int, subtree_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -134,13 +130,14 @@ def _repeats_in_passages(
         raise ValueError("min_words must be positive")
     texts = docs.select(doc_key().alias("doc"), doc_text().alias("text"))
     stretches = _recurring_stretches(texts, min_words)
-    passages = materialize(_excerpts(texts, stretches, "doc").withColumn("passage", _digest("text")))
+    passages = _excerpts(texts, stretches, "doc").withColumn("passage", short_digest("text"))
+    passages = materialize(passages)
     distinct = materialize(
         passages.groupBy("passage").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
     suffixes = materialize(
         _excerpts(distinct, _leaf_stretches(distinct, min_words), "passage").withColumn(
-            "leaf", _digest("text")
+            "leaf", short_digest("text")
         )
     )
     leaves = suffixes.groupBy("leaf").agg(
@@ -218,7 +215,7 @@ def _excerpts(texts: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """
     listed = spans.groupBy("locator").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     wanted = join_lookup(texts.select("*", _locator(key)), listed, ["locator"]).drop("locator")
-    schema = wanted.drop("spans", "text").select("*", F.lit(0).alias("offset"), F.lit("").alias("text")).schema
+    schema = f"{wanted.drop('spans', 'text').schema.toDDL()}, offset int, text string"
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -304,7 +301,8 @@ def _partition_by_prefix(leaves: DataFrame, min_words: int, subtree_bytes: int)
             return reduce(DataFrame.unionByName, settled, pending)
         settled.append(crowded.join(pending, ["prefix"], "left_anti", salt_by=["leaf"]))
         behind = crowded.join(pending, ["prefix"], "left_semi", salt_by=["leaf"])
-        agreeing = F.zip_with(words(F.min("text")), words(F.max("text")), lambda a, b: a.eqNullSafe(b))
+        first, last = words(F.min("text")), words(F.max("text"))
+        agreeing = F.zip_with(first, last, lambda one, other: one.eqNullSafe(other))
         trunks = behind.groupBy("prefix").agg(
             (F.array_position(agreeing, False) - 1).cast("int").alias("trunk")
         )

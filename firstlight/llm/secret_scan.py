@@ -216,7 +216,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     # With starts and ends sorted apart, text is uncovered just from an end to the next start.
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("start"),
-        F.array_append(F.sort_array(spans["value_start"]), F.length(text).cast("long")).alias("end"),
+        F.concat(F.sort_array(spans["value_start"]), F.array(F.length(text))).alias("end"),
     )
     kept = F.filter(
         gaps, lambda gap, place: (gap["start"] < gap["end"]) | place.isin(0, F.size(spans))

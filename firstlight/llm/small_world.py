@@ -49,7 +49,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
-        """Index ``vectors``, which must be in random order. A layer has 1/links of the one below."""
+        """Index ``vectors``, which must be in random order. Each layer thins out by ``links``."""
         count = len(vectors)
         levels = (np.log(count / np.arange(1, count + 1)) / math.log(links)).astype(np.int32)
         graph = cls(vectors, levels, np.full(slots(levels, links).sum(), NO_NODE, np.int32))
@@ -120,7 +120,9 @@ class Graph:
                 chosen = self._connect(places, nodes[joins], scores[joins])
                 self._link_back(new[joins], chosen, layer)
 
-    def _connect(self, places: np.ndarray, candidates: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def _connect(
+        self, places: np.ndarray, candidates: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
         """Fill some nodes' ``places``, first with the candidates that lead in a new direction.
 
         Those are nearer to the node than to any chosen before. The nearest others fill up.
@@ -132,7 +134,8 @@ class Graph:
         for column in range(candidates.shape[1] - 1):
             later = slice(column + 1, None)
             shadowed[:, later] |= shadows[:, column, later] & ~shadowed[:, column, None]
-        [chosen] = _pick(np.argsort(shadowed, axis=1, kind="stable")[:, : places.shape[1]], candidates)
+        preferred = np.argsort(shadowed, axis=1, kind="stable")
+        [chosen] = _pick(preferred[:, : places.shape[1]], candidates)
         self.neighbours[places[:, : chosen.shape[1]]] = chosen
         return chosen
 

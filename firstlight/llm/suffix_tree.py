@@ -49,7 +49,7 @@ def build_subtree(leaves: Sequence[bytes], copies: Sequence[int], trunk: int) ->
 def deepest_nodes(
     leaves: Sequence[bytes], copies: Sequence[int], trunk: int, min_depth: int
 ) -> Iterator[tuple[int, int, int]]:
-    """For the leaves whose parent is at least ``min_depth`` deep: place, depth and a hash of its words."""
+    """Each leaf whose parent is at least ``min_depth`` deep, with that depth and a hash of it."""
     waiting = [build_subtree(leaves, copies, trunk)]
     while waiting:
         node = waiting.pop()

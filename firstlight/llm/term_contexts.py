@@ -50,14 +50,14 @@ class TermFinder:
         first, stop = first_words[text], first_words[text + 1]
 
         def is_near(is_cue: np.ndarray) -> np.ndarray:
-            window = np.maximum(found - CONTEXT_WORDS, first), np.minimum(found + CONTEXT_WORDS + 1, stop)
+            window = np.clip([found - CONTEXT_WORDS, found + CONTEXT_WORDS + 1], first, stop)
             return np.less(*np.searchsorted(np.flatnonzero(is_cue), window))
 
         addressed = is_near((words.terms >= 0) & (words.terms < len(ADDRESSING)))
         reported = is_near((words.terms >= len(ADDRESSING)) & (words.terms < cues))
         force = np.where(_is_quoted(words, found), _QUOTED, 1) * np.where(reported, _REPORTED, 1)
         force[addressed & (force == 1)] = _ADDRESSED
-        start, end = (places[found] - words.text_starts[text] for places in (words.starts, words.ends))
+        start, end = np.stack([words.starts[found], words.ends[found]]) - words.text_starts[text]
         hits = Hits(text, words.terms[found] - cues, start, end, words.edits[found], force)
         return hits, np.diff(first_words)
 

@@ -86,14 +86,15 @@ def train(
         terms = [Term(text, _edits_allowed(text)) for text in dict.fromkeys(chosen)]
         tally = _tally(examples, terms)
     weights = _term_weights(tally, len(terms))
-    features = _features(tally.example, weights[tally.term, tally.edits] * tally.force, tally.n_words)
+    force = weights[tally.term, tally.edits] * tally.force
+    features = _features(tally.example, force, tally.n_words)
     return ToxicityModel(terms, weights, _fit_logistic(features, tally.toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and the ``terms`` in the whole ``text`` that it rests on.
 
-    Each has the ``term``, its ``start`` and ``end`` in code points, its ``edits``, and the ``force``
+    Each has the ``term``, its ``start`` and ``end`` in code points, its ``edits`` and the ``force``
     that the term's weight and its context give it. The score depends on the text alone. Null and
     empty texts score like others without terms, and repeated rows alike.
     """
@@ -133,7 +134,7 @@ def _edits_allowed(term: str) -> int:
 
 
 def _propose(examples: DataFrame, count: int) -> dict[str, float]:
-    """The words and stems that occur mostly in toxic texts, by the evidence that this is no chance."""
+    """The words and stems that occur mostly in toxic texts, with the evidence against chance."""
     word, toxic, uses = F.col("word"), F.col("toxic"), F.col("uses")
     distinct_words = F.array_distinct(matches(F.lower("text"), r"[\p{L}\p{N}]+"))
     vocabulary = materialize(
@@ -145,10 +146,15 @@ def _propose(examples: DataFrame, count: int) -> dict[str, float]:
     vocabulary = vocabulary.where(word.rlike(r"^\p{{L}}{{{},{}}}$".format(*_TERM_LETTERS)))
 
     shortest, longest = map(F.lit, _STEM_LETTERS)
+    cuts = F.sequence(shortest, F.least(F.length(word), longest))
     stems = (
-        vocabulary.withColumn("cut", F.explode(F.sequence(shortest, F.least(F.length(word), longest))))
+        vocabulary.withColumn("cut", F.explode(cuts))
         .groupBy(F.concat(F.left(word, F.col("cut")), F.lit("*")).alias("word"))
-        .agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"), F.count_if(toxic > 0).alias("forms"))
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.sum(uses).alias("uses"),
+            F.count_if(toxic > 0).alias("forms"),
+        )
         .where(F.col("forms") >= 3)
         .drop("forms")
     )
@@ -191,7 +197,7 @@ def _tally(examples: DataFrame, terms: list[Term]) -> _Tally:
                     [n_words, _listed(found, cells // kinds, len(n_words))], ["n_words", "found"]
                 )
 
-    rows = examples.select(F.xxhash64("text").alias("order"), "toxic", tallied("text").alias("tally"))
+    rows = examples.withColumns({"order": F.xxhash64("text"), "tally": tallied("text")})
     table = rows.select("order", "toxic", "tally.*").toArrow().sort_by("order")
     found = table["found"].combine_chunks()
     kind, force = (field.to_numpy() for field in found.flatten().flatten())

@@ -31,7 +31,8 @@ def hard_texts():
 
 
 def test_tokens_equal_the_library_s_and_decode_to_the_text(spark, sample_dir, tmp_path):
-    texts, expected = [*hard_texts(), *sample_texts(sample_dir)], library_encoder(jobs.vocabulary(spark))
+    texts = [*hard_texts(), *sample_texts(sample_dir)]
+    expected = library_encoder(jobs.vocabulary(spark))
     rows = by_id(jobs.token_round_trip(spark, write_tables(tmp_path, documents=table_of(texts))))
     for row, text in zip(rows, texts, strict=True):
         ids = expected(text or "")

@@ -1,4 +1,4 @@
-"""What holds for all operators: empty tables, columns in their way, and the shape of their plans."""
+"""What holds for all operators: empty tables, columns in their way and the shape of their plans."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ OPERATORS = {
     "groups": group_near_duplicates,
     "near duplicates": drop_near_duplicates,
     "repeats": remove_repeats,
-    "toxicity": lambda rows: score_toxicity(rows, train(rows, rows.selectExpr("doc_id", "0 toxic"))),
+    "toxicity": lambda rows: score_toxicity(rows, train(rows, rows.withColumn("toxic", F.lit(0)))),
     "neighbours": lambda rows: search(build_index(rows), rows),
     "quality": judge_documents,
     "tokens": lambda rows: bpe.encode(rows, {bytes([byte]): byte for byte in range(256)}, True),
@@ -73,7 +73,12 @@ def test_columns_with_clashing_names_change_nothing(rows, name):
 def test_jobs_of_built_in_functions_run_no_python(spark, sample_dir, job, monkeypatch):
     frame, plans = type(spark.range(0)), []
     write = frame.write.fget
-    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+
+    def noting_write(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_write))
     plans.append(plan_of(job(spark, sample_dir)))
     assert len(plans) > 1
     assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Cartesian"))

@@ -14,7 +14,7 @@ def plain_targets(sizes, weights, volume, max_epochs):
     targets, left = {}, volume * sum(sizes.values())
     while waiting := [source for source in sizes if source not in targets]:
         level = left / sum(weights[source] for source in waiting)
-        full = [source for source in waiting if level * weights[source] > max_epochs * sizes[source]]
+        full = [name for name in waiting if level * weights[name] > max_epochs * sizes[name]]
         for source in full or waiting:
             targets[source] = min(level * weights[source], max_epochs * sizes[source])
             left -= targets[source]

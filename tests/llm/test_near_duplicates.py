@@ -83,7 +83,8 @@ def test_one_row_of_each_group_stays(spark):
 @given(*[st.integers(0, 90)] * 3, st.integers(0, 10**6))
 def test_sketches_never_rule_out_a_pair_at_its_own_similarity(shared, left, right, seed):
     words = [f"w{seed}x{number}" for number in range(left + shared + 1 + right)]
-    sets = ShingleSets.of(pa.array([" ".join(words[: len(words) - right]), " ".join(words[left:])]), 1)
+    texts = " ".join(words[: len(words) - right]), " ".join(words[left:])
+    sets = ShingleSets.of(pa.array(texts), 1)
     one, other = bit_sketches(sets)
     assert np.bitwise_count(one ^ other).sum() <= left + right
 

@@ -27,7 +27,8 @@ def plain_signals(text):
     failed = len(words) < 10 or 100 * len(covered) > 20 * len(words)
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     repeated_lines = len(lines) - len(set(lines))
-    return len(words), len("".join(words)), symbols, repeated_lines, len(covered), failed, not failed
+    counts = len(words), len("".join(words)), symbols, repeated_lines, len(covered)
+    return *counts, failed, not failed
 
 
 def test_signals_equal_plain_counts(spark, sample_dir, tmp_path):
@@ -61,7 +62,7 @@ def test_a_junk_host_is_blocked_but_a_tiny_one_gets_the_benefit_of_the_doubt(spa
 
 def test_the_prior_recovers_the_distribution_that_made_the_hosts(spark):
     draw = random.Random(9)
-    hosts = {str(host): (draw.binomialvariate(30, draw.betavariate(4, 16)), 30) for host in range(400)}
+    hosts = {str(n): (draw.binomialvariate(30, draw.betavariate(4, 16)), 30) for n in range(400)}
     verdicts = host_verdicts(quality_signals(corpus_of(spark, hosts))).where("rule = 'symbols'")
     for row in verdicts.collect():
         assert (row.prior_rate, row.prior_documents) == pytest.approx((0.2, 20), rel=0.25)

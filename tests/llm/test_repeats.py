@@ -22,6 +22,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 
+LEAVES = st.lists(st.sampled_from([b"a ", b"ab ", b"b "]), min_size=1).map(b"".join)
+
 
 def plain_rest(texts, width):
     split = [tuple(words_of(text)) for text in texts]
@@ -36,9 +38,9 @@ def plain_rest(texts, width):
 def hard_texts():
     passage, long = prose(70, 1), prose(3000, 2)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a " * 35, "b " * 36, "c d " * 20_000, long, f"x {long}"]
-    texts += [f"{prose(seed % 40, seed)}\n{passage}\t{prose(seed % 7, -seed)}" for seed in range(9, 99)]
+    texts += [f"{prose(n % 40, n)}\n{passage}\t{prose(n % 7, -n)}" for n in range(9, 99)]
     texts += [edited(prose(200, 3), seed % 4, seed) for seed in range(60)]
-    texts += [f"{edge} {prose(count, f'n{count}')} {edge}" for count in (34, 35, 36) for edge in "pq"]
+    texts += [f"{edge} {prose(n, f'n{n}')} {edge}" for n in (34, 35, 36) for edge in "pq"]
     return [*texts, f"{prose(50, 4)} between {prose(50, 4)}", passage.upper()]
 
 
@@ -82,10 +84,11 @@ def test_the_rest_keeps_its_layout_and_a_repeated_row_repeats_itself(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.lists(st.sampled_from([b"a ", b"ab ", b"b "]), min_size=1).map(b"".join), st.integers(1, 2)))
+@given(st.dictionaries(LEAVES, st.integers(1, 2)))
 def test_each_leaf_hangs_as_deep_as_its_longest_match(counts):
     leaves = sorted(counts)
-    found = {place: depth for place, depth, _ in deepest_nodes(leaves, [*map(counts.get, leaves)], 0, 0)}
+    nodes = deepest_nodes(leaves, [*map(counts.get, leaves)], 0, 0)
+    found = {place: depth for place, depth, _ in nodes}
     for place, leaf in enumerate(leaves):
         others = [other for other in leaves if other != leaf or counts[leaf] > 1]
         assert found[place] == max((common_words(leaf, other) for other in others), default=0)

@@ -43,7 +43,7 @@ def plain_spans(text):
 
 def test_secrets_by_their_looks_equal_a_plain_search(spark, sample_dir, tmp_path):
     draw = random.Random(1)
-    bits = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "😀", "abc", "AKIA", ACCESS, HEX]
+    bits = ["token", "API_KEY", "paſſword", *'=" \n😀', ": ", "abc", "AKIA", ACCESS, HEX]
     texts = [*ODD_TEXTS, "token=token = abcdefgh", HEX[:23], HEX[:24], ACCESS[:19], ACCESS[:20]]
     texts += ["".join(draw.choices(bits, k=40)) for _ in range(200)] + sample_texts(sample_dir)
     rows = by_id(jobs.secret_spans(spark, write_tables(tmp_path, documents=table_of(texts))))

@@ -53,7 +53,7 @@ def model(spark):
     draw, texts = random.Random(6), [prose(40, seed) for seed in range(400)]
     for number in range(60):
         texts[number] += " " + ", ".join(draw.choices(INSULTS, k=draw.randint(2, 4)))
-    labels = [(number, int(number < 60)) for number in range(400)] + [(None, 1), (399, None), (0, 0)]
+    labels = [(n, int(n < 60)) for n in range(400)] + [(None, 1), (399, None), (0, 0)]
     return train(documents(spark, texts), small(spark, LABELS, labels))
 
 

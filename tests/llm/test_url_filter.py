@@ -11,7 +11,9 @@ from tests.support import small
 
 def test_the_ready_made_rules(spark, tmp_path):
     expected = {
-        "https://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/1?x=/": (
+            ("www.example.com", "/en/1", "www.example.com/en/", "allow")
+        ),
         "http://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/en": ("example.com", "/en", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
