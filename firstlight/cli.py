@@ -22,6 +22,8 @@ from firstlight.plans import (
 from firstlight.session import build_session
 from firstlight.streaming.job import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _AREAS = (
     ingest,
     daily_active,
@@ -35,7 +37,7 @@ _AREAS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every ready-made job by name."""
     return {
         name: job
@@ -75,14 +77,14 @@ def _chosen_options(arguments: argparse.Namespace, function: Callable) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firstlight")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
-            help=text.splitlines()[0],
+            help=text.splitlines()[0].replace("%", "%%"),
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
@@ -93,11 +95,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default one of ``jobs()``."""
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firstlight").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = (offered or jobs())[arguments.job]
     spark = build_session(f"firstlight {arguments.job}")
     result = job(spark, arguments.data_dir, **_chosen_options(arguments, job))
     if arguments.result_dir:

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = passes.pop()
         while len(passes) > 1:
             labels = Lookup(_relabel(passes.pop().rows, "component", labels, "node"))
-        return keep(_relabel(passes[0].rows, "component", labels, "node") if passes else labels.rows)
+        if not passes:
+            return keep(labels.rows)
+        return keep(_relabel(passes[0].rows, "component", labels, "node"))
 
 
 def _draw(node: str, number: int) -> Column:

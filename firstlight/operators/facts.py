@@ -21,6 +21,7 @@ _MEMBERS = "page string, err string, actions string"
 _PAGE = "name string, stay_ms string"
 _ERROR = "code string, trace string"
 _ACTION = "kind string, target string, ts string"
+_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
 
 
 def log_facts(lines: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -31,7 +32,7 @@ def log_facts(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     """
     # Read as text, a string can't be told from the object that it spells. In this second reading
     # such strings begin with a space, and numbers keep all their digits.
-    marked = F.regexp_replace(with_quoted_decimals(F.col("body")), r'"(?=[{\[]|\\u00[57][bB])', '" ')
+    marked = F.regexp_replace(with_quoted_decimals(F.col("body")), _BEFORE_BRACKET, '" ')
     read = with_computed_once(
         lines.select("log_id", "mid", "ts", "body"),
         texts=F.from_json("body", _MEMBERS),
@@ -82,6 +83,8 @@ def _actions() -> Column:
         )
         return F.when(_is_object(element["shapes"]), fact)
 
-    readings = (F.from_json(f"{name}.actions", "array<string>").alias(name) for name in ("texts", "shapes"))
+    readings = (
+        F.from_json(f"{name}.actions", "array<string>").alias(name) for name in ("texts", "shapes")
+    )
     listed = F.when(F.col("shapes.actions").startswith("["), F.arrays_zip(*readings))
     return F.coalesce(F.transform(listed, action), F.array())

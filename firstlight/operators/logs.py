@@ -99,7 +99,8 @@ def _parsing_steps(
         "mi": F.lit("00"),
     }
     top_level = _as_strings(sorted({"start", "ts", *also}))
-    return json_text.read_members(text, f"{common_schema}, {top_level}"), rereading, members, derived
+    schema = f"{common_schema}, {top_level}"
+    return json_text.read_members(text, schema), rereading, members, derived
 
 
 def usable(parsed: DataFrame) -> DataFrame:

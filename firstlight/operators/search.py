@@ -92,7 +92,8 @@ def file_requests(requests: DataFrame) -> Lookup:
     """The saved searches, each under the terms of its most selective condition."""
     exact_term = F.coalesce(F.col("match_id").cast("string"), "actor_name")
     return Lookup(
-        requests.select("request_id", "match_id", "actor_name", tokens("match_text").alias("_words"))
+        requests.withColumn("_words", tokens("match_text"))
+        .select("request_id", "match_id", "actor_name", "_words")
         .withColumn("_by_words", exact_term.isNull() & F.col("_words").isNotNull())
         .withColumn("_term", F.array(F.coalesce(exact_term, F.lit(_ANY_MOVIE))))
         .withColumn("_term", F.explode(F.expr("IF(_by_words, _words, _term)")))

@@ -111,7 +111,8 @@ def offset_store_handover(
         if run < runs and not brokers:
             source = _as_it_was(spark, source, hours_back=24 * (runs - run))
         job = TopicCopy(spark, run_folder(folder), group=group, offset_store=store)
-        job.run(job.resume(source, store.as_ledger()), replace(pace, live=pace.live and run == runs))
+        records = job.resume(source, store.as_ledger())
+        job.run(records, pace if run == runs else replace(pace, live=False))
         rows += [(run, *account) for account in _account_for(job, topic)]
     return few_rows(spark, _HANDOVER, rows)
 
@@ -208,7 +209,8 @@ def _as_it_was(spark: SparkSession, topic: FileTopic, hours_back: int) -> FileTo
 
 def _account_for(job: TopicCopy, topic: str) -> list[tuple]:
     """Per partition: how and where a run began, what it delivered and what the store now says."""
-    own = job.offset_store.load().where((F.col("topic") == topic) & (F.col("group_id") == job.group))
+    is_own = (F.col("topic") == topic) & (F.col("group_id") == job.group)
+    own = job.offset_store.load().where(is_own)
     saved = dict(own.select("partition_id", "saved_offset").collect())
     delivered = dict(job.delivered().groupBy("partition_id").count().collect())
     starts, modes = (dict(job.subscription()[name]) for name in ("starts", "modes"))

@@ -29,7 +29,14 @@ from firstlight.streaming.collector import Collector
 from firstlight.streaming.consumer import REJECT_COLUMNS
 from firstlight.streaming.events import EventLanding
 from firstlight.streaming.job import CATCH_UP, Pace
-from firstlight.workspace import cached, job_folder, materialize, run_folder, scratch_space, together
+from firstlight.workspace import (
+    cached,
+    job_folder,
+    materialize,
+    run_folder,
+    scratch_space,
+    together,
+)
 
 
 def collect_logs(
@@ -52,7 +59,8 @@ def collect_logs(
 
     With ``brokers`` the topics are Kafka's, and only the quarantined requests are returned.
     """
-    folder, broker = job_folder(spark, "collector", out_dir), KafkaSink(brokers) if brokers else None
+    folder = job_folder(spark, "collector", out_dir)
+    broker = KafkaSink(brokers) if brokers else None
     job = Collector(spark, folder, zone, archive_dir, topics_dir, broker)
     job.run(stream_table(spark, data_dir, "app_logs", pace.files_per_batch), pace)
     return job.routed_lines()

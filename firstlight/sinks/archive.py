@@ -31,7 +31,8 @@ def archivable(lines: DataFrame) -> DataFrame:
 def in_hourly_files(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     """Deal requests out so that each task, and so each file of a day, has just one clock hour."""
     per_hour = max(1, shuffle_tasks(lines.sparkSession) // 24)
-    task = local_hour("received_at", zone).cast("int") * per_hour + F.pmod(F.hash("log_id"), per_hour)
+    hour = local_hour("received_at", zone).cast("int")
+    task = hour * per_hour + F.pmod(F.hash("log_id"), per_hour)
     return lines.repartitionById(24 * per_hour, task)
 
 

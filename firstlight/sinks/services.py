@@ -61,12 +61,18 @@ class SearchIndexSink:
         address = F.to_json(F.struct("index_name", "doc_id"))
         rest = F.regexp_replace("doc", r"\A\s*\{\s*", "")
         comma = F.when(rest.startswith("}"), "").otherwise(",")
-        texts = documents.select(F.concat(F.left(address, F.length(address) - 1), comma, rest).alias("doc"))
-        as_json = {"es.resource": "{index_name}", "es.mapping.id": "doc_id", "es.input.json": "true"}
+        addressed = F.concat(F.left(address, F.length(address) - 1), comma, rest)
+        texts = documents.select(addressed.alias("doc"))
+        as_json = {
+            "es.resource": "{index_name}",
+            "es.mapping.id": "doc_id",
+            "es.input.json": "true",
+        }
         return _send(texts, self.connector, self.writer_options() | as_json)
 
     def delete(self, documents: DataFrame) -> int:
-        return _send(documents, self.connector, self.writer_options() | {"es.write.operation": "delete"})
+        options = self.writer_options() | {"es.write.operation": "delete"}
+        return _send(documents, self.connector, options)
 
 
 def _send(rows: DataFrame, connector: str, options: Mapping[str, str]) -> int:

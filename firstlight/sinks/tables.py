@@ -77,7 +77,8 @@ class Table:
 
         It is given the new parts before any reader sees them. Later batches are not affected.
         """
-        first, last = min(part.first_batch for part in parts), max(part.last_batch for part in parts)
+        first = min(part.first_batch for part in parts)
+        last = max(part.last_batch for part in parts)
         self._write(rows, first - 1, last, check)
         for part in parts:
             self._own.discard(part.path)
@@ -119,7 +120,8 @@ class Table:
         If ``partitions`` are given, no others are even listed.
         """
         current, covered_from = [], {}
-        for part in sorted(self._finished(partitions), key=lambda p: (-p.last_batch, p.first_batch)):
+        finished = self._finished(partitions)
+        for part in sorted(finished, key=lambda p: (-p.last_batch, p.first_batch)):
             if part.last_batch < covered_from.get(part.partition, before):
                 covered_from[part.partition] = part.first_batch
                 current.append(part)
@@ -140,7 +142,9 @@ class Table:
         unfinished += files.find(self.spark, self._notices)
         return [part for part in found if part.path.rpartition("/")[2] not in unfinished]
 
-    def _list(self, names: str, partitions: Collection[tuple[str, ...]] | None = None) -> list[Part]:
+    def _list(
+        self, names: str, partitions: Collection[tuple[str, ...]] | None = None
+    ) -> list[Part]:
         if partitions is None:
             places = [[f"{column}=*" for column in self.partition_by]]
         else:
@@ -154,7 +158,7 @@ class Table:
         return parts
 
     def _folder_pattern(self, column: str, value: str) -> str:
-        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         return files.literal(naming.getPartitionPathString(column, value))
 
     def _write(

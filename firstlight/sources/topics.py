@@ -53,7 +53,8 @@ class FileTopic:
         own, partition, offset = F.col("topic") == self.name, *map(F.col, POSITION)
         if self.ends is None:
             return own
-        return own & _any([(partition == number) & (offset < end) for number, end in self.ends.items()])
+        so_far = [(partition == number) & (offset < end) for number, end in self.ends.items()]
+        return own & _any(so_far)
 
 
 def from_offsets(starts: Mapping[int, int]) -> Column:
@@ -61,7 +62,7 @@ def from_offsets(starts: Mapping[int, int]) -> Column:
     partition, offset = map(F.col, POSITION)
     reached = [(partition == number) & (offset >= start) for number, start in starts.items()]
     numbers = sorted(starts)
-    others = [(partition > low) & (partition < high) for low, high in pairwise(numbers) if low + 1 < high]
+    others = [partition.between(a + 1, b - 1) for a, b in pairwise(numbers) if a + 1 < b]
     return _any([*reached, *others, partition < numbers[0], partition > numbers[-1]])
 
 
@@ -131,7 +132,9 @@ class KafkaTopic:
         rows = [(self.name, place.partition(), firsts[place], ends[place]) for place in places]
         return few_rows(spark, _BOUNDS, rows)
 
-    def stream_options(self, spark: SparkSession, starts: Mapping[int, int] | None) -> dict[str, str]:
+    def stream_options(
+        self, spark: SparkSession, starts: Mapping[int, int] | None
+    ) -> dict[str, str]:
         return {
             "startingOffsets": self.starting_offsets(starts),
             "maxOffsetsPerTrigger": str(shuffle_tasks(spark) * _BATCH_RECORDS_PER_TASK),

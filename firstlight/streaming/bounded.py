@@ -65,13 +65,15 @@ class BoundedDedup(StreamJob):
                 F.timestamp_seconds(day * DAY_SECONDS).alias("day"),
             )
         )
-        firsts = first_in_stream(records.withWatermark("day", f"{delay} days"), ["day", "key"], ARRIVAL)
+        timed = records.withWatermark("day", f"{delay} days")
+        firsts = first_in_stream(timed, ["day", "key"], ARRIVAL)
         return beside_folded(records.drop("day"), firsts.drop("day"))
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
         records, folded = own_rows(rows), folded_rows(rows)
         fresh = folded.where("is_new").select(records.columns)
-        forgotten = self.hold(first_per_key(records, ["key"], ARRIVAL).join(folded, "key", "left_anti"))
+        forgotten = first_per_key(records, ["key"], ARRIVAL).join(folded, "key", "left_anti")
+        forgotten = self.hold(forgotten)
         if not forgotten.isEmpty():
             fresh = fresh.unionByName(self._not_stored(forgotten, batch_id))
         kept = in_even_files(usable(fresh).select(*DEVICE_DAY, "ts"), ["dt"])

@@ -102,7 +102,8 @@ class Consumer(StreamJob):
         def plan() -> dict:
             own = ledger.where((F.col("topic") == topic.name) & (F.col("group_id") == self.group))
             bounds = topic.bounds(self.spark).withColumn("group_id", F.lit(self.group))
-            starts = start_positions(bounds, own).select("partition_id", "start_offset", "start_mode")
+            positions = start_positions(bounds, own)
+            starts = positions.select("partition_id", "start_offset", "start_mode")
             return _subscription(
                 *together(self.spark, starts.collect, lambda: own.agg(F.max("batch_id")).first()[0])
             )

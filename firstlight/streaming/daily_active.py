@@ -53,7 +53,10 @@ class DailyActive(FoldingConsumer):
         marks = records.groupBy("partition_id", F.bitmap_bucket_number(offset).alias("bucket")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("offsets")
         )
-        steps = partial(super().consume, records, batch_id), partial(self.marks.append, marks, batch_id)
+        steps = (
+            partial(super().consume, records, batch_id),
+            partial(self.marks.append, marks, batch_id),
+        )
         return together(self.spark, *steps)[0]
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
@@ -75,7 +78,8 @@ class DailyActive(FoldingConsumer):
 
     def accounts(self) -> DataFrame:
         """What became of each partition's records, counted from the job's own tables."""
-        ends = self.ledger.read().groupBy("partition_id").agg(F.max("until_offset").alias("saved_offset"))
+        saved_offset = F.max("until_offset").alias("saved_offset")
+        ends = self.ledger.read().groupBy("partition_id").agg(saved_offset)
         read = (
             self.marks.read()
             .groupBy("partition_id", "bucket")

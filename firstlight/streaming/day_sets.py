@@ -45,8 +45,8 @@ class ArrivalDayIndexes:
         )
 
     def revise(self, passed: DataFrame, withdrawn: DataFrame, batch_id: int) -> int:
-        """File the startups that ``passed``, and unfile those, by device and arrival, that didn't."""
-        hold, index_date = self.job.hold, local_day("appended_at", self.job.zone).alias("index_date")
+        """File the startups that ``passed``, and take out the ``withdrawn`` ones."""
+        index_date = local_day("appended_at", self.job.zone).alias("index_date")
         passed = passed.select(index_date, *DAU_COLUMNS, *ARRIVAL)
         withdrawn = withdrawn.select(index_date, "mid", *POSITION)
         touched = passed.select(_DOCUMENT).union(withdrawn.select(_DOCUMENT))
@@ -59,7 +59,7 @@ class ArrivalDayIndexes:
         inherited = documents.join(stored, _DOCUMENT, "left_anti").withColumns(
             dict.fromkeys(POSITION, F.lit(-1))
         )
-        writes = hold(
+        writes = self.job.hold(
             stored.join(withdrawn, self.writes.key, "left_anti")
             .unionByName(passed)
             .unionByName(inherited, allowMissingColumns=True)
@@ -82,7 +82,8 @@ class ResumedIndexer(LogConsumer):
     def __init__(self, *args, search_index: SearchIndexSink | None = None, **options):
         super().__init__(*args, **options)
         self.indexes = ArrivalDayIndexes(self, search_index)
-        self.seen = self.keyed_table("seen", f"{SEEN_DEVICES}, {ARRIVAL_FIELDS}", DEVICE_DAY, ["dt"])
+        members = f"{SEEN_DEVICES}, {ARRIVAL_FIELDS}"
+        self.seen = self.keyed_table("seen", members, DEVICE_DAY, ["dt"])
 
     def take_over(self, index: DataFrame, seen: DataFrame) -> None:
         """Copy the earlier job's tables; does nothing after the first start.
@@ -109,7 +110,7 @@ class ResumedIndexer(LogConsumer):
 class ExpiringDedup(LogConsumer):
     """Writes the startups that pass to ``emitted``. A set expires after a day without records.
 
-    The state is ``sets``: one row per set, with when it was opened and last renewed. Its members are
+    The state is ``sets``: a row per set, with when it was opened and last renewed. Its members are
     the rows of ``emitted`` that arrived in that time, so a day's devices never gather under one
     state key, and an expired set holds none. A record that is read late may join two sets into
     one. That only ever takes emissions back, so suppressed records needn't be kept.
@@ -133,7 +134,8 @@ class ExpiringDedup(LogConsumer):
         before = self.emitted.matching(firsts, batch_id, on=DEVICE_DAY)
         joined = sets.where(F.col("formerly") > 1).select("dt")
         if not joined.isEmpty():
-            before = before.unionByName(self.emitted.matching(joined, batch_id, on=["dt"])).distinct()
+            whole_days = self.emitted.matching(joined, batch_id, on=["dt"])
+            before = before.unionByName(whole_days).distinct()
         after = self.hold(self._first_in_each_set(firsts.unionByName(before), sets))
         report, changed = together(
             self.spark,
@@ -172,7 +174,8 @@ class ExpiringDedup(LogConsumer):
         )
 
     def _first_in_each_set(self, startups: DataFrame, sets: DataFrame) -> DataFrame:
-        arrived_within = F.unix_micros("appended_at").between(F.col("opened_us"), F.col("renewed_us"))
+        arrival = F.unix_micros("appended_at")
+        arrived_within = arrival.between(F.col("opened_us"), F.col("renewed_us"))
         # At most one row per calendar day and day of arrival, however many records there are.
         members = startups.join(F.broadcast(sets), "dt").where(arrived_within)
         members = members.select(*self.emitted.columns, "opened_us")

@@ -11,7 +11,7 @@ from firstlight.streaming.job import Pace
 from tests.support import add_file, assert_rows, at, data_files, day, line
 
 # Made-up bodies that a reader of lines could damage.
-BODIES = ['﻿{"start":1}', "two\nlines", "", "ends in a return\r", "é" * 40, "\n"]
+BODIES = ['\ufeff{"start":1}', "two\nlines", "", "ends in a return\r", "é" * 40, "\n"]
 
 
 def requests_of(days):
@@ -42,7 +42,7 @@ def test_closed_days_end_in_one_file_with_the_same_lines(spark, tmp_path):
     figures = text.count(b"\n"), len(text), sum(map(zlib.crc32, text.split(b"\n")))
     assert_rows(
         ingest.archive_compaction(spark, data_dir),
-        [(day(0), True, *figures, len(BODIES), 1), (day(1), False, *figures, len(BODIES), len(BODIES))],
+        [(day(0), True, *figures, 6, 1), (day(1), False, *figures, 6, 6)],
     )
 
 

@@ -51,7 +51,10 @@ def write_in_three_files(data_dir, order: str) -> str:
 
 @pytest.mark.parametrize(
     "name, order",
-    [*product(STREAMS, ["shuffled"]), *product([*WITH_SEEN_SETS, BOUNDED], ["shuffled", "by partition"])],
+    [
+        *product(STREAMS, ["shuffled"]),
+        *product([*WITH_SEEN_SETS, BOUNDED], ["shuffled", "by partition"]),
+    ],
 )
 def test_three_batches_with_a_crash(spark, tmp_path, out_dir, monkeypatch, name, order):
     data_dir = write_in_three_files(tmp_path, order)

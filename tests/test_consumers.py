@@ -63,7 +63,8 @@ def test_runs_that_share_only_the_offset_store_deliver_each_record_once(spark, t
     add_file(tmp_path, "offset_ledger", [save(0, 1, 0, 1), save(1, 1, 0, 99), other])
     records = [record(0, 0, "read"), record(1, 30, "a"), record(1, 30, "a"), record(2, 1, "b")]
     records += [record(3, 30, "c"), record(5, 0, "idle", 1), record(0, 30, "added late", 2)]
-    data_dir, options = add_file(tmp_path, "topic_records", records), {"group": "G", "store_dir": out_dir}
+    data_dir = add_file(tmp_path, "topic_records", records)
+    options = {"group": "G", "store_dir": out_dir}
     assert_rows(
         offset_store_handover(spark, data_dir, **options),
         [(1, 0, "saved", 1, 2, 3), (1, 1, "reset", 6, 0, 6)]

@@ -188,7 +188,7 @@ def test_only_days_that_have_left_the_state_are_looked_up(spark, tmp_path, out_d
         [startup(0, 5, "a", 5), startup(1, 5, "b", 5), startup(2, 5, "ahead", year + 1)],
         [startup(3, year, "c", year), startup(4, year, "far ahead", 9 * year)],
         [startup(5, year + 2, "ahead", year + 2)],
-        [startup(0, 3, "a", 3, partition=1), startup(6, year + 3, "b", 7), startup(7, year + 3, "c", year + 3)],
+        [startup(0, 3, "a", 3, 1), startup(6, year + 3, "b", 7), startup(7, year + 3, "c", year)],
     )
     read, load = set(), Table.load
 
@@ -216,15 +216,19 @@ def test_a_repeated_row_moves_no_position_and_counts_once(spark, tmp_path, out_d
 def test_a_document_comes_back_when_the_write_that_replaced_it_is_withdrawn(spark, tmp_path):
     add_file(tmp_path, "dau_index", [stored("a", 1)])
     add_file(tmp_path, "seen_devices", [])
-    add_file(tmp_path, "offset_ledger", [("STARTUP", "DAU_GROUP", n, 0, 0, 0, at()) for n in (0, 1)])
+    saves = [("STARTUP", "DAU_GROUP", partition, 0, 0, 0, at()) for partition in (0, 1)]
+    add_file(tmp_path, "offset_ledger", saves)
     data_dir = add_batches(tmp_path, [startup(0, 30, "a", 5)], [startup(0, 2, "a", 2, partition=1)])
     index = daily_active.dau_resume(spark, data_dir, pace=FILE_BY_FILE)
-    assert_rows(index.select("index_date", "dt", "hr"), [(day(0), day(0), "02"), (day(1), day(1), "09")])
+    expected = [(day(0), day(0), "02"), (day(1), day(1), "09")]
+    assert_rows(index.select("index_date", "dt", "hr"), expected)
 
 
 def test_a_record_read_late_joins_two_sets_for_all_their_devices(spark, tmp_path):
     data_dir = add_batches(
-        tmp_path, [startup(0, 1, "a", 1), startup(1, 41, "a", 1)], [startup(0, 20, "b", 1, partition=1)]
+        tmp_path,
+        [startup(0, 1, "a", 1), startup(1, 41, "a", 1)],
+        [startup(0, 20, "b", 1, partition=1)],
     )
     index = daily_active.dau_stream_processing_day(spark, data_dir, pace=FILE_BY_FILE)
     assert_rows(index.select("index_name", "mid"), [(f"dau_info_{day(0)}", mid) for mid in "ab"])

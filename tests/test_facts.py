@@ -22,18 +22,22 @@ def test_unquoted_decimals_keep_their_digits(spark):
         ),
     }
     parsed = parse_lines(small(spark, "body string", zip(expected)), "body")
-    assert_rows(parsed.where("reason IS NULL").select("mid", "ar", "vc", "ts", "dt"), expected.values())
+    usable = parsed.where("reason IS NULL").select("mid", "ar", "vc", "ts", "dt")
+    assert_rows(usable, expected.values())
 
 
 def test_only_objects_become_facts_and_a_rerun_doubles_none(spark, tmp_path, out_dir):
     head = f'{{"common":{{"mid":"a"}},"ts":{millis(1)}'
     full = (
-        f'{head},"page":{{"name":"{{x","stay_ms":"12.9"}},"err":{{"code":7,"trace":{{"b": 1, "a": [2]}}}},'
-        f'"actions":[1,{{"kind":"tap","ts":{millis(25)}}},"{{}}",null,{{"target":true,"ts":"soon"}}]}}'
+        f'{head},"page":{{"name":"{{x","stay_ms":"12.9"}},'
+        '"err":{"code":7,"trace":{"b": 1, "a": [2]}},'
+        f'"actions":[1,{{"kind":"tap","ts":{millis(25)}}},'
+        '"{}",null,{"target":true,"ts":"soon"}]}'
     )
     spelled = f'{head},"page":"{{\\"name\\":1}}","err":[],"actions":"[{{}}]"}}'
     bodies = [full, full, spelled, "junk"]
-    data_dir = add_file(tmp_path, "app_logs", [(9 - n, at(), 0, body) for n, body in enumerate(bodies)])
+    requests = [(9 - n, at(), 0, body) for n, body in enumerate(bodies)]
+    data_dir = add_file(tmp_path, "app_logs", requests)
     split_log_facts(spark, data_dir, out_dir=out_dir)
     line_clock, own_clock = ("a", day(0), millis(1), "{x"), ("a", day(1), millis(25), "{x")
     assert_rows(

@@ -66,7 +66,8 @@ def test_a_search_without_conditions_sends_no_task_all_movies(spark, no_broadcas
     movies = frame(spark, "movies", [(str(number), number, "x", 1.0, []) for number in range(3000)])
     searches = file_requests(frame(spark, "search_requests", [(1, None, None, None, 0, 5)]))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        per_task = match_requests(movies, searches).groupBy(F.spark_partition_id()).count().toPandas()
+        matches = match_requests(movies, searches)
+        per_task = matches.groupBy(F.spark_partition_id()).count().toPandas()
     assert per_task["count"].sum() == 3000 and per_task["count"].max() < 3000 / 3
 
 
@@ -94,7 +95,8 @@ def test_scratch_tables_go_with_their_block_but_results_stay(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["enrich_startup_json", "log_field_profile", "movie_index_merge", "search_alerts_stream"]
+    "name",
+    ["enrich_startup_json", "log_field_profile", "movie_index_merge", "search_alerts_stream"],
 )
 def test_jobs_leave_the_session_s_settings_as_they_were(spark, empty_dir, name):
     before = spark.conf.getAll

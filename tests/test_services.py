@@ -86,9 +86,14 @@ def test_the_collector_job_takes_a_broker(spark, tmp_path, handed_over):
 def test_a_withdrawn_document_leaves_its_arrival_day_index(spark, tmp_path, handed_over):
     add_file(tmp_path, "topic_records", [record(0, 25, line("a", millis(5)))])
     data_dir = add_file(tmp_path, "topic_records", [record(0, 4, line("a", millis(4)), 1)])
-    JOBS["dau_stream_processing_day"](spark, data_dir, search_nodes=NODES, pace=Pace(files_per_batch=1))
+    pace = Pace(files_per_batch=1)
+    JOBS["dau_stream_processing_day"](spark, data_dir, search_nodes=NODES, pace=pace)
     assert {options["es.resource"] for options, _ in handed_over} == {"dau_info_{index_date}"}
-    steps = [(options["es.write.operation"], row.index_date) for options, rows in handed_over for row in rows]
+    steps = [
+        (options["es.write.operation"], row.index_date)
+        for options, rows in handed_over
+        for row in rows
+    ]
     assert steps == [("index", day(1)), ("index", day(0)), ("delete", day(1))]
 
 
@@ -105,7 +110,12 @@ def test_bulk_writes_reach_the_indexes_that_they_name(spark, tmp_path, handed_ov
 
 @pytest.mark.parametrize(
     "name, first_start",
-    [("dau_resume", 4), ("resume_from_offsets", 4), ("offset_store_handover", 4), ("subscribe_latest", 9)],
+    [
+        ("dau_resume", 4),
+        ("resume_from_offsets", 4),
+        ("offset_store_handover", 4),
+        ("subscribe_latest", 9),
+    ],
 )
 def test_a_broker_is_joined_at_the_saved_positions(spark, tmp_path, monkeypatch, name, first_start):
     for table in ("dau_index", "seen_devices", "topic_records"):
