@@ -9,11 +9,12 @@ from firstlight.operators.grouping import first_per_key
 from firstlight.operators.logs import parse_lines, usable
 from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY
-from firstlight.streaming.consumer import LogConsumer
+from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report, StreamJob
+from firstlight.streaming.state import first_of_recent_days
 
 
-class HourlyCounters(LogConsumer):
+class HourlyCounters(FoldingConsumer):
     """Keeps ``counters`` of the devices first seen in each hour, with the day's running total."""
 
     columns = (*DEVICE_DAY, "hr")
@@ -27,9 +28,17 @@ class HourlyCounters(LogConsumer):
             "counters", "dt string, hr string, devices bigint, devices_so_far bigint", ["dt", "hr"]
         )
 
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        firsts = first_of_recent_days(lines.drop("hr"), records, "mid")
+        return firsts.select(*DEVICE_DAY, "is_new", "is_changed")
+
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        firsts = self.hold(first_per_key(lines, DEVICE_DAY, ARRIVAL))
-        winners = self.hold(self.counted.earlier_than_stored(firsts, [*ARRIVAL, "hr"], batch_id))
+        firsts = first_per_key(lines, DEVICE_DAY, ARRIVAL)
+        firsts = self.hold(firsts.join(self.folded, [*DEVICE_DAY], "left"))
+        # Only the table knows the hour of a displaced startup, and the days that left the state.
+        unsure = firsts.where(F.coalesce(F.col("is_changed") & ~F.col("is_new"), F.lit(True)))
+        looked_up = self.counted.earlier_than_stored(unsure, [*ARRIVAL, "hr"], batch_id)
+        winners = self.hold(looked_up.unionByName(firsts.where("is_new"), allowMissingColumns=True))
         gained = winners.select("dt", "hr", F.lit(1).alias("devices"))
         lost = winners.where(F.col("stored").isNotNull()).select("dt", "stored.hr", F.lit(-1))
         old = self.counters.matching(winners.select("dt").distinct(), batch_id, on=["dt"])

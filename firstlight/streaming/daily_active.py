@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.defaults import DAU_GROUP, ZONE
-from firstlight.functions.clock import DAY_SECONDS, day_number
 from firstlight.operators.first_seen import first_arrivals
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, DAU_RECORD, DEVICE_DAY
 from firstlight.sinks.services import SearchIndexSink
 from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report
-from firstlight.streaming.state import first_in_stream
+from firstlight.streaming.state import first_of_recent_days
 from firstlight.workspace import together
 
 
 class DailyActive(FoldingConsumer):
     """Keeps the table ``dau``, divided by event day, and optionally a search index beside it.
 
-    The state store knows the devices of the last ``state_days``, by the broker's clock, and is
+    The state store knows the devices of the last month, by the broker's clock, and is
     committed with the batch, so no failure can mark a device and lose its document. A record may
     still be as late as it likes: for an older day, that day of the table is looked up instead.
     """
 
-    state_days = 31
-
     def __init__(
         self,
         spark: SparkSession,
@@ -41,12 +38,7 @@ class DailyActive(FoldingConsumer):
         self.marks = self.log_table("marks", "partition_id bigint, bucket bigint, offsets binary")
 
     def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
-        # Only this branch, which yields no rows, moves the watermark; a device's clock can't.
-        clock = records.select(F.col("appended_at").alias("day"))
-        clock = clock.withWatermark("day", f"{self.state_days} days").where(F.col("day").isNull())
-        day = F.timestamp_seconds(day_number("dt").cast("bigint") * DAY_SECONDS)
-        timed = clock.unionByName(lines.withColumn("day", day), allowMissingColumns=True)
-        return first_in_stream(timed, ["day", "mid"], ARRIVAL).drop("day")
+        return first_of_recent_days(lines, records, "mid")
 
     def consume(self, records: DataFrame, batch_id: int) -> Report:
         offset = F.col("record_offset")

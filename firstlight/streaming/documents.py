@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from firstlight import files
 from firstlight.defaults import MOVIE_INDEX
-from firstlight.functions.clock import local_day
 from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.operators.documents import MOVIE_COLUMNS, check_writes, read_movies
 from firstlight.operators.grouping import last_per_key
@@ -16,10 +15,17 @@ from firstlight.schemas import DOC_WRITES
 from firstlight.sinks.services import SearchIndexSink
 from firstlight.sources.tables import stream_files
 from firstlight.streaming.job import Report, StreamJob
+from firstlight.streaming.state import STATE_ON_DISK, beside_folded, folded_rows, own_rows
 
 
 class DocumentWriter(StreamJob):
-    """Keeps ``documents``, divided by index: per id the whole text of its greatest good write."""
+    """Keeps ``documents``, divided by index: per id the whole text of its greatest good write.
+
+    The state store knows every write's id and every document, so no batch reads the table.
+    """
+
+    output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, *args, search_index: SearchIndexSink | None = None, **options):
         super().__init__(*args, **options)
@@ -31,9 +37,6 @@ class DocumentWriter(StreamJob):
             key=["index_name", "doc_id"],
             partition_by=["index_name"],
         )
-        self.handled = self.keyed_table(
-            "handled_writes", "dt string, write_id bigint", ["dt", "write_id"], ["dt"]
-        )
         self.quarantine = self.log_table("quarantine", f"{DOC_WRITES}, reason string")
 
     def submit(self, write_id: int, index_name: str, doc_id: str, doc: str) -> None:
@@ -50,38 +53,21 @@ class DocumentWriter(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         inbox = files.make_folder(self.spark, self.inbox)
-        return stream.unionByName(stream_files(self.spark, inbox, DOC_WRITES))
-
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct().withColumn("dt", local_day("sent_at", self.zone))
+        writes = stream.unionByName(stream_files(self.spark, inbox, DOC_WRITES))
+        fresh, key = check_writes(writes.dropDuplicates(["write_id"])), self.documents.key
+        good = usable(fresh).select(*key, "write_id", "doc")
+        return beside_folded(fresh, last_per_key(good, key, ["write_id"], doc_version=F.count("*")))
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
-        fresh = self.hold(check_writes(self.handled.absent(rows, batch_id)))
-        return self.side_by_side(
-            documents=lambda: self._save(self._revise(fresh, batch_id), batch_id),
+        fresh, documents = own_rows(rows), folded_rows(rows)
+        report = self.side_by_side(
+            documents=lambda: self.documents.upsert(documents, batch_id),
             failed=lambda: self.quarantine.append(rejected(fresh), batch_id),
             saved=usable(fresh).count,
-            new_writes=lambda: self.handled.upsert(fresh, batch_id),
         )
-
-    def _save(self, documents: DataFrame, batch_id: int) -> int:
         if self.search_index:
-            documents = self.hold(documents)
-            self.search_index.write_texts(documents)
-        return self.documents.upsert(documents, batch_id)
-
-    def _revise(self, writes: DataFrame, batch_id: int) -> DataFrame:
-        """The written documents' new rows. A stored text is read only where it stays the newest."""
-        key = self.documents.key
-        good = usable(writes).select(*key, "write_id", "doc")
-        newest = self.hold(last_per_key(good, key, ["write_id"], writes=F.count("*")))
-        version = F.col("writes") + F.coalesce("stored.doc_version", F.lit(0))
-        compared = self.documents.with_stored(newest, ["write_id", "doc_version"], batch_id)
-        counted = self.hold(compared.withColumn("doc_version", version))
-        came_late = (F.col("write_id") < F.col("stored.write_id")).eqNullSafe(True)
-        late = counted.where(came_late).select(*key, "doc_version")
-        recounted = self.documents.matching(late, batch_id).drop("doc_version").join(late, key)
-        return counted.where(~came_late).select(*recounted.columns).union(recounted)
+            report["indexed"] = self.search_index.write_texts(documents)
+        return report
 
 
 class SearchAlerts(StreamJob):

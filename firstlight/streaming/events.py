@@ -16,14 +16,15 @@ from firstlight.operators.visits import (
     with_first_event,
 )
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS
-from firstlight.streaming.consumer import LogConsumer
+from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report, StreamJob
+from firstlight.streaming.state import first_of_recent_days
 
 _LONG_SESSION_MS = 12 * 3600 * 1000
 _LONG_SHELF = "long"
 
 
-class EventLanding(LogConsumer):
+class EventLanding(FoldingConsumer):
     """Keeps ``events``, divided by day and hour, with the first record of each distinct line."""
 
     columns = ("dt", "hr", "mid", "ts", "record_value")
@@ -38,10 +39,17 @@ class EventLanding(LogConsumer):
             partition_by=["dt", "hr"],
         )
 
+    def fold(self, lines: DataFrame, records: DataFrame) -> DataFrame:
+        digests = lines.select("dt", digest("record_value").alias("digest"), *ARRIVAL)
+        return first_of_recent_days(digests, records, "digest").select("digest", "is_changed")
+
     def store(self, lines: DataFrame, batch_id: int) -> Report:
         lines = lines.withColumn("digest", digest("record_value"))
-        firsts = self.hold(first_per_key(lines, self.events.key, ARRIVAL))
-        new = self.events.earlier_than_stored(firsts, ARRIVAL, batch_id)
+        firsts = first_per_key(lines, ["digest"], ARRIVAL)
+        firsts = self.hold(firsts.join(self.folded, "digest", "left"))
+        forgotten = firsts.where(F.col("is_changed").isNull())
+        late = self.events.earlier_than_stored(forgotten, ARRIVAL, batch_id)
+        new = firsts.where("is_changed").unionByName(late.drop("stored"))
         return {"written": self.events.upsert(new, batch_id)}
 
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.functions.clock import DAY_SECONDS, day_number
 from firstlight.operators.grouping import first_per_key
+from firstlight.schemas import ARRIVAL
 from firstlight.session import SMALL_BATCHES
 
 # The keys of many days are too many for the executors' heaps.
@@ -17,6 +19,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STATE_DAYS = 31
+
 _FOLDED = "_folded"
 
 
@@ -33,6 +37,20 @@ def first_in_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str])
     return firsts.withColumns(flags).drop("_came", "_key_came")
 
 
+def first_of_recent_days(lines: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """``first_in_stream`` by arrival for each day ``dt`` and ``key`` of some ``records``' lines.
+
+    A day leaves the state ``STATE_DAYS`` later by the broker's clock, and its lines then yield no
+    row. The caller must look such keys up in its table.
+    """
+    # Only this branch, which yields no rows, moves the watermark, so a device's clock can't.
+    clock = records.select(F.col("appended_at").alias("_day"))
+    clock = clock.withWatermark("_day", f"{STATE_DAYS} days").where(F.col("_day").isNull())
+    day = F.timestamp_seconds(day_number("dt").cast("bigint") * DAY_SECONDS)
+    timed = clock.unionByName(lines.withColumn("_day", day), allowMissingColumns=True)
+    return first_in_stream(timed, ["_day", key], ARRIVAL).drop("_day")
+
+
 def beside_folded(rows: DataFrame, folded: DataFrame) -> DataFrame:
     """One stream that hands a batch both its own rows and the aggregates that they went into."""
     packed = folded.select(F.struct("*").alias(_FOLDED))

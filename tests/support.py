@@ -24,16 +24,18 @@ DAY_ONE = datetime(2024, 3, 9, 16, tzinfo=UTC)
 _INSTANT = pa.timestamp("us", "UTC")
 _CAST = pa.list_(pa.struct({"actor_id": pa.int64(), "actor_name": pa.string()}))
 _TYPES = {
-    **dict.fromkeys(["received_at", "appended_at", "saved_at", "sent_at"], _INSTANT),
+    **dict.fromkeys(["received_at", "appended_at", "saved_at", "sent_at", "reviewed_at"], _INSTANT),
     **dict.fromkeys(["log_id", "sender_id", "partition_id", "record_offset", "ts"], pa.int64()),
     **dict.fromkeys(["batch_id", "from_offset", "until_offset", "movie_id"], pa.int64()),
-    **dict.fromkeys(["write_id", "bulk_id", "request_id", "match_id"], pa.int64()),
+    **dict.fromkeys(["write_id", "bulk_id", "request_id", "match_id", "review_id"], pa.int64()),
     **dict.fromkeys(["page_from", "page_size"], pa.int32()),
     "score": pa.float64(),
     "actor_list": _CAST,
 }
 COLUMNS = {
     "app_logs": "log_id received_at sender_id body",
+    "edge_logs": "log_id received_at sender_id body",
+    "device_reviews": "review_id mid reviewed_at verdict",
     "topic_records": "topic partition_id record_offset appended_at record_key record_value",
     "offset_ledger": "topic group_id partition_id batch_id from_offset until_offset saved_at",
     "seen_devices": "dt mid",

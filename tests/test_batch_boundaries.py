@@ -43,7 +43,7 @@ def write_in_three_files(data_dir, order: str) -> str:
     if order == "by partition":
         tables["topic_records"].sort(key=lambda row: row[1:3])
     for name in COLUMNS:
-        rows, files = tables[name], 3 if name in STREAMED else 1
+        rows, files = tables.get(name, []), 3 if name in STREAMED else 1
         for n in range(files):
             add_file(data_dir, name, rows[n * len(rows) // files : (n + 1) * len(rows) // files])
     return str(data_dir)
