@@ -78,10 +78,13 @@ def learn_norms(signals: DataFrame) -> dict[str, dict[str, float]]:
 def score_devices(
     signals: DataFrame, norms: dict[str, dict[str, float]], threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add a score per kind, the greatest as ``score``, and above ``threshold`` a ``suspicion``.
+    """Add a score per kind, the greatest as ``score``, and the ``signs`` above ``threshold``.
 
     A kind's score is the root mean square of the spreads by which its signals exceed their
     medians. A plain mean would hide a clone that shows in just one of them.
+
+    The ``suspicion`` is the strongest sign, except that a clone goes first: its many handsets
+    together also look as busy as a script and restart as often as a crash loop.
     """
 
     def excess(name: str) -> Column:
@@ -96,8 +99,12 @@ def score_devices(
         for kind, names in SIGNS.items()
     }
     worst = F.greatest(*map(verdict, SIGNS))
+    signs = F.array(*(F.when(F.col(f"{kind}_score") > threshold, kind) for kind in SIGNS))
+    suspicion = F.when(F.array_contains("signs", "clone"), "clone").when(
+        F.col("score") > threshold, worst["kind"]
+    )
     return (
         signals.withColumns({f"{kind}_score": F.round(score, 4) for kind, score in scores.items()})
-        .withColumn("score", worst["score"])
-        .withColumn("suspicion", F.when(F.col("score") > threshold, worst["kind"]))
+        .withColumns({"score": worst["score"], "signs": F.array_compact(signs)})
+        .withColumn("suspicion", suspicion)
     )

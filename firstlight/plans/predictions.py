@@ -4,13 +4,16 @@ import logging
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight import files
 from firstlight.defaults import ZONE
-from firstlight.models import abnormal, forecast, returns, segments
+from firstlight.models import abnormal, device_kinds, forecast, returns, segments
 from firstlight.models.holdout import last_cutoff
-from firstlight.operators.logs import usable
+from firstlight.operators.logs import parse_lines, usable
+from firstlight.operators.per_row import spread
 from firstlight.plans.inputs import parsed_logs, stored_device_days
+from firstlight.schemas import COMMON_FIELDS
 from firstlight.sinks.tables import publish
 from firstlight.sources.tables import read_table
 from firstlight.workspace import cached, job_folder, run_folder
@@ -75,9 +78,9 @@ def abnormal_device_scores(
 ) -> DataFrame:
     """Score devices for signs of clones, scripts and crash loops, to keep them out of the counts.
 
-    One row per device with usable lines: its signals, a score for each kind, and above
-    ``threshold`` that kind as its ``suspicion``. What is normal is learned from all devices, and
-    stored in ``norms.json``.
+    One row per device with usable lines: its signals, a score for each kind, the kinds above
+    ``threshold`` as its ``signs``, and its ``suspicion``. What is normal is learned from all
+    devices, without any verdicts, and stored in ``norms.json``.
     """
     folder = run_folder(job_folder(spark, "abnormal-devices", out_dir))
     needed = ["mid", "uid", "ar", "ch", "sender_id", "received_at", "ingest_dt", "is_startup"]
@@ -89,6 +92,34 @@ def abnormal_device_scores(
     return abnormal.score_devices(signals, norms, threshold)
 
 
+def device_kind_prediction(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Learn from people's verdicts which devices are clones, scripts or crash loops; judge all.
+
+    One row per device with usable lines at either collector: its likeliest ``kind`` with its
+    ``probability``, and its latest ``verdict``, if any. The verdicts of ``held_out`` devices only
+    test the model; ``quality.json`` has the share of each kind that it found.
+    """
+    folder = run_folder(job_folder(spark, "device-kinds", out_dir))
+    first, second = (
+        read_table(spark, data_dir, name).withColumn("collector", F.lit(name))
+        for name in ("app_logs", "edge_logs")
+    )
+    handset = F.get_json_object("body", "$.common.model").alias("handset")
+    needed = [*COMMON_FIELDS, "collector", "sender_id", "ts", "is_startup", handset]
+    with cached(usable(parse_lines(spread(first.union(second)), "body")).select(needed)) as lines:
+        verdicts = device_kinds.latest_verdicts(read_table(spark, data_dir, "device_reviews"))
+        features = device_kinds.device_features(lines).join(verdicts, "mid", "left")
+        devices = publish(features, f"{folder}/features")
+    model = device_kinds.train(devices)
+    if model:
+        model.save(f"{folder}/model")
+    kinds = publish(device_kinds.predict(model, devices), f"{folder}/kinds")
+    _report(spark, f"{folder}/quality.json", device_kinds.quality(kinds))
+    return kinds
+
+
 def _report(spark: SparkSession, path: str, figures: dict) -> None:
     files.write_json(spark, path, figures)
     log.info("%s: %s", path, figures)

@@ -27,9 +27,12 @@ SEARCH_REQUESTS = (
     "request_id bigint, match_text string, match_id bigint, actor_name string, "
     "page_from int, page_size int"
 )
+DEVICE_REVIEWS = "review_id bigint, mid string, reviewed_at timestamp, verdict string"
 
 TABLES = {
     "app_logs": APP_LOGS,
+    "edge_logs": APP_LOGS,
+    "device_reviews": DEVICE_REVIEWS,
     "topic_records": TOPIC_RECORDS,
     "offset_ledger": OFFSET_LEDGER,
     "seen_devices": SEEN_DEVICES,

@@ -116,3 +116,16 @@ def test_planted_abnormal_devices_are_found_and_told_apart(spark, tmp_path):
     suspects = scores.select("mid", "suspicion").dropna()
     planted = [(kind, kind) for kind in ("clone", "script", "crash_loop")]
     assert_rows(suspects, [*planted, ("one sender", "clone")])
+
+
+def test_the_cloned_device_of_the_sample_is_named_a_clone(spark, sample_dir):
+    scores = predictions.abnormal_device_scores(spark, sample_dir)
+    [clone] = scores.where("mid = 'mid_0000000000'").collect()
+    assert clone.suspicion == "clone" and "script" in clone.signs
+
+
+def test_held_out_verdicts_are_predicted(spark, sample_dir):
+    kinds = predictions.device_kind_prediction(spark, sample_dir).toPandas()
+    assert kinds["mid"].is_unique and kinds["probability"].between(0, 1).all()
+    tested = kinds[kinds["held_out"] & kinds["verdict"].notna()]
+    assert tested["verdict"].nunique() == 4 and (tested["kind"] == tested["verdict"]).mean() >= 0.8
