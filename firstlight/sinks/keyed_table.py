@@ -11,7 +11,7 @@ from firstlight.operators.grouping import last_per_key
 from firstlight.operators.skew import fits_broadcast, total_bytes
 from firstlight.sinks.tables import BATCH, SEED_BATCH, Table, crowded, in_even_files
 
-_REMOVED = "_removed"
+REMOVED = "_removed"
 
 
 class KeyedTable:
@@ -31,7 +31,7 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
     ):
-        self.versions = Table(spark, path, f"{schema}, {_REMOVED} boolean", partition_by)
+        self.versions = Table(spark, path, f"{schema}, {REMOVED} boolean", partition_by)
         self.columns = self.versions.columns[:-1]
         self.key = list(key)
 
@@ -61,7 +61,7 @@ class KeyedTable:
         """
         versions = self._lookup(probe, batch_id, list(on or self.key))
         if only is not None:
-            versions = versions.select(*self.key, *only, _REMOVED, BATCH)
+            versions = versions.select(*self.key, *only, REMOVED, BATCH)
         return _present(self._newest(versions))
 
     def with_stored(self, rows: DataFrame, columns: Sequence[str], batch_id: int) -> DataFrame:
@@ -83,26 +83,34 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         """Insert or replace whole ``rows``, one per key, and return their number."""
-        return self._append(rows.withColumn(_REMOVED, F.lit(False)), batch_id)
+        return self.apply(rows.withColumn(REMOVED, F.lit(False)), batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> int:
         """Put ``new`` rows in place of the stored rows ``old``, writing only the difference."""
+        return self.apply(self.difference(old, new), batch_id)
+
+    def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The ``new`` rows that differ from ``old``, and the old ones that go, as ``REMOVED``."""
         was = old.select(*self.key, F.struct(*self.columns).alias("was"))
         now = new.select(*self.key, F.struct(*self.columns).alias("now"))
         changes = (
             was.join(now, self.key, "full")
             .where(~F.col("was").eqNullSafe(F.col("now")))
-            .select(F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias(_REMOVED))
+            .select(F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias(REMOVED))
         )
-        return self._append(changes.select("row.*", _REMOVED), batch_id)
+        return changes.select("row.*", REMOVED)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> int:
+        """Write a ``difference``, and return its number of rows."""
+        return self.versions.append(in_even_files(changes, self.versions.partition_by), batch_id)
 
     def seed(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Load the rows that the table starts from, unless an earlier run has done so.
 
         A copy of a table whose partitions lie together already can do without the ``rebalance``.
         """
-        append = self._append if rebalance else self.versions.append
-        append(rows.withColumn(_REMOVED, F.lit(False)), SEED_BATCH)
+        append = self.apply if rebalance else self.versions.append
+        append(rows.withColumn(REMOVED, F.lit(False)), SEED_BATCH)
 
     def merge(self, original: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a batch job to the table, which begins as a copy of ``original``; read it back."""
@@ -125,7 +133,7 @@ class KeyedTable:
 
         Removals from batch ``since`` on stay, so that a partition they emptied is replaced too.
         """
-        is_needed = ~F.col(_REMOVED) | (F.col(BATCH) >= since)
+        is_needed = ~F.col(REMOVED) | (F.col(BATCH) >= since)
         self.versions.compact(SEED_BATCH, before, lambda rows: self._newest(rows).where(is_needed))
 
     def _lookup(self, probe: DataFrame, batch_id: int, on: list[str]) -> DataFrame:
@@ -143,9 +151,6 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.key, [BATCH]).select(*versions.columns)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> int:
-        return self.versions.append(in_even_files(rows, self.versions.partition_by), batch_id)
-
 
 def _present(newest: DataFrame) -> DataFrame:
-    return newest.where(f"NOT {_REMOVED}").drop(_REMOVED, BATCH)
+    return newest.where(f"NOT {REMOVED}").drop(REMOVED, BATCH)

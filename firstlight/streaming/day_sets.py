@@ -21,12 +21,15 @@ from firstlight.schemas import (
     POSITION,
     SEEN_DEVICES,
 )
+from firstlight.sinks.keyed_table import REMOVED
 from firstlight.sinks.services import SearchIndexSink
+from firstlight.sources.tables import few_rows
 from firstlight.streaming.consumer import LogConsumer
 from firstlight.streaming.job import Report, StreamJob
-from firstlight.workspace import together
+from firstlight.workspace import materialize, scratch_space, together
 
 _DOCUMENT = ["index_date", "mid"]
+_SETS = "dt string, opened_us bigint, renewed_us bigint"
 
 
 class ArrivalDayIndexes:
@@ -99,12 +102,13 @@ class ResumedIndexer(LogConsumer):
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
         firsts = self.hold(first_arrivals(lines))
-        passed = self.hold(self.seen.earlier_than_stored(firsts, ARRIVAL, batch_id))
-        displaced = passed.where(F.col("stored").isNotNull()).select("mid", "stored.*")
-        return self.side_by_side(
-            written=lambda: self.indexes.revise(passed, displaced, batch_id),
-            kept=lambda: self.seen.upsert(passed, batch_id),
-        )
+        with scratch_space(self.spark):
+            passed = materialize(self.seen.earlier_than_stored(firsts, ARRIVAL, batch_id))
+            displaced = passed.where(F.col("stored").isNotNull()).select("mid", "stored.*")
+            return self.side_by_side(
+                written=lambda: self.indexes.revise(passed, displaced, batch_id),
+                kept=lambda: self.seen.upsert(passed, batch_id),
+            )
 
 
 class ExpiringDedup(LogConsumer):
@@ -120,33 +124,32 @@ class ExpiringDedup(LogConsumer):
 
     def __init__(self, *args, **options):
         super().__init__(*args, **options)
-        self.sets = self.keyed_table(
-            "sets", "dt string, opened_us bigint, renewed_us bigint", ["dt", "opened_us"]
-        )
+        self.sets = self.keyed_table("sets", _SETS, ["dt", "opened_us"])
         self.emitted = self.keyed_table(
             "emitted", f"{DAU_RECORD}, {ARRIVAL_FIELDS}", [*DEVICE_DAY, *POSITION], ["dt"]
         )
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
         known = self.sets.read(before=batch_id)
-        sets = self.hold(self._sets_after(lines, known))
+        # At most one row per calendar day and day of arrival, however many records there are.
+        found = self._sets_after(lines, known).collect()
+        sets = few_rows(self.spark, _SETS, [row[:-1] for row in found])
         firsts = self.hold(self._first_in_each_set(lines, sets))
         before = self.emitted.matching(firsts, batch_id, on=DEVICE_DAY)
-        joined = sets.where(F.col("formerly") > 1).select("dt")
-        if not joined.isEmpty():
-            whole_days = self.emitted.matching(joined, batch_id, on=["dt"])
-            before = before.unionByName(whole_days).distinct()
-        after = self.hold(self._first_in_each_set(firsts.unionByName(before), sets))
+        if joined := {(row.dt,) for row in found if row.formerly > 1}:
+            days = few_rows(self.spark, "dt string", joined)
+            before = before.unionByName(self.emitted.matching(days, batch_id, on=["dt"])).distinct()
+        after = self._first_in_each_set(firsts.unionByName(before), sets)
         report, changed = together(
             self.spark,
-            lambda: self.emit(before, after, batch_id),
+            lambda: self.emit(self.emitted.difference(before, after), batch_id),
             lambda: self.sets.replace(known, sets, batch_id),
         )
         return report | {"sets_changed": changed}
 
-    def emit(self, before: DataFrame, after: DataFrame, batch_id: int) -> Report:
-        """Replace what some devices had emitted ``before`` a batch by what they have ``after``."""
-        return {"kept": self.emitted.replace(before, after, batch_id)}
+    def emit(self, changes: DataFrame, batch_id: int) -> Report:
+        """Store the startups that pass, and take out those that turn out not to."""
+        return {"kept": self.emitted.apply(changes, batch_id)}
 
     def emissions(self) -> DataFrame:
         """The emitted records, those of one day and device numbered by ``emission``."""
@@ -176,7 +179,6 @@ class ExpiringDedup(LogConsumer):
     def _first_in_each_set(self, startups: DataFrame, sets: DataFrame) -> DataFrame:
         arrival = F.unix_micros("appended_at")
         arrived_within = arrival.between(F.col("opened_us"), F.col("renewed_us"))
-        # At most one row per calendar day and day of arrival, however many records there are.
         members = startups.join(F.broadcast(sets), "dt").where(arrived_within)
         members = members.select(*self.emitted.columns, "opened_us")
         return first_per_key(members, [*DEVICE_DAY, "opened_us"], ARRIVAL).drop("opened_us")
@@ -193,10 +195,12 @@ class ExpiringIndexer(ExpiringDedup):
         super().__init__(*args, **options)
         self.indexes = ArrivalDayIndexes(self, search_index)
 
-    def emit(self, before: DataFrame, after: DataFrame, batch_id: int) -> Report:
-        passed = after.join(before, self.emitted.key, "left_anti")
-        withdrawn = before.join(after, self.emitted.key, "left_anti")
-        return self.side_by_side(
-            kept=lambda: self.emitted.replace(before, after, batch_id),
-            written=lambda: self.indexes.revise(passed, withdrawn, batch_id),
-        )
+    def emit(self, changes: DataFrame, batch_id: int) -> Report:
+        with scratch_space(self.spark):
+            # Stored, since the plan behind them would recur in every step that uses them.
+            changes, goes = materialize(changes), F.col(REMOVED)
+            passed, withdrawn = changes.where(~goes), changes.where(goes)
+            return self.side_by_side(
+                kept=lambda: self.emitted.apply(changes, batch_id),
+                written=lambda: self.indexes.revise(passed, withdrawn, batch_id),
+            )
