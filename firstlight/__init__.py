@@ -1,6 +1,7 @@
 """App-log collection, daily-active-device tracking and document search on Spark.
 
 ``firstlight.plans`` holds the ready-made jobs; the other packages hold their building blocks.
+The optional subpackage ``llm`` stands apart, and prepares text corpora for training.
 """
 
 __version__ = "0.1.0"
