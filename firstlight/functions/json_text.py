@@ -5,14 +5,13 @@ functions here put a *seal*, the text's own hash, behind the text and check that
 it. A text cannot hold its own hash, so it cannot fake the seal.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
 # Any object's members by name.
 MEMBERS = "map<string, variant>"
-# With these settings ``read_as`` takes the last of a repeated name, instead of refusing the text.
 REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -97,8 +96,14 @@ def with_quoted_decimals(text: Column) -> Column:
     return F.regexp_replace(text, rf"\G((?:{passed_over})*+)({_DECIMAL})", '$1"$2"')
 
 
-def read_as(text: Column, data_type: str) -> Column:
-    """``text`` as a type whose variants keep their JSON types; null unless it is one JSON value."""
+def read_as(spark: SparkSession, text: Column, data_type: str) -> Column:
+    """``text`` as a type whose variants keep their JSON types; null unless it is one JSON value.
+
+    Of a repeated name the last counts. Spark has only a session-wide switch for that, so ``spark``
+    must have ``REPEATED_NAMES``; jobs use a ``side_session`` to leave the caller's alone.
+    """
+    if any(spark.conf.get(name) != value for name, value in REPEATED_NAMES.items()):
+        raise RuntimeError(f"reading JSON with its types needs the settings {REPEATED_NAMES}")
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)

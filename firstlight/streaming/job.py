@@ -17,6 +17,7 @@ from firstlight.defaults import BATCH_SECONDS, ZONE
 from firstlight.session import SMALL_BATCHES, unless_set
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table
+from firstlight.streaming.state import count_rows
 from firstlight.workspace import cached, together
 
 log = logging.getLogger(__name__)
@@ -104,8 +105,8 @@ class StreamJob(ABC):
             self._compact(batch_id)
         with self._held:
             rows = self.hold(self.prepare(batch))
-            received = rows.count()
-            if received:
+            received, folded = count_rows(rows)
+            if received or folded:
                 figures = {"rows": received, **self.process(rows, batch_id)}
                 self._report(batch_id, figures, time.monotonic() - began)
 
@@ -139,10 +140,16 @@ class StreamJob(ABC):
         return dict(zip(actions, together(self.spark, *actions.values())))
 
     def _compact(self, batch_id: int) -> None:
-        """Merge the latest batches' files, and after ``compact_every`` such merges, those too."""
-        long_span = self.compact_every**2
-        is_major = batch_id % long_span == 0
-        since = batch_id - (long_span if is_major else self.compact_every)
+        """Merge the latest batches' files, after ``compact_every`` such merges those, and so on.
+
+        So a merge costs what its batches wrote. Only one that reaches back to the very first
+        batch, which gets ever rarer, rewrites the revised partitions as a whole.
+        """
+        span = self.compact_every
+        while batch_id % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        since = batch_id - span
+        is_major = since == 0 and span > self.compact_every
         steps = [table.compact for table in self._log_tables]
         steps += [table.rewrite if is_major else table.compact for table in self._keyed_tables]
         together(self.spark, *(partial(step, since, batch_id) for step in steps))

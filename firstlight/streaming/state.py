@@ -63,3 +63,9 @@ def own_rows(batch: DataFrame) -> DataFrame:
 
 def folded_rows(batch: DataFrame) -> DataFrame:
     return batch.where(F.col(_FOLDED).isNotNull()).select(f"{_FOLDED}.*")
+
+
+def count_rows(batch: DataFrame) -> tuple[int, int]:
+    """How many rows of its own a batch has, and how many folded ones."""
+    folded = F.count(_FOLDED) if _FOLDED in batch.columns else F.lit(0)
+    return batch.agg(F.count("*") - folded, folded).collect()[0]

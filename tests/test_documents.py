@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.functions.text import tokens
 from firstlight.operators.documents import validate_movies
 from firstlight.operators.search import page
@@ -13,6 +14,7 @@ from firstlight.plans.documents import (
     movie_search,
     search_batch,
 )
+from firstlight.session import side_session
 from firstlight.streaming.documents import DocumentWriter
 from tests.support import add_file, assert_rows, at, frame, small
 
@@ -50,7 +52,8 @@ def test_a_refused_movie_names_its_mistyped_member(spark):
         ({"actorList": [{"id": 1.5}]}, "bad_actorList"),
     ]
     writes = [write(n, "a", json.dumps(doc)) for n, (doc, _) in enumerate(reasons)]
-    checked = validate_movies(frame(spark, "doc_writes", writes)).select("write_id", "reason")
+    writes = frame(side_session(spark, REPEATED_NAMES), "doc_writes", writes)
+    checked = validate_movies(writes).select("write_id", "reason")
     assert_rows(checked, enumerate(reason for _, reason in reasons))
 
 

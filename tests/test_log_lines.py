@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from firstlight.functions.json_text import REPEATED_NAMES
 from firstlight.operators.logs import parse_lines, route_lines, usable, with_enriched_json
 from firstlight.plans.ingest import enrich_startup_json
+from firstlight.session import side_session
 from tests.odd_tables import BROKEN_LINES
 from tests.support import assert_rows, millis, rows_of
 
@@ -117,7 +119,8 @@ def test_enriching_replaces_day_and_hour_and_keeps_the_rest(spark):
     rest = '"common":{"mid":"m","dt":1},"ts":"1710000000000","n":[null,{"x":1e30}]'
     rest += f',"big":{10**25 - 1}'
     bodies = [f" {{{first}{rest}}}\n" for first in ["", '"dt":null,', '"\\u0068r":1,"hr":{},']]
-    for row in with_enriched_json(parse_lines(texts(spark, bodies), "body"), "body").collect():
+    lines = texts(side_session(spark, REPEATED_NAMES), bodies)
+    for row in with_enriched_json(parse_lines(lines, "body"), "body").collect():
         assert json.loads(row.doc) == json.loads(row.body) | {"dt": "2024-03-10", "hr": "00"}
         assert len(json.loads(row.doc, object_pairs_hook=list)) == 6
 
