@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firstlight import files
 from firstlight.llm.batches import offsets_of, owners_of, slices, text_slices
-from firstlight.llm.columns import doc_text
+from firstlight.llm.columns import decodable_text
 from firstlight.operators.skew import spare_name
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +105,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], round_trip: bool = False) -
 
     result = spare_name(docs, "encoded")
     return (
-        docs.withColumn(result, encoded(doc_text()))
+        docs.withColumn(result, encoded(decodable_text()))
         .withColumns({name: F.col(result)[name] for name in fields})
         .drop(result)
     )

@@ -14,6 +14,11 @@ def doc_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """For Python to decode: bytes that are no UTF-8 become U+FFFD, as they do for JVM patterns."""
+    return F.make_valid_utf8(doc_text())
+
+
 def matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 

@@ -33,7 +33,15 @@ from firstlight.llm.batches import (
     text_slices,
     word_hashes,
 )
-from firstlight.llm.columns import WORD, annotate, doc_key, doc_text, short_digest, words
+from firstlight.llm.columns import (
+    WORD,
+    annotate,
+    decodable_text,
+    doc_key,
+    doc_text,
+    short_digest,
+    words,
+)
 from firstlight.llm.repeated_keys import Entries, repeated_keys
 from firstlight.llm.suffix_tree import deepest_nodes
 from firstlight.operators.skew import Lookup, join_lookup
@@ -86,7 +94,7 @@ def remove_repeats(
         return pa.array([spans and _without(text, spans) for text, spans in pairs], pa.string())
 
     removed, none = F.col("removed"), F.array().cast("array<struct<start int, end int>>")
-    rest = cut(F.when(removed.isNotNull(), doc_text()), removed)
+    rest = cut(F.when(removed.isNotNull(), decodable_text()), removed)
     total = F.aggregate(removed, F.lit(0), lambda count, span: count + span["end"] - span["start"])
     return noted.withColumns(
         {

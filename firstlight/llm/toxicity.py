@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.batches import offsets_of, text_slices
-from firstlight.llm.columns import doc_text, matches
+from firstlight.llm.columns import decodable_text, matches
 from firstlight.llm.lexicon_automaton import Term
 from firstlight.llm.term_contexts import TermFinder
 from firstlight.operators.skew import spare_name
@@ -75,7 +75,7 @@ def train(
     )
     with scratch_space(docs.sparkSession):
         examples = materialize(
-            docs.select("doc_id", doc_text().alias("text"))
+            docs.select("doc_id", decodable_text().alias("text"))
             .join(F.broadcast(sample), "doc_id")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     result = spare_name(docs, "toxicity")
     return (
-        docs.withColumn(result, judged(doc_text()))
+        docs.withColumn(result, judged(decodable_text()))
         .withColumns({name: F.col(result)[name] for name in ("score", "terms")})
         .drop(result)
     )

@@ -41,10 +41,11 @@ USED_WITHIN = (
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    # The address and the password are made up for the test.
+    # The address, the password and the byte that is no UTF-8 are made up for the test.
     texts = [prose(50, 1), prose(50, 1), "mail jo@example.com password=hunter22", None]
     return documents(spark, texts, sources=["a", "a", None, "b"]).withColumns(
         {
+            "text": F.concat("text", F.lit(b" \xff").cast("string")),
             "url": F.lit("http://example.com/en/"),
             "vec_id": F.col("doc_id"),
             "embedding": F.array(F.col("doc_id") + 1.0),
@@ -61,7 +62,8 @@ def test_an_empty_table_gives_an_empty_result(rows, name):
 def test_columns_with_clashing_names_change_nothing(rows, name):
     expected = OPERATORS[name](rows)
     found = OPERATORS[name](rows.withColumns(dict.fromkeys(ADDED + USED_WITHIN, F.lit("mine"))))
-    assert_rows(found.select(expected.columns), expected)
+    as_text = F.make_valid_utf8(F.struct(*expected.columns).cast("string"))
+    assert_rows(found.select(as_text), expected.select(as_text))
     if "lang" in expected.columns:
         passed_on = found.select([f"`{column}`" for column in USED_WITHIN])
         assert set(passed_on.first()) == {"mine"}
