@@ -136,7 +136,7 @@ def _repeats_in_passages(
     """Where each ``passage`` lies in documents, and where repeats lie in each passage."""
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    texts = docs.select(doc_key().alias("doc"), doc_text().alias("text"))
+    texts = docs.select(doc_key().alias("doc"), decodable_text().alias("text"))
     stretches = _recurring_stretches(texts, min_words)
     passages = _excerpts(texts, stretches, "doc").withColumn("passage", short_digest("text"))
     passages = materialize(passages)

@@ -265,7 +265,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Damped Newton steps. A weak prior says that texts are clean unless they have terms."""
-    prior = np.array([-4.0, 2.0, 0.5])
+    prior = np.array([-4.0, 2.0, 2.0])
     coefficients = prior.copy()
     for _ in range(200):
         predicted = _logistic(features @ coefficients)
