@@ -73,8 +73,8 @@ def _span_list(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials in each document, also those that show only by their parts together.
 
-    ``spans`` lists all as ``kind:start:end``. The counts and ``base_sha256``, the digest of such a
-    list, are of those that are secrets by their looks alone, and ``n_linked`` counts the others.
+    ``spans`` lists their values as ``kind:start:end``. The counts and ``base_sha256``, the digest
+    of such a list, are of those that are secrets by their looks; ``n_linked`` counts the rest.
     """
     kinds, secrets = [part.kind for part in STRONG], F.col("secrets")
 

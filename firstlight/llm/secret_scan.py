@@ -71,15 +71,15 @@ WEAK = (
 _SCOPE_END = Part("scope", BOUNDARY, r"\n(?:[ \t\r]*+|\[[^\]\n]{1,80}\]\r?|-{3,}+\r?)(?=\n)")
 _PARTS = (*STRONG, *WEAK, _SCOPE_END)
 
-_SPANS = "array<struct<kind string, start long, end long, value_start long>>"
+_SPANS = "array<struct<kind string, start long, end long, match_start long>>"
 
 
 def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Add ``secrets``, the list of each text's credentials, by start and then by kind.
 
-    An entry has its ``kind``, the ``start`` and ``end`` of the whole match in code points from 0,
-    and the ``value_start`` after any ``name =``. Each kind's matches are the leftmost ones that
-    don't overlap. All ``STRONG`` ones are listed. A ``WEAK`` secret is listed if an identifier or
+    An entry has its ``kind``, the ``start`` and ``end`` of its value in code points from 0, and the
+    ``match_start`` before any ``name =``. Each kind's matches are the leftmost ones that don't
+    overlap. All ``STRONG`` ones are listed. A ``WEAK`` secret is listed if an identifier or
     endpoint lies within ``reach`` code points in its scope, and those if a secret does. Parts
     that overlap, such as a link and the random id in its path, are no evidence for each other.
 
@@ -201,12 +201,14 @@ def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _listed_by_document(parts: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("start", "part", "end", "value_start")))
+    in_order = F.sort_array(F.collect_list(F.struct("value_start", "part", "end", "start")))
     listed = F.transform(
         in_order,
         lambda span: F.struct(
             _of_part("kind", span["part"]).alias("kind"),
-            *(span[name].alias(name) for name in ("start", "end", "value_start")),
+            span["value_start"].alias("start"),
+            span["end"].alias("end"),
+            span["start"].alias("match_start"),
         ),
     )
     return parts.groupBy("doc").agg(listed.alias("note"))
@@ -216,7 +218,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     # With starts and ends sorted apart, text is uncovered just from an end to the next start.
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("start"),
-        F.concat(F.sort_array(spans["value_start"]), F.array(F.length(text))).alias("end"),
+        F.concat(F.sort_array(spans["start"]), F.array(F.length(text))).alias("end"),
     )
     kept = F.filter(
         gaps, lambda gap, place: (gap["start"] < gap["end"]) | place.isin(0, F.size(spans))

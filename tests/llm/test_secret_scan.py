@@ -33,7 +33,7 @@ BY_LOOKS = {
 
 def plain_spans(text):
     found = [
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(BY_LOOKS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
