@@ -19,6 +19,7 @@ SHARD_BYTES = 32 * 2**20
 _PARALLEL_SHARDS = 8
 _MIN_SHARD_ROWS = 1000
 _ROW_BYTES = 200
+_BEAM_PER_ROOT = 2
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -71,15 +72,16 @@ def search(
     index: DataFrame,
     queries: DataFrame,
     count: int = 10,
-    beam: int = 128,
+    beam: int | None = None,
     exclude_self: bool = True,
     block_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each query's ``count`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``index`` is a stored result of ``build_index``. ``queries`` has ``vec_id`` and ``embedding``,
-    and those that couldn't be indexed get no rows. A wider ``beam`` finds more of the true nearest.
-    The score is the exact inner product in double precision, and ties go to the smaller id.
+    and those that couldn't be indexed get no rows. The score is the exact inner product in double
+    precision, and ties go to the smaller id. A wider ``beam`` finds more of the true nearest. By
+    default it grows with the shard, so that even vectors without any structure get nine tenths.
 
     A query meets only vectors of its dimensions, and with ``exclude_self`` none of its own id. A
     repeated id, of a query or in the index, counts once, with its best score.
@@ -105,7 +107,8 @@ def search(
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _HITS.empty_table()
-        return _nearest(shard.sort_by("node"), block, count, max(beam, count + 1), exclude_self)
+        width = max(beam or int(_BEAM_PER_ROOT * len(shard) ** 0.5) + 2 * count, count + 1)
+        return _nearest(shard.sort_by("node"), block, count, width, exclude_self)
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
