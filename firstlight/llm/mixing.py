@@ -47,15 +47,14 @@ def plan_mix(
     """
     block, turn, share = (spare_name(docs, hint) for hint in ("block", "turn", "share"))
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
-    number = size_class * blocks + F.pmod(turn, blocks)
-    placed = docs.withColumns(
-        {
-            "size": F.size(words(doc_text())).cast("long"),
-            turn: F.xxhash64(F.lit(seed), "doc_id", doc_text()),
-        }
-    ).withColumn(
-        block, F.struct(F.col("source").cast("string").alias("source"), number.alias("number"))
+    address = F.struct(
+        F.col("source").cast("string").alias("source"),
+        size_class.alias("size_class"),
+        F.pmod(turn, blocks).alias("number"),
     )
+    size = F.size(words(doc_text())).cast("long")
+    lot = F.xxhash64(F.lit(seed), "doc_id", doc_text())
+    placed = docs.withColumns({"size": size, turn: lot}).withColumn(block, address)
 
     with scratch_space(docs.sparkSession) as keep:
         totals = materialize(
@@ -120,10 +119,28 @@ def _random_offset(seed: int) -> Column:
 
 
 def _block_shares(totals: DataFrame, seed: int) -> DataFrame:
-    """For each block, where its stretch starts and how many copies a document of it expects."""
+    """For each block, where its stretch starts and how many copies a document of it expects.
+
+    The sum runs over a source's size classes and then over a class's blocks, so few rows ever meet.
+    """
+
+    def documents_before(group: str, order: str) -> Column:
+        up_to_here = Window.partitionBy(group).orderBy(order)
+        return F.sum("documents").over(up_to_here) - F.col("documents")
+
+    totals = totals.withColumn("stratum", F.struct("block.source", "block.size_class"))
+    strata = (
+        totals.groupBy("origin", "stratum")
+        .agg(F.sum("documents").alias("documents"))
+        .select("stratum", documents_before("origin", "stratum").alias("in_lower_classes"))
+    )
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
-    so_far = F.sum("documents").over(Window.partitionBy("origin").orderBy("block.number"))
-    before = (so_far - F.col("documents")).cast("decimal(15, 0)")
-    start = (_random_offset(seed) + before * expected).cast("decimal(32, 12)")
-    share = F.struct("source_size", "target", expected.alias("expected"), start.alias("start"))
-    return totals.select("block", share.alias("share"))
+    before = F.col("in_lower_classes") + documents_before("stratum", "block.number")
+    start = _random_offset(seed) + before.cast("decimal(15, 0)") * expected
+    share = F.struct(
+        "source_size",
+        "target",
+        expected.alias("expected"),
+        start.cast("decimal(32, 12)").alias("start"),
+    )
+    return totals.join(strata, "stratum").select("block", share.alias("share"))
