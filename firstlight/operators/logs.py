@@ -3,8 +3,9 @@
 A line is *usable* if it is a JSON object with a non-empty ``common.mid`` and a numeric ``ts``.
 """
 
+import operator
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,10 +74,10 @@ def _parsing_steps(
     )
     # Spark's reader respells and rounds decimals, so the few lines with one are read again.
     exact = F.col("_rereading")
-    scalars = F.array(reading["ts"], *(common[name] for name in COMMON_FIELDS))
+    scalars = reading["ts"], *(common[name] for name in COMMON_FIELDS)
     common_schema = f"common struct<{_as_strings(COMMON_FIELDS)}>"
     rereading = F.when(
-        F.exists(scalars, json_text.may_be_respelled),
+        reduce(operator.or_, map(json_text.may_be_respelled, scalars)),
         F.from_json(json_text.with_quoted_decimals(text), f"ts string, {common_schema}"),
     )
 

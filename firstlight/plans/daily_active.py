@@ -23,7 +23,7 @@ from firstlight.streaming.daily_active import DailyActive
 from firstlight.streaming.day_sets import ExpiringIndexer, ResumedIndexer
 from firstlight.streaming.job import CATCH_UP, Pace, run_stages
 from firstlight.streaming.recovery import recovery_drill
-from firstlight.workspace import cached, job_folder
+from firstlight.workspace import cached, job_folder, together
 
 
 def dau_stream(
@@ -97,11 +97,14 @@ def dau_resume(
     """
     folder, search_index = job_folder(spark, "resume", out_dir), _by_arrival_day(search_nodes)
     job = ResumedIndexer(spark, folder, zone, group, search_index=search_index)
-    job.take_over(
-        read_table(spark, data_dir, "dau_index"), read_table(spark, data_dir, "seen_devices")
-    )
     topic = open_topic(data_dir, STARTUP_TOPIC, group, brokers, pace.files_per_batch)
-    job.run(job.resume(topic, read_table(spark, data_dir, "offset_ledger")), pace)
+    index, seen, ledger = (
+        read_table(spark, data_dir, name) for name in ("dau_index", "seen_devices", "offset_ledger")
+    )
+    _, backlog = together(
+        spark, lambda: job.take_over(index, seen), lambda: job.resume(topic, ledger)
+    )
+    job.run(backlog, pace)
     return job.indexes.table.read()
 
 

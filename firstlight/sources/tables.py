@@ -1,10 +1,11 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
+import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlight import files
@@ -12,6 +13,8 @@ from firstlight.operators.skew import shuffle_tasks
 from firstlight.schemas import TABLES
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
+# Spark gives no core a smaller part of a file than this.
+_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,6 +33,14 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: int | b
     return reader.parquet(f"{parent}/{{{name}}}" if files.is_file(spark, path) else path)
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that take much work out to all cores, if their one file is too small to split."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.is_file(spark, path) and files.size(spark, path) < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
     """The option that cuts a backlog into batches, by default such as fit the cluster."""
     if files_per_batch:
@@ -45,7 +56,9 @@ def stream_table(
 
 
 def few_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A handful of rows as one partition, through Arrow, which needs no Python workers."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, columns)).coalesce(1)
+    """A handful of texts, integers and timestamps as rows, written into the plan itself."""
+    names = StructType.fromDDL(schema).names
+    named = [dict(zip(names, row, strict=True)) for row in rows]
+    listed = F.lit(json.dumps(named, default=datetime.isoformat))
+    one_task = spark.range(1, numPartitions=1)
+    return one_task.select(F.inline(F.from_json(listed, f"array<struct<{schema}>>")))

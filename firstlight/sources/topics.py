@@ -14,7 +14,13 @@ from firstlight.defaults import DEFAULT_GROUP
 from firstlight.operators.offsets import partition_bounds
 from firstlight.operators.skew import shuffle_tasks
 from firstlight.schemas import POSITION, TOPIC_RECORDS
-from firstlight.sources.tables import batch_limit, few_rows, stream_files, table_path
+from firstlight.sources.tables import (
+    batch_limit,
+    few_rows,
+    spread_small_file,
+    stream_files,
+    table_path,
+)
 
 _KAFKA_EARLIEST = -2
 _BATCH_RECORDS_PER_TASK = 500_000
@@ -47,7 +53,8 @@ class FileTopic:
         """Records from each partition's offset in ``starts`` on; other partitions in full."""
         options = {"recursiveFileLookup": self.nested, **batch_limit(spark, self.files_per_batch)}
         records = stream_files(spark, self.path, TOPIC_RECORDS, **options).where(self._has_record())
-        return records.where(from_offsets(starts)) if starts else records
+        wanted = records.where(from_offsets(starts)) if starts else records
+        return spread_small_file(wanted, self.path)
 
     def _has_record(self) -> Column:
         own, partition, offset = F.col("topic") == self.name, *map(F.col, POSITION)

@@ -11,7 +11,15 @@ from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY
 from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report, StreamJob
-from firstlight.streaming.state import first_of_recent_days
+from firstlight.streaming.state import (
+    beside_folded,
+    first_in_stream,
+    first_of_recent_days,
+    folded_rows,
+    own_rows,
+)
+
+_MEMBER = ["window_start", "mid"]
 
 
 class HourlyCounters(FoldingConsumer):
@@ -58,10 +66,12 @@ class HourlyCounters(FoldingConsumer):
 class SlidingActives(StreamJob):
     """Keeps ``windows`` with the devices and lines of every hour that begins on a quarter.
 
-    Who was ``present`` is stored once per quarter, not once per window, and divided by day. So no
-    window ever closes, and a batch still reads only the days around its own lines.
+    The state store knows who was in the windows of the last day. No window ever closes, though:
+    who was ``present`` is also stored once per quarter, and a later line looks there.
     """
 
+    output_mode = "update"
+    settings = FoldingConsumer.settings
     step_seconds = 15 * 60
     steps_per_window = 4
 
@@ -75,27 +85,28 @@ class SlidingActives(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", "body")
-
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        lines = usable(parse_lines(spread(batch), "body", self.zone))
         step = floor_time("received_at", self.step_seconds).alias("step")
-        return self._with_day(lines.groupBy(step, "mid").agg(F.count("*").alias("line_count")))
+        lines = usable(parse_lines(stream, "body", self.zone)).select(step, "mid")
+        members = self._in_windows(lines).withWatermark("window_start", "1 day")
+        return beside_folded(lines, first_in_stream(members, _MEMBER, ["step"]))
 
     def process(self, rows: DataFrame, batch_id: int) -> Report:
-        reach = self.steps_per_window - 1
-        around = self._with_day(rows.select("mid", self._steps(-reach, reach).alias("step")))
+        steps = own_rows(rows).groupBy("step", "mid").agg(F.count("*").alias("line_count"))
+        steps = self.hold(self._with_day(steps))
+        members = self.hold(
+            self._in_windows(steps)
+            .groupBy(_MEMBER)
+            .agg(F.sum("line_count").alias("line_count"))
+            .join(folded_rows(rows).select(*_MEMBER, "is_new"), _MEMBER, "left")
+        )
+        within = self._steps("window_start", 1).alias("step")
+        forgotten = self._with_day(members.where(F.col("is_new").isNull()).select("mid", within))
+        stored = self._in_windows(self.present.matching(forgotten, batch_id))
+        is_new = F.coalesce("is_new", F.col("count").isNull())
         gains = self.hold(
-            rows.unionByName(self.present.matching(around, batch_id), allowMissingColumns=True)
-            .select("mid", "line_count", self._steps(-reach, 0).alias("window_start"))
-            .groupBy("window_start", "mid")
-            .agg(
-                F.bool_and(F.col("line_count").isNotNull()).alias("is_new"),
-                F.sum("line_count").alias("line_count"),
-            )
+            members.join(stored.groupBy(_MEMBER).count(), _MEMBER, "left")
             .groupBy("window_start")
-            .agg(F.count_if("is_new").alias("devices"), F.sum("line_count").alias("line_count"))
-            .where(F.col("line_count") > 0)
+            .agg(F.count_if(is_new).alias("devices"), F.sum("line_count").alias("line_count"))
         )
         totals = (
             gains.unionByName(self.windows.matching(gains, batch_id))
@@ -104,12 +115,16 @@ class SlidingActives(StreamJob):
         )
         return self.side_by_side(
             windows=lambda: self.windows.upsert(totals, batch_id),
-            present=lambda: self.present.upsert(self.present.absent(rows, batch_id), batch_id),
+            present=lambda: self.present.upsert(steps, batch_id),
         )
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("dt", local_day("step", self.zone))
 
-    def _steps(self, first: int, last: int) -> Column:
-        moved = (plus_seconds("step", n * self.step_seconds) for n in range(first, last + 1))
-        return F.explode(F.array(*moved))
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", self._steps("step", -1))
+
+    def _steps(self, start: str, direction: int) -> Column:
+        """One row for each of a window's worth of steps from ``start``, forwards or backwards."""
+        moves = (direction * n * self.step_seconds for n in range(self.steps_per_window))
+        return F.explode(F.array(*(plus_seconds(start, seconds) for seconds in moves)))

@@ -62,20 +62,25 @@ class ArrivalDayIndexes:
         inherited = documents.join(stored, _DOCUMENT, "left_anti").withColumns(
             dict.fromkeys(POSITION, F.lit(-1))
         )
-        writes = self.job.hold(
-            stored.join(withdrawn, self.writes.key, "left_anti")
-            .unionByName(passed)
-            .unionByName(inherited, allowMissingColumns=True)
+        changes = (
+            passed.unionByName(inherited, allowMissingColumns=True)
+            .withColumn(REMOVED, F.lit(False))
+            .unionByName(withdrawn.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+        )
+        standing = stored.join(withdrawn, self.writes.key, "left_anti")
+        writes = changes.unionByName(standing.withColumn(REMOVED, F.lit(False)))
+        # A withdrawal comes last, and removes the document, only where no write is left.
+        newest = last_per_key(
+            writes.withColumn("stands", ~F.col(REMOVED)), _DOCUMENT, ["stands", *ARRIVAL]
         )
-        newest = last_per_key(writes, _DOCUMENT, ARRIVAL).select(self.table.columns)
         written, _ = together(
             self.job.spark,
-            lambda: self.table.replace(documents, newest, batch_id),
-            lambda: self.writes.replace(stored, writes, batch_id),
+            lambda: self.table.apply(newest, batch_id),
+            lambda: self.writes.apply(changes, batch_id),
         )
         if self.search_index:
-            self.search_index.write(newest)
-            self.search_index.delete(documents.join(newest, _DOCUMENT, "left_anti"))
+            self.search_index.write(newest.where("stands").select(self.table.columns))
+            self.search_index.delete(newest.where(REMOVED).select(_DOCUMENT))
         return written
 
 

@@ -3,8 +3,8 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -103,7 +105,7 @@ class StreamJob(ABC):
         began = time.monotonic()
         if batch_id and batch_id % self.compact_every == 0:
             self._compact(batch_id)
-        with self._held:
+        with self._adaptive(batch.sparkSession), self._held:
             rows = self.hold(self.prepare(batch))
             received, folded = count_rows(rows)
             if received or folded:
@@ -139,6 +141,16 @@ class StreamJob(ABC):
         """Run writes and counts that don't depend on each other, and name their results."""
         return dict(zip(actions, together(self.spark, *actions.values())))
 
+    @contextmanager
+    def _adaptive(self, session: SparkSession) -> Iterator[None]:
+        """Spark plans a stream with state without adaptive execution, but its writes need it."""
+        of_stream = session.conf.get(_ADAPTIVE)
+        session.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        try:
+            yield
+        finally:
+            session.conf.set(_ADAPTIVE, of_stream)
+
     def _compact(self, batch_id: int) -> None:
         """Merge the latest batches' files, after ``compact_every`` such merges those, and so on.
 

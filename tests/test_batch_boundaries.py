@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from firstlight.cli import jobs
+from firstlight.sinks.tables import Table
 from firstlight.streaming.job import Pace, StreamJob
 from tests import odd_tables
 from tests.support import (
@@ -73,3 +74,25 @@ def test_three_batches_with_a_crash(spark, tmp_path, out_dir, monkeypatch, name,
     written = data_files(out_dir)
     run()
     assert data_files(out_dir) == written
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("doc_bulk_upsert", "documents"),
+        ("new_device_stream", "new_devices"),
+        ("device_profile_stream", "profiles"),
+    ],
+)
+def test_no_batch_reads_the_stored_keys(spark, tmp_path, out_dir, monkeypatch, name, table):
+    reads, load = [], Table.load
+
+    def noting_load(self, parts):
+        if spark.streams.active:
+            reads.append(self.path)
+        return load(self, parts)
+
+    monkeypatch.setattr(Table, "load", noting_load)
+    data_dir = write_in_three_files(tmp_path, "shuffled")
+    jobs()[name](spark, data_dir, out_dir=out_dir, pace=Pace(files_per_batch=2))
+    assert data_files(f"{out_dir}/{table}") and f"{out_dir}/{table}" not in reads
