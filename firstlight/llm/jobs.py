@@ -11,7 +11,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight import files
 from firstlight.llm import bpe, mixing, neighbours, toxicity
 from firstlight.llm.columns import doc_text, words
 from firstlight.llm.near_duplicates import group_near_duplicates
@@ -20,7 +19,7 @@ from firstlight.llm.quality import judge_documents
 from firstlight.llm.repeats import remove_repeats
 from firstlight.llm.secret_scan import STRONG, scan_secrets
 from firstlight.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, filter_urls
-from firstlight.sources.tables import few_rows, table_path
+from firstlight.sources.tables import few_rows, spread_small_file, table_path
 from firstlight.workspace import materialize
 
 PII_KEY_SETTING = "spark.firstlight.pii.secret"
@@ -35,16 +34,11 @@ MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_epochs": 2.0}
 TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Spark gives no core a smaller part of a file than this.
-_SPLIT_BYTES = 4 * 2**20
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table; a single file too small to be split is dealt out, as its texts take much work."""
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
-    is_small = files.is_file(spark, path) and files.size(spark, path) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if is_small and "text" in rows.columns else rows
+    return spread_small_file(rows, path) if name == "documents" else rows
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
