@@ -36,6 +36,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def for_one_machine(spark: SparkSession) -> dict[str, str]:
+    """In local mode a partition per core; by default a stream would open 200 state stores."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a block, apply those ``settings`` that the session has no value of its own for."""

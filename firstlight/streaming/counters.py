@@ -7,7 +7,6 @@ from firstlight.functions.clock import floor_time, local_day, plus_seconds
 from firstlight.operators.activity import with_running_total
 from firstlight.operators.grouping import first_per_key
 from firstlight.operators.logs import parse_lines, usable
-from firstlight.operators.per_row import spread
 from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DEVICE_DAY
 from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report, StreamJob

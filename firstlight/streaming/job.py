@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight import files
 from firstlight.defaults import BATCH_SECONDS, ZONE
-from firstlight.session import SMALL_BATCHES, unless_set
+from firstlight.session import SMALL_BATCHES, for_one_machine, unless_set
 from firstlight.sinks.keyed_table import KeyedTable
 from firstlight.sinks.tables import Table
 from firstlight.streaming.state import count_rows
@@ -84,7 +84,7 @@ class StreamJob(ABC):
             self._refuse_used_outputs()
         self._pace = pace
         # A stream copies the session's settings as it starts.
-        with unless_set(self.spark, self.settings):
+        with unless_set(self.spark, {**self.settings, **for_one_machine(self.spark)}):
             writer = self.transform(stream).writeStream.outputMode(self.output_mode)
             writer = writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger())
             return writer.foreachBatch(self.apply).start()

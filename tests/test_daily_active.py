@@ -25,7 +25,6 @@ from tests.support import (
     line,
     millis,
     record,
-    rows_of,
     stored,
 )
 
