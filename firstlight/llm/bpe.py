@@ -219,7 +219,10 @@ class Codec:
         return self
 
     def __exit__(self, *error) -> None:
+        """Give the memory back, as the Python worker outlives the task."""
         self._database.close()
+        del self._phrases, self._words
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._phrases.encode(*_phrases(texts))
