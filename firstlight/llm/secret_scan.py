@@ -33,6 +33,8 @@ class Part(NamedTuple):
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SETTING = rf"""{_IS}([^\s"',;]+)"""
 _TOKEN = "[A-Za-z0-9+/_-]"
+# The pieces of a connection string, as in scheme://user:password@address.
+_USER, _PASSWORD, _ADDRESS = r"[^\s/?#@:]{0,256}", r"[^\s/?#@]", r"""[^\s"'<>]+"""
 
 STRONG = (
     Part(
@@ -65,8 +67,11 @@ WEAK = (
         rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?[a-z])(?={_TOKEN}*?[A-Z])"
         rf"(?={_TOKEN}*?[0-9]){_TOKEN}+={{0,2}}",
     ),
-    Part("url", ENDPOINT, r"""(?i)(?<![a-z])[a-z]{2,12}://[^\s"'<>]+"""),
+    Part("url", ENDPOINT, rf"(?i)(?<![a-z])[a-z]{{2,12}}://(?!{_USER}:{_PASSWORD}++@){_ADDRESS}"),
     Part("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host|hostname|server|endpoint){_SETTING}", 1),
+    Part("url_user", IDENTIFIER, rf"://({_USER})(?=:{_PASSWORD}++@)", 1),
+    Part("url_password", SECRET, rf":(?<=://{_USER}:)({_PASSWORD}++)(?=@)", 1),
+    Part("url_address", ENDPOINT, rf"@(?<=://{_USER}:{_PASSWORD}{{1,256}}@)({_ADDRESS})", 1),
 )
 _SCOPE_END = Part("scope", BOUNDARY, r"\n(?:[ \t\r]*+|\[[^\]\n]{1,80}\]\r?|-{3,}+\r?)(?=\n)")
 _PARTS = (*STRONG, *WEAK, _SCOPE_END)
@@ -82,6 +87,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     overlap. All ``STRONG`` ones are listed. A ``WEAK`` secret is listed if an identifier or
     endpoint lies within ``reach`` code points in its scope, and those if a secret does. Parts
     that overlap, such as a link and the random id in its path, are no evidence for each other.
+    A connection string with a password is taken as three parts: user, password and address.
 
     Null and empty texts get an empty list. Every row is judged by its own text, also if it is
     repeated or its ``doc_id`` is null or shared.

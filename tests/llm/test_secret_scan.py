@@ -63,6 +63,9 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         f"{ACCESS}\n{OPAQUE}": ["access", "opaque"],
         "host=db.example.com;user=alice;pwd=hunter2": ["host", "account", "passphrase"],
         "https://api.example.com token = abcdef1": ["url", "assign"],
+        "postgres://alice:hunter2@example.com:5432/x": ["url_user", "url_password", "url_address"],
+        "redis://:hunter2@cache.example.com": ["url_password", "url_address"],
+        "ssh://alice@example.com:22 http://example.com:80?to=a@example.com 10:30@home": [],
         f"{ACCESS}\n\n{OPAQUE}": ["access"],
         "user = alice\n[other]\npwd = hunter2": [],
         f"{ACCESS}{' ' * 200}{OPAQUE}": ["access", "opaque"],
@@ -83,6 +86,7 @@ def test_redaction_masks_just_the_values_whatever_the_ids(spark, request, large)
         (1, f'😀 token = "{HEX}"\ufeff end', '😀 token = "*"\ufeff end'),
         (1, f"{ACCESS}\ufeff{OPAQUE}", "*\ufeff*"),
         (None, f"{HEX}{ACCESS} x", "* x"),
+        (2, "use 'amqp://bob:hun:ter2@example.com' now", "use 'amqp://*:*@*' now"),
         *((None, text, text) for text in ODD_TEXTS),
     ]
     ids, texts, expected = zip(*cases)
