@@ -40,19 +40,29 @@ class Words(NamedTuple):
     edits: np.ndarray
 
 
+def _swapped(text: str) -> list[str]:
+    places = range(len(text.removesuffix("*")) - 1)
+    return [text[:at] + text[at + 1] + text[at] + text[at + 2 :] for at in places]
+
+
 class LexiconAutomaton:
-    """A word that fits several terms is the one with the fewest edits, then the first listed."""
+    """A word that fits several terms is the one with the fewest edits, then the first listed.
+
+    With ``swaps``, a term that only has two neighbouring letters exchanged is one edit away.
+    """
 
-    def __init__(self, terms: Sequence[Term]):
+    def __init__(self, terms: Sequence[Term], swaps: bool = False):
         self._alphabet: dict[str, int] = {}
         self._children: list[dict[int, int]] = [{}]
         self._budget, self._ending, self._stems = [0], {}, set()
         for number, term in enumerate(terms):
             self._add(number, term)
+            for spelling in _swapped(term.text) if swaps and term.max_edits else ():
+                self._add(number, Term(spelling), surcharge=1)
         self._symbols = np.full(sys.maxunicode + 1, _UNSEEN, np.int16)
         self._reset()
 
-    def _add(self, number: int, term: Term) -> None:
+    def _add(self, number: int, term: Term, surcharge: int = 0) -> None:
         path = [0]
         for letter in term.text.removesuffix("*"):
             symbol = self._alphabet.setdefault(letter, len(self._alphabet) + 2)
@@ -62,7 +72,7 @@ class LexiconAutomaton:
                 self._budget.append(0)
         for node in path:
             self._budget[node] = max(self._budget[node], term.max_edits)
-        self._ending.setdefault(path[-1], []).append((number, term))
+        self._ending.setdefault(path[-1], []).append((number, term, surcharge))
         if term.text.endswith("*"):
             self._stems.add(path[-1])
 
@@ -94,9 +104,9 @@ class LexiconAutomaton:
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNSEEN)])
                 self._accepted = np.vstack([self._accepted, self._accepted])
             fitting = (
-                (edits, place)
+                (edits + surcharge, place)
                 for node, edits in state
-                for place, term in self._ending.get(max(node, ~node), ())
+                for place, term, surcharge in self._ending.get(max(node, ~node), ())
                 if edits <= term.max_edits and (node >= 0 or term.text.endswith("*"))
             )
             self._accepted[number] = min(fitting, default=(0, -1))
@@ -157,7 +167,8 @@ class LexiconAutomaton:
             for number in np.unique(states[self._table[states, _OTHER_LETTER] == _UNSEEN]):
                 self._expand(number)
             states, places = self._table[states, symbols[places]], places + 1
-            over = symbols[places] == _SEPARATOR
+            # Past a stem no letter changes the state, however long the word goes on.
+            over = (symbols[places] == _SEPARATOR) | (self._table[states, _OTHER_LETTER] == states)
             final[walking[over]] = states[over]
             alive = np.flatnonzero(~over & (states != _DEAD))
             walking, places, states = walking[alive], places[alive], states[alive]

@@ -35,7 +35,7 @@ class Hits(NamedTuple):
 
 class TermFinder:
     def __init__(self, terms: Sequence[Term]):
-        self._automaton = LexiconAutomaton([*map(Term, ADDRESSING + REPORTING), *terms])
+        self._automaton = LexiconAutomaton([*map(Term, ADDRESSING + REPORTING), *terms], swaps=True)
 
     def find(self, texts: Sequence[str]) -> tuple[Hits, np.ndarray]:
         """The terms in some texts, and each text's number of words.

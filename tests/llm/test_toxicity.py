@@ -48,6 +48,18 @@ def test_stems_and_disguises():
     assert found.edits.tolist()[:5] == [0, 0, 1, 0, 0]
 
 
+def test_two_exchanged_letters_are_one_edit():
+    automaton = LexiconAutomaton([Term("idiot", 1), Term("dolt")], swaps=True)
+    found = automaton.scan(["idiot idoit diiot idito diito dlot"])
+    assert found.terms.tolist() == [0, 0, 0, 0, -1, -1]
+    assert found.edits.tolist()[:4] == [0, 1, 1, 1]
+
+
+def test_an_endless_word_is_known_by_its_stem():
+    found = LexiconAutomaton([Term("fool*")]).scan([f"fool{'o' * 5_000_000} foo"])
+    assert found.terms.tolist() == [0, -1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw, texts = random.Random(6), [prose(40, seed) for seed in range(400)]
@@ -67,6 +79,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
         "what a worthles idi0t": True,
         "such a bufoon and nittwit": True,
         "you nitwit": True,
+        "you nitiwt": True,
         f"{prose(100_000, 1)} {'you worthless idiot ' * 50}": True,
         "The sign read “worthless idiot” in red": False,
         'He said "you worthless idiot" and left': False,
