@@ -7,10 +7,12 @@
 3. The texts behind a probe join the *neighbourhood* of its most central text. Within it, Hamming
    distances rule pairs out and the shingles verify the rest. A neighbourhood too large for a task
    is cut into tiles, and tiles meet only for the texts that are not yet connected.
-4. The links found span the same groups as all similar pairs would, without listing those.
+4. The links found span the same groups as all similar pairs would, without listing those. Only
+   ``similar_texts`` lists them, for a caller who wants the pairs themselves.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.batches import text_slices
 from firstlight.llm.columns import WORD, doc_text, short_digest
-from firstlight.llm.parity_sketch import ShingleSets, block_keys, spanning_groups
+from firstlight.llm.parity_sketch import ShingleSets, block_keys, spanning_groups, verified_pairs
 from firstlight.llm.repeated_keys import Entries, repeated_keys
 from firstlight.operators.components import connected_components
 from firstlight.operators.skew import Lookup, join_lookup, spare_name
@@ -85,6 +87,54 @@ def drop_near_duplicates(
     return kept.drop(goes)
 
 
+class SimilarTexts(NamedTuple):
+    """The links between different texts, and which documents repeat a text.
+
+    ``pairs`` has the ids ``a`` < ``b``, the shingles ``shared`` and their Jaccard ``similarity``.
+    ``copies`` has each ``doc_id`` that is left out of the pairs in favour of its ``original``.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def similar_texts(
+    docs: DataFrame, width: int = 5, percent: int = 75, tile_bytes: int = TILE_BYTES
+) -> SimilarTexts:
+    """Every link of ``group_near_duplicates``, where the least id stands for a text's copies.
+
+    This shows why two documents were grouped, and what another threshold would do. Its size is
+    that of the answer, which n near copies make n squared: to de-duplicate, use the groups.
+    Null ids and texts without words are in neither table, and a repeated row counts once.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(tile["text"].combine_chunks(), width)
+        found = verified_pairs(sets, tile["side"].to_numpy(), percent)
+        one, other, shared = np.fromiter(found, (np.int64, 3)).T.copy()
+        a, b = np.sort(tile["doc_id"].to_numpy()[np.stack([one, other])], axis=0)
+        similarity = shared / (sets.sizes[one] + sets.sizes[other] - shared)
+        return pa.table({"a": a, "b": b, "shared": shared, "similarity": similarity})
+
+    with scratch_space(docs.sparkSession) as keep:
+        census = _census(docs)
+        copies = _exact_copies(census)
+        members, _ = _tiled_neighbourhoods(docs, census, copies, width, percent, tile_bytes)
+        # Two lots meet in one tile, where each is a side. Within a lot, each text is its own side.
+        lot, other = _lot_below(F.col("tiles")), F.col("other")
+        tiles = members.withColumn("other", F.explode(_all_below(F.col("tiles")))).select(
+            "pivot",
+            F.sort_array(F.array(lot, other)).alias("tile"),
+            F.when(lot == other, F.col("doc_id")).otherwise(lot).alias("side"),
+            "doc_id",
+            "text",
+        )
+        pairs = tiles.groupBy("pivot", "tile").applyInArrow(
+            compare, "a long, b long, shared long, similarity double"
+        )
+        return SimilarTexts(keep(pairs.where(F.col("a") < F.col("b")).distinct()), keep(copies))
+
+
 def _digest() -> Column:
     return short_digest(doc_text())
 
@@ -111,13 +161,9 @@ def _component_ids(
     docs: DataFrame, census: DataFrame, width: int, percent: int, tile_bytes: int
 ) -> DataFrame:
     """Each ``doc_id`` that is not the least of its group, with the ``component_id`` that is."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
     copies = _exact_copies(census)
-    texts = _distinct_texts(docs, census, copies)
-    blocks = (census.agg(F.sum("bytes")).first()[0] or 0) / _TEXT_BYTES_PER_BLOCK
-    members = _neighbourhoods(_probes(texts, width, percent, blocks))
-    links = _links(members, texts, width, percent, tile_bytes)
+    members, any_cut = _tiled_neighbourhoods(docs, census, copies, width, percent, tile_bytes)
+    links = _links(members, any_cut, width, percent)
     components = connected_components(links.union(copies.select("original", "doc_id")))
     least = components.groupBy("component").agg(F.min("node").alias("component_id"))
     return (
@@ -192,15 +238,24 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
     return members.select("pivot", "doc_id").distinct()
 
 
-def _links(
-    members: DataFrame, texts: DataFrame, width: int, percent: int, tile_bytes: int
-) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all similar texts of each neighbourhood."""
+def _tiled_neighbourhoods(
+    docs: DataFrame, census: DataFrame, copies: DataFrame, width: int, percent: int, tile_bytes: int
+) -> tuple[DataFrame, bool]:
+    """Each ``pivot``'s texts and how many ``tiles`` they fill, and whether any fills several."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    texts = _distinct_texts(docs, census, copies)
+    blocks = (census.agg(F.sum("bytes")).first()[0] or 0) / _TEXT_BYTES_PER_BLOCK
+    members = _neighbourhoods(_probes(texts, width, percent, blocks))
     weight = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES)) / tile_bytes
     members = materialize(join_lookup(texts, members, ["doc_id"]).withColumn("weight", weight))
     large = Lookup(_tiles_needed(members, "tiles").where(F.col("tiles") > 1))
     tiled = large.join(members, ["pivot"], "left", salt_by=["doc_id"]).fillna({"tiles": 1})
+    return tiled, large.count > 0
+
 
+def _links(tiled: DataFrame, any_cut: bool, width: int, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all similar texts of each neighbourhood."""
     # The pivot is in every tile, which connects most near copies at once.
     is_pivot, tiles = F.col("doc_id") == F.col("pivot"), F.col("tiles")
     own = F.when(is_pivot, _all_below(tiles)).otherwise(F.array(_lot_below(tiles)))
@@ -208,7 +263,7 @@ def _links(
         {"group": F.col("doc_id"), "active": F.lit(True)}
     )
     links = materialize(_link_tiles(within, width, percent))
-    if not large.count:
+    if not any_cut:
         return links
     across = _strays_against_all(tiled.where(tiles > 1), connected_components(links))
     return links.union(_link_tiles(across, width, percent))

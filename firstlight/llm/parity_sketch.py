@@ -104,20 +104,48 @@ def bit_sketches(sets: ShingleSets) -> np.ndarray:
     return sketches.reshape(-1, words)
 
 
+class _Verifier:
+    """Compares the sets of one tile: first by their sketches, then by their shingles."""
+
+    def __init__(self, sets: ShingleSets, percent: int):
+        self._sizes, self._percent = sets.sizes, percent
+        self._sketches = bit_sketches(sets)
+        self._shingles = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
+
+    def candidates(self, one: int, others: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ``others`` that the sketches can't rule out, each with the difference it may have."""
+        allowed = max_difference(self._sizes[one], self._sizes[others], self._percent)
+        distance = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1)
+        return zip(others[distance <= allowed], allowed[distance <= allowed])
+
+    def difference(self, one: int, other: int) -> int:
+        return len(np.setxor1d(self._shingles[one], self._shingles[other], assume_unique=True))
+
+
+def verified_pairs(
+    sets: ShingleSets, sides: np.ndarray, percent: int
+) -> Iterator[tuple[int, int, int]]:
+    """All similar pairs of sets that are on different ``sides``, with the shingles they share."""
+    verifier = _Verifier(sets, percent)
+    for one in range(len(sides)):
+        others = one + 1 + np.flatnonzero(sides[one + 1 :] != sides[one])
+        for other, most in verifier.candidates(one, others):
+            difference = verifier.difference(one, other)
+            if difference <= most:
+                yield one, other, (sets.sizes[one] + sets.sizes[other] - difference) // 2
+
+
 def spanning_groups(sets: ShingleSets, groups: np.ndarray, active: int, percent: int) -> np.ndarray:
     """Merge the ``groups`` of all similar sets, one of which is among the ``active`` first ones.
 
     Sets that are in one group already aren't compared, so near copies take linear time. Pairs that
     the sketches can't rule out are verified on their shingles. A merged group has the least label.
     """
-    sizes, sketches, groups = sets.sizes, bit_sketches(sets), groups.copy()
-    shingles = np.split(sets.hashes, np.cumsum(sizes)[:-1])
+    verifier, groups = _Verifier(sets, percent), groups.copy()
     for one in range(active):
         others = one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])
-        allowed = max_difference(sizes[one], sizes[others], percent)
-        close = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-        for other, most in zip(others[close], allowed[close]):
+        for other, most in verifier.candidates(one, others):
             least, greater = sorted((groups[one], groups[other]))
-            if least != greater and len(np.setxor1d(shingles[one], shingles[other], True)) <= most:
+            if least != greater and verifier.difference(one, other) <= most:
                 groups[groups == greater] = least
     return groups

@@ -9,7 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firstlight.llm import jobs
-from firstlight.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from firstlight.llm.near_duplicates import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    similar_texts,
+)
 from firstlight.llm.parity_sketch import ShingleSets, bit_sketches, block_keys
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_texts
 from tests.support import assert_rows
@@ -70,6 +74,27 @@ def test_other_shingles_and_thresholds(spark, width, percent):
     assert found_groups(groups) == plain_groups(texts, width, percent)
 
 
+def test_every_pair_of_different_texts_is_listed_once(spark):
+    texts = hard_texts()
+    originals = {text: texts.index(text) for text in texts if shingles(text, 5)}
+    sets = {number: shingles(text, 5) for text, number in originals.items()}
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sets, 2)
+        if are_similar(sets[a], sets[b], 75)
+    ]
+    copies = [(n, originals[text]) for n, text in enumerate(texts) if originals.get(text, n) != n]
+
+    docs = documents(spark, texts)
+    found = similar_texts(docs.union(docs.where("doc_id < 40")), tile_bytes=64_000)
+    assert_rows(found.pairs, pairs)
+    assert_rows(found.copies, copies)
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert all(table.isEmpty() for table in similar_texts(documents(spark, [])))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(100, 5), prose(100, 6)
     rows = [(7, text), (3, edited(text, 1, 1)), (9, text), (4, other), (4, other)]
