@@ -65,6 +65,7 @@ _ALPHABETS = {
 # needn't pass the Luhn test, as a mistyped number gives its owner away too.
 _FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
     "ip": r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.\d)",
     "card": (
         r"(?<!\+|\d\.)(?:\d{16}|\d{4}(?:-\d{4}){3}|(?!19|20)\d{4}(?: \d{4}){3}"
@@ -90,13 +91,14 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal data in ``text``; ``entities`` lists each ``kind`` and ``surrogate``.
 
-    Found are e-mail and IPv4 addresses, card, social-security and phone numbers, the
+    Found are e-mail and IPv4 addresses, IBANs, card, social-security and phone numbers, the
     ``given_names``, and family names after one of those or a title. A family name is then also
     replaced where it stands alone in that text.
 
     Surrogates keep length, punctuation, case and script. Addresses keep their top-level domain,
-    cards their first digit and Luhn remainder, and family names an ending that shows gender. Given
-    names are permuted within their script and gender. An entity that finds no free surrogate in
+    cards their first digit and Luhn remainder, and IBANs their country, with valid check digits.
+    Family names keep an ending that shows gender, and their forms draw the same stem. Given names
+    are permuted within their script and gender. An entity that finds no free surrogate in
     ``max_draws`` draws, because its format is nearly used up, gets a long bracketed tag instead.
 
     The same ``key`` gives an entity the same first draw in any corpus; it appears in query plans.
@@ -143,9 +145,10 @@ def _family_name(names: Sequence[str]) -> str:
 
 
 def _mention(names: Sequence[str]) -> str:
-    email, *numbers = _FORMATS.values()
+    email, iban, *numbers = _FORMATS.values()
     kinds = [
         email,
+        iban,
         rf"(?=[\d(+])(?:{'|'.join(numbers)})",
         rf"(?=\p{{Lu}}){_any_of(names)}",
         _family_name(names),
@@ -169,6 +172,7 @@ def _find_mentions(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     by_format = (F.when(mention.rlike(f"^(?:{form})$"), name) for name, form in _FORMATS.items())
     others = F.when(mention.rlike(r"\d"), "phone").when(mention.isin(names), "given_name")
     value = F.when(kind.isin(*_NUMBERS), F.regexp_replace(mention, r"\D", ""))
+    value = value.when(kind == "iban", F.lower(F.replace(mention, F.lit(" "))))
     return (
         docs.select(doc_key().alias("doc"), found)
         .withColumn("kind", F.coalesce(*by_format, others.otherwise("family_name")))
@@ -188,12 +192,14 @@ def _assign(entities: DataFrame, key: bytes, given_names: GivenNames, max_draws:
     next_name = F.create_map(*map(F.lit, chain(*permuted.items()))).cast("map<string, string>")
     assigned = entities.where(is_given).withColumn("surrogate", next_name[F.col("value")])
     pending = entities.where(~is_given)
+    stem = F.when(F.col("kind") == "family_name", F.regexp_replace("value", _GENDERED_ENDING, ""))
     for draw in range(max_draws):
         if pending.isEmpty():
             break
         taken = assigned.select("surrogate").union(entities.select("value"))
+        seed = _seed(key, draw, stem.otherwise(F.col("value")))
         winners = materialize(
-            pending.withColumn("surrogate", F.explode(F.array(let(_seed(key, draw), _invent))))
+            pending.withColumn("surrogate", F.explode(F.array(let(seed, _invent))))
             .where(~surrogate.isin(*permuted))
             .join(taken, "surrogate", "left_anti")
             .groupBy("surrogate")
@@ -202,7 +208,7 @@ def _assign(entities: DataFrame, key: bytes, given_names: GivenNames, max_draws:
         )
         assigned = assigned.unionByName(winners)
         pending = materialize(pending.join(winners, _ENTITY, "left_anti"))
-    tag = F.format_string("[%s-%s]", "kind", F.substring(_seed(key, max_draws), 1, 32))
+    tag = F.format_string("[%s-%s]", "kind", _seed(key, max_draws, F.col("value")).substr(1, 32))
     return assigned.unionByName(pending.withColumn("surrogate", tag))
 
 
@@ -218,11 +224,11 @@ def _permute(given_names: GivenNames, key: bytes) -> dict[str, str]:
     return successors
 
 
-def _seed(key: bytes, draw: int) -> Column:
-    """The entity's HMAC-SHA256 for one draw, in hexadecimal."""
+def _seed(key: bytes, draw: int, value: Column) -> Column:
+    """The HMAC-SHA256 of the entity's kind and ``value`` for one draw, in hexadecimal."""
     block = hashlib.sha256(key).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    message = F.concat_ws(":", F.lit(draw), *_ENTITY).cast("binary")
+    message = F.concat_ws(":", F.lit(draw), "kind", value).cast("binary")
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
 
@@ -252,6 +258,7 @@ def _invent(seed: Column) -> Column:
             F.when(kind == "email", ending_in(top_level_domain))
             .when(kind == "family_name", ending_in(gendered_ending))
             .when(kind == "card", F.concat(unchecked, check.cast("string")))
+            .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))))
             .otherwise(number)
         )
 
@@ -280,6 +287,17 @@ def _redraw_octets(address: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """Put between the two the check digits of ISO 13616, for which a letter counts as 10 to 35."""
+
+    def read_on(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rearranged = _characters(F.concat(account, country, F.lit("00")))
+    check = 98 - F.aggregate(rearranged, F.lit(0), read_on)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _luhn_sum(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (1 + place % 2)
@@ -293,7 +311,9 @@ def _in_format_of_mention() -> Column:
     """The entity's surrogate with the punctuation or the capitals of this one mention."""
     mention, surrogate, kind = F.col("mention"), F.col("surrogate"), F.col("kind")
     punctuated = F.zip_with(
-        F.split(mention, r"\d"), _characters(surrogate), lambda gap, new: F.concat_ws("", gap, new)
+        F.split(mention, r"[A-Z\d]"),
+        _characters(F.upper(surrogate)),
+        lambda gap, new: F.concat_ws("", gap, new),
     )
     capitalized = F.zip_with(
         _characters(mention),
@@ -303,7 +323,7 @@ def _in_format_of_mention() -> Column:
     return (
         F.when(surrogate.startswith("["), surrogate)
         .when(kind == "given_name", F.initcap(surrogate))
-        .when(kind.isin(*_NUMBERS), F.array_join(punctuated, ""))
+        .when(kind.isin(*_NUMBERS, "iban"), F.array_join(punctuated, ""))
         .otherwise(F.array_join(capitalized, ""))
     )
 

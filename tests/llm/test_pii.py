@@ -72,6 +72,18 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("请问...先生", chinese) and "王小明" not in chinese
 
 
+def test_bank_accounts_stay_valid_and_a_family_keeps_one_name(spark):
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"]
+    *surrogates, couple = replaced(spark, [*accounts, "Иван Петров Ольга Петрова"])
+    assert surrogates[0].replace(" ", "") == surrogates[1]
+    for new, old in zip(surrogates, accounts):
+        assert new != old and new[:2] == old[:2] and shape(new) == shape(old)
+        rearranged = (new[4:] + new[:4]).replace(" ", "")
+        assert int("".join(str(int(sign, 36)) for sign in rearranged)) % 97 == 1
+    _, his, _, hers = couple.split()
+    assert hers == f"{his}а" != "Петрова"
+
+
 @pytest.mark.parametrize("max_draws", [1, 8])
 def test_entities_stay_distinct_in_a_crowded_format(spark, max_draws):
     originals = [".".join(str(number)) for number in range(1111, 1811)]
