@@ -11,7 +11,7 @@ from firstlight.schemas import ARRIVAL, ARRIVAL_FIELDS, DAU_COLUMNS, DAU_RECORD,
 from firstlight.sinks.services import SearchIndexSink
 from firstlight.streaming.consumer import FoldingConsumer
 from firstlight.streaming.job import Report
-from firstlight.streaming.state import first_of_recent_days
+from firstlight.streaming.state import first_of_recent_days, forgotten_days
 from firstlight.workspace import together
 
 
@@ -52,10 +52,12 @@ class DailyActive(FoldingConsumer):
         return together(self.spark, *steps)[0]
 
     def store(self, lines: DataFrame, batch_id: int) -> Report:
-        forgotten = self.hold(first_arrivals(lines).join(self.folded, [*DEVICE_DAY], "left_anti"))
-        late = self.table.earlier_than_stored(forgotten, ARRIVAL, batch_id)
-        late = late.select(*self.table.columns, F.col("stored").isNull().alias("is_new"))
-        winners = self.hold(self.folded.where("is_changed").select(late.columns).union(late))
+        winners = self.folded.where("is_changed").select(*self.table.columns, "is_new")
+        if days := forgotten_days(lines, self.folded):
+            firsts = self.hold(first_arrivals(lines.where(F.col("dt").isin(days))))
+            late = self.table.earlier_than_stored(firsts, ARRIVAL, batch_id)
+            late = late.select(*self.table.columns, F.col("stored").isNull())
+            winners = winners.union(self.hold(late))
         kept = winners.where("is_new").groupBy("partition_id").count()
         report = self.side_by_side(
             kept_by_partition=lambda: dict(sorted(kept.collect())),

@@ -51,6 +51,15 @@ def first_of_recent_days(lines: DataFrame, records: DataFrame, key: str) -> Data
     return first_in_stream(timed, ["_day", key], ARRIVAL).drop("_day")
 
 
+def forgotten_days(lines: DataFrame, folded: DataFrame) -> list[str]:
+    """The days of a batch's ``lines`` that ``first_of_recent_days`` no longer has a row for.
+
+    A day leaves the state as a whole, so this compares calendar days and shuffles no keys.
+    """
+    days = lines.select("dt", F.lit(False).alias("known")).union(folded.select("dt", F.lit(True)))
+    return [day for day, known in days.groupBy("dt").agg(F.max("known")).collect() if not known]
+
+
 def beside_folded(rows: DataFrame, folded: DataFrame) -> DataFrame:
     """One stream that hands a batch both its own rows and the aggregates that they went into."""
     packed = folded.select(F.struct("*").alias(_FOLDED))
