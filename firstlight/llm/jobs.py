@@ -17,7 +17,7 @@ from firstlight.llm.near_duplicates import group_near_duplicates
 from firstlight.llm.pii import pseudonymize
 from firstlight.llm.quality import judge_documents
 from firstlight.llm.repeats import remove_repeats
-from firstlight.llm.secret_scan import STRONG, scan_secrets
+from firstlight.llm.secret_scan import STRONG, WEAK, scan_secrets
 from firstlight.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, filter_urls
 from firstlight.sources.tables import few_rows, spread_small_file, table_path
 from firstlight.workspace import materialize
@@ -64,18 +64,34 @@ def _span_list(spans: Column) -> Column:
     )
 
 
+def _as_reported(secrets: Column) -> Column:
+    """The whole match of each strong part and the value of each weak one, by start and kind."""
+    kinds = F.lit([part.kind for part in (*STRONG, *WEAK)])
+
+    def reported(span: Column) -> Column:
+        rank = F.array_position(kinds, span["kind"])
+        start = F.when(rank <= len(STRONG), span["match_start"]).otherwise(span["start"])
+        rest = (span[name].alias(name) for name in ("end", "kind"))
+        return F.struct(start.alias("start"), rank.alias("rank"), *rest)
+
+    return F.sort_array(F.transform(secrets, reported))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials in each document, also those that show only by their parts together.
 
-    ``spans`` lists their values as ``kind:start:end``. The counts and ``base_sha256``, the digest
-    of such a list, are of those that are secrets by their looks; ``n_linked`` counts the rest.
+    ``spans`` lists them as ``kind:start:end``, in code points from 0. Those that are secrets by
+    their looks span their whole match, an assignment from its name on; the counts and
+    ``base_sha256``, the digest of such a list, are of these. The rest span just their values, and
+    ``n_linked`` counts them.
     """
     kinds, secrets = [part.kind for part in STRONG], F.col("secrets")
 
     def of_kind(*wanted: str) -> Column:
         return F.filter(secrets, lambda span: span["kind"].isin(*wanted))
 
-    return scan_secrets(read_corpus(spark, data_dir)).select(
+    scanned = scan_secrets(read_corpus(spark, data_dir))
+    return scanned.withColumn("secrets", _as_reported(secrets)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_span_list(of_kind(*kinds)), 256).alias("base_sha256"),

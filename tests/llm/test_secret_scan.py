@@ -33,7 +33,7 @@ BY_LOOKS = {
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(BY_LOOKS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,21 @@ def test_secrets_by_their_looks_equal_a_plain_search(spark, sample_dir, tmp_path
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("token=abcde", "", ""),
+        ("token=abcdef", "assign:0:12", "assign:0:12"),
+        (f'😀 Token = "{HEX}"', "assign:2:43,hex:11:43", "assign:2:43,hex:11:43"),
+        (f"{ACCESS} apikey:abcdef", "access:0:24,assign:25:38", "access:0:24,assign:25:38"),
+        ("user=bob secret=abcdef", "assign:9:22", "account:5:8,assign:9:22"),
+        ("user=bob pwd=token=abcdef", "assign:13:25", "account:5:8,assign:13:25,passphrase:13:25"),
+    ]
+    data_dir = write_tables(tmp_path, documents=table_of([text for text, *_ in cases]))
+    rows = by_id(jobs.secret_spans(spark, data_dir))
+    expected = [(sha256(base), spans) for _, base, spans in cases]
+    assert [(row["base_sha256"], row["spans"]) for row in rows] == expected
+
+
 def test_weak_parts_count_only_beside_a_complementary_one(spark):
     expected = {
         f"see {OPAQUE} here": [],
